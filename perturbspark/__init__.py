@@ -4,8 +4,9 @@ From raw differential-expression shards to a factor model, prioritised drugs and
 `perturbspark.plans` holds the jobs; `operators`, `stats` and `functions` hold their building blocks.
 """
 
-from perturbspark.plans.study import Inputs, Study
+from perturbspark.plans.study import Study
 from perturbspark.session import build_session
 from perturbspark.settings import FitSettings, StudySettings
+from perturbspark.sources.inputs import Inputs
 
 __all__ = ["FitSettings", "Inputs", "Study", "StudySettings", "build_session"]

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from perturbspark.operators.audit import TIDY_KEY
-from perturbspark.operators.expression import mean_lfc
+from perturbspark.operators.expression import usable
+from perturbspark.operators.joins import lookup
 from perturbspark.runtime import materialize
 from perturbspark.stats.moments import group_moments
 
@@ -15,7 +16,7 @@ GENE_KEY = ["cell_line", "gene"]
 
 def observed_cells(tidy: DataFrame) -> DataFrame:
     """One row per sample, cell line and gene: `observed`, the mean of its finite fold changes."""
-    return mean_lfc(tidy, *TIDY_KEY).select(*TIDY_KEY, F.col("mean_lfc").alias("observed"))
+    return usable(tidy, *TIDY_KEY).groupBy(*TIDY_KEY).agg(F.avg("lfc").alias("observed"))
 
 
 def learn_scaling(cells: DataFrame) -> DataFrame:
@@ -30,7 +31,7 @@ def apply_scaling(cells: DataFrame, scaling: DataFrame) -> DataFrame:
     """Each cell `centered`, and also `scaled`; a line that does not vary stays at zero."""
     centered = F.col("observed") - F.col("center")
     scaled = F.zeroifnull(F.try_divide(centered, F.col("scale")))
-    return cells.join(scaling, GENE_KEY).select(*TIDY_KEY, centered.alias("centered"), scaled.alias("scaled"))
+    return cells.join(lookup(scaling), GENE_KEY).select(*TIDY_KEY, centered.alias("centered"), scaled.alias("scaled"))
 
 
 def center_and_scale(tidy: DataFrame) -> DataFrame:

@@ -5,11 +5,17 @@ A drug has three forms, each derived from the one before:
 * the *clean name* (`clean_drug`) is what the tidy table stores;
 * the *drug key* (`drug_key`) joins samples to the drug metadata and to their measurements;
 * the *match name* (`match_name`) ignores salts, and joins drugs to the literature and to screens.
+
+The clean forms are computed for every measurement, so they test a name with cheap byte searches and
+run a pattern only on the few that need one.
 """
 
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,8 +29,8 @@ ALL_GREEK_SPELLINGS = {
     for letter in "ΑΒΓΔΕΖΗΘΙΚΛΜΝΞΟΠΡΣΤΥΦΧΨΩ"
 }
 
-# A run of white space inside a raw name.
-GAP = r"[ \t\n\f\r]+"
+# A gap is a run of spaces and of these characters.
+CONTROL_SPACES = "\t\n\f\r"
 
 
 def _replace(text: Column, old: str, new: str) -> Column:
@@ -36,21 +42,21 @@ def _strip(text: Column | str) -> Column:
     return F.regexp_replace(text, r"(?U)\A\s+|\s+\z", "")
 
 
-def _unless_plain(name: Column | str, cleaned: Column) -> Column:
-    """`cleaned`, skipped for names of only letters, digits and hyphens, which just need upper-casing.
+def _holds_any(text: Column, pieces: Iterable[str]) -> Column:
+    return reduce(or_, map(text.contains, pieces))
 
-    That is most names. The explicit null case lets Spark test the result for null without computing it.
-    """
-    name = as_column(name)
-    result = F.when(name.rlike(r"\A[-0-9A-Za-z]*+\z"), F.upper(name)).otherwise(cleaned)
-    return F.when(name.isNotNull(), F.coalesce(result, F.lit("")))
 
+def _null_only_if(name: Column, cleaned: Column) -> Column:
+    """`cleaned`, written so that Spark answers a later null test from `name` instead of cleaning twice."""
+    return F.when(name.isNotNull(), F.coalesce(cleaned, F.lit("")))
 
-def _fill_gaps(text: Column | str, filler: str, all_gaps: bool) -> Column:
+
+def _fill_gaps(text: Column, filler: str, all_gaps: bool) -> Column:
     """Replace the first gap, or all of them."""
+    gap = r"[ \t\n\f\r]+"
     if all_gaps:
-        return F.regexp_replace(text, GAP, filler)
-    return F.regexp_replace(text, f"(?s){GAP}(.*)", f"{filler}$1")
+        return F.regexp_replace(text, gap, filler)
+    return F.regexp_replace(text, f"(?s){gap}(.*)", f"{filler}$1")
 
 
 def spell_greek(name: Column | str, all_letters: bool = False) -> Column:
@@ -63,12 +69,25 @@ def spell_greek(name: Column | str, all_letters: bool = False) -> Column:
 
 def clean_drug(name: Column | str, all_gaps: bool = False, all_letters: bool = False) -> Column:
     """`β-x acid, form II` becomes `BETA-X_ACID_ FORM II`: the first gap and all commas turn into `_`."""
-    return _unless_plain(name, _replace(spell_greek(_fill_gaps(name, "_", all_gaps), all_letters), ",", "_"))
+    name = as_column(name)
+    filled = _fill_gaps(name, "_", all_gaps)
+    spelled = (
+        F.when(F.octet_length(name) > F.length(name), spell_greek(filled, all_letters))
+        .when(_holds_any(name, " " + CONTROL_SPACES), F.upper(filled))
+        .otherwise(F.upper(name))
+    )
+    return _null_only_if(name, _replace(spelled, ",", "_"))
+
+
+def _respaced(name: Column, all_gaps: bool) -> Column:
+    has_wide_gap = _holds_any(name, ["  ", *CONTROL_SPACES])
+    return F.when(has_wide_gap, _fill_gaps(F.trim(name), " ", all_gaps)).otherwise(F.trim(name))
 
 
 def clean_gene(name: Column | str, all_gaps: bool = False) -> Column:
     """Trim spaces, shrink the first gap to one space and upper-case."""
-    return _unless_plain(name, F.upper(_fill_gaps(F.trim(name), " ", all_gaps)))
+    name = as_column(name)
+    return _null_only_if(name, F.upper(_respaced(name, all_gaps)))
 
 
 def without_slashes(name: Column | str) -> Column:
@@ -78,12 +97,15 @@ def without_slashes(name: Column | str) -> Column:
 
 def clean_cell_line(name: Column | str, all_gaps: bool = False) -> Column:
     """` line/a1 ` becomes `LINE_A1`: cleaned like a gene, and without slashes."""
-    return _unless_plain(name, without_slashes(F.upper(_fill_gaps(F.trim(name), " ", all_gaps))))
+    name = as_column(name)
+    return _null_only_if(name, without_slashes(F.upper(_respaced(name, all_gaps))))
 
 
 def drug_key(name: Column | str) -> Column:
     """` _abc  def ghi_ ` becomes `ABC_DEF_GHI`: upper-case words joined by single underscores."""
-    return F.btrim(F.regexp_replace(F.upper(_strip(name)), "[ _]+", "_"), F.lit("_"))
+    name = as_column(name)
+    key = F.btrim(F.regexp_replace(F.upper(_strip(name)), "[ _]+", "_"), F.lit("_"))
+    return _null_only_if(name, F.when(name.rlike("[^A-Z]"), key).otherwise(name))
 
 
 def match_name(name: Column | str) -> Column:

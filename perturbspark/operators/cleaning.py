@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from perturbspark.errors import InvalidInputError
 from perturbspark.functions import names
 from perturbspark.functions.numbers import safe_float
-from perturbspark.operators.joins import drop_listed, keep_listed
+from perturbspark.operators.joins import drop_listed, keep_listed, lookup
 from perturbspark.settings import EXPECTED_PLATES
 from perturbspark.sources.schemas import EXPRESSION
 
@@ -77,12 +77,16 @@ def normalize(rows: DataFrame, blocked_lines: DataFrame) -> DataFrame:
 def to_tidy(rows: DataFrame) -> DataFrame:
     """Reshape expression rows that have a gene and a value into the form the factor model reads."""
     complete = rows.where((F.col("gene_name") != "") & F.col("lfc").isNotNull())
+    return _tidy_columns(complete.withColumns({"gene": F.col("gene_name"), "cell_line": names.without_slashes("cell_line")}))
+
+
+def _tidy_columns(rows: DataFrame) -> DataFrame:
     if dict(rows.dtypes)["concentration"] != "float":
-        complete = complete.withColumn("concentration", safe_float("concentration"))
-    return complete.select(
-        F.col("gene_name").alias("gene"),
+        rows = rows.withColumn("concentration", safe_float("concentration"))
+    return rows.select(
+        "gene",
         safe_float("lfc").alias("lfc"),
-        names.without_slashes("cell_line").alias("cell_line"),
+        "cell_line",
         names.sample_key("drug", "concentration", "plate").alias("sample_key"),
         F.col("plate").cast("string"),
         "drug",
@@ -90,24 +94,28 @@ def to_tidy(rows: DataFrame) -> DataFrame:
     )
 
 
+def surviving_genes(id_map: DataFrame, symbols: DataFrame) -> DataFrame:
+    """Each raw `gene_name` that is one of `symbols` after remapping, with the clean `gene` it becomes.
+
+    Names are matched before they are upper-cased, since real symbols can be mixed-case.
+    """
+    symbol = F.col("symbol")
+    own = drop_listed(symbols, "symbol", id_map.select("problematic_id")).select(symbol.alias("gene_name"), symbol)
+    mapped = keep_listed(id_map, "mapped_symbol", symbols).select("problematic_id", "mapped_symbol")
+    named = own.union(mapped).where(F.trim(symbol) != "").distinct()
+    return named.select("gene_name", names.clean_gene(symbol).alias("gene"))
+
+
 def prepare(
-    shards: DataFrame,
-    id_map: DataFrame,
-    symbols: DataFrame,
-    blocked_lines: DataFrame,
-    plates: Sequence[int] = EXPECTED_PLATES,
+    shards: DataFrame, genes: DataFrame, blocked_lines: DataFrame, plates: Sequence[int] = EXPECTED_PLATES
 ) -> DataFrame:
-    """The whole way from raw shards to the tidy table.
+    """The whole way from raw shards to the tidy table, given the `surviving_genes`.
 
-    Genes are matched to `symbols` before they are upper-cased, since real symbols can be mixed-case.
+    The result is that of `select_plates`, `remap_ids`, the protein-coding filter, `normalize` and
+    `to_tidy` in turn, but everything about genes is settled per name and costs a row just one lookup.
     """
-    return (
-        shards.transform(select_plates, plates)
-        .transform(remap_ids, id_map)
-        .transform(keep_listed, "gene_name", symbols)
-        .transform(normalize, blocked_lines)
-        .transform(to_tidy)
-    )
+    measured = select_plates(shards, plates).join(lookup(genes), "gene_name")
+    return _tidy_columns(normalize(measured, blocked_lines))
 
 
 def latest_measurements(rows: DataFrame, key: Sequence[str]) -> DataFrame:

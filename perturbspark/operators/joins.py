@@ -1,7 +1,7 @@
 """Join patterns used throughout.
 
-No join in this library forces a broadcast. Spark broadcasts a side whose stored size is below its
-threshold, and otherwise shuffles and splits hot keys adaptively.
+No join in this library broadcasts a table without checking its size. A table that is too large is
+shuffled instead, and Spark then splits hot keys adaptively.
 """
 
 from __future__ import annotations
@@ -12,6 +12,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def lookup(table: DataFrame) -> DataFrame:
+    """Mark `table` as the side of a join to broadcast, if it is within `spark.sql.autoBroadcastJoinThreshold`.
+
+    The size is Spark's own bound, which is tight for stored tables and generous for derived ones, so
+    `materialize` the result of a large aggregation first.
+    """
+    size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return F.broadcast(table) if size <= limit else table
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left join in which null keys match each other. The keys are taken from `left`."""
     renamed = {key: f"right_{key}" for key in on}

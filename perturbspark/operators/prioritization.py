@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from perturbspark.functions.labels import direction, extreme_label, stars
 from perturbspark.functions.names import drug_key
 from perturbspark.operators.expression import mean_lfc, usable
-from perturbspark.operators.joins import keep_listed
+from perturbspark.operators.joins import keep_listed, lookup
 from perturbspark.operators.ranking import SIDES
 from perturbspark.runtime import materialize
 from perturbspark.stats.fdr import adjust_bh
@@ -46,8 +46,8 @@ def keyed_measurements(tidy: DataFrame, genes: Sequence[str] | None = None) -> D
 
 def _at_extremes(measurements: DataFrame, pairs: DataFrame, extremes: DataFrame) -> DataFrame:
     """Each pair's measurements of its own regulator under the drugs at its factor's ends."""
-    wanted = materialize(pairs.join(extremes.select("factor", "side", "drug"), "factor"))
-    return measurements.withColumnRenamed("gene", "regulator").join(wanted, ["drug", "regulator"])
+    placed = measurements.withColumnRenamed("gene", "regulator").join(lookup(extremes), "drug")
+    return placed.join(lookup(pairs), ["factor", "regulator"])
 
 
 def _of_side(side: str, column: str) -> Column:
@@ -87,7 +87,7 @@ def gene_contrasts(measurements: DataFrame, extremes: DataFrame) -> DataFrame:
     per_drug = group_moments(
         keep_listed(measurements, "drug", extremes.select("drug")), ["drug", "gene"], F.col("lfc").cast("double")
     )
-    sides = pool(per_drug.join(extremes, "drug"), ["factor", "gene", "side"])
+    sides = pool(per_drug.join(lookup(extremes), "drug"), ["factor", "gene", "side"])
     return _contrast_sides(sides, ["factor", "gene"])
 
 
@@ -103,7 +103,7 @@ def nominate(contrasts: DataFrame, extremes: DataFrame, alpha: float = 0.05) ->
     """Let each significant pair nominate the drugs of the end with the lower mean, the bottom on a tie."""
     lower_side = F.when(F.col("mean_top") < F.col("mean_bottom"), "top").otherwise("bottom")
     chosen = contrasts.where(F.col("padj") < alpha).select("factor", "regulator", lower_side.alias("side"))
-    return chosen.join(extremes, ["factor", "side"]).select("drug", "factor", "regulator", "side", "place")
+    return chosen.join(lookup(extremes), ["factor", "side"]).select("drug", "factor", "regulator", "side", "place")
 
 
 def count_hits(nominations: DataFrame) -> DataFrame:

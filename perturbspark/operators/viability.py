@@ -13,7 +13,7 @@ from perturbspark.functions.labels import cohort_label, selectivity_index
 from perturbspark.functions.names import match_name, short_line_name
 from perturbspark.functions.numbers import is_finite
 from perturbspark.operators.expression import mean_lfc
-from perturbspark.operators.joins import first_per_key, keep_listed
+from perturbspark.operators.joins import first_per_key, keep_listed, lookup
 from perturbspark.operators.reshape import matrix_to_long
 from perturbspark.stats.fdr import adjust_bh
 from perturbspark.stats.huber import robust_effect
@@ -44,7 +44,7 @@ def compound_drugs(compounds: DataFrame, only: DataFrame | None = None) -> DataF
 def annotate_screen(cells: DataFrame, compounds: DataFrame, cell_models: DataFrame) -> DataFrame:
     """The distinct cells of listed compounds, with `cell_line`, `drug_name` and `moa`."""
     lines = cell_models.select("model_id", short_line_name("full_name").alias("cell_line"))
-    annotated = cells.distinct().join(compound_entries(compounds), "compound_id").join(lines, "model_id", "left")
+    annotated = cells.distinct().join(lookup(compound_entries(compounds)), "compound_id").join(lines, "model_id", "left")
     return annotated.select("compound_id", "model_id", "lfc", "cell_line", "drug_name", "moa")
 
 
@@ -55,7 +55,7 @@ def _n_lines() -> Column:
 
 def screen_matches(drugs: DataFrame, cells: DataFrame, named_compounds: DataFrame) -> DataFrame:
     """Per `drug` key: its `match_name`, and the `compound_ids`, values and lines the screen has for it."""
-    screened = cells.distinct().join(named_compounds, "compound_id").groupBy(F.col("drug").alias("match_name"))
+    screened = cells.distinct().join(lookup(named_compounds), "compound_id").groupBy(F.col("drug").alias("match_name"))
     screened = screened.agg(
         F.sort_array(F.collect_set("compound_id")).alias("compound_ids"), F.count("*").alias("n_values"), _n_lines()
     )
@@ -71,7 +71,7 @@ def screen_matches(drugs: DataFrame, cells: DataFrame, named_compounds: DataFram
 
 def responses(cells: DataFrame, named_compounds: DataFrame, testable_lines: DataFrame) -> DataFrame:
     """The responses to the given compounds. A value reported twice for a compound and line counts once."""
-    values = cells.where(is_finite("lfc")).join(named_compounds, "compound_id").join(testable_lines, "model_id")
+    values = cells.where(is_finite("lfc")).join(lookup(named_compounds), "compound_id").join(lookup(testable_lines), "model_id")
     return values.distinct().select(*COMPARISON_KEY, "model_id", "dependent", "lfc")
 
 
@@ -118,7 +118,7 @@ def marker_scan(cells: DataFrame, dependencies: DataFrame, threshold: float = 0.
     flags = dependencies.select("model_id", "gene_column", (F.col("probability") > threshold).alias("dependent"))
     dependent, value = F.col("dependent"), F.col("mean_lfc")
     sides = (
-        values.join(flags, "model_id")
+        values.join(lookup(flags), "model_id")
         .groupBy("compound_id", "gene_column")
         .agg(describe(F.when(dependent, value)).alias("dep"), describe(F.when(~dependent, value)).alias("nodep"))
         .where(F.least("dep.n", "nodep.n") >= min_lines)

@@ -1,9 +1,7 @@
-"""Where a study's inputs are, and how its tables derive from each other."""
+"""How the tables of a study derive from its inputs and from each other."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,32 +15,8 @@ from perturbspark.operators.literature import drug_memberships
 from perturbspark.runtime import materialize, run_together
 from perturbspark.settings import DEFAULT_STUDY, StudySettings
 from perturbspark.sources import schemas
-from perturbspark.sources.parquet import read_shards, read_table
-
-
-@dataclass(frozen=True)
-class Inputs:
-    """The location of a study's inputs. A job also accepts just the folder.
-
-    Attributes:
-        folder: Holds each input table as `<name>.parquet`, a file or a folder of files.
-        tables: Paths of tables that lie elsewhere, by name.
-        tidy: A stored tidy table, to use instead of preparing the raw shards again.
-        model: The folder of a saved model or bundle, to use instead of the tables `factor_scores`
-            and `factor_weights`.
-        shard_columns: What the raw shards call a column, where that differs from the library's name.
-    """
-
-    folder: str
-    tables: Mapping[str, str] = field(default_factory=dict)
-    tidy: str | None = None
-    model: str | None = None
-    shard_columns: Mapping[str, str] = field(default_factory=dict)
-
-    def path(self, table: str) -> str:
-        """Where an input table lies."""
-        return self.tables.get(table, f"{self.folder}/{table}.parquet")
-
+from perturbspark.sources.inputs import Inputs
+from perturbspark.sources.parquet import read_table
 
 Data = Inputs | str
 
@@ -55,15 +29,15 @@ class Study:
         self.inputs = data if isinstance(data, Inputs) else Inputs(str(data))
         self.settings = settings
 
-    def _read(self, table: str, schema: StructType | None = None) -> DataFrame:
-        return read_table(self.spark, self.inputs.path(table), schema)
+    def _read(self, table: str, schema: StructType) -> DataFrame:
+        return self.inputs.read(self.spark, table, schema)
 
     # The expression atlas
 
     @cached_property
     def shards(self) -> DataFrame:
         """The raw measurements."""
-        return read_shards(self.spark, self.inputs.path("diff_expression"), stored_names=self.inputs.shard_columns)
+        return self._read("diff_expression", schemas.SHARD)
 
     @cached_property
     def expression(self) -> DataFrame:
@@ -92,7 +66,8 @@ class Study:
 
     def prepare(self, shards: DataFrame) -> DataFrame:
         """Clean raw rows, from a table or a stream, by this study's lookups."""
-        return cleaning.prepare(shards, self.gene_id_map, self.coding_symbols, self.blocked_lines, self.settings.plates)
+        genes = cleaning.surviving_genes(self.gene_id_map, self.coding_symbols)
+        return cleaning.prepare(shards, genes, self.blocked_lines, self.settings.plates)
 
     @cached_property
     def tidy(self) -> DataFrame:
@@ -123,7 +98,7 @@ class Study:
     @cached_property
     def drug_meta(self) -> DataFrame:
         """The drug metadata, with whichever mechanism columns it has."""
-        return self._read("drug_meta")
+        return self.inputs.read_list(self.spark, "drug_meta")
 
     def annotate(self, rows: DataFrame) -> DataFrame:
         """Add the drug, dose, plate and mechanisms of each row's sample."""
@@ -214,17 +189,19 @@ class Study:
     @cached_property
     def compounds(self) -> DataFrame:
         """The screen's compound list."""
-        return self._read("compounds", schemas.COMPOUNDS)
+        return self.inputs.read_list(self.spark, "compounds")
 
     @cached_property
     def dependency_matrix(self) -> DataFrame:
         """The probability that a line needs a gene, one column per gene."""
-        return self._read("gene_dependency")
+        return self.inputs.read_matrix(self.spark, "gene_dependency", "model_id")
 
     @cached_property
     def screen_cells(self) -> DataFrame:
-        """The viability matrix in long form."""
-        return viability.screen_cells(self._read("viability_matrix"))
+        """The screen's values in long form: from the matrix, unless a table `viability_screen` is named."""
+        if "viability_screen" in self.inputs.tables:
+            return self._read("viability_screen", schemas.SCREEN_CELLS).dropna()
+        return viability.screen_cells(self.inputs.read_matrix(self.spark, "viability_matrix", "compound_id"))
 
     @cached_property
     def cohorts(self) -> DataFrame:

@@ -56,7 +56,7 @@ CURATED_LISTS = _schema(list_name=_TEXT, listed_name=_TEXT)
 REGULON_EDGES = _schema(network=_TEXT, regulator=_TEXT, target_gene=_TEXT, weight=DoubleType())
 FACTOR_SCORES = _schema(sample_key=_TEXT, factor=_TEXT, score=DoubleType())
 FACTOR_WEIGHTS = _schema(cell_line=_TEXT, gene=_TEXT, factor=_TEXT, weight=DoubleType())
-COMPOUNDS = _schema(entry_no=LongType(), compound_id=_TEXT, drug_name=_TEXT, moa=_TEXT)
+SCREEN_CELLS = _schema(compound_id=_TEXT, model_id=_TEXT, lfc=DoubleType())
 CELL_MODELS = _schema(
     model_id=_TEXT,
     lineage=_TEXT,

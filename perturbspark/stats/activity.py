@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from perturbspark.functions.distributions import t_two_sided
 from perturbspark.functions.numbers import is_finite
+from perturbspark.operators.joins import lookup
 
 # A share of variance below this is rounding noise.
 NEGLIGIBLE = 1e-12
+# Keys hold floats as text, because Spark would shuffle again before grouping by a float.
+_KEY_TYPES = {"float": "string", "double": "string"}
 
 
 def score_activity(
@@ -29,10 +32,15 @@ def score_activity(
     variable is constant or the fit is perfect.
     """
     regulator = [name for name in edges.columns if name not in ("target_gene", "weight")]
-    y, signature = F.col(value), Window.partitionBy(*by)
+    # One struct is a much cheaper key for the many edge rows than its fields are.
+    types = dict(signatures.dtypes)
+    key = F.struct([F.col(name).cast(_KEY_TYPES.get(types[name], types[name])).alias(name) for name in by])
+    keyed = signatures.where(is_finite(value)).withColumn("signature", key)
+
+    y, signature = F.col(value), Window.partitionBy("signature")
     varies = F.min(y).over(signature) < F.max(y).over(signature)
-    centered = signatures.where(is_finite(y)).select(
-        *by,
+    centered = keyed.select(
+        "signature",
         F.col(gene).alias("target_gene"),
         F.count(y).over(signature).alias("n_genes"),
         F.when(varies, F.var_pop(y).over(signature)).alias("variance"),
@@ -43,8 +51,8 @@ def score_activity(
     ss_weight = F.sum(x * x) - F.sum(x) * F.sum(x) / n
     correlation = F.try_divide(F.sum(x * F.col("deviation")), F.sqrt(ss_weight * n * F.max("variance")))
     fits = (
-        centered.join(edges, "target_gene")
-        .groupBy(*by, *regulator, n)
+        centered.join(lookup(edges), "target_gene")
+        .groupBy("signature", *regulator, n)
         .agg(
             F.count("*").alias("n_targets"),
             F.when(ss_weight > NEGLIGIBLE * F.sum(x * x), correlation).alias("r"),
@@ -54,5 +62,6 @@ def score_activity(
 
     r = F.col("r")
     activity = F.when(1 - r * r > NEGLIGIBLE, r * F.sqrt((n - 2) / (1 - r * r)))
-    scored = fits.withColumn("activity", activity).drop("r")
+    unpacked = [F.col("signature")[name].cast(types[name]).alias(name) for name in by]
+    scored = fits.select(*unpacked, *regulator, n, "n_targets", activity.alias("activity"))
     return scored.withColumn("pval", t_two_sided(F.col("activity"), n - 2))

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from perturbspark.operators.joins import join_null_safe
+from perturbspark.operators.joins import join_null_safe, lookup
 from perturbspark.runtime import materialize, max_group_rows
 
 
@@ -66,10 +66,10 @@ def _adjust_in_slices(tests: DataFrame, by: Sequence[str], n_slices: int) -> Dat
         (F.zeroifnull(F.sum("size").over(earlier)) - F.col("start")).alias("offset"),
     )
     rank = F.col("n_tests") - F.col("offset") - F.col("position")
-    scaled = join_null_safe(ordered, materialize(offsets), key)
+    scaled = join_null_safe(ordered, lookup(materialize(offsets)), key)
     scaled = scaled.withColumn("scaled", F.col("pval") * F.col("n_tests") / rank)
 
     minima = scaled.groupBy(*key).agg(F.min("scaled").alias("least"))
     inherited = materialize(minima.select(*key, F.min("least").over(earlier).alias("inherited")))
     own = F.min("scaled").over(_so_far(Window.partitionBy(*key).orderBy("position")))
-    return join_null_safe(scaled, inherited, key).select(*tests.columns, _padj(own, F.col("inherited")))
+    return join_null_safe(scaled, lookup(inherited), key).select(*tests.columns, _padj(own, F.col("inherited")))

@@ -21,9 +21,10 @@ def summarize_by_size(rows: DataFrame, by: Sequence[str], small: Summary, large:
     """
     key = F.struct(*by).alias("group")
     sizes = rows.groupBy(*by).agg(F.count("*").alias("n_rows"))
-    oversized = materialize(sizes.where(F.col("n_rows") > max_group_rows(rows.sparkSession)).select(key))
+    oversized = sizes.where(F.col("n_rows") > max_group_rows(rows.sparkSession))
     if oversized.isEmpty():
         return small(rows)
+    oversized = materialize(oversized.select(key))
     keyed = rows.select("*", key)
     of_small = small(keyed.join(oversized, "group", "left_anti").drop("group"))
     of_large = large(keyed.join(oversized, "group", "left_semi").drop(*by))

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from perturbspark.operators.joins import join_null_safe, lookup
 from perturbspark.runtime import materialize
 
 
@@ -65,14 +66,6 @@ def pool(groups: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def _together(a: Column, b: Column) -> Column:
-    """The moments of two disjoint sets, either of which may be null for empty."""
-    n, gap = a.n + b.n, b.mean - a.mean
-    ss = a.ss + b.ss + gap * gap * a.n * (b.n / n)
-    both = _moments(n, a.mean + gap * (b.n / n), ss, F.least(a.low, b.low), F.greatest(a.high, b.high))
-    return F.when(a.isNull(), b).when(b.isNull(), a).otherwise(both)
-
-
 def _without(whole: Column, part: Column) -> Column:
     """The moments of `whole` less a `part` whose removal leaves its range unchanged."""
     n, gap = whole.n - part.n, whole.mean - part.mean
@@ -84,31 +77,19 @@ def with_rest(groups: DataFrame, by: Sequence[str], group: str) -> DataFrame:
     """Add `rest`: the moments of all other groups that share `by`, null if there are none.
 
     Subtracting a group from the total is accurate as long as the lowest and the highest value remain.
-    The groups that hold these two values get their rest by addition instead, so that even a wild
-    outlier cannot cancel away the precision. Keys must not be null.
+    For the groups that hold these two values the others are pooled afresh, so that even a wild outlier
+    cannot cancel away the precision. Keys must not be null.
     """
     groups = materialize(groups)
-    name, own = F.col(group), F.col("moments")
-    holder = F.struct(name.alias("key"), own)
-    ends = materialize(
-        groups.groupBy(*by).agg(
-            F.min_by(holder, own.low).alias("lowest"), F.max_by(holder, own.high).alias("highest")
-        )
-    )
-    lowest, highest = F.col("lowest"), F.col("highest")
-    inner = groups.join(ends, list(by)).where((name != lowest.key) & (name != highest.key))
-    inner = pool(inner, by).select(*by, own.alias("inner"))
-    two_holders = lowest.key != highest.key
-    strata = materialize(
-        ends.join(inner, list(by), "left")
-        .withColumn("but_lowest", _together(F.col("inner"), F.when(two_holders, highest.moments)))
-        .withColumn("but_highest", _together(F.col("inner"), F.when(two_holders, lowest.moments)))
-        .drop("inner")
-    )
-    strata = strata.withColumn("whole", _together(F.col("but_lowest"), lowest.moments))
-    rest = (
-        F.when(name == lowest.key, F.col("but_lowest"))
-        .when(name == highest.key, F.col("but_highest"))
-        .otherwise(_without(F.col("whole"), own))
-    )
-    return groups.join(strata, list(by)).select(*groups.columns, rest.alias("rest"))
+    name, own, left_out = F.col(group), F.col("moments"), F.col("left_out")
+    holders = F.array_distinct(F.array(F.min_by(name, own.low), F.max_by(name, own.high)))
+    tagged = groups.join(lookup(materialize(groups.groupBy(*by).agg(holders.alias("holders")))), list(by))
+
+    # One pool without each holder, and one that leaves out nothing.
+    members = tagged.withColumn("left_out", F.explode(F.array_append("holders", None)))
+    pools = pool(members.where(~left_out.eqNullSafe(name)), [*by, "left_out"])
+    pools = lookup(materialize(pools.select(*by, left_out, own.alias("pooled"))))
+
+    tagged = tagged.withColumn("left_out", F.when(F.array_contains("holders", name), name))
+    rest = F.when(left_out.isNull(), _without(F.col("pooled"), own)).otherwise(F.col("pooled"))
+    return join_null_safe(tagged, pools, [*by, "left_out"], "left").select(*groups.columns, rest.alias("rest"))

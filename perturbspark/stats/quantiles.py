@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from perturbspark.functions.numbers import is_finite
+from perturbspark.operators.joins import lookup
 from perturbspark.runtime import materialize
 from perturbspark.stats.groups import summarize_by_size
 
@@ -60,7 +61,7 @@ def box_summary(
     def large(values: DataFrame) -> DataFrame:
         boxes = materialize(search_quantiles(values, levels, *also))
         inside = F.when(_within_reach(F.col("value")), F.col("value"))
-        whiskers = values.join(boxes, "group").groupBy("group")
+        whiskers = values.join(lookup(boxes), "group").groupBy("group")
         whiskers = whiskers.agg(
             F.min(inside).alias("whisker_low"),
             F.max(inside).alias("whisker_high"),
@@ -129,7 +130,7 @@ def _narrow(values: DataFrame, searches: DataFrame) -> DataFrame:
     earlier = Window.partitionBy("group", "low").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
     bins = (
         values.select("group", "value")
-        .join(searches.select("group", "low", "high").distinct(), "group")
+        .join(lookup(searches.select("group", "low", "high").distinct()), "group")
         .where(value.between(low, high))
         .groupBy("group", "low", bin_no.alias("bin"))
         .agg(F.count("*").alias("size"), F.min(value).alias("bin_low"), F.max(value).alias("bin_high"))
@@ -137,7 +138,7 @@ def _narrow(values: DataFrame, searches: DataFrame) -> DataFrame:
     )
     rank_in_bin = F.col("rank_in_range") - F.col("n_earlier")
     return (
-        bins.join(searches, ["group", "low"])
+        bins.join(lookup(searches), ["group", "low"])
         .where((rank_in_bin >= 0) & (rank_in_bin < F.col("size")))
         .select(
             "group",

@@ -69,7 +69,8 @@ def stream_plate_progress(
 
 
 def _arriving(study: Study, pace: Pace) -> DataFrame:
-    return stream_shards(study.spark, study.inputs.path("diff_expression"), pace, study.inputs.shard_columns)
+    inputs, table = study.inputs, "diff_expression"
+    return stream_shards(study.spark, inputs.path(table), pace, inputs.columns.get(table))
 
 
 def _maintain(

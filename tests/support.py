@@ -63,3 +63,21 @@ def assert_same_table(actual: DataFrame, expected: DataFrame | pa.Table, rtol: f
     actual, expected = _in_order(actual), _in_order(expected)
     for name in actual.column_names:
         _assert_same_values(name, actual[name], expected[name], rtol)
+
+
+def by_key(table: DataFrame, n_key_columns: int = 1) -> dict:
+    """The other columns of each row, by its first column or columns, which must be unique."""
+    rows = table.collect()
+    keyed = {row[0] if n_key_columns == 1 else row[:n_key_columns]: row[n_key_columns:] for row in rows}
+    assert len(keyed) == len(rows), "a key occurs twice"
+    return keyed
+
+
+def data_files(folder: Path) -> dict[Path, int]:
+    """The Parquet files below a folder, with the time each was last written."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*.parquet")}
+
+
+def physical_plan(table: DataFrame) -> str:
+    """The plan that Spark chose for a DataFrame."""
+    return table._jdf.queryExecution().executedPlan().toString()
