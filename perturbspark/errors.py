@@ -13,6 +13,10 @@ class InvalidInputError(PerturbSparkError, ValueError):
     """An input exists but the job cannot work with it."""
 
 
+class OutputExistsError(PerturbSparkError, FileExistsError):
+    """A job would have to overwrite something to store its output."""
+
+
 class SettingsError(PerturbSparkError, ValueError):
     """A parameter or a Spark setting is absent or out of range."""
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+from perturbspark.errors import OutputExistsError
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -17,6 +19,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return storage.exists(location)
 
 
+def require_unused(spark: SparkSession, path: str) -> None:
+    """Refuse an output path at which there is something already."""
+    if exists(spark, path):
+        raise OutputExistsError(f"{path} exists already; choose a new output folder")
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether `path` names a single file."""
     storage, location = _locate(spark, path)
@@ -43,6 +51,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file that readers see either whole or not at all."""
+    require_unused(spark, path)
     storage, location = _locate(spark, path)
     unfinished = location.suffix(".unfinished")
     stream = storage.create(unfinished, False)
@@ -58,10 +67,9 @@ class NewFolder:
     """A place that was empty when this run claimed it, and that this run may therefore remove again."""
 
     def __init__(self, spark: SparkSession, path: str):
+        require_unused(spark, path)
         self.path = path
         self._storage, self._location = _locate(spark, path)
-        if self._storage.exists(self._location):
-            raise FileExistsError(f"{path} exists already")
 
     def remove(self) -> None:
         """Remove the folder with everything this run put in it."""

@@ -101,11 +101,14 @@ def clean_cell_line(name: Column | str, all_gaps: bool = False) -> Column:
     return _null_only_if(name, without_slashes(F.upper(_respaced(name, all_gaps))))
 
 
+def _joined_words(name: Column) -> Column:
+    return F.btrim(F.regexp_replace(F.upper(_strip(name)), "[ _]+", "_"), F.lit("_"))
+
+
 def drug_key(name: Column | str) -> Column:
     """` _abc  def ghi_ ` becomes `ABC_DEF_GHI`: upper-case words joined by single underscores."""
     name = as_column(name)
-    key = F.btrim(F.regexp_replace(F.upper(_strip(name)), "[ _]+", "_"), F.lit("_"))
-    return _null_only_if(name, F.when(name.rlike("[^A-Z]"), key).otherwise(name))
+    return _null_only_if(name, F.when(name.rlike("[^A-Z]"), _joined_words(name)).otherwise(name))
 
 
 def match_name(name: Column | str) -> Column:
@@ -147,4 +150,4 @@ def split_sample_key(key: Column | str) -> dict[str, Column]:
 
 def sample_drug(key: Column | str) -> Column:
     """The drug key of a sample."""
-    return drug_key(split_sample_key(key)["drug"])
+    return _joined_words(F.regexp_replace(key, r"(?:_[^_]*)?_[^_]*\z", ""))

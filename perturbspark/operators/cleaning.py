@@ -77,7 +77,8 @@ def normalize(rows: DataFrame, blocked_lines: DataFrame) -> DataFrame:
 def to_tidy(rows: DataFrame) -> DataFrame:
     """Reshape expression rows that have a gene and a value into the form the factor model reads."""
     complete = rows.where((F.col("gene_name") != "") & F.col("lfc").isNotNull())
-    return _tidy_columns(complete.withColumns({"gene": F.col("gene_name"), "cell_line": names.without_slashes("cell_line")}))
+    named = complete.withColumns({"gene": F.col("gene_name"), "cell_line": names.without_slashes("cell_line")})
+    return _tidy_columns(named)
 
 
 def _tidy_columns(rows: DataFrame) -> DataFrame:

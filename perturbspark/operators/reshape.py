@@ -20,6 +20,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def text_array(texts: Sequence[str]) -> Column:
+    """A constant array of text, built in one call to Spark however long it is."""
+    return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")
+
+
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
     """A list or mapping held in memory as a table to join or return. Spark knows its size, unlike an RDD's."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -46,12 +51,11 @@ def matrix_to_long(matrix: DataFrame, ids: Sequence[str], name: str, value: str)
     """
     columns = [column for column in matrix.columns if column not in ids]
     cells = F.expr(f"cast(array({', '.join(map(quoted, columns))}) AS array<double>)")
-    names = F.from_json(F.lit(json.dumps(columns)), "array<string>")
     return (
         matrix.select(*ids, cells.alias("cells"))
         .select(*ids, F.posexplode_outer("cells").alias("position", value))
         .where(nan_to_null(value).isNotNull())
-        .select(*ids, names[F.col("position")].alias(name), value)
+        .select(*ids, text_array(columns)[F.col("position")].alias(name), value)
     )
 
 

@@ -24,8 +24,7 @@ def describe_samples(rows: DataFrame, drug_meta: DataFrame) -> DataFrame:
 
     A drug listed several times takes its first entry. Metadata without `moa_fine` is not used.
     """
-    parts = split_sample_key("sample_key")
-    described = rows.withColumns({**parts, "drug": drug_key(parts["drug"])})
+    described = rows.withColumns(split_sample_key("sample_key") | {"drug": sample_drug("sample_key")})
     if "moa_fine" in drug_meta.columns:
         listed = [name for name in MECHANISM_COLUMNS if name in drug_meta.columns]
         entries = drug_meta.select(drug_key("drug").alias("drug"), "entry_no", *listed)

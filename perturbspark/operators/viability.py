@@ -12,22 +12,28 @@ from pyspark.sql import functions as F
 from perturbspark.functions.labels import cohort_label, selectivity_index
 from perturbspark.functions.names import match_name, short_line_name
 from perturbspark.functions.numbers import is_finite
-from perturbspark.operators.expression import mean_lfc
-from perturbspark.operators.joins import first_per_key, keep_listed, lookup
+from perturbspark.operators.joins import drop_listed, first_per_key, keep_listed, lookup
 from perturbspark.operators.reshape import matrix_to_long
+from perturbspark.runtime import materialize
 from perturbspark.stats.fdr import adjust_bh
 from perturbspark.stats.huber import robust_effect
-from perturbspark.stats.moments import describe
 from perturbspark.stats.quantiles import box_summary, quantiles
-from perturbspark.stats.welch import welch_test
 
 # What identifies one comparison of dependent with independent lines.
 COMPARISON_KEY = ("primary_disease", "drug")
 
 
 def screen_cells(matrix: DataFrame) -> DataFrame:
-    """One row per known cell of the wide matrix: `compound_id`, `model_id` and `lfc`, repeats included."""
-    return matrix_to_long(matrix, ["compound_id"], "model_id", "lfc")
+    """The distinct known cells of the wide matrix: `compound_id`, `model_id` and `lfc`.
+
+    Only a compound with several rows can repeat a cell, so only the cells of those are shuffled.
+    """
+    repeated = materialize(matrix.groupBy("compound_id").count().where("count > 1").drop("count"))
+    once, again = (
+        matrix_to_long(choose(matrix, "compound_id", repeated), ["compound_id"], "model_id", "lfc")
+        for choose in (drop_listed, keep_listed)
+    )
+    return once.union(again.distinct())
 
 
 def compound_entries(compounds: DataFrame) -> DataFrame:
@@ -42,9 +48,9 @@ def compound_drugs(compounds: DataFrame, only: DataFrame | None = None) -> DataF
 
 
 def annotate_screen(cells: DataFrame, compounds: DataFrame, cell_models: DataFrame) -> DataFrame:
-    """The distinct cells of listed compounds, with `cell_line`, `drug_name` and `moa`."""
+    """The cells of listed compounds, with `cell_line`, `drug_name` and `moa`."""
     lines = cell_models.select("model_id", short_line_name("full_name").alias("cell_line"))
-    annotated = cells.distinct().join(lookup(compound_entries(compounds)), "compound_id").join(lines, "model_id", "left")
+    annotated = cells.join(lookup(compound_entries(compounds)), "compound_id").join(lines, "model_id", "left")
     return annotated.select("compound_id", "model_id", "lfc", "cell_line", "drug_name", "moa")
 
 
@@ -55,7 +61,7 @@ def _n_lines() -> Column:
 
 def screen_matches(drugs: DataFrame, cells: DataFrame, named_compounds: DataFrame) -> DataFrame:
     """Per `drug` key: its `match_name`, and the `compound_ids`, values and lines the screen has for it."""
-    screened = cells.distinct().join(lookup(named_compounds), "compound_id").groupBy(F.col("drug").alias("match_name"))
+    screened = cells.join(lookup(named_compounds), "compound_id").groupBy(F.col("drug").alias("match_name"))
     screened = screened.agg(
         F.sort_array(F.collect_set("compound_id")).alias("compound_ids"), F.count("*").alias("n_values"), _n_lines()
     )
@@ -70,9 +76,9 @@ def screen_matches(drugs: DataFrame, cells: DataFrame, named_compounds: DataFram
 
 
 def responses(cells: DataFrame, named_compounds: DataFrame, testable_lines: DataFrame) -> DataFrame:
-    """The responses to the given compounds. A value reported twice for a compound and line counts once."""
-    values = cells.where(is_finite("lfc")).join(lookup(named_compounds), "compound_id").join(lookup(testable_lines), "model_id")
-    return values.distinct().select(*COMPARISON_KEY, "model_id", "dependent", "lfc")
+    """The responses to the given compounds."""
+    values = cells.where(is_finite("lfc")).join(lookup(named_compounds), "compound_id")
+    return values.join(lookup(testable_lines), "model_id").select(*COMPARISON_KEY, "model_id", "dependent", "lfc")
 
 
 def selectivity(responses: DataFrame) -> DataFrame:
@@ -106,21 +112,3 @@ def cohort_boxes(responses: DataFrame) -> DataFrame:
     """Box-plot numbers of the responses per disease, drug and `cohort`."""
     labelled = responses.withColumn("cohort", cohort_label(F.col("dependent")))
     return box_summary(labelled, [*COMPARISON_KEY, "cohort"], "lfc", _n_lines())
-
-
-def marker_scan(cells: DataFrame, dependencies: DataFrame, threshold: float = 0.5, min_lines: int = 15) -> DataFrame:
-    """Test every compound against every gene: do the lines that depend on the gene respond differently?
-
-    A compound's values, at most one per matrix column, are brought together first. All its tests are
-    then summed inside that task, and only finished tests are shuffled.
-    """
-    values = mean_lfc(cells, "compound_id", "model_id").repartition("compound_id")
-    flags = dependencies.select("model_id", "gene_column", (F.col("probability") > threshold).alias("dependent"))
-    dependent, value = F.col("dependent"), F.col("mean_lfc")
-    sides = (
-        values.join(lookup(flags), "model_id")
-        .groupBy("compound_id", "gene_column")
-        .agg(describe(F.when(dependent, value)).alias("dep"), describe(F.when(~dependent, value)).alias("nodep"))
-        .where(F.least("dep.n", "nodep.n") >= min_lines)
-    )
-    return adjust_bh(welch_test(sides, dep="dep", nodep="nodep"), ["gene_column"])

@@ -75,7 +75,9 @@ _MEASURED_AND_KNOWN = f"""
     known AS (
         SELECT modulator, modulator IN (FROM universe) AS in_universe,
             modulator IN (FROM universe INTERSECT FROM selected) AS recovered
-        FROM (SELECT DISTINCT {match_name("listed_name")} AS modulator FROM curated_lists WHERE list_name = 'known_modulator'))"""
+        FROM (
+            SELECT DISTINCT {match_name("listed_name")} AS modulator
+            FROM curated_lists WHERE list_name = 'known_modulator'))"""
 
 KNOWN_MODULATOR_OVERLAP = f"{_MEASURED_AND_KNOWN} SELECT * FROM known"
 

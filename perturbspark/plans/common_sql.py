@@ -111,18 +111,18 @@ def welch(values: str, by: str, first: str, second: str, having: str = "true") -
     return f"SELECT * EXCLUDE (u, v) FROM ({with_f_tail(sides, 't_stat ^ 2', '1', df)})"
 
 
-def activity(signatures: str, by: str, edges: str = "regulon_edges") -> str:
+def activity(signatures: str, by: str) -> str:
     """Each regulator's `activity` and `pval` per `by`, from rows with a `gene` and a `value`."""
+    regulators = "SELECT list(DISTINCT {network: network, regulator: regulator}) FROM regulon_edges"
     fits = f"""
         SELECT {by}, network, regulator, count(*) AS n_genes, count(weight) AS n_targets,
             if(min(value) < max(value) AND min(coalesce(weight, 0)) < max(coalesce(weight, 0)),
                 corr(value, coalesce(weight, 0)), NULL) AS r,
             CASE WHEN r * r < 1 - 1e-12 THEN r * sqrt((n_genes - 2) / (1 - r * r)) END AS activity
         FROM (
-            SELECT {by}, gene AS target_gene, value,
-                unnest((SELECT list(DISTINCT {{network: network, regulator: regulator}}) FROM {edges}), recursive := true)
+            SELECT {by}, gene AS target_gene, value, unnest(({regulators}), recursive := true)
             FROM ({signatures}))
-        LEFT JOIN {edges} USING (network, regulator, target_gene)
+        LEFT JOIN regulon_edges USING (network, regulator, target_gene)
         GROUP BY {by}, network, regulator HAVING n_targets >= 5"""
     return f"SELECT * EXCLUDE (r) FROM ({with_f_tail(fits, 'activity ^ 2', '1', 'n_genes - 2')})"
 
@@ -133,6 +133,7 @@ def fisher(total: str, marked: str, drawn: str, overlap: str) -> str:
     def log_choose(n: str, k: str) -> str:
         return f"(lgamma({n} + 1) - lgamma({k} + 1) - lgamma({n} - ({k}) + 1))"
 
+    ways = log_choose(marked, "i") + " + " + log_choose(f"{total} - {marked}", f"{drawn} - i")
     neither = f"({total} - {marked} - {drawn} + {overlap})"
     opposing = f"(({drawn} - {overlap}) * ({marked} - {overlap}))"
     return f"""
@@ -140,7 +141,7 @@ def fisher(total: str, marked: str, drawn: str, overlap: str) -> str:
             WHEN {opposing} > 0 THEN {overlap} * {neither} / {opposing}
             WHEN {overlap} * {neither} > 0 THEN 'infinity'::DOUBLE END AS odds_ratio,
         CASE WHEN {neither} >= 0 THEN least(1, list_sum([
-            exp({log_choose(marked, "i")} + {log_choose(f"{total} - {marked}", f"{drawn} - i")} - {log_choose(total, drawn)})
+            exp({ways} - {log_choose(total, drawn)})
             FOR i IN range({overlap}, least({marked}, {drawn}) + 1)])) END AS pval"""
 
 
@@ -162,8 +163,7 @@ def boxes(values: str, by: str, also: str = "") -> str:
 def extremes(values: str, member: str, value: str) -> str:
     """The ten top and ten bottom members of each factor."""
     return f"""
-        SELECT factor, side,
-            row_number() OVER (PARTITION BY factor, side ORDER BY if(side = 'top', -{value}, {value}), {member})::INT AS place,
-            {member}, {value}
+        SELECT factor, side, (row_number() OVER inwards)::INT AS place, {member}, {value}
         FROM (SELECT *, unnest(['top', 'bottom']) AS side FROM ({values}) WHERE {value} IS NOT NULL)
+        WINDOW inwards AS (PARTITION BY factor, side ORDER BY if(side = 'top', -{value}, {value}), {member})
         QUALIFY place <= 10"""

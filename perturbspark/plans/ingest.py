@@ -36,7 +36,8 @@ def ingest_status(
     spark: SparkSession, data: Data, out_dir: str | None = None, settings: StudySettings = DEFAULT_STUDY
 ) -> DataFrame:
     """Ingest what can be ingested and report each plate's state, instead of failing on missing plates."""
-    return ingest_and_report(PlateStore(spark, output_folder(spark, out_dir), settings.plates), Study(spark, data).shards)
+    store = PlateStore(spark, output_folder(spark, out_dir), settings.plates)
+    return ingest_and_report(store, Study(spark, data).shards)
 
 
 def ingest_and_report(store: PlateStore, shards: DataFrame) -> DataFrame:

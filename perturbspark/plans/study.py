@@ -166,7 +166,8 @@ class Study:
     @cached_property
     def candidate_samples(self) -> DataFrame:
         """The samples of the nominated drugs, with their mechanisms."""
-        return prioritization.candidate_samples(self.annotate(self.scores.select("sample_key").distinct()), self.candidates)
+        annotated = self.annotate(self.scores.select("sample_key").distinct())
+        return prioritization.candidate_samples(annotated, self.candidates)
 
     @cached_property
     def known_modulators(self) -> DataFrame:
@@ -196,12 +197,17 @@ class Study:
         """The probability that a line needs a gene, one column per gene."""
         return self.inputs.read_matrix(self.spark, "gene_dependency", "model_id")
 
+    @cached_property
+    def viability_matrix(self) -> DataFrame:
+        """The change in viability under each compound, one column per line."""
+        return self.inputs.read_matrix(self.spark, "viability_matrix", "compound_id")
+
     @cached_property
     def screen_cells(self) -> DataFrame:
-        """The screen's values in long form: from the matrix, unless a table `viability_screen` is named."""
+        """The screen's distinct values: from the matrix, unless a table `viability_screen` is named."""
         if "viability_screen" in self.inputs.tables:
-            return self._read("viability_screen", schemas.SCREEN_CELLS).dropna()
-        return viability.screen_cells(self.inputs.read_matrix(self.spark, "viability_matrix", "compound_id"))
+            return self._read("viability_screen", schemas.SCREEN_CELLS).dropna().distinct()
+        return viability.screen_cells(self.viability_matrix)
 
     @cached_property
     def cohorts(self) -> DataFrame:
@@ -213,9 +219,10 @@ class Study:
 
     def responses(self, drugs: DataFrame | None = None) -> DataFrame:
         """The screen's values in the powered diseases, for a one-column table of drugs or for all."""
-        named_compounds, lines = run_together(
+        cells, named_compounds, lines = run_together(
             self.spark,
+            lambda: self.screen_cells,
             lambda: materialize(viability.compound_drugs(self.compounds, drugs)),
             lambda: materialize(cohorts.testable_lines(self.cohorts, self.cell_models, self.settings.min_cohort)),
         )
-        return materialize(viability.responses(self.screen_cells, named_compounds, lines))
+        return materialize(viability.responses(cells, named_compounds, lines))

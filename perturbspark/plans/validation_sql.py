@@ -20,9 +20,10 @@ DISEASE_COHORTS = f"""
     FROM ({DEPENDENCY_COHORTS}) WHERE primary_disease IS NOT NULL GROUP BY primary_disease"""
 
 _SCREEN_CELLS = """
-    SELECT * FROM viability_matrix UNPIVOT (lfc FOR model_id IN (COLUMNS(* EXCLUDE (compound_id)))) WHERE NOT isnan(lfc)"""
+    SELECT * FROM viability_matrix UNPIVOT (lfc FOR model_id IN (COLUMNS(* EXCLUDE (compound_id))))
+    WHERE NOT isnan(lfc)"""
 
-DEPENDENCY_CELLS = """
+_DEPENDENCY_CELLS = """
     SELECT * FROM gene_dependency UNPIVOT (probability FOR gene_column IN (COLUMNS(* EXCLUDE (model_id))))
     WHERE NOT isnan(probability)"""
 
@@ -56,7 +57,8 @@ RESPONSES = f"""
 
 SELECTIVITY = f"""
     SELECT primary_disease, drug,
-        count(DISTINCT model_id) FILTER (dependent) AS n_dep, count(DISTINCT model_id) FILTER (NOT dependent) AS n_nodep,
+        count(DISTINCT model_id) FILTER (dependent) AS n_dep,
+        count(DISTINCT model_id) FILTER (NOT dependent) AS n_nodep,
         median(value) FILTER (dependent) AS median_dep, median(value) FILTER (NOT dependent) AS median_nodep,
         (median_dep - median_nodep) / (abs(median_nodep) + 0.1) AS selectivity_index
     FROM ({RESPONSES}) GROUP BY primary_disease, drug"""
@@ -70,7 +72,7 @@ VIABILITY_BOXES = boxes(
 _MARKER_VALUES = f"""
     SELECT compound_id, gene_column, value, probability > 0.5 AS is_first
     FROM (SELECT compound_id, model_id, avg(lfc) AS value FROM ({_SCREEN_CELLS}) WHERE isfinite(lfc) GROUP BY ALL)
-    JOIN ({DEPENDENCY_CELLS}) USING (model_id)"""
+    JOIN ({_DEPENDENCY_CELLS}) USING (model_id)"""
 MARKER_SCAN = with_padj(
     welch(_MARKER_VALUES, "compound_id, gene_column", "dep", "nodep", "n_dep >= 15 AND n_nodep >= 15"), "gene_column"
 )

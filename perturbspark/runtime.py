@@ -19,12 +19,17 @@ from perturbspark.files import NewFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 MAX_GROUP_ROWS = "spark.perturbspark.maxGroupRows"
-DEFAULT_MAX_GROUP_ROWS = 500_000
+MAX_FAMILY_TESTS = "spark.perturbspark.maxFamilyTests"
 
 
 def max_group_rows(spark: SparkSession) -> int:
-    """The most rows of one group that a single task may sort. Larger groups are spread over tasks."""
-    return int(spark.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
+    """The most values of one group that a single task may hold. Larger groups are spread over tasks."""
+    return int(spark.conf.get(MAX_GROUP_ROWS, "500000"))
+
+
+def max_family_tests(spark: SparkSession) -> int:
+    """The most test results of one family that a single task may sort."""
+    return int(spark.conf.get(MAX_FAMILY_TESTS, "100000"))
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from perturbspark.errors import InvalidInputError
+from perturbspark.files import require_unused
 from perturbspark.operators.reshape import quoted
 from perturbspark.sources.parquet import required_input
 
@@ -60,4 +61,5 @@ def read_matrix(spark: SparkSession, path: str, id_name: str, sep: str = ",") ->
 
 def write_report(rows: DataFrame, path: str, by: Sequence[str] = (), sep: str = ",") -> None:
     """Store rows, in their order, as delimited text with a header; one folder per value of `by`."""
+    require_unused(rows.sparkSession, path)
     rows.write.options(**_DIALECT).partitionBy(*by).csv(path, sep=sep)

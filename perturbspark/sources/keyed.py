@@ -61,11 +61,15 @@ class KeyedTable:
     def upsert(self, changed: DataFrame) -> None:
         """Store `changed`, which has one row per key, in place of the stored rows with those keys."""
         if not self.exists():
-            self._write(changed, range(self._n_buckets))
+            self._write(self._evenly(changed), range(self._n_buckets))
         elif touched := self._buckets_of(changed):
             stored = self._table.read(touched).drop("bucket")
             unchanged = join_null_safe(stored, changed.select(self._keys), self._keys, "left_anti")
-            self._write(unchanged.unionByName(changed), touched)
+            self._write(self._evenly(unchanged.unionByName(changed)), touched)
+
+    def _evenly(self, rows: DataFrame) -> DataFrame:
+        """Arrange rows into files of an even size, however many partitions they come in."""
+        return rows.withColumn("bucket", self._bucket).hint("rebalance", "bucket")
 
     def _buckets_of(self, rows: DataFrame) -> list[int]:
         return rows.agg(F.collect_set(self._bucket)).first()[0]

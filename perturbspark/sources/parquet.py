@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from perturbspark.errors import MissingInputError
+from perturbspark.files import require_unused
 from perturbspark.sources.schemas import SHARD
 
 
@@ -51,5 +52,6 @@ def read_shards(
 
 def write_table(rows: DataFrame, path: str, codec: str = "snappy") -> DataFrame:
     """Store rows as Parquet at a path that must not exist yet, and return the stored table."""
+    require_unused(rows.sparkSession, path)
     rows.write.parquet(path, compression=codec)
     return read_table(rows.sparkSession, path, rows.schema)

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from perturbspark.functions.distributions import t_two_sided
 from perturbspark.functions.numbers import is_finite
 from perturbspark.operators.joins import lookup
+from perturbspark.stats.moments import NEGLIGIBLE
 
-# A share of variance below this is rounding noise.
-NEGLIGIBLE = 1e-12
 # Keys hold floats as text, because Spark would shuffle again before grouping by a float.
 _KEY_TYPES = {"float": "string", "double": "string"}
 

@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from perturbspark.operators.joins import join_null_safe, lookup
-from perturbspark.runtime import materialize, max_group_rows
+from perturbspark.runtime import materialize, max_family_tests
+
+ROWS_PER_SLICE = 1_000_000
 
 
 def adjust_bh(tests: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -22,10 +24,9 @@ def adjust_bh(tests: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     tests = materialize(tests)
     spark = tests.sparkSession
     n_rows, largest = tests.groupBy(*by).count().agg(F.sum("count"), F.max("count")).first()
-    limit = max_group_rows(spark)
-    if (largest or 0) <= limit:
+    if (largest or 0) <= max_family_tests(spark):
         return _adjust_whole_families(tests, by)
-    n_slices = max(math.ceil(n_rows / limit), spark.sparkContext.defaultParallelism)
+    n_slices = max(math.ceil(n_rows / ROWS_PER_SLICE), spark.sparkContext.defaultParallelism)
     return _adjust_in_slices(tests, by, n_slices)
 
 
@@ -65,11 +66,10 @@ def _adjust_in_slices(tests: DataFrame, by: Sequence[str], n_slices: int) -> Dat
         F.sum("size").over(_so_far(family, Window.unboundedFollowing)).alias("n_tests"),
         (F.zeroifnull(F.sum("size").over(earlier)) - F.col("start")).alias("offset"),
     )
-    rank = F.col("n_tests") - F.col("offset") - F.col("position")
-    scaled = join_null_safe(ordered, lookup(materialize(offsets)), key)
-    scaled = scaled.withColumn("scaled", F.col("pval") * F.col("n_tests") / rank)
-
-    minima = scaled.groupBy(*key).agg(F.min("scaled").alias("least"))
-    inherited = materialize(minima.select(*key, F.min("least").over(earlier).alias("inherited")))
-    own = F.min("scaled").over(_so_far(Window.partitionBy(*key).orderBy("position")))
-    return join_null_safe(scaled, lookup(inherited), key).select(*tests.columns, _padj(own, F.col("inherited")))
+    scaled = F.col("pval") * F.col("n_tests") / (F.col("n_tests") - F.col("offset") - F.col("position"))
+
+    ranked = join_null_safe(ordered, lookup(materialize(offsets)), key)
+    minima = ranked.groupBy(*offsets.columns).agg(F.min(scaled).alias("least"))
+    slices = materialize(minima.withColumn("inherited", F.min("least").over(earlier)))
+    own = F.min(scaled).over(_so_far(Window.partitionBy(*key).orderBy("position")))
+    return join_null_safe(ordered, lookup(slices), key).select(*tests.columns, _padj(own, F.col("inherited")))

@@ -17,7 +17,8 @@ def summarize_by_size(rows: DataFrame, by: Sequence[str], small: Summary, large:
 
     `small` may collect a group into one task, as it only sees those within `max_group_rows`; it
     returns `by` and its results. `large` gets the other rows, with their key packed into the column
-    `group` (which makes null keys join), and returns `group` and the same results.
+    `group` (which makes null keys join), and returns `group` and the same results. `rows` is read
+    more than once, so `materialize` it if it is costly or its values vary with the order of a sum.
     """
     key = F.struct(*by).alias("group")
     sizes = rows.groupBy(*by).agg(F.count("*").alias("n_rows"))

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from perturbspark.operators.joins import join_null_safe, lookup
 from perturbspark.runtime import materialize
 
+# A share of variance below this is rounding noise.
+NEGLIGIBLE = 1e-12
+
 
 def _moments(n: Column, mean: Column, ss: Column, low: Column, high: Column) -> Column:
     constant = low == high

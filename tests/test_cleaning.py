@@ -93,7 +93,8 @@ def test_cleaning_losses_sets_every_dropped_row_aside(spark, sample_data, tmp_pa
 
 
 def test_a_null_name_repeats_an_empty_one(table):
-    rows = [measurement(None), measurement(""), measurement(" "), measurement(dose=None), measurement(dose=None, lfc=nan)]
+    rows = [measurement(None), measurement(""), measurement(" ")]
+    rows += [measurement(dose=None), measurement(dose=None, lfc=nan)]
     assert rows_of(audit.count_duplicates(table(rows, EXPRESSION))) == [(5, 2)]
 
 
@@ -119,7 +120,8 @@ def test_plate_estimates_are_within_five_percent(spark, odd_data):
 
 def test_quantile_estimates_are_within_a_thousandth_in_rank(spark, odd_data):
     exact = run_sql(
-        "SELECT cell_line, list_sort(list(lfc)) FROM diff_expression WHERE isfinite(lfc) AND cell_line NOTNULL GROUP BY 1",
+        """SELECT cell_line, list_sort(list(lfc)) FROM diff_expression
+            WHERE isfinite(lfc) AND cell_line IS NOT NULL GROUP BY cell_line""",
         odd_data,
     )
     estimates = by_key(audits.approx_lfc_quantiles(spark, odd_data))

@@ -31,7 +31,8 @@ def test_options_reach_the_job_and_the_result_is_stored(spark, sample_data, tmp_
 
 def test_one_job_can_read_what_another_stored(spark, sample_data, tmp_path):
     assert cli.main(["prepare-atlas", "--data", sample_data, "--out", str(tmp_path)]) == 0
-    assert cli.main(["tidy-profile", "--data", "unused", "--tidy", f"{tmp_path}/tidy", "--result", f"{tmp_path}/r"]) == 0
+    stored = ["--data", "unused", "--tidy", f"{tmp_path}/tidy"]
+    assert cli.main(["tidy-profile", *stored, "--result", f"{tmp_path}/r"]) == 0
     assert_same_table(spark.read.parquet(f"{tmp_path}/r"), run_sql(audits_sql.TIDY_PROFILE, sample_data))
 
 

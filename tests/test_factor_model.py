@@ -28,7 +28,8 @@ TRUE_SCORES = np.random.default_rng(0).standard_normal((120, 3)) * [3, 2, 1.5]
 def cells(table):
     """Three sparse factors in four lines with a fifth of the cells missing; the last line lacks the third."""
     rng = np.random.default_rng(1)
-    rows = [("s000", "flat line", "g00", 2.0), ("s001", "flat line", "g00", 2.0), ("lone sample", "line0", "lone gene", 1.0)]
+    rows = [("s000", "flat line", "g00", 2.0), ("s001", "flat line", "g00", 2.0)]
+    rows.append(("lone sample", "line0", "lone gene", 1.0))
     for line in range(4):
         weights = rng.standard_normal((30, 3)) * (rng.random((30, 3)) < 0.6) * [1, 1, line < 3]
         values = (TRUE_SCORES @ weights.T + rng.normal(5, 0.7, (120, 30))) * (line + 1)
@@ -118,6 +119,19 @@ def test_an_interrupted_fit_is_saved_and_ends_like_an_uninterrupted_one(spark, f
     assert seen == list(range(1, len(expected) + 1))
 
 
+def test_training_survives_the_loss_of_all_cached_and_shuffled_data(spark, fit, tiles, tmp_path):
+    environment = spark.sparkContext._jsc.sc().env()
+
+    def lose_executor(progress):
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        cached = spark.sparkContext._jsc.sc().getRDDStorageInfo()
+        assert len(cached) > 0
+        for rdd in cached:
+            environment.blockManager().master().removeRdd(rdd.id(), True)
+
+    assert fit_factors(tiles, str(tmp_path), BRIEF, lose_executor).progress.elbo == approx(fit.progress.elbo[:3])
+
+
 def test_a_sweep_carries_on_after_a_failure_and_never_resumes_other_cells(spark, scaled, tiles, tmp_path):
     one_step = replace(SETTINGS, max_iterations=1)
     fits = sweep_factor_counts(tiles, str(tmp_path), [1, 0, 3], one_step)

@@ -18,7 +18,8 @@ def extremes(table):
 
 def test_a_planted_inhibitor_is_nominated_with_its_whole_side(table, extremes):
     noise = [-0.1, 0.0, 0.05, 0.1]
-    shifts = {("INHIBITOR", "R1"): -2, ("INERT", "R1"): 0, ("INHIBITOR", "R2"): 0, ("INERT", "R2"): 0, ("INERT", "R3"): 9}
+    shifts = {("INHIBITOR", "R1"): -2, ("INERT", "R1"): 0, ("INHIBITOR", "R2"): 0, ("INERT", "R2"): 0}
+    shifts["INERT", "R3"] = 9
     rows = [(*key, shift + error) for key, shift in shifts.items() for error in noise]
     pairs = table([("F", "R1"), ("F", "R2"), ("F", "R3")], "factor string, regulator string")
     evidence = prioritization.Evidence(table(rows, "drug string, gene string, lfc float"), pairs, extremes)
@@ -45,7 +46,8 @@ def test_enrichment_counts_match_names_within_the_universe(table):
     expected = (357, 60, 7, 5, 55, 2, 295, 1.176471, 13.409091, 0.001847326)
     assert rows_of(literature.known_enrichment(memberships)) == [approx(expected)]
     overlap = by_key(literature.known_overlap(memberships))
-    assert [overlap[name] for name in ("DRUG 55", "DRUG 60", "NEVER MEASURED")] == [(True, True), (True, False), (False, False)]
+    assert (overlap["DRUG 55"], overlap["DRUG 60"]) == ((True, True), (True, False))
+    assert overlap["NEVER MEASURED"] == (False, False)
 
 
 def test_candidates_follow_the_settings_and_are_reported_by_falling_hits(spark, sample_data, tmp_path):

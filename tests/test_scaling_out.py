@@ -11,7 +11,7 @@ from perturbspark.factors.steps import MESSAGES, measure_fit
 from perturbspark.factors.tiles import TiledCells
 from perturbspark.operators.joins import lookup
 from perturbspark.plans import annotation, audits, candidates, candidates_sql, expression, expression_sql
-from perturbspark.runtime import CHECKPOINT_DIR, MAX_GROUP_ROWS, materialize, shared_folder
+from perturbspark.runtime import CHECKPOINT_DIR, MAX_FAMILY_TESTS, MAX_GROUP_ROWS, materialize, shared_folder
 from tests.support import assert_same_table, physical_plan, run_sql
 
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
@@ -20,7 +20,8 @@ BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 def test_cleaning_shuffles_no_measurements_and_reads_only_what_it_needs(spark, sample_data):
     above_scan, scan = physical_plan(Study(spark, sample_data).tidy).split("FileScan parquet", 2)[:2]
     assert "Exchange" not in above_scan and "Python" not in above_scan
-    assert re.findall(r"(\w+)#", scan.split("]")[0]) == ["drug", "gene_name", "lfc", "cell_line", "concentration", "plate"]
+    columns_read = re.findall(r"(\w+)#", scan.split("]")[0])
+    assert columns_read == ["drug", "gene_name", "lfc", "cell_line", "concentration", "plate"]
     assert "In(plate" in scan.split("PushedFilters")[1]
 
 
@@ -64,6 +65,7 @@ def test_tiles_stay_in_place_while_messages_move(spark, table):
 def test_results_hold_when_nothing_fits_a_broadcast_or_a_task(spark, odd_data, configure, job, statement):
     configure(BROADCAST_LIMIT, -1)
     configure(MAX_GROUP_ROWS, 100)
+    configure(MAX_FAMILY_TESTS, 5)
     assert_same_table(job(spark, odd_data), run_sql(statement, odd_data))
 
 

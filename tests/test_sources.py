@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from perturbspark import Inputs
-from perturbspark.errors import InvalidInputError, MissingInputError, SettingsError
+from perturbspark.errors import InvalidInputError, MissingInputError, OutputExistsError, SettingsError
 from perturbspark.factors.bundle import load_bundle
 from perturbspark.factors.model import FactorModel, load_model, save_model
 from perturbspark.operators.reshape import union_by_name
@@ -51,8 +51,8 @@ def test_an_empty_report_still_has_its_header(spark, table, tmp_path):
 
 def test_catalogue_columns_are_chosen_by_name(spark, tmp_path):
     coding = "protein-coding gene"
-    lines = ["title\tlocus_group\tsymbol", f'"a\n\tb"\t{coding}\tAb', f"\t{coding}\tAb", f"x\t{coding}\t", "y\tother\tC"]
-    (tmp_path / "genes.tsv").write_text("\n".join(lines))
+    lines = [f'"a\n\tb"\t{coding}\tAb', f"\t{coding}\tAb", f"x\t{coding}\t", "y\tother\tC"]
+    (tmp_path / "genes.tsv").write_text("\n".join(["title\tlocus_group\tsymbol", *lines]))
     assert rows_of(read_coding_symbols(spark, f"{tmp_path}/genes.tsv")) == [("Ab", 2)]
     with pytest.raises(InvalidInputError, match="mapped_symbol"):
         read_delimited(spark, f"{tmp_path}/genes.tsv", schemas.GENE_ID_MAP, "\t")
@@ -71,14 +71,15 @@ def test_a_wide_matrix_with_a_blank_first_header(spark, tmp_path):
 
 def test_inputs_may_be_text_with_other_column_names(spark, tmp_path):
     (tmp_path / "list.csv").write_text("IDs,Drug.Name\nc1,first\nc1,second\n")
-    inputs = Inputs("", {"compounds": f"{tmp_path}/list.csv"}, {"compounds": {"compound_id": "IDs", "drug_name": "Drug.Name"}})
+    stored_names = {"compound_id": "IDs", "drug_name": "Drug.Name"}
+    inputs = Inputs("", {"compounds": f"{tmp_path}/list.csv"}, {"compounds": stored_names})
     entries = inputs.read_list(spark, "compounds").orderBy("entry_no")
     assert [(row.compound_id, row.drug_name) for row in entries.collect()] == [("c1", "first"), ("c1", "second")]
 
 
 def test_a_table_is_never_overwritten(table, tmp_path):
     stored = write_table(table([(1,)], "a int"), f"{tmp_path}/t")
-    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+    with pytest.raises(OutputExistsError):
         write_table(table([(2,)], "a int"), f"{tmp_path}/t")
     assert rows_of(stored) == [(1,)]
 
@@ -119,7 +120,8 @@ def test_a_failed_save_leaves_the_previous_model_in_place(spark, table, tmp_path
         table([("l", "g", "Factor2", None)], schemas.FACTOR_WEIGHTS),
     )
     saved = save_model(model, str(tmp_path))
-    assert (rows_of(saved["factors"]), rows_of(saved["cell_lines"])) == ([("Factor1",), ("Factor2",), ("Other",)], [("l",)])
+    assert rows_of(saved["factors"]) == [("Factor1",), ("Factor2",), ("Other",)]
+    assert rows_of(saved["cell_lines"]) == [("l",)]
     broken = model.weights.repartition(1).withColumn("weight", F.raise_error("no space left").cast("double"))
     with pytest.raises(Exception, match="no space left"):
         save_model(FactorModel(model.scores.limit(1), broken), str(tmp_path))

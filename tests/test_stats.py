@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
-from perturbspark.runtime import MAX_GROUP_ROWS
+from perturbspark.runtime import MAX_FAMILY_TESTS, MAX_GROUP_ROWS
 from perturbspark.stats.activity import score_activity
 from perturbspark.stats.anova import anova_oneway
 from perturbspark.stats.fdr import adjust_bh
@@ -101,7 +101,7 @@ def test_bh_known_answer(table):
 
 @pytest.mark.parametrize("limit, by", [(10_000, ["family"]), (40, ["family"]), (40, [])])
 def test_bh_with_ties_and_nulls_in_families_of_any_size(table, configure, limit, by):
-    configure(MAX_GROUP_ROWS, limit)
+    configure(MAX_FAMILY_TESTS, limit)
     rng = np.random.default_rng(1)
     pvals = [*(rng.random(250) ** 4).tolist(), *[1.0] * 100, *[0.02] * 150, *[0.0] * 20, *[None] * 120]
     rows = [(i, [None, "a", "a", "a", "b"][i % 5], p) for i, p in enumerate(pvals)]
@@ -143,7 +143,8 @@ def test_boxes_are_exact_for_groups_of_any_size(table, configure, limit):
 
 def test_quantiles_interpolate(table):
     values = table([("a", v) for v in (1.0, 2.0, 4.0, 10.0)], "key string, lfc double")
-    assert by_key(quantiles(values, ["key"], "lfc", {"min": 0, "q98": 0.98, "max": 1})) == {"a": approx((4, 1, 9.64, 10))}
+    levels = {"min": 0, "q98": 0.98, "max": 1}
+    assert by_key(quantiles(values, ["key"], "lfc", levels)) == {"a": approx((4, 1, 9.64, 10))}
 
 
 def fit_effects(table, groups):

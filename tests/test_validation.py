@@ -8,9 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 from pytest import approx
 
-from perturbspark import Inputs
+from perturbspark import Inputs, Study
 from perturbspark.errors import InvalidInputError
 from perturbspark.operators import cohorts
+from perturbspark.operators.markers import marker_scan
 from perturbspark.plans import candidates_sql, validation, validation_sql
 from perturbspark.sources.schemas import CELL_MODELS
 from tests import brute_force
@@ -52,7 +53,8 @@ def of_candidates(odd_data):
 
 def test_robust_effects(spark, odd_data, tmp_path):
     expected = expected_effects(odd_data)
-    assert by_key(validation.robust_effects(spark, odd_data, tmp_path), 2) == {k: approx(v) for k, v in expected.items()}
+    effects = validation.robust_effects(spark, odd_data, tmp_path)
+    assert by_key(effects, 2) == {key: approx(fit) for key, fit in expected.items()}
     n_failed = sum(fit[0] == "failed" for fit in expected.values())
     counts = json.loads((tmp_path / "reports/fits.json").read_text())
     assert counts == {"n_fitted": len(expected) - n_failed, "n_failed": n_failed}
@@ -63,7 +65,8 @@ def test_candidate_effects_are_adjusted_over_the_candidates_alone(spark, odd_dat
 
 
 def test_validated_hits_come_strongest_first(spark, odd_data, of_candidates):
-    expected = sorted(((*key, row[2], row[6], *row[-3:]) for key, row in hits_among(of_candidates).items()), key=lambda r: r[2])
+    expected = [(*key, row[2], row[6], *row[-3:]) for key, row in hits_among(of_candidates).items()]
+    expected.sort(key=lambda hit: hit[2])
     assert expected
     assert list(map(tuple, validation.validate_candidates(spark, odd_data).collect())) == list(map(approx, expected))
 
@@ -85,6 +88,21 @@ def test_a_stored_long_screen_can_replace_the_matrix(spark, sample_data, tmp_pat
     assert_same_table(summary, run_sql(validation_sql.SELECTIVITY, sample_data))
 
 
+def test_the_marker_scan_does_not_depend_on_its_blocks(spark, odd_data):
+    study = Study(spark, odd_data)
+    scan = marker_scan(study.viability_matrix, study.dependency_matrix, block_size=2)
+    assert_same_table(scan, run_sql(validation_sql.MARKER_SCAN, odd_data))
+
+
+def test_a_marker_with_two_constant_sides_has_no_test(table):
+    models = [f"m{i}" for i in range(7)]
+    rows = [("steps", 0.1, 0.1, 0.1, 0.7, 0.7, 0.7, 9.0), ("unmeasured", *[None] * 7)]
+    viability = table(rows, ", ".join(["compound_id string", *[f"{model} double" for model in models]]))
+    dependency = table(list(zip(models, [0.9, 0.9, 0.9, 0.5, 0.1, 0.1, nan])), "model_id string, g_1 double")
+    scan = marker_scan(viability, dependency, min_lines=3)
+    assert rows_of(scan) == [approx(("steps", "g_1", 3, 3, 0.1, 0.7, None, None, None))]
+
+
 def test_program_columns_match_by_prefix():
     columns = ["a1_1", "a12_2", "B1 (3)", "b10_4", "b2_5"]
     assert cohorts.program_columns(columns, ["A1", "B1", "C"], first_only=["A1"]) == ["a1_1", "B1 (3)", "b10_4"]
@@ -95,7 +113,8 @@ def test_program_columns_match_by_prefix():
 def test_only_a_probability_above_the_threshold_makes_a_line_dependent(table):
     rows = [("at", 0.5, 0.1), ("above", nan, 0.51), ("missing", nan, None), ("unlisted", 1.0, 1.0)]
     matrix = table(rows, "model_id string, a double, b double")
-    models = table([(name, None, None, "d", None, None, None) for name in ("at", "above", "missing", "no row")], CELL_MODELS)
+    listed = ("at", "above", "missing", "no row")
+    models = table([(name, None, None, "d", None, None, None) for name in listed], CELL_MODELS)
     lines = cohorts.dependency_cohorts(matrix, models, ["a", "b"])
     assert rows_of(lines.select("model_id", "dependent")) == [("above", True), ("at", False), ("missing", False)]
     assert by_key(cohorts.testable_lines(lines, models, min_lines=1))["no row"] == ("d", False)
@@ -106,7 +125,8 @@ def test_a_disease_needs_enough_lines_in_both_cohorts(table):
     sizes = {"enough": (15, 15), "one short": (15, 14), "one cohort": (20, 0), None: (20, 20)}
     rows = [(f"m{i}", i < n_dep, disease) for disease, (n_dep, n) in sizes.items() for i in range(n_dep + n)]
     diseases = cohorts.disease_cohorts(table(rows, "model_id string, dependent boolean, primary_disease string"))
-    assert rows_of(diseases.select("primary_disease", "powered")) == [("enough", True), ("one cohort", False), ("one short", False)]
+    powered = rows_of(diseases.select("primary_disease", "powered"))
+    assert powered == [("enough", True), ("one cohort", False), ("one short", False)]
 
 
 def test_coverage_lists_an_empty_cohort_too(table):
