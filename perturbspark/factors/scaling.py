@@ -16,25 +16,23 @@ GENE_KEY = ["cell_line", "gene"]
 
 def observed_cells(tidy: DataFrame) -> DataFrame:
     """One row per sample, cell line and gene: `observed`, the mean of its finite fold changes."""
-    return usable(tidy, *TIDY_KEY).groupBy(*TIDY_KEY).agg(F.avg("lfc").alias("observed"))
+    return materialize(usable(tidy, *TIDY_KEY).groupBy(*TIDY_KEY).agg(F.avg("lfc").alias("observed")))
 
 
-def learn_scaling(cells: DataFrame) -> DataFrame:
-    """Per cell line and gene: the gene's `center`, and the `scale` of all centred cells of the line."""
+def scaling_of(genes: DataFrame) -> DataFrame:
+    """From the `moments` per line and gene: the gene's `center`, and the `scale` of its line's centred cells."""
     gene, line = F.col("moments"), Window.partitionBy("cell_line")
     scale = F.sqrt(F.sum(gene.ss).over(line) / F.sum(gene.n).over(line))
-    genes = group_moments(cells, GENE_KEY, "observed")
     return materialize(genes.select(*GENE_KEY, gene.mean.alias("center"), scale.alias("scale")))
 
 
-def apply_scaling(cells: DataFrame, scaling: DataFrame) -> DataFrame:
-    """Each cell `centered`, and also `scaled`; a line that does not vary stays at zero."""
+def center_and_scale(cells: DataFrame) -> DataFrame:
+    """Each observed cell `centered` on its gene, and also `scaled` to its line's unit variance.
+
+    Scaling keeps noisy lines from dominating a fit; a line that does not vary stays at zero. Training
+    does the same on its tiles, where it is much cheaper.
+    """
+    scaling = scaling_of(group_moments(cells, GENE_KEY, "observed"))
     centered = F.col("observed") - F.col("center")
     scaled = F.zeroifnull(F.try_divide(centered, F.col("scale")))
     return cells.join(lookup(scaling), GENE_KEY).select(*TIDY_KEY, centered.alias("centered"), scaled.alias("scaled"))
-
-
-def center_and_scale(tidy: DataFrame) -> DataFrame:
-    """Centre every gene and bring every cell line to unit variance, so that no line dominates a fit."""
-    cells = materialize(observed_cells(tidy))
-    return apply_scaling(cells, learn_scaling(cells))

@@ -28,6 +28,11 @@ def nan_to_null(number: Column | str) -> Column:
     return F.when(~F.isnan(number), as_column(number))
 
 
+def exact_mean(number: Column | str) -> Column:
+    """Aggregate: the mean, which for equal values is exactly that value, so that ties survive averaging."""
+    return F.when(F.min(number) == F.max(number), F.min(number).cast("double")).otherwise(F.avg(number))
+
+
 def safe_float(number: Column | str) -> Column:
     """The nearest 32-bit float; null for text that is no number and for finite values that overflow."""
     wide = as_column(number).try_cast("double")

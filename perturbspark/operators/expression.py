@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from perturbspark.functions.numbers import is_finite
+from perturbspark.functions.numbers import exact_mean, is_finite
 from perturbspark.stats.activity import score_activity
 from perturbspark.stats.anova import anova_oneway
 from perturbspark.stats.fdr import adjust_bh
@@ -25,7 +25,8 @@ def usable(rows: DataFrame, *identified_by: str) -> DataFrame:
 
 def mean_lfc(rows: DataFrame, *by: str) -> DataFrame:
     """Collapse replicates: per `by`, the `mean_lfc` of its `n_values` usable rows."""
-    return usable(rows, *by).groupBy(*by).agg(F.avg("lfc").alias("mean_lfc"), F.count("*").alias("n_values"))
+    groups = usable(rows, *by).groupBy(*by)
+    return groups.agg(exact_mean("lfc").alias("mean_lfc"), F.count("*").alias("n_values"))
 
 
 def network_edges(edges: DataFrame, network: str) -> DataFrame:

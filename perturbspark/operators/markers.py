@@ -99,8 +99,9 @@ def _compare_block(compounds: pa.Table, genes: pa.Table, min_lines: int) -> pa.T
     compound, gene = np.nonzero(np.minimum(sides["dep"][0], sides["nodep"][0]) >= min_lines)
 
     def moments(n: np.ndarray, total: np.ndarray, squares: np.ndarray) -> pa.StructArray:
-        ss = squares - total**2 / n
-        fields = [n.astype(np.int64), centers[compound, 0] + total / n, np.where(ss > NEGLIGIBLE * squares, ss, 0)]
+        mean, ss = centers[compound, 0] + total / n, squares - total**2 / n
+        rounding_noise = NEGLIGIBLE * squares + n * (NEGLIGIBLE * mean) ** 2
+        fields = [n.astype(np.int64), mean, np.where(ss > rounding_noise, ss, 0)]
         return pa.StructArray.from_arrays(fields, ["n", "mean", "ss"])
 
     keys = {"compound_id": compounds["compound_id"].take(compound), "gene_column": genes["gene_column"].take(gene)}

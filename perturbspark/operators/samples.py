@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from perturbspark.functions.names import drug_key, sample_drug, split_sample_key
-from perturbspark.functions.numbers import is_finite
+from perturbspark.functions.numbers import exact_mean, is_finite
 from perturbspark.operators.joins import first_per_key
 from perturbspark.operators.ranking import extremes
 
@@ -43,7 +43,7 @@ def fill_unknown(described: DataFrame) -> DataFrame:
 def drug_mean_scores(scores: DataFrame) -> DataFrame:
     """Per `drug` and `factor`: the `mean_score` of its `n_samples` finite scores over doses and plates."""
     drugs = scores.where(is_finite("score")).groupBy(sample_drug("sample_key").alias("drug"), "factor")
-    return drugs.agg(F.avg("score").alias("mean_score"), F.count("*").alias("n_samples"))
+    return drugs.agg(exact_mean("score").alias("mean_score"), F.count("*").alias("n_samples"))
 
 
 def extreme_drugs(scores: DataFrame, k: int = 10) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from perturbspark.functions.numbers import finite_or_null, is_finite
+from perturbspark.functions.numbers import exact_mean, finite_or_null, is_finite
 from perturbspark.stats.activity import score_activity
 
 
@@ -23,10 +23,9 @@ def mean_weights(weights: DataFrame, anchor_line: str | None = None, all_genes:
         first_line = weights.agg(F.min("cell_line")).scalar()
         anchored = F.col("cell_line") == (first_line if anchor_line is None else anchor_line)
     weight = finite_or_null("weight")
-    means = (
-        weights.withColumn("anchored", anchored)
-        .groupBy("gene", "factor")
-        .agg(F.avg(weight).alias("weight"), F.count(weight).alias("n_lines"), F.max("anchored").alias("anchored"))
+    genes = weights.withColumn("anchored", anchored).groupBy("gene", "factor")
+    means = genes.agg(
+        exact_mean(weight).alias("weight"), F.count(weight).alias("n_lines"), F.max("anchored").alias("anchored")
     )
     return _genes_with_any(means, F.col("anchored")).drop("anchored")
 

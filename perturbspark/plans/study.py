@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from perturbspark.factors.model import FactorModel, load_model
+from perturbspark.factors.scaling import observed_cells
 from perturbspark.operators import cleaning, cohorts, prioritization, samples, viability, weights
 from perturbspark.operators.expression import network_edges
 from perturbspark.operators.literature import drug_memberships
@@ -78,6 +79,11 @@ class Study:
 
     # The factor model
 
+    @cached_property
+    def cells(self) -> DataFrame:
+        """What a model is fitted to: one value per sample, cell line and gene."""
+        return observed_cells(self.tidy)
+
     @cached_property
     def scores(self) -> DataFrame:
         """The factor scores of the samples."""

@@ -32,6 +32,11 @@ def max_family_tests(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_FAMILY_TESTS, "100000"))
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs without a cluster."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder, visible to every executor, that holds intermediate tables.
 
@@ -42,7 +47,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not is_single_machine(spark):
         raise SettingsError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
     temporary = tempfile.mkdtemp(prefix="perturbspark-")
     atexit.register(shutil.rmtree, temporary, ignore_errors=True)

@@ -12,9 +12,10 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from perturbspark import files
+from perturbspark.runtime import is_single_machine
 from perturbspark.sources.keyed import KeyedTable
 from perturbspark.sources.parquet import as_stored, required_input
 from perturbspark.sources.schemas import SHARD
@@ -61,7 +62,8 @@ def stream_shards(
 
 def append_to(rows: DataFrame, path: str, progress_folder: str, pace: Pace = UNTIL_DRAINED) -> None:
     """Append a stream to a Parquet table exactly once. Files of unfinished batches are never read."""
-    _run(rows.writeStream.format("parquet").options(path=path, compression="zstd"), progress_folder, pace)
+    writer = rows.writeStream.format("parquet").options(path=path, compression="zstd")
+    _wait_for(_start(writer, progress_folder, pace))
 
 
 def keep_current(totals: DataFrame, table: KeyedTable, progress_folder: str, pace: Pace = UNTIL_DRAINED) -> None:
@@ -77,13 +79,21 @@ def keep_current(totals: DataFrame, table: KeyedTable, progress_folder: str, pac
         finally:
             changed.unpersist()
 
-    with _unless_set(totals.sparkSession, DISK_BACKED_STATE):
-        _run(totals.writeStream.outputMode("update").foreachBatch(upsert), progress_folder, pace)
+    spark, defaults = totals.sparkSession, dict(DISK_BACKED_STATE)
+    if is_single_machine(spark):
+        # Every shuffle partition gets a state store, and streams do not merge small partitions.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with _unless_set(spark, defaults):
+        query = _start(totals.writeStream.outputMode("update").foreachBatch(upsert), progress_folder, pace)
+    _wait_for(query)
 
 
-def _run(writer: DataStreamWriter, progress_folder: str, pace: Pace) -> None:
+def _start(writer: DataStreamWriter, progress_folder: str, pace: Pace) -> StreamingQuery:
     trigger = {"processingTime": f"{pace.poll_seconds} seconds"} if pace.poll_seconds else {"availableNow": True}
-    query = writer.option("checkpointLocation", progress_folder).trigger(**trigger).start()
+    return writer.option("checkpointLocation", progress_folder).trigger(**trigger).start()
+
+
+def _wait_for(query: StreamingQuery) -> None:
     try:
         query.awaitTermination()
     finally:

@@ -12,7 +12,7 @@ from perturbspark import FitSettings, Inputs
 from perturbspark.errors import InvalidInputError, MissingInputError
 from perturbspark.factors.evaluation import is_held_out, predict_held_out
 from perturbspark.factors.model import factor_names, load_model
-from perturbspark.factors.scaling import apply_scaling, learn_scaling
+from perturbspark.factors.scaling import center_and_scale
 from perturbspark.factors.tiles import TiledCells
 from perturbspark.factors.training import fit_factors, sweep_factor_counts
 from perturbspark.plans import modelling
@@ -26,7 +26,7 @@ TRUE_SCORES = np.random.default_rng(0).standard_normal((120, 3)) * [3, 2, 1.5]
 
 @pytest.fixture(scope="module")
 def cells(table):
-    """Three sparse factors in four lines with a fifth of the cells missing; the last line lacks the third."""
+    """Three overlapping factors in four lines with a fifth of the cells missing; the last line lacks the third."""
     rng = np.random.default_rng(1)
     rows = [("s000", "flat line", "g00", 2.0), ("s001", "flat line", "g00", 2.0)]
     rows.append(("lone sample", "line0", "lone gene", 1.0))
@@ -40,12 +40,12 @@ def cells(table):
 
 @pytest.fixture(scope="module")
 def scaled(cells):
-    return apply_scaling(cells, learn_scaling(cells))
+    return center_and_scale(cells)
 
 
 @pytest.fixture(scope="module")
-def tiles(scaled):
-    with TiledCells(scaled) as tiled:
+def tiles(cells):
+    with TiledCells(cells) as tiled:
         yield tiled
 
 
@@ -64,6 +64,18 @@ def test_planted_factors_are_recovered_and_spare_ones_stay_empty(fit):
     assert fit.variance.where("factor IN ('Factor4', 'Factor5', 'Factor6') AND abs(explained) > 0.01").isEmpty()
 
 
+def test_sparse_factors_of_equal_strength_are_told_apart(table, tmp_path):
+    rng = np.random.default_rng(2)
+    truth = rng.standard_normal((150, 4))
+    weights = rng.standard_normal((200, 4)) * (rng.random((200, 4)) < 0.2)
+    values = truth @ weights.T + rng.normal(0, 0.5, (150, 200))
+    rows = [(f"s{s:03d}", f"line{g % 2}", f"g{g // 2}", float(value)) for (s, g), value in np.ndenumerate(values)]
+    with TiledCells(table(rows, CELLS)) as tiled:
+        scores = fit_factors(tiled, str(tmp_path), BRIEF).model.scores.toPandas()
+    found = scores.pivot(index="sample_key", columns="factor", values="score")[factor_names(4)]
+    assert np.abs(np.corrcoef(truth.T, found.T)[:4, 4:]).max(axis=1).min() > 0.98
+
+
 def test_the_bound_rises_until_convergence(fit):
     assert SETTINGS.min_iterations <= len(fit.progress.elbo) < SETTINGS.max_iterations
     assert np.all(np.diff(fit.progress.elbo) > 0)
@@ -89,8 +101,8 @@ def test_explained_variance_agrees_with_the_saved_scores_and_weights(fit, scaled
     assert (by_factor.max() >= -by_factor.min()).all()
 
 
-def test_the_fit_does_not_depend_on_tiling_or_partitioning(fit, scaled, tmp_path):
-    with TiledCells(scaled.repartition(5), tile_samples=50, tile_genes=12) as small_tiles:
+def test_the_fit_does_not_depend_on_tiling_or_partitioning(fit, cells, tmp_path):
+    with TiledCells(cells.repartition(5), tile_samples=50, tile_genes=12) as small_tiles:
         assert not small_tiles.whole_genes
         other = fit_factors(small_tiles, str(tmp_path), SETTINGS)
     assert other.progress.elbo == approx(fit.progress.elbo, rel=1e-10)
@@ -132,12 +144,12 @@ def test_training_survives_the_loss_of_all_cached_and_shuffled_data(spark, fit,
     assert fit_factors(tiles, str(tmp_path), BRIEF, lose_executor).progress.elbo == approx(fit.progress.elbo[:3])
 
 
-def test_a_sweep_carries_on_after_a_failure_and_never_resumes_other_cells(spark, scaled, tiles, tmp_path):
+def test_a_sweep_carries_on_after_a_failure_and_never_resumes_other_cells(spark, cells, tiles, tmp_path):
     one_step = replace(SETTINGS, max_iterations=1)
     fits = sweep_factor_counts(tiles, str(tmp_path), [1, 0, 3], one_step)
     assert fits[0] is None and fits[1].explained < fits[3].explained
     assert load_model(spark, f"{tmp_path}/3_factors").factors().count() == 3
-    with TiledCells(scaled.withColumn("scaled", F.abs("scaled"))) as other_cells:
+    with TiledCells(cells.withColumn("observed", F.abs("observed"))) as other_cells:
         refit = sweep_factor_counts(other_cells, str(tmp_path), [1], one_step)[1]
     assert refit.progress.runs == [1] and refit.progress.elbo != approx(fits[1].progress.elbo)
 
@@ -163,7 +175,7 @@ def test_held_out_cells_are_predicted_without_being_seen(cells, table, tmp_path)
 
 
 def test_a_single_cell_gives_a_model_of_zeros(table, tmp_path):
-    with TiledCells(table([("s", "l", "g", 0.0)], CELLS), "observed") as tiled:
+    with TiledCells(table([("s", "l", "g", 0.0)], CELLS)) as tiled:
         fit = fit_factors(tiled, str(tmp_path), replace(BRIEF, save_every=2))
     assert rows_of(fit.model.weights) == [("l", "g", name, 0.0) for name in factor_names(6)]
     assert fit.explained is None and np.isfinite(fit.progress.elbo).all()
@@ -174,7 +186,7 @@ def test_unusable_input_fails_clearly(spark, table, tmp_path):
     with pytest.raises(MissingInputError, match="absent"):
         modelling.fit_factor_model(spark, Inputs("", tidy=f"{tmp_path}/absent"))
     with pytest.raises(InvalidInputError, match="no finite value"):
-        TiledCells(table([], CELLS), "observed")
+        TiledCells(table([], CELLS))
     repeated = table([("s", "l", "g", 1.0)] * 2, CELLS)
-    with pytest.raises(Exception, match="more than once"), TiledCells(repeated, "observed"):
+    with pytest.raises(Exception, match="more than once"), TiledCells(repeated):
         pass

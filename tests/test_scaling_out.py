@@ -47,7 +47,7 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, configure):
 
 
 def test_tiles_stay_in_place_while_messages_move(spark, table):
-    cells = table([("s", "l", "g", 0.0)], "sample_key string, cell_line string, gene string, scaled double")
+    cells = table([("s", "l", "g", 0.0)], "sample_key string, cell_line string, gene string, observed double")
     with TiledCells(cells) as tiles:
         plan = physical_plan(tiles.deliver(materialize(table([], MESSAGES)), measure_fit))
     assert "Exchange" not in plan.split("InMemoryTableScan")[0]
