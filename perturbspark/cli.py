@@ -68,19 +68,20 @@ def _assignment(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _parsed_like(default: object) -> dict[str, object]:
+    """How to parse an option with this default. Those without one are counts."""
+    if isinstance(default, bool):
+        return {"action": argparse.BooleanOptionalAction}
+    if isinstance(default, tuple):
+        return {"type": type(default[0]), "nargs": "*", "metavar": "X"}
+    return {"type": int if default is None else type(default), "metavar": "X"}
+
+
 def _add_settings(command: argparse.ArgumentParser, settings: type) -> None:
     group = command.add_argument_group(settings.__name__, inspect.getdoc(settings))
     for field in fields(settings):
-        many = isinstance(field.default, tuple)
-        example = field.default[0] if many else field.default
-        group.add_argument(
-            "--" + field.name.replace("_", "-"),
-            type=int if example is None else type(example),
-            nargs="*" if many else None,
-            default=field.default,
-            metavar="X",
-            help="default: %(default)s",
-        )
+        option = "--" + field.name.replace("_", "-")
+        group.add_argument(option, default=field.default, help="default: %(default)s", **_parsed_like(field.default))
 
 
 def build_parser() -> argparse.ArgumentParser:

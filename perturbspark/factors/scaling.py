@@ -19,20 +19,20 @@ def observed_cells(tidy: DataFrame) -> DataFrame:
     return materialize(usable(tidy, *TIDY_KEY).groupBy(*TIDY_KEY).agg(F.avg("lfc").alias("observed")))
 
 
-def scaling_of(genes: DataFrame) -> DataFrame:
+def scaling_of(genes: DataFrame, scale_lines: bool = True) -> DataFrame:
     """From the `moments` per line and gene: the gene's `center`, and the `scale` of its line's centred cells."""
     gene, line = F.col("moments"), Window.partitionBy("cell_line")
-    scale = F.sqrt(F.sum(gene.ss).over(line) / F.sum(gene.n).over(line))
+    scale = F.sqrt(F.sum(gene.ss).over(line) / F.sum(gene.n).over(line)) if scale_lines else F.lit(1.0)
     return materialize(genes.select(*GENE_KEY, gene.mean.alias("center"), scale.alias("scale")))
 
 
-def center_and_scale(cells: DataFrame) -> DataFrame:
+def center_and_scale(cells: DataFrame, scale_lines: bool = True) -> DataFrame:
     """Each observed cell `centered` on its gene, and also `scaled` to its line's unit variance.
 
-    Scaling keeps noisy lines from dominating a fit; a line that does not vary stays at zero. Training
-    does the same on its tiles, where it is much cheaper.
+    Scaling keeps noisy lines from dominating a fit, and can be switched off with `scale_lines`. A line
+    that does not vary stays at zero. Training does the same on its tiles, where it is much cheaper.
     """
-    scaling = scaling_of(group_moments(cells, GENE_KEY, "observed"))
+    scaling = scaling_of(group_moments(cells, GENE_KEY, "observed"), scale_lines)
     centered = F.col("observed") - F.col("center")
     scaled = F.zeroifnull(F.try_divide(centered, F.col("scale")))
     return cells.join(lookup(scaling), GENE_KEY).select(*TIDY_KEY, centered.alias("centered"), scaled.alias("scaled"))

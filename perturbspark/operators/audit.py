@@ -138,6 +138,17 @@ def with_cleaning_outcome(
     return checked.select(*rows.columns, outcome.alias("outcome"))
 
 
+def count_outcomes(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Per `plate` and `outcome`: `n_rows`. The kept rows are the rest of `rows`, which saves checking them again."""
+    kept = F.lit("kept")
+    ledger = (
+        dropped.select("plate", "outcome", F.lit(1).alias("n_rows"))
+        .union(dropped.select("plate", kept, F.lit(-1)))
+        .union(rows.select("plate", kept, F.lit(1)))
+    )
+    return ledger.groupBy("plate", "outcome").agg(F.sum("n_rows").alias("n_rows")).where("n_rows > 0")
+
+
 def drug_name_forms(rows: DataFrame, drug_meta: DataFrame) -> DataFrame:
     """Per raw `drug`: `n_rows`, its three name forms, and whether the metadata knows it (`has_meta`)."""
     return (

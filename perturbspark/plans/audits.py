@@ -54,8 +54,8 @@ def cleaning_losses(
     study = Study(spark, data)
     symbols = cleaning.catalogue_symbols(study.gene_catalogue)
     rows = audit.with_cleaning_outcome(study.shards, study.gene_id_map, symbols, study.blocked_lines, settings.plates)
-    write_table(rows.where(F.col("outcome") != "kept"), f"{output_folder(spark, out_dir)}/dropped")
-    return rows.groupBy("plate", "outcome").agg(F.count("*").alias("n_rows"))
+    dropped = write_table(rows.where(F.col("outcome") != "kept"), f"{output_folder(spark, out_dir)}/dropped")
+    return audit.count_outcomes(study.shards, dropped)
 
 
 def drug_name_forms(spark: SparkSession, data: Data) -> DataFrame:

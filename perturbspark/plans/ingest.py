@@ -8,15 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from perturbspark.operators.cleaning import catalogue_symbols, latest_measurements, require_symbols
+from perturbspark.operators.cleaning import latest_measurements
 from perturbspark.operators.cohorts import dependencies_to_long
 from perturbspark.plans.study import Data, Study
 from perturbspark.runtime import output_folder
 from perturbspark.settings import DEFAULT_STUDY, StudySettings
-from perturbspark.sources.delimited import read_delimited, read_matrix
 from perturbspark.sources.keyed import KeyedTable
 from perturbspark.sources.plates import PlateStore
-from perturbspark.sources.schemas import GENE_CATALOGUE, MEASUREMENT_KEY, SHARD
+from perturbspark.sources.schemas import MEASUREMENT_KEY, SHARD
 
 
 def ingest_plates(
@@ -46,13 +45,16 @@ def ingest_and_report(store: PlateStore, shards: DataFrame) -> DataFrame:
     return store.status(None if failed else store.merge())
 
 
-def refresh_plates(store: PlateStore, shards: DataFrame, late_rows: DataFrame) -> DataFrame:
-    """Rebuild the plates that received `late_rows` from `shards` (old and late rows), and merge again.
+def refresh_late_plates(
+    spark: SparkSession, data: Data, out_dir: str | None = None, settings: StudySettings = DEFAULT_STUDY
+) -> DataFrame:
+    """After late rows were added to the shards, rebuild just their plates in `out_dir` and merge again.
 
     Returns each `plate` with its `rows_before` and `rows_after`, and whether it was `rebuilt`.
     """
+    store = PlateStore(spark, output_folder(spark, out_dir), settings.plates)
     before = store.status().select("plate", F.col("n_rows").alias("rows_before"))
-    rebuilt = store.refresh(shards, late_rows)
+    rebuilt = store.refresh(Study(spark, data).shards)
     after = store.status(store.merge()).select("plate", F.col("n_rows").alias("rows_after"))
     return before.join(after, "plate").withColumn("rebuilt", F.col("plate").isin(rebuilt))
 
@@ -73,12 +75,11 @@ def merge_delivery(spark: SparkSession, data: Data, out_dir: str | None = None)
     return merge_measurements(Study(spark, data).shards, f"{output_folder(spark, out_dir)}/measurements")
 
 
-def read_coding_symbols(spark: SparkSession, path: str) -> DataFrame:
-    """The protein-coding symbols of a tab-separated gene catalogue, each with its `n_entries`."""
-    symbols = require_symbols(catalogue_symbols(read_delimited(spark, path, GENE_CATALOGUE, sep="\t")))
-    return symbols.groupBy("symbol").agg(F.count("*").alias("n_entries"))
+def load_gene_catalogue(spark: SparkSession, data: Data) -> DataFrame:
+    """List the protein-coding symbols of the gene catalogue, each with its number of entries."""
+    return Study(spark, data).coding_symbols.groupBy("symbol").agg(F.count("*").alias("n_entries"))
 
 
-def read_dependencies(spark: SparkSession, path: str) -> DataFrame:
-    """A comma-separated matrix of cell lines by gene dependencies, in long form."""
-    return dependencies_to_long(read_matrix(spark, path, "model_id"))
+def load_dependency_matrix(spark: SparkSession, data: Data) -> DataFrame:
+    """Turn the wide matrix of gene dependencies into one row per cell line and gene."""
+    return dependencies_to_long(Study(spark, data).dependency_matrix)

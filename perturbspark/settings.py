@@ -54,6 +54,7 @@ class FitSettings:
 
     Attributes:
         n_factors: The number of latent factors. Those the data does not need end up as zeros.
+        scale_lines: Bring every cell line to unit variance, so that none dominates.
         seed: Fixes the starting point, and with it the whole fit.
         max_iterations: Training stops here even without convergence.
         min_iterations: Convergence is not tested earlier, while the priors are still settling.
@@ -63,6 +64,7 @@ class FitSettings:
     """
 
     n_factors: int = 30
+    scale_lines: bool = True
     seed: int = 2024
     max_iterations: int = 100
     min_iterations: int = 5

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from perturbspark.sources.delimited import read_delimited, read_matrix
-from perturbspark.sources.parquet import as_stored, read_shards, read_table
+from perturbspark.sources.parquet import as_stored, read_converted, read_shards, read_table
 
 SEPARATORS = {"csv": ",", "tsv": "\t", "txt": "\t"}
 
@@ -20,6 +20,8 @@ SEPARATORS = {"csv": ",", "tsv": "\t", "txt": "\t"}
 class Inputs:
     """The location of a study's inputs. Every job also accepts just the folder.
 
+    A table that is mentioned in `tables` or `columns` may also have other column types; they are converted.
+
     Attributes:
         folder: Holds each input table as `<name>.parquet`, a file or a folder of files.
         tables: Paths of tables that lie elsewhere, by name. A path that ends in `.csv`, `.tsv` or `.txt`
@@ -46,7 +48,9 @@ class Inputs:
         path, stored_names = self.path(table), self.columns.get(table)
         if sep := _separator(path):
             return read_delimited(spark, path, as_stored(schema, stored_names), sep).toDF(*schema.names)
-        return read_shards(spark, path, schema, stored_names)
+        if table in self.tables or table in self.columns:
+            return read_converted(spark, path, schema, stored_names)
+        return read_shards(spark, path, schema)
 
     def read_matrix(self, spark: SparkSession, table: str, id_name: str) -> DataFrame:
         """A wide matrix: the row key `id_name` and however many value columns its header has."""

@@ -7,7 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType, IntegerType, LongType, StructField, StructType
 
 from perturbspark.errors import MissingInputError
 from perturbspark.files import require_unused
@@ -50,6 +51,21 @@ def read_shards(
     return read_table(spark, path, as_stored(schema, stored_names)).toDF(*schema.names)
 
 
+def read_converted(
+    spark: SparkSession, path: str, schema: StructType, stored_names: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Like `read_shards`, for a source with types of its own, such as plates stored as text.
+
+    One footer is opened to learn them. A value that cannot be converted to `schema` reads as null.
+    """
+    widest = {IntegerType(): LongType(), FloatType(): DoubleType()}
+    found = {field.name.lower(): field.dataType for field in read_table(spark, path).schema}
+    types = [found.get(field.name.lower(), field.dataType) for field in as_stored(schema, stored_names)]
+    readable = StructType([StructField(name, widest.get(kind, kind)) for name, kind in zip(schema.names, types)])
+    rows = read_shards(spark, path, readable, stored_names)
+    return rows.select([F.col(field.name).try_cast(field.dataType) for field in schema])
+
+
 def write_table(rows: DataFrame, path: str, codec: str = "snappy") -> DataFrame:
     """Store rows as Parquet at a path that must not exist yet, and return the stored table."""
     require_unused(rows.sparkSession, path)

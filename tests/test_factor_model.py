@@ -54,6 +54,14 @@ def fit(tiles, tmp_path_factory):
     return fit_factors(tiles, str(tmp_path_factory.mktemp("model")), SETTINGS)
 
 
+def test_lines_keep_their_spread_if_scaling_is_off(table):
+    cells = table([("s1", "l", "g", 1.0), ("s2", "l", "g", 5.0)], CELLS)
+    assert rows_of(center_and_scale(cells).select("scaled")) == [(-1,), (1,)]
+    assert rows_of(center_and_scale(cells, scale_lines=False).select("scaled")) == [(-2,), (2,)]
+    with TiledCells(cells, scale_lines=False) as tiled:
+        assert rows_of(tiled.scaling) == [("l", "g", 3, 1)]
+
+
 def test_planted_factors_are_recovered_and_spare_ones_stay_empty(fit):
     scores = fit.model.scores.toPandas().pivot(index="sample_key", columns="factor", values="score")
     assert scores.shape == (121, 6) and np.isfinite(scores).all().all()

@@ -1,11 +1,13 @@
 """The restartable plate ingest and the table of latest measurements."""
 
 from datetime import UTC, datetime
+from functools import partial
 from math import isnan, nan
 
 import pytest
 from pyspark.sql import functions as F
 
+from perturbspark import StudySettings
 from perturbspark.errors import IncompleteIngestError
 from perturbspark.plans import ingest
 from perturbspark.sources.parquet import write_table
@@ -68,18 +70,18 @@ def test_a_partial_output_never_counts_and_a_rerun_redoes_nothing(spark, shards,
 def test_a_refresh_rebuilds_only_plates_with_late_rows(spark, table, shards, tmp_path):
     PlateStore(spark, str(tmp_path), PLATES).ingest(shards)
     before = data_files(tmp_path)
-    late = table([row(3), row(4), row(9)], SHARD)
-    store = PlateStore(spark, str(tmp_path), PLATES)
-    report = ingest.refresh_plates(store, shards.union(late), late)
+    write_table(shards.union(table([row(3), row(4), row(9)], SHARD)), f"{tmp_path}/diff_expression.parquet")
+    refresh = partial(ingest.refresh_late_plates, spark, tmp_path, tmp_path, StudySettings(plates=PLATES))
+    report = refresh()
     assert rows_of(report) == [(1, 2, 2, False), (2, 2, 2, False), (3, 1, 2, True), (4, 0, 1, True)]
     assert before.items() <= data_files(tmp_path).items()
     assert {path.parent.name for path in data_files(tmp_path / "plates").keys() - before} == {"plate=3", "plate=4"}
-    merged = store.merge().toArrow()
-    store.refresh(shards.union(late), late)
-    assert_same_table(store.merge(), merged)
+    refreshed = data_files(tmp_path)
+    assert refresh().where("rebuilt OR rows_before <> rows_after").isEmpty()
+    assert data_files(tmp_path) == refreshed
 
 
-def test_the_latest_value_wins_however_rows_are_delivered(table, tmp_path):
+def test_the_latest_value_wins_however_rows_are_delivered(spark, table, tmp_path):
     first = [row(1, 1.0, 5, "newer null"), row(1, 1.0, 5, "stale"), row(2, nan, 5, "tie"), row(None, 1.0, None, None)]
     second = [row(1, None, 6, "newer null"), row(1, 2.0, 4, "stale"), row(2, 9.0, 5, "tie"), row(None, 0.0, 1, None)]
     second.append(row(None, 3.0, None, ""))
@@ -88,4 +90,5 @@ def test_the_latest_value_wins_however_rows_are_delivered(table, tmp_path):
     latest = by_key(merged.select("drug", "lfc"))
     assert isnan(latest.pop("tie")[0])
     assert latest == {"newer null": (None,), "stale": (1.0,), None: (0.0,), "": (3.0,)}
-    assert_same_table(merged, ingest.merge_measurements(table(second + first, SHARD), f"{tmp_path}/at_once"))
+    write_table(table(second + first, SHARD), f"{tmp_path}/diff_expression.parquet")
+    assert_same_table(merged, ingest.merge_delivery(spark, tmp_path))

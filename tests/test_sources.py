@@ -7,12 +7,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from perturbspark import Inputs
+from perturbspark import Inputs, Study
 from perturbspark.errors import InvalidInputError, MissingInputError, OutputExistsError, SettingsError
 from perturbspark.factors.bundle import load_bundle
 from perturbspark.factors.model import FactorModel, load_model, save_model
 from perturbspark.operators.reshape import union_by_name
-from perturbspark.plans.ingest import read_coding_symbols, read_dependencies
+from perturbspark.plans.ingest import load_dependency_matrix, load_gene_catalogue
 from perturbspark.sources import schemas
 from perturbspark.sources.delimited import read_delimited, write_report
 from perturbspark.sources.keyed import KeyedTable
@@ -53,18 +53,18 @@ def test_catalogue_columns_are_chosen_by_name(spark, tmp_path):
     coding = "protein-coding gene"
     lines = [f'"a\n\tb"\t{coding}\tAb', f"\t{coding}\tAb", f"x\t{coding}\t", "y\tother\tC"]
     (tmp_path / "genes.tsv").write_text("\n".join(["title\tlocus_group\tsymbol", *lines]))
-    assert rows_of(read_coding_symbols(spark, f"{tmp_path}/genes.tsv")) == [("Ab", 2)]
+    assert rows_of(load_gene_catalogue(spark, Inputs("", {"gene_catalogue": f"{tmp_path}/genes.tsv"}))) == [("Ab", 2)]
     with pytest.raises(InvalidInputError, match="mapped_symbol"):
         read_delimited(spark, f"{tmp_path}/genes.tsv", schemas.GENE_ID_MAP, "\t")
     with pytest.raises(MissingInputError):
-        read_coding_symbols(spark, f"{tmp_path}/absent.tsv")
+        load_gene_catalogue(spark, Inputs("", {"gene_catalogue": f"{tmp_path}/absent.tsv"}))
 
 
 def test_a_wide_matrix_with_a_blank_first_header(spark, tmp_path):
     n_more = 1500
     header = ",a.b`c_1,d (e)_2," + ",".join(f"g_{i}" for i in range(n_more))
     (tmp_path / "wide.csv").write_text(f"{header}\nm1,0.25,1e-300{',0.5' * n_more}\nm2,,NaN{',' * n_more}\n")
-    cells = rows_of(read_dependencies(spark, f"{tmp_path}/wide.csv"))
+    cells = rows_of(load_dependency_matrix(spark, Inputs("", {"gene_dependency": f"{tmp_path}/wide.csv"})))
     assert cells[:2] == [("m1", "a.b`c_1", "A.B`C", 0.25), ("m1", "d (e)_2", "D (E)", 1e-300)]
     assert len(cells) == 2 + n_more
 
@@ -77,6 +77,14 @@ def test_inputs_may_be_text_with_other_column_names(spark, tmp_path):
     assert [(row.compound_id, row.drug_name) for row in entries.collect()] == [("c1", "first"), ("c1", "second")]
 
 
+def test_shards_may_have_their_own_names_and_types(spark, tmp_path):
+    stored = {"Fold": pa.array([0.5, 1], pa.float32()), "plate": ["7", "none"], "concentration": [5.0, 0.5]}
+    pq.write_table(pa.table(stored), tmp_path / "diff_expression.parquet")
+    shards = Study(spark, Inputs(str(tmp_path), columns={"diff_expression": {"lfc": "fold"}})).shards
+    assert shards.schema == schemas.SHARD
+    assert rows_of(shards.select("lfc", "plate", "concentration", "drug")) == [(0.5, 7, 5, None), (1, None, 0.5, None)]
+
+
 def test_a_table_is_never_overwritten(table, tmp_path):
     stored = write_table(table([(1,)], "a int"), f"{tmp_path}/t")
     with pytest.raises(OutputExistsError):
