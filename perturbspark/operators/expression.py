@@ -62,4 +62,4 @@ def drug_gene_signatures(rows: DataFrame) -> DataFrame:
 
 def drug_boxes(rows: DataFrame) -> DataFrame:
     """The exact box-plot numbers and 0.98 quantile of each drug's fold changes."""
-    return box_summary(usable(rows, "drug"), ["drug"], "lfc", more_levels={"q98": 0.98})
+    return box_summary(usable(rows.select("drug", "lfc"), "drug"), ["drug"], "lfc", more_levels={"q98": 0.98})

@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 
 
 def lookup(table: DataFrame) -> DataFrame:
-    """Mark `table` as the side of a join to broadcast, if it is within `spark.sql.autoBroadcastJoinThreshold`.
+    """Have a join broadcast `table` if it is within `spark.sql.autoBroadcastJoinThreshold`, else shuffle.
 
-    The size is Spark's own bound, which is tight for stored tables and generous for derived ones, so
-    `materialize` the result of a large aggregation first.
+    Either way the other side is never broadcast, however small compression or a later `explode` makes it
+    look. The size is Spark's own bound, which is generous for an aggregate, so `materialize` that first.
     """
     size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return F.broadcast(table) if size <= limit else table
+    return table.hint("broadcast" if size <= limit else "merge")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:

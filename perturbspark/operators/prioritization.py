@@ -65,7 +65,7 @@ def regulator_contrasts(evidence: Evidence) -> DataFrame:
     by = ["factor", "regulator"]
     values = _at_extremes(evidence.measurements, evidence.pairs.select(*by), evidence.extremes)
     moments = describe(F.col("lfc").cast("double")).alias("moments")
-    sides = quantiles(values, [*by, "side"], "lfc", {"median": 0.5}, moments)
+    sides = quantiles(values.select(*by, "side", "lfc"), [*by, "side"], "lfc", {"median": 0.5}, moments)
     tests = _contrast_sides(sides, by, *[_of_side(side, "median").alias(f"median_{side}") for side in SIDES])
     return adjust_bh(tests).select(
         *by,

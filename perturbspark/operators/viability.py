@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from perturbspark.functions.labels import cohort_label, selectivity_index
 from perturbspark.functions.names import match_name, short_line_name
 from perturbspark.functions.numbers import is_finite
-from perturbspark.operators.joins import drop_listed, first_per_key, keep_listed, lookup
+from perturbspark.operators.joins import first_per_key, keep_listed, lookup
 from perturbspark.operators.reshape import matrix_to_long
 from perturbspark.runtime import materialize
 from perturbspark.stats.fdr import adjust_bh
@@ -23,17 +23,20 @@ from perturbspark.stats.quantiles import box_summary, quantiles
 COMPARISON_KEY = ("primary_disease", "drug")
 
 
-def screen_cells(matrix: DataFrame) -> DataFrame:
-    """The distinct known cells of the wide matrix: `compound_id`, `model_id` and `lfc`.
+def screen_cells(matrix: DataFrame, entries: DataFrame) -> DataFrame:
+    """The distinct known cells (`model_id`, `lfc`) of the compounds in `entries`, with their entry's columns.
 
-    Only a compound with several rows can repeat a cell, so only the cells of those are shuffled.
+    `entries` has one row per `compound_id`, and is joined while the matrix is still wide. Only a compound
+    with several rows can repeat a cell, so only the cells of those are shuffled.
     """
-    repeated = materialize(matrix.groupBy("compound_id").count().where("count > 1").drop("count"))
-    once, again = (
-        matrix_to_long(choose(matrix, "compound_id", repeated), ["compound_id"], "model_id", "lfc")
-        for choose in (drop_listed, keep_listed)
-    )
-    return once.union(again.distinct())
+    screened = matrix.groupBy("compound_id").agg((F.count("*") > 1).alias("repeated"))
+    screened = materialize(screened.join(entries, "compound_id"))
+
+    def cells(chosen: Column) -> DataFrame:
+        rows = matrix.join(lookup(screened.where(chosen).drop("repeated")), "compound_id")
+        return matrix_to_long(rows, entries.columns, "model_id", "lfc")
+
+    return cells(~F.col("repeated")).union(cells(F.col("repeated")).distinct())
 
 
 def compound_entries(compounds: DataFrame) -> DataFrame:
@@ -47,10 +50,10 @@ def compound_drugs(compounds: DataFrame, only: DataFrame | None = None) -> DataF
     return named if only is None else keep_listed(named, "drug", only.toDF("drug").select(match_name("drug")))
 
 
-def annotate_screen(cells: DataFrame, compounds: DataFrame, cell_models: DataFrame) -> DataFrame:
-    """The cells of listed compounds, with `cell_line`, `drug_name` and `moa`."""
+def annotate_screen(cells: DataFrame, cell_models: DataFrame) -> DataFrame:
+    """The long screen table: the cells of the `compound_entries`, with each model's `cell_line`."""
     lines = cell_models.select("model_id", short_line_name("full_name").alias("cell_line"))
-    annotated = cells.join(lookup(compound_entries(compounds)), "compound_id").join(lines, "model_id", "left")
+    annotated = cells.join(lookup(lines), "model_id", "left")
     return annotated.select("compound_id", "model_id", "lfc", "cell_line", "drug_name", "moa")
 
 
@@ -59,10 +62,9 @@ def _n_lines() -> Column:
     return F.size(F.collect_set("model_id")).cast("long").alias("n_lines")
 
 
-def screen_matches(drugs: DataFrame, cells: DataFrame, named_compounds: DataFrame) -> DataFrame:
-    """Per `drug` key: its `match_name`, and the `compound_ids`, values and lines the screen has for it."""
-    screened = cells.join(lookup(named_compounds), "compound_id").groupBy(F.col("drug").alias("match_name"))
-    screened = screened.agg(
+def screen_matches(drugs: DataFrame, cells: DataFrame) -> DataFrame:
+    """Per `drug` key: its `match_name`, and the `compound_ids`, values and lines that the cells have for it."""
+    screened = cells.groupBy(F.col("drug").alias("match_name")).agg(
         F.sort_array(F.collect_set("compound_id")).alias("compound_ids"), F.count("*").alias("n_values"), _n_lines()
     )
     matched = drugs.withColumn("match_name", match_name("drug")).join(screened, "match_name", "left")
@@ -75,9 +77,9 @@ def screen_matches(drugs: DataFrame, cells: DataFrame, named_compounds: DataFram
     )
 
 
-def responses(cells: DataFrame, named_compounds: DataFrame, testable_lines: DataFrame) -> DataFrame:
-    """The responses to the given compounds."""
-    values = cells.where(is_finite("lfc")).join(lookup(named_compounds), "compound_id")
+def responses(cells: DataFrame, testable_lines: DataFrame) -> DataFrame:
+    """The responses among the cells of some `compound_drugs`."""
+    values = cells.where(is_finite("lfc"))
     return values.join(lookup(testable_lines), "model_id").select(*COMPARISON_KEY, "model_id", "dependent", "lfc")
 
 

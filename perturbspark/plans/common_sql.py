@@ -112,17 +112,26 @@ def welch(values: str, by: str, first: str, second: str, having: str = "true") -
 
 
 def activity(signatures: str, by: str) -> str:
-    """Each regulator's `activity` and `pval` per `by`, from rows with a `gene` and a `value`."""
+    """Each regulator's `activity` and `pval` per `by`, from rows with a `gene` and a `value`.
+
+    Every gene is paired with every regulator. Sorting first keeps that from filling the memory.
+    """
     regulators = "SELECT list(DISTINCT {network: network, regulator: regulator}) FROM regulon_edges"
     fits = f"""
+        WITH dense_network AS (
+            SELECT target_gene AS gene, list({{network: network, regulator: regulator, weight: weight}}) AS edges
+            FROM (
+                SELECT target_gene, unnest(({regulators}), recursive := true)
+                FROM (SELECT DISTINCT gene AS target_gene FROM ({signatures})))
+            LEFT JOIN regulon_edges USING (network, regulator, target_gene)
+            GROUP BY target_gene)
         SELECT {by}, network, regulator, count(*) AS n_genes, count(weight) AS n_targets,
             if(min(value) < max(value) AND min(coalesce(weight, 0)) < max(coalesce(weight, 0)),
                 corr(value, coalesce(weight, 0)), NULL) AS r,
             CASE WHEN r * r < 1 - 1e-12 THEN r * sqrt((n_genes - 2) / (1 - r * r)) END AS activity
         FROM (
-            SELECT {by}, gene AS target_gene, value, unnest(({regulators}), recursive := true)
-            FROM ({signatures}))
-        LEFT JOIN regulon_edges USING (network, regulator, target_gene)
+            SELECT {by}, value, unnest(edges, recursive := true)
+            FROM (FROM ({signatures}) JOIN dense_network USING (gene) ORDER BY {by}))
         GROUP BY {by}, network, regulator HAVING n_targets >= 5"""
     return f"SELECT * EXCLUDE (r) FROM ({with_f_tail(fits, 'activity ^ 2', '1', 'n_genes - 2')})"
 

@@ -12,6 +12,7 @@ from perturbspark.factors.model import FactorModel, load_model
 from perturbspark.factors.scaling import observed_cells
 from perturbspark.operators import cleaning, cohorts, prioritization, samples, viability, weights
 from perturbspark.operators.expression import network_edges
+from perturbspark.operators.joins import lookup
 from perturbspark.operators.literature import drug_memberships
 from perturbspark.runtime import materialize, run_together
 from perturbspark.settings import DEFAULT_STUDY, StudySettings
@@ -208,12 +209,12 @@ class Study:
         """The change in viability under each compound, one column per line."""
         return self.inputs.read_matrix(self.spark, "viability_matrix", "compound_id")
 
-    @cached_property
-    def screen_cells(self) -> DataFrame:
-        """The screen's distinct values: from the matrix, unless a table `viability_screen` is named."""
+    def screen_cells(self, entries: DataFrame) -> DataFrame:
+        """The screen's distinct values for some compounds: from the matrix, or from a `viability_screen` if named."""
         if "viability_screen" in self.inputs.tables:
-            return self._read("viability_screen", schemas.SCREEN_CELLS).dropna().distinct()
-        return viability.screen_cells(self.viability_matrix)
+            cells = self._read("viability_screen", schemas.SCREEN_CELLS).dropna()
+            return cells.join(lookup(materialize(entries)), "compound_id").distinct()
+        return viability.screen_cells(self.viability_matrix, entries)
 
     @cached_property
     def cohorts(self) -> DataFrame:
@@ -225,10 +226,9 @@ class Study:
 
     def responses(self, drugs: DataFrame | None = None) -> DataFrame:
         """The screen's values in the powered diseases, for a one-column table of drugs or for all."""
-        cells, named_compounds, lines = run_together(
+        cells, lines = run_together(
             self.spark,
-            lambda: self.screen_cells,
-            lambda: materialize(viability.compound_drugs(self.compounds, drugs)),
+            lambda: self.screen_cells(viability.compound_drugs(self.compounds, drugs)),
             lambda: materialize(cohorts.testable_lines(self.cohorts, self.cell_models, self.settings.min_cohort)),
         )
-        return materialize(viability.responses(cells, named_compounds, lines))
+        return materialize(viability.responses(cells, lines))

@@ -24,7 +24,7 @@ def score_activity(
     A signature is the rows that share `by`, with one value per gene. `edges` has `target_gene` and
     `weight`; its other columns identify the regulator. The regression runs over all genes of the
     signature, with weight 0 for non-targets. Since those add nothing to the cross product, only real
-    edges are joined, and they are summed where the signature lies: edge rows are never shuffled.
+    edges are joined, and they are summed where the signature lies, without a further shuffle.
 
     Returns `by`, the regulator's columns, `n_genes`, `n_targets`, `activity` (the slope's t statistic)
     and `pval`, for regulators with at least `min_targets` targets. The last two are null if either

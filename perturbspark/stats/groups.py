@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from perturbspark.operators.joins import lookup
 from perturbspark.runtime import materialize, max_group_rows
 
 Summary = Callable[[DataFrame], DataFrame]
@@ -16,17 +17,16 @@ def summarize_by_size(rows: DataFrame, by: Sequence[str], small: Summary, large:
     """Summarize every group with one of two equivalent methods, chosen by its row count.
 
     `small` may collect a group into one task, as it only sees those within `max_group_rows`; it
-    returns `by` and its results. `large` gets the other rows, with their key packed into the column
-    `group` (which makes null keys join), and returns `group` and the same results. `rows` is read
-    more than once, so `materialize` it if it is costly or its values vary with the order of a sum.
+    returns `by` and its results. `large` gets the other rows in a stored table that is cheap to scan
+    again and again, with a number `group` in place of `by`, and returns `group` and the same results.
     """
-    key = F.struct(*by).alias("group")
-    sizes = rows.groupBy(*by).agg(F.count("*").alias("n_rows"))
-    oversized = sizes.where(F.col("n_rows") > max_group_rows(rows.sparkSession))
-    if oversized.isEmpty():
+    key = F.struct(*by).alias("group_key")
+    oversized = rows.groupBy(*by).count().where(F.col("count") > max_group_rows(rows.sparkSession))
+    numbered = materialize(oversized.select(key, F.monotonically_increasing_id().alias("group")))
+    if numbered.isEmpty():
         return small(rows)
-    oversized = materialize(oversized.select(key))
-    keyed = rows.select("*", key)
-    of_small = small(keyed.join(oversized, "group", "left_anti").drop("group"))
-    of_large = large(keyed.join(oversized, "group", "left_semi").drop(*by))
-    return of_small.unionByName(of_large.select("group.*", "*").drop("group"))
+    keyed, numbered = rows.select("*", key), lookup(numbered)
+    of_small = small(keyed.join(numbered, "group_key", "left_anti").drop("group_key"))
+    of_large = large(materialize(keyed.join(numbered, "group_key").drop("group_key", *by)))
+    named = of_large.join(numbered, "group").select("group_key.*", "*").drop("group_key", "group")
+    return of_small.unionByName(named)

@@ -79,15 +79,12 @@ def search_quantiles(values: DataFrame, levels: Levels, *also: Column) -> DataFr
     )
     extents = materialize(extents)
     ranks = F.array([end(_position(level)) for level in levels.values() for end in (F.floor, F.ceil)])
-    searches = extents.select("group", F.explode(F.array_distinct(ranks)).alias("rank"), "low", "high")
-    searches = searches.withColumn("rank_in_range", F.col("rank"))
+    ranges = extents.select("group", "low", "high", F.lit(0).alias("n_below"), F.array_distinct(ranks).alias("ranks"))
     undecided = F.col("low") < F.col("high")
-    while not searches.where(undecided).isEmpty():
-        narrowed = _narrow(values, searches.where(undecided))
-        searches = materialize(searches.where(~undecided).unionByName(narrowed))
-    found = searches.groupBy("group").agg(
-        F.map_from_entries(F.collect_list(F.struct("rank", "low"))).alias("sorted")
-    )
+    while not ranges.where(undecided).isEmpty():
+        ranges = materialize(ranges.where(~undecided).unionByName(_narrow(values, ranges.where(undecided))))
+    found = ranges.withColumn("rank", F.explode("ranks")).groupBy("group")
+    found = found.agg(F.map_from_entries(F.collect_list(F.struct("rank", "low"))).alias("sorted"))
     return extents.join(found, "group").withColumns(_interpolate(levels)).drop("low", "high", "sorted")
 
 
@@ -121,30 +118,21 @@ def _sort_groups(values: DataFrame, by: Sequence[str], levels: Levels, also: Seq
     return groups.withColumns(_interpolate(levels))
 
 
-def _narrow(values: DataFrame, searches: DataFrame) -> DataFrame:
-    """Shrink each search's range `[low, high]` to the histogram bin that holds its rank."""
+def _narrow(values: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Replace each range `[low, high]`, which has `n_below` values under it, by the bins that hold its `ranks`."""
+    ranges = lookup(ranges)
     value, low, high = F.col("value"), F.col("low"), F.col("high")
     # Halving avoids overflow; a bin of its own for the top value makes every pass shrink the range.
     fraction = F.try_divide(value / 2 - low / 2, high / 2 - low / 2)
     bin_no = F.when(value == high, HISTOGRAM_BINS + 1).otherwise(F.floor(fraction * HISTOGRAM_BINS))
     earlier = Window.partitionBy("group", "low").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
     bins = (
-        values.select("group", "value")
-        .join(lookup(searches.select("group", "low", "high").distinct()), "group")
+        values.join(ranges, "group")
         .where(value.between(low, high))
         .groupBy("group", "low", bin_no.alias("bin"))
         .agg(F.count("*").alias("size"), F.min(value).alias("bin_low"), F.max(value).alias("bin_high"))
-        .withColumn("n_earlier", F.zeroifnull(F.sum("size").over(earlier)))
-    )
-    rank_in_bin = F.col("rank_in_range") - F.col("n_earlier")
-    return (
-        bins.join(lookup(searches), ["group", "low"])
-        .where((rank_in_bin >= 0) & (rank_in_bin < F.col("size")))
-        .select(
-            "group",
-            "rank",
-            F.col("bin_low").alias("low"),
-            F.col("bin_high").alias("high"),
-            rank_in_bin.alias("rank_in_range"),
-        )
+        .join(ranges, ["group", "low"])
+        .withColumn("n_below", F.col("n_below") + F.zeroifnull(F.sum("size").over(earlier)))
     )
+    held = F.filter("ranks", lambda rank: (rank - F.col("n_below")).between(0, F.col("size") - 1))
+    return bins.select("group", "bin_low", "bin_high", "n_below", held).toDF(*ranges.columns).where("size(ranks) > 0")
