@@ -11,16 +11,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from perturbspark.runtime import materialize
+
 
 def lookup(table: DataFrame) -> DataFrame:
     """Have a join broadcast `table` if it is within `spark.sql.autoBroadcastJoinThreshold`, else shuffle.
 
-    Either way the other side is never broadcast, however small compression or a later `explode` makes it
-    look. The size is Spark's own bound, which is generous for an aggregate, so `materialize` that first.
+    A table that may be too large is stored first, which shows its true size and lets Spark split the hot
+    keys of the join. The other side is never broadcast, however small compression makes it look.
     """
+    if _can_broadcast(table):
+        return table.hint("broadcast")
+    stored = materialize(table)
+    return stored.hint("broadcast" if _can_broadcast(stored) else "merge")
+
+
+def _can_broadcast(table: DataFrame) -> bool:
     size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table.hint("broadcast" if size <= limit else "merge")
+    return size <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -42,7 +50,7 @@ def drop_listed(rows: DataFrame, column: str, listed: DataFrame) -> DataFrame:
 
 def mark_listed(rows: DataFrame, column: str, listed: DataFrame, flag: str) -> DataFrame:
     """Add the boolean `flag`, never null: whether `column` occurs in the one-column table `listed`."""
-    marked = rows.join(listed.toDF("listed").distinct(), F.col(column) == F.col("listed"), "left")
+    marked = rows.join(lookup(listed.toDF("listed").distinct()), F.col(column) == F.col("listed"), "left")
     return marked.withColumn(flag, F.col("listed").isNotNull()).drop("listed")
 
 

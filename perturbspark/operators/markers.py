@@ -75,7 +75,9 @@ def _lines_by_gene(dependency: DataFrame, models: Sequence[str], threshold: floa
     cells = matrix_to_long(dependency, ["model_id"], "gene_column", "probability")
     screened = cells.withColumn("line", F.array_position(text_array(models), F.col("model_id")) - 1).where("line >= 0")
     dependent, line = F.col("probability") > threshold, F.col("line")
-    return screened.groupBy("gene_column").agg(
+    # Genes are few, but each is copied to every block of compounds, which no single task should do.
+    spread = screened.repartition(dependency.sparkSession.sparkContext.defaultParallelism, "gene_column")
+    return spread.groupBy("gene_column").agg(
         F.collect_list(F.when(dependent, line)).alias("dep"), F.collect_list(F.when(~dependent, line)).alias("nodep")
     )
 

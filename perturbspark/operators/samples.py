@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from perturbspark.functions.names import drug_key, sample_drug, split_sample_key
 from perturbspark.functions.numbers import exact_mean, is_finite
-from perturbspark.operators.joins import first_per_key
+from perturbspark.operators.joins import first_per_key, lookup
 from perturbspark.operators.ranking import extremes
 
 log = logging.getLogger(__name__)
@@ -28,7 +28,7 @@ def describe_samples(rows: DataFrame, drug_meta: DataFrame) -> DataFrame:
     if "moa_fine" in drug_meta.columns:
         listed = [name for name in MECHANISM_COLUMNS if name in drug_meta.columns]
         entries = drug_meta.select(drug_key("drug").alias("drug"), "entry_no", *listed)
-        described = described.join(first_per_key(entries, "drug", "entry_no"), "drug", "left")
+        described = described.join(lookup(first_per_key(entries, "drug", "entry_no")), "drug", "left")
     else:
         log.warning("mechanisms are not annotated: no moa_fine among the columns %s", drug_meta.columns)
     absent = {name: F.lit(None).cast("string") for name in MECHANISM_COLUMNS if name not in described.columns}

@@ -22,10 +22,11 @@ def _normalized(rows: str) -> str:
 
 
 def _tidy(rows: str) -> str:
-    dose = r"concentration::VARCHAR::DECIMAL(38, 20)::VARCHAR"
-    return rf"""
+    without_exponent = r"regexp_replace(concentration::VARCHAR::DECIMAL(38, 20)::VARCHAR, '(\.\d+?)0*$', '\1')"
+    dose = f"if(contains(concentration::VARCHAR, 'e'), {without_exponent}, concentration::VARCHAR)"
+    return f"""
         SELECT gene_name AS gene, try_cast(lfc AS FLOAT) AS lfc, replace(cell_line, '/', '_') AS cell_line,
-            concat(drug, '_', regexp_replace({dose}, '(\.\d+?)0*$', '\1'), '_', plate) AS sample_key,
+            concat(drug, '_', {dose}, '_', plate) AS sample_key,
             plate::VARCHAR AS plate, drug, concentration
         FROM ({rows}) AS raw WHERE gene_name <> '' AND raw.lfc IS NOT NULL"""
 

@@ -213,7 +213,7 @@ class Study:
         """The screen's distinct values for some compounds: from the matrix, or from a `viability_screen` if named."""
         if "viability_screen" in self.inputs.tables:
             cells = self._read("viability_screen", schemas.SCREEN_CELLS).dropna()
-            return cells.join(lookup(materialize(entries)), "compound_id").distinct()
+            return cells.join(lookup(entries), "compound_id").distinct()
         return viability.screen_cells(self.viability_matrix, entries)
 
     @cached_property

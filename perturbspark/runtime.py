@@ -67,8 +67,7 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
 class ScratchTable:
     """An intermediate result, computed once and stored in the shared folder until the application ends.
 
-    Unlike a cache it outlives any executor, and it shows Spark its true size: a join broadcasts it if
-    it is below `spark.sql.autoBroadcastJoinThreshold`, and otherwise shuffles it and splits hot keys.
+    Unlike a cache it outlives any executor, cuts the lineage and shows Spark its true size.
     """
 
     def __init__(self, rows: DataFrame):
@@ -84,7 +83,7 @@ class ScratchTable:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """The same rows, read back from a `ScratchTable`: for results that are used twice or looked up."""
+    """The same rows, read back from a `ScratchTable`: for results that are used more than once."""
     return ScratchTable(rows).rows
 
 

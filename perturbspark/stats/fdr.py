@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from perturbspark.functions.numbers import nan_to_null
 from perturbspark.operators.joins import join_null_safe, lookup
 from perturbspark.runtime import materialize, max_family_tests
 
@@ -18,10 +19,10 @@ def adjust_bh(tests: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add `padj`: the `pval` column adjusted within each family `by`, or over all rows.
 
     Walking a family from its largest p-value down, `padj` is the smallest `p * m / rank` met so far.
-    A null p-value stays null and does not count towards `m`. Families that fit into a task take one
-    window; beyond that the walk is split over tasks, with the same result.
+    A null or NaN p-value becomes null and does not count towards `m`. Families that fit into a task
+    take one window; beyond that the walk is split over tasks, with the same result.
     """
-    tests = materialize(tests)
+    tests = materialize(tests).withColumn("pval", nan_to_null("pval"))
     spark = tests.sparkSession
     n_rows, largest = tests.groupBy(*by).count().agg(F.sum("count"), F.max("count")).first()
     if (largest or 0) <= max_family_tests(spark):
@@ -68,8 +69,8 @@ def _adjust_in_slices(tests: DataFrame, by: Sequence[str], n_slices: int) -> Dat
     )
     scaled = F.col("pval") * F.col("n_tests") / (F.col("n_tests") - F.col("offset") - F.col("position"))
 
-    ranked = join_null_safe(ordered, lookup(materialize(offsets)), key)
+    ranked = join_null_safe(ordered, lookup(offsets), key)
     minima = ranked.groupBy(*offsets.columns).agg(F.min(scaled).alias("least"))
-    slices = materialize(minima.withColumn("inherited", F.min("least").over(earlier)))
+    slices = minima.withColumn("inherited", F.min("least").over(earlier))
     own = F.min(scaled).over(_so_far(Window.partitionBy(*key).orderBy("position")))
     return join_null_safe(ordered, lookup(slices), key).select(*tests.columns, _padj(own, F.col("inherited")))

@@ -86,12 +86,13 @@ def with_rest(groups: DataFrame, by: Sequence[str], group: str) -> DataFrame:
     groups = materialize(groups)
     name, own, left_out = F.col(group), F.col("moments"), F.col("left_out")
     holders = F.array_distinct(F.array(F.min_by(name, own.low), F.max_by(name, own.high)))
+    # Stored, so that both uses below break ties between holders alike.
     tagged = groups.join(lookup(materialize(groups.groupBy(*by).agg(holders.alias("holders")))), list(by))
 
     # One pool without each holder, and one that leaves out nothing.
     members = tagged.withColumn("left_out", F.explode(F.array_append("holders", None)))
     pools = pool(members.where(~left_out.eqNullSafe(name)), [*by, "left_out"])
-    pools = lookup(materialize(pools.select(*by, left_out, own.alias("pooled"))))
+    pools = lookup(pools.select(*by, left_out, own.alias("pooled")))
 
     tagged = tagged.withColumn("left_out", F.when(F.array_contains("holders", name), name))
     rest = F.when(left_out.isNull(), _without(F.col("pooled"), own)).otherwise(F.col("pooled"))

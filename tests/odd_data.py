@@ -37,8 +37,8 @@ def _odd_rows(name: str, rows: list[dict], rng: random.Random) -> list[dict]:
             drug=ODD_NAMES,
             gene_name=ODD_NAMES,
             cell_line=ODD_NAMES,
-            lfc=ODD_NUMBERS,
-            concentration=[None, 0.0, 1e-5, 2.5e7],
+            lfc=[*ODD_NUMBERS, 1e39],
+            concentration=[None, 0.0, -0.5, 1e-5, 2.5e7],
             plate=[None, 0, -1, 15],
             n_cells_trt=[None],
             exported_at=[None],

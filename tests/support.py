@@ -54,10 +54,9 @@ def _assert_same_values(name: str, actual: pa.ChunkedArray, expected: pa.Chunked
         assert actual.equals(expected), f"{name} differs"
 
 
-def assert_same_table(actual: DataFrame, expected: DataFrame | pa.Table, rtol: float = 1e-7) -> None:
+def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, rtol: float = 1e-7) -> None:
     """Require the same columns, types and rows in any order, with doubles equal up to rounding."""
-    actual = actual.toArrow()
-    expected = expected.toArrow() if isinstance(expected, DataFrame) else expected
+    actual, expected = (table.toArrow() if isinstance(table, DataFrame) else table for table in (actual, expected))
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, not {expected.num_rows}"
     actual, expected = _in_order(actual), _in_order(expected)

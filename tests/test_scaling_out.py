@@ -46,6 +46,16 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, configure):
     assert "Broadcast" not in physical_plan(rows.join(lookup(small), "id"))
 
 
+def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark, configure):
+    configure(BROADCAST_LIMIT, 100)
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    rows = spark.range(20_000, numPartitions=4).selectExpr("id", "if(id % 10 = 0, id, 1) AS key")
+    joined = rows.join(lookup(rows.groupBy("key").count()), "key")
+    assert len(joined.collect()) == 20_000
+    assert "skew=true" in physical_plan(joined)
+
+
 def test_tiles_stay_in_place_while_messages_move(spark, table):
     cells = table([("s", "l", "g", 0.0)], "sample_key string, cell_line string, gene string, observed double")
     with TiledCells(cells) as tiles:
