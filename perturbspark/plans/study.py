@@ -224,11 +224,19 @@ class Study:
         columns = cohorts.program_columns(genes, settings.regulators, settings.first_match_regulators)
         return cohorts.dependency_cohorts(matrix, self.cell_models, columns, settings.dependency_threshold)
 
+    @cached_property
+    def testable_lines(self) -> DataFrame:
+        """The lines of the diseases that have enough of both cohorts."""
+        return materialize(cohorts.testable_lines(self.cohorts, self.cell_models, self.settings.min_cohort))
+
     def responses(self, drugs: DataFrame | None = None) -> DataFrame:
-        """The screen's values in the powered diseases, for a one-column table of drugs or for all."""
-        cells, lines = run_together(
-            self.spark,
-            lambda: self.screen_cells(viability.compound_drugs(self.compounds, drugs)),
-            lambda: materialize(cohorts.testable_lines(self.cohorts, self.cell_models, self.settings.min_cohort)),
-        )
+        """The screen's values in the testable lines, for a one-column table of drugs or for all."""
+        entries = viability.compound_drugs(self.compounds, drugs)
+        cells, lines = run_together(self.spark, lambda: self.screen_cells(entries), lambda: self.testable_lines)
         return materialize(viability.responses(cells, lines))
+
+    @cached_property
+    def candidate_responses(self) -> DataFrame:
+        """The responses to the nominated drugs."""
+        nominations, _ = run_together(self.spark, lambda: self.nominations, lambda: self.testable_lines)
+        return self.responses(nominations.select("drug"))

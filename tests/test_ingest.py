@@ -43,7 +43,8 @@ def test_a_failing_plate_holds_back_only_itself_and_the_merge(spark, shards, tmp
     assert not (tmp_path / "merged").exists()
 
     finished = data_files(tmp_path)
-    status = by_key(ingest.ingest_and_report(PlateStore(spark, str(tmp_path), PLATES), shards))
+    write_table(shards, f"{tmp_path}/diff_expression.parquet")
+    status = by_key(ingest.ingest_status(spark, tmp_path, tmp_path, StudySettings(plates=PLATES)))
     assert (status[1], status[2]) == (("finished", 1, 2, 2, True), ("finished", 2, 2, 1, True))
     assert finished.items() <= data_files(tmp_path).items()
 
