@@ -20,13 +20,14 @@ def lookup(table: DataFrame) -> DataFrame:
     A table that may be too large is stored first, which shows its true size and lets Spark split the hot
     keys of the join. The other side is never broadcast, however small compression makes it look.
     """
-    if _can_broadcast(table):
+    if can_broadcast(table):
         return table.hint("broadcast")
     stored = materialize(table)
-    return stored.hint("broadcast" if _can_broadcast(stored) else "merge")
+    return stored.hint("broadcast" if can_broadcast(stored) else "merge")
 
 
-def _can_broadcast(table: DataFrame) -> bool:
+def can_broadcast(table: DataFrame) -> bool:
+    """Whether the size that Spark knows of `table` is within `spark.sql.autoBroadcastJoinThreshold`."""
     size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     return size <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 

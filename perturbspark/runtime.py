@@ -87,6 +87,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     return ScratchTable(rows).rows
 
 
+class Workspace:
+    """Intermediate tables that are needed only inside a `with` block and are freed when it ends."""
+
+    def __init__(self) -> None:
+        self._tables: list[ScratchTable] = []
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like `materialize`, but the result cannot be read after the block."""
+        table = ScratchTable(rows)
+        self._tables.append(table)
+        return table.rows
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        while self._tables:
+            self._tables.pop().discard()
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:
