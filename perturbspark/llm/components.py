@@ -1,0 +1,96 @@
+"""Connected components of a graph whose links stay spread over the cluster.
+
+Each pass first contracts what every task sees on its own, then hooks the pieces together with the large-star
+and small-star steps of Kiveris et al. (2014). Both steps are an aggregation and a join, so a node with very many
+links is never gathered in one task.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from perturbspark.runtime import ScratchTable, Workspace, max_group_rows, ship_with_tasks
+
+ship_with_tasks(__name__)
+
+
+def connected_components(links: DataFrame, workspace: Workspace) -> DataFrame:
+    """`node` and `root`, the smallest node it can reach, for every node that is not its own root.
+
+    `links` has two columns of 64-bit ids, in either order. Repeated links, loops and null ends are ignored.
+    The result is stored in `workspace`.
+    """
+    links_per_task = max_group_rows(links.sparkSession)
+    ends = links.toDF("a", "b").where(F.col("a") != F.col("b"))
+    edges = ScratchTable(ends.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")))
+    try:
+        while (n_tasks := math.ceil(edges.rows.count() / links_per_task)) > 1:
+            if _is_star_forest(edges.rows):
+                return workspace.store(edges.rows)
+            with Workspace() as step:
+                contracted = step.store(_contract(edges.rows.repartitionByRange(n_tasks, "node", "root")))
+                previous, edges = edges, ScratchTable(_small_star(step.store(_large_star(contracted))))
+            previous.discard()
+        return workspace.store(_contract(edges.rows.coalesce(1)))
+    finally:
+        edges.discard()
+
+
+def with_component(rows: DataFrame, id_column: str, roots: DataFrame) -> DataFrame:
+    """Add `component_id`: the root of `id_column` in the result of `connected_components`, or the id itself."""
+    found = rows.drop("component_id").join(roots.toDF(id_column, "component_id"), id_column, "left")
+    return found.withColumn("component_id", F.coalesce("component_id", id_column))
+
+
+def merge_roots(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The smallest reachable node of each node, after adding links to a graph that had the given `roots`."""
+    roots = roots.copy()
+    while (apart := roots[left] != roots[right]).any():
+        left, right = roots[left[apart]], roots[right[apart]]
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(jumped := roots[roots], roots):
+            roots = jumped
+    return roots
+
+
+def _contract(edges: DataFrame) -> DataFrame:
+    return edges.mapInArrow(_point_at_local_roots, "node long, root long")
+
+
+def _point_at_local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    ends = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
+    if not ends:
+        return
+    ids, numbered = np.unique(np.hstack(ends).astype(np.int64), return_inverse=True)
+    roots = ids[merge_roots(np.arange(len(ids)), *numbered.reshape(2, -1))]
+    yield pa.record_batch({"node": ids[ids != roots], "root": roots[ids != roots]})
+
+
+def _lowest_neighbours(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("node").agg(F.min("root").alias("lowest"))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Move each link's lower end to that end's own lowest neighbour."""
+    lowest = _lowest_neighbours(edges).toDF("root", "lowest")
+    return edges.join(lowest, "root", "left").select("node", F.coalesce("lowest", "root").alias("root"))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link each node and all its lower neighbours to the lowest of them."""
+    moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
+    hooked = edges.join(_lowest_neighbours(edges), "node")
+    return hooked.select(moved.alias("node"), F.col("lowest").alias("root")).distinct()
+
+
+def _is_star_forest(edges: DataFrame) -> bool:
+    """Whether every node with a lower neighbour has no other link."""
+    ends = edges.select(F.stack(F.lit(2), "node", F.lit(True), "root", F.lit(False)).alias("id", "is_leaf"))
+    degrees = ends.groupBy("id").agg(F.bool_or("is_leaf").alias("is_leaf"), F.count("*").alias("degree"))
+    return degrees.where(F.col("is_leaf") & (F.col("degree") > 1)).isEmpty()
