@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perturbspark.llm.archive import ContentArchive, page_index
+from perturbspark.llm.chat import format_conversations
 from perturbspark.llm.curriculum import cycle_schedules, measure, plan_mixture
 from perturbspark.llm.embedding_dedup import near_duplicate_vectors
 from perturbspark.llm.examples import is_held_out
@@ -85,6 +86,11 @@ def pack_corpus(spark: SparkSession, data_dir: str, tokenizer_file: str | None =
     return piece_manifest(pack_documents(docs, tokenizer_file or tokenizer_path(DEFAULT_TOKENIZER)))
 
 
+def format_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conversations as training windows with their loss masks."""
+    return format_conversations(corpus_table(spark, data_dir, "conversations"))
+
+
 def find_near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each embedding's group of near duplicates, and whether it is the one to keep."""
     return near_duplicate_vectors(corpus_table(spark, data_dir, "embeddings"))

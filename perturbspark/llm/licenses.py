@@ -29,7 +29,10 @@ _NORMALISATIONS = (
     (r"[^\p{L}\p{N}.]+", " "),
 )
 _DENIAL = r"\b(?:not|never|no longer|isn t) (?:be |been )?(?:licensed|released|distributed|available|published) under\b"
-_SPEAKS_OF_LICENSING = r"\blicensed (?:under|to)\b|\bunder (?:\S+ ){0,8}license\b|\blicense identifier\b"
+_SPEAKS_OF_LICENSING = (
+    r"\b(?:licensed (?:under|to)|(?:released|distributed|available|published) under (?:\S+ ){0,8}license"
+    r"|license identifier)\b"
+)
 # A licence notice often opens with these two sentences, which then reserve nothing beyond its terms.
 _OWNER_LINES = r"(?: copyright rights-reserved){0,100}"
 

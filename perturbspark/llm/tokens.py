@@ -6,6 +6,7 @@ import json
 import os
 import string
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -59,8 +60,9 @@ class TextEncoder:
         codes, n_ids = coded.indices.to_numpy(), np.diff(bounds)
         for chunks, first_chunks in parts:
             own, codes = codes[: len(chunks)], codes[len(chunks) :]
-            ends = np.concatenate([[0], np.cumsum(n_ids[own])])
-            yield from np.split(ids[run_positions(bounds[own], n_ids[own])], ends[first_chunks[1:-1]])
+            in_a_row = ids[run_positions(bounds[own], n_ids[own])]
+            text_bounds = np.concatenate([[0], np.cumsum(n_ids[own])])[first_chunks]
+            yield from (in_a_row[start:end] for start, end in pairwise(text_bounds))
 
     def _encode_chunks(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all chunks in a row, and where those of each begin and the last end."""

@@ -65,7 +65,7 @@ class ToxicityModel:
         """The sum over terms of weight times log(1 + occurrences), over the whole text."""
 
         def weigh(texts: pa.Array) -> pa.Array:
-            return pa.array(_Features.of(*_terms(texts), len(texts), self.terms).times(self.weights))
+            return pa.array(TermCounts.of(*_terms(texts), len(texts), self.terms).times(self.weights))
 
         return per_text(weigh, "double", text)
 
@@ -122,7 +122,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class _Features:
+class TermCounts:
     """A sparse matrix of texts by terms that holds log(1 + occurrences)."""
 
     shape: tuple[int, int]
@@ -131,16 +131,19 @@ class _Features:
     values: np.ndarray
 
     @classmethod
-    def of(cls, owners: np.ndarray, found: np.ndarray, n_texts: int, terms: np.ndarray) -> _Features:
+    def of(cls, owners: np.ndarray, found: np.ndarray, n_texts: int, terms: np.ndarray) -> TermCounts:
+        """Count, per text, the occurrences `found` in the texts `owners` that are among the sorted `terms`."""
         known = _positions_of_known(found, terms)
         cells, counts = np.unique(owners[known] * len(terms) + np.searchsorted(terms, found[known]), return_counts=True)
         return cls((n_texts, len(terms)), *np.divmod(cells, max(len(terms), 1)), np.log1p(counts))
 
     def times(self, weights: np.ndarray) -> np.ndarray:
+        """The weighted sum of each text's row."""
         return np.bincount(self.rows, self.values * weights[self.columns], self.shape[0]).astype(np.float64)
 
-    def transposed_times(self, per_text: np.ndarray) -> np.ndarray:
-        return np.bincount(self.columns, self.values * per_text[self.rows], self.shape[1])
+    def transposed_times(self, factors: np.ndarray) -> np.ndarray:
+        """The sum of each term's column, weighted by one factor per text."""
+        return np.bincount(self.columns, self.values * factors[self.rows], self.shape[1])
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -186,15 +189,15 @@ def _telling_terms(examples: DataFrame, n_examples: int, n_toxic: int, max_terms
     return np.sort(best.toArrow()["term"].to_numpy())
 
 
-def _collect_features(examples: DataFrame, terms: np.ndarray, max_rows: int) -> tuple[_Features, np.ndarray]:
+def _collect_features(examples: DataFrame, terms: np.ndarray, max_rows: int) -> tuple[TermCounts, np.ndarray]:
     listed = examples.select("label", _term_lists(F.col("text"), terms).alias("terms"), F.xxhash64("text").alias("key"))
     table = listed.orderBy("key").limit(max_rows).toArrow()
     lists = table["terms"].combine_chunks()
     owners = lists.value_parent_indices().to_numpy()
-    return _Features.of(owners, lists.flatten().to_numpy(), len(table), terms), table["label"].to_numpy()
+    return TermCounts.of(owners, lists.flatten().to_numpy(), len(table), terms), table["label"].to_numpy()
 
 
-def _grade_by_amount(features: _Features, weights: np.ndarray, labels: np.ndarray, n_grades: int) -> np.ndarray:
+def _grade_by_amount(features: TermCounts, weights: np.ndarray, labels: np.ndarray, n_grades: int) -> np.ndarray:
     """Split the toxic examples into equally large grades by how often they use the terms that mark them as toxic."""
     uses = np.rint(np.expm1(features.values)) * (weights[features.columns] > 0)
     amounts = np.bincount(features.rows, uses, features.shape[0])
@@ -202,7 +205,7 @@ def _grade_by_amount(features: _Features, weights: np.ndarray, labels: np.ndarra
     return np.where(labels > 0, 1 + np.searchsorted(cuts, amounts), 0)
 
 
-def fit_cumulative_link(features: _Features, grades: np.ndarray, sparsity: float) -> tuple[np.ndarray, np.ndarray]:
+def fit_cumulative_link(features: TermCounts, grades: np.ndarray, sparsity: float) -> tuple[np.ndarray, np.ndarray]:
     """The non-negative weights and rising thresholds that maximise the L1-penalised likelihood of the grades."""
     n_terms, n_thresholds = features.shape[1], int(grades.max())
 
