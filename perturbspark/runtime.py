@@ -99,6 +99,10 @@ class Workspace:
         self._tables.append(table)
         return table.rows
 
+    def export(self, rows: DataFrame) -> DataFrame:
+        """The same rows, stored so that they outlive this block."""
+        return materialize(rows)
+
     def __enter__(self) -> Workspace:
         return self
 
