@@ -18,10 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perturbspark.errors import SettingsError
-from perturbspark.llm.components import connected_components, merge_roots, with_component
 from perturbspark.llm.hnsw import SEARCHES_IN_STEP, SmallWorldGraph, pair_products
+from perturbspark.operators.components import connected_components, merge_roots, with_component
 from perturbspark.operators.joins import lookup
-from perturbspark.runtime import Workspace, materialize, ship_with_tasks
+from perturbspark.runtime import Workspace, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -83,7 +83,7 @@ def near_duplicate_vectors(embeddings: DataFrame, settings: EmbeddingSettings =
         own_links = F.sum(F.col("n_links") + F.col("n_copies") - 1).alias("n_links")
         per_id = copies.join(per_class, "class_id").groupBy("vec_id").agg(own_links, *summary)
         placed = with_component(rows.select("vec_id"), "vec_id", connected_components(links, workspace))
-        return materialize(
+        return workspace.export(
             placed.join(per_id, "vec_id", "left").select(
                 "vec_id",
                 F.coalesce("n_links", F.lit(0)).alias("n_links"),

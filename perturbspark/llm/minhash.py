@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from perturbspark.errors import SettingsError
-from perturbspark.llm.components import connected_components, with_component
 from perturbspark.llm.shared_shingles import complete_components
 from perturbspark.llm.shingles import shingle_set, sketch
+from perturbspark.operators.components import connected_components, with_component
 from perturbspark.operators.joins import lookup
 from perturbspark.runtime import Workspace, materialize
 
@@ -63,7 +63,7 @@ def near_duplicates(docs: DataFrame, settings: MinHashSettings = MinHashSettings
         sketches = workspace.store(_sketches(docs, settings))
         classes = workspace.store(_classes(sketches))
         roots = _link_classes(docs, classes, settings, workspace)
-        return materialize(_verdicts(sketches, classes, roots, workspace))
+        return workspace.export(_verdicts(sketches, classes, roots, workspace))
 
 
 def drop_near_duplicates(docs: DataFrame, settings: MinHashSettings = MinHashSettings()) -> DataFrame:

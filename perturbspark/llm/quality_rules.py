@@ -115,7 +115,8 @@ def apply_quality_rules(
         proposes = F.pmod(F.xxhash64("doc_id", F.lit(settings.seed)), 3) == 0
         ladder = _propose_ladder(labelled.where(proposes), settings.rules)
         holdout = labelled.where(~proposes & (F.col("label") > 0))
-        strata = materialize(_certify(workspace.store(_count_losses(holdout, ladder, settings.rules)), ladder, settings))
+        losses = workspace.store(_count_losses(holdout, ladder, settings.rules))
+        strata = workspace.export(_certify(losses, ladder, settings))
 
     failures = F.get(F.array(*[_failed_rules(policy, settings.rules) for policy in ladder]), "policy")
     judged = join_null_safe(measured, lookup(strata.select("stratum", "policy")), ["stratum"], "left").withColumn(

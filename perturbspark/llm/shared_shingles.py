@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from perturbspark.llm.components import connected_components, with_component
+from perturbspark.operators.components import connected_components, with_component
 from perturbspark.runtime import Workspace
 
 PIVOT_GROWTH = 16
