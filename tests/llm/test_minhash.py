@@ -74,7 +74,7 @@ def test_an_empty_table_gives_an_empty_result(table):
 def test_the_exact_search_finds_all_links_and_does_not_pair_up_a_shared_passage(table, monkeypatch):
     monkeypatch.setattr(shared_shingles, "PIVOT_GROWTH", 5)
     chance = random.Random(0)
-    sets = {i: set(chance.sample(range(16), chance.randint(5, 11))) for i in range(70)}
+    sets = {i: set(chance.sample(range(14), chance.randint(5, 11))) for i in range(70)}
     sets |= {i: {*range(100, 150), *range(20 * i, 20 * i + 12)} for i in range(100, 300)}
     links, compared = set(similar_pairs(sets)), []
 

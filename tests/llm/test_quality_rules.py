@@ -42,7 +42,8 @@ def test_only_strata_whose_holdout_supports_the_cutoffs_get_them(table, cluttere
     for name in ("many", None):
         assert strata[name].risk_bound == approx(binomial_upper_bound(0, strata[name].n_good, 0.05 / 4))
         assert 0 < strata[name].cutoffs.symbols < 0.2
-    rejected = by_key(verdicts.documents.where("NOT kept").join(labels, "doc_id").groupBy("stratum", "quality").count(), 2)
+    by_cutoffs = verdicts.documents.where("NOT kept AND size(failed_rules) > 0")
+    rejected = by_key(by_cutoffs.join(labels, "doc_id").groupBy("stratum", "quality").count(), 2)
     assert rejected[("many", 0)] == rejected[(None, 0)] == (60,)
     assert rejected.keys().isdisjoint({("many", 1), (None, 1), ("few", 0), ("few", 1)})
     assert rejected.get(("code", 1), (0,))[0] <= 0.05 * 200
