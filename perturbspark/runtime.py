@@ -9,6 +9,7 @@ import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -82,39 +83,54 @@ class ScratchTable:
         self._folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """The same rows, read back from a `ScratchTable`: for results that are used more than once."""
-    return ScratchTable(rows).rows
-
-
 class Workspace:
-    """Intermediate tables that are needed only inside a `with` block and are freed when it ends."""
+    """A `with` block that frees, when it ends, every table that `materialize` stored while it was open."""
 
     def __init__(self) -> None:
         self._tables: list[ScratchTable] = []
+        self._enclosing = _workspace.get()
 
-    def store(self, rows: DataFrame) -> DataFrame:
-        """Like `materialize`, but the result cannot be read after the block."""
-        table = ScratchTable(rows)
+    def adopt(self, table: ScratchTable) -> ScratchTable:
+        """Free `table` when this block ends."""
         self._tables.append(table)
-        return table.rows
+        return table
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """The same rows, stored until this block ends."""
+        return self.adopt(ScratchTable(rows)).rows
 
     def export(self, rows: DataFrame) -> DataFrame:
         """The same rows, stored so that they outlive this block."""
-        return materialize(rows)
+        return self._enclosing.store(rows) if self._enclosing else ScratchTable(rows).rows
 
     def __enter__(self) -> Workspace:
+        _workspace.set(self)
         return self
 
     def __exit__(self, *failure: object) -> None:
+        _workspace.set(self._enclosing)
         while self._tables:
             self._tables.pop().discard()
 
 
+_workspace: ContextVar[Workspace | None] = ContextVar("workspace", default=None)
+
+
+def keep(table: ScratchTable) -> ScratchTable:
+    """Keep a table until the innermost open `Workspace` ends, or without one until the application does."""
+    workspace = _workspace.get()
+    return workspace.adopt(table) if workspace else table
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """The same rows, read back from a `ScratchTable` that is kept: for results that are used more than once."""
+    return keep(ScratchTable(rows)).rows
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Run independent Spark actions at the same time and return their results in order."""
+    """Run independent Spark actions at the same time, in the caller's workspace, and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in started]
 
 

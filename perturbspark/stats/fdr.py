@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from perturbspark.functions.numbers import nan_to_null
 from perturbspark.operators.joins import join_null_safe, lookup
-from perturbspark.runtime import materialize, max_family_tests
+from perturbspark.runtime import ScratchTable, keep, materialize, max_family_tests
 
 ROWS_PER_SLICE = 1_000_000
 
@@ -22,13 +22,16 @@ def adjust_bh(tests: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     A null or NaN p-value becomes null and does not count towards `m`. Families that fit into a task
     take one window; beyond that the walk is split over tasks, with the same result.
     """
-    tests = materialize(tests).withColumn("pval", nan_to_null("pval"))
+    unordered = keep(ScratchTable(tests))
+    tests = unordered.rows.withColumn("pval", nan_to_null("pval"))
     spark = tests.sparkSession
     n_rows, largest = tests.groupBy(*by).count().agg(F.sum("count"), F.max("count")).first()
     if (largest or 0) <= max_family_tests(spark):
         return _adjust_whole_families(tests, by)
     n_slices = max(math.ceil(n_rows / ROWS_PER_SLICE), spark.sparkContext.defaultParallelism)
-    return _adjust_in_slices(tests, by, n_slices)
+    adjusted = _adjust_in_slices(tests, by, n_slices)
+    unordered.discard()
+    return adjusted
 
 
 def _so_far(window: WindowSpec, end: int = Window.currentRow) -> WindowSpec:

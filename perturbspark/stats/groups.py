@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from perturbspark.operators.joins import lookup
-from perturbspark.runtime import materialize, max_group_rows
+from perturbspark.runtime import Workspace, materialize, max_group_rows
 
 Summary = Callable[[DataFrame], DataFrame]
 
@@ -27,6 +27,7 @@ def summarize_by_size(rows: DataFrame, by: Sequence[str], small: Summary, large:
         return small(rows)
     keyed, numbered = rows.select("*", key), lookup(numbered)
     of_small = small(keyed.join(numbered, "group_key", "left_anti").drop("group_key"))
-    of_large = large(materialize(keyed.join(numbered, "group_key").drop("group_key", *by)))
+    with Workspace() as workspace:
+        of_large = workspace.export(large(workspace.store(keyed.join(numbered, "group_key").drop("group_key", *by))))
     named = of_large.join(numbered, "group").select("group_key.*", "*").drop("group_key", "group")
     return of_small.unionByName(named)
