@@ -29,6 +29,12 @@ class StudySettings:
         min_targets: How many measured targets a regulator needs to be scored.
         dependency_threshold: The probability above which a cell line depends on a gene.
         min_cohort: How many cell lines each side of a viability comparison needs.
+        n_neighbours: How many similar drugs are listed for each drug.
+        plates_per_write: How many plates the ingest stores, and secures, with one scan of the shards.
+        all_gaps: Clean every run of white space in a name, not only the first.
+        all_greek: Spell out every Greek letter in a drug's name, not only the six common ones.
+        anchor_line: The cell line whose genes make up the consensus; if empty, the first by name.
+        all_genes: Give every gene a consensus weight, not only those of the anchor line.
     """
 
     plates: tuple[int, ...] = EXPECTED_PLATES
@@ -39,9 +45,15 @@ class StudySettings:
     min_targets: int = 5
     dependency_threshold: float = 0.5
     min_cohort: int = 15
+    n_neighbours: int = 10
+    plates_per_write: int = 4
+    all_gaps: bool = False
+    all_greek: bool = False
+    anchor_line: str = ""
+    all_genes: bool = False
 
     def __post_init__(self) -> None:
-        _require_positive(self, "n_extreme", "min_targets", "min_cohort")
+        _require_positive(self, "n_extreme", "min_targets", "min_cohort", "n_neighbours", "plates_per_write")
         if not 0 < self.alpha <= 1:
             raise SettingsError(f"alpha must lie in (0, 1], got {self.alpha}")
         if not self.plates or not self.regulators:
@@ -53,13 +65,13 @@ class FitSettings:
     """How to train the factor model.
 
     Attributes:
-        n_factors: The number of latent factors. Those the data does not need end up as zeros.
+        n_factors: The number of latent factors. Those the data does not need shrink towards zero.
         scale_lines: Bring every cell line to unit variance, so that none dominates.
         seed: Fixes the starting point, and with it the whole fit.
         max_iterations: Training stops here even without convergence.
         min_iterations: Convergence is not tested earlier, while the priors are still settling.
-        tolerance: Training has converged once an iteration raises the evidence lower bound by less
-            than this many nats per observed cell.
+        tolerance: The fit has settled once an iteration changes the explained share of no cell line
+            by more than this.
         save_every: Save a resumable model this often, in case the application is killed outright.
     """
 

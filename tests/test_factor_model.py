@@ -2,8 +2,11 @@
 
 import zlib
 from dataclasses import replace
+from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from pytest import approx
@@ -12,10 +15,14 @@ from perturbspark import FitSettings, Inputs
 from perturbspark.errors import InvalidInputError, MissingInputError
 from perturbspark.factors.evaluation import is_held_out, predict_held_out
 from perturbspark.factors.model import factor_names, load_model
+from perturbspark.factors.projection import project
 from perturbspark.factors.scaling import center_and_scale
+from perturbspark.factors.start import ROTATED_AT_ONCE, rotation_groups
 from perturbspark.factors.tiles import TiledCells
 from perturbspark.factors.training import fit_factors, sweep_factor_counts
 from perturbspark.plans import modelling
+from perturbspark.runtime import Workspace
+from perturbspark.sources.schemas import FACTOR_WEIGHTS
 from tests.support import assert_same_table, rows_of
 
 CELLS = "sample_key string, cell_line string, gene string, observed double"
@@ -84,6 +91,47 @@ def test_sparse_factors_of_equal_strength_are_told_apart(table, tmp_path):
     assert np.abs(np.corrcoef(truth.T, found.T)[:4, 4:]).max(axis=1).min() > 0.98
 
 
+@pytest.mark.parametrize("n_lines", [5, 300])
+def test_a_factor_of_a_single_line_is_found_however_many_lines_there_are(spark, tmp_path, n_lines):
+    rng = np.random.default_rng(0)
+    truth, lines = rng.standard_normal((60, 3)), []
+    for line in range(n_lines):
+        weights = rng.standard_normal((30, 3)) * [1, 1, 0.5 * (line == 0)]
+        lines.append(truth @ weights.T + rng.normal(0, 0.6, (60, 30)))
+    line, sample, gene = (np.char.zfill(index.ravel().astype(str), 3) for index in np.indices((n_lines, 60, 30)))
+    cells = pa.table({"sample_key": sample, "cell_line": line, "gene": gene, "observed": np.ravel(lines)})
+    pq.write_table(cells, tmp_path / "cells.parquet")
+    with TiledCells(spark.read.parquet(f"{tmp_path}/cells.parquet")) as tiled:
+        fit = fit_factors(tiled, f"{tmp_path}/model", SETTINGS)
+    found = fit.model.scores.toPandas().pivot(index="sample_key", columns="factor", values="score")
+    assert np.abs(np.corrcoef(truth[:, 2], found.T)[0, 1:]).max() > 0.9
+    assert np.all(np.diff(fit.progress.elbo) > 0) and len(fit.progress.elbo) < SETTINGS.max_iterations
+
+
+@pytest.mark.parametrize("n_factors", [1, 30, 60, 130])
+def test_the_start_rotates_every_pair_of_factors(n_factors):
+    groups = rotation_groups(n_factors)
+    assert max(map(len, groups)) <= ROTATED_AT_ONCE
+    assert {pair for group in groups for pair in combinations(group, 2)} == set(combinations(range(n_factors), 2))
+
+
+def test_projected_scores_are_each_samples_ridge_regression(table, cells, scaled):
+    rng = np.random.default_rng(3)
+    known = {(f"line{line}", f"g{gene:02d}"): rng.standard_normal(2) for line in (0, 2) for gene in range(1, 30)}
+    known["line0", "g01"][1] = 0
+    rows = [(*key, name, weight or np.nan) for key, weights in known.items() for name, weight in zip("ab", weights)]
+    rows += [("line0", "g00", "a", None), ("line0", "g02", "unused", 0.0), ("absent", "g02", "a", 1.0)]
+    result = project(cells, table(rows, FACTOR_WEIGHTS)).toPandas().set_index(["sample_key", "factor"]).sort_index()
+    assert len(result) == 120 * 3 and not result.score[:, "unused"].any()
+
+    usable = scaled.toPandas().set_index(["cell_line", "gene"]).loc[list(known)]
+    for sample, own in usable.groupby("sample_key"):
+        weights = np.array([known[key] for key in own.index])
+        scores = np.linalg.solve(weights.T @ weights + np.eye(2), weights.T @ own.scaled)
+        explained = 1 - ((own.scaled - weights @ scores) ** 2).sum() / (own.scaled**2).sum()
+        np.testing.assert_allclose(result.loc[sample], [[score, len(own), explained] for score in (*scores, 0)], atol=1e-12)
+
+
 def test_the_bound_rises_until_convergence(fit):
     assert SETTINGS.min_iterations <= len(fit.progress.elbo) < SETTINGS.max_iterations
     assert np.all(np.diff(fit.progress.elbo) > 0)
@@ -119,7 +167,7 @@ def test_the_fit_does_not_depend_on_tiling_or_partitioning(fit, cells, tmp_path)
     assert_same_table(other.variance, fit.variance)
 
 
-def test_an_interrupted_fit_is_saved_and_ends_like_an_uninterrupted_one(spark, fit, tiles, tmp_path):
+def test_an_interrupted_fit_is_saved_and_ends_like_an_uninterrupted_one(spark, fit, cells, tiles, tmp_path):
     seen = []
 
     def interrupt_once(progress):
@@ -127,8 +175,8 @@ def test_an_interrupted_fit_is_saved_and_ends_like_an_uninterrupted_one(spark, f
         if len(seen) == 3:
             raise KeyboardInterrupt
 
-    with pytest.raises(KeyboardInterrupt):
-        fit_factors(tiles, str(tmp_path), SETTINGS, interrupt_once)
+    with pytest.raises(KeyboardInterrupt), Workspace(), TiledCells(cells.repartition(3)) as lost_tiles:
+        fit_factors(lost_tiles, str(tmp_path), SETTINGS, interrupt_once)
     assert load_model(spark, str(tmp_path)).weights.count() == fit.model.weights.count()
 
     resumed = fit_factors(tiles, str(tmp_path), SETTINGS, interrupt_once)
