@@ -21,6 +21,7 @@ from perturbspark.plans import (
     interpretation,
     modelling,
     preparation,
+    similarity,
     validation,
 )
 from perturbspark.session import build_session
@@ -41,6 +42,7 @@ JOB_MODULES = (
     modelling,
     annotation,
     interpretation,
+    similarity,
     candidates,
     validation,
     streaming,
@@ -104,6 +106,7 @@ def build_parser() -> argparse.ArgumentParser:
         repeatable = {"type": _assignment, "action": "append", "default": []}
         add("--table", metavar="NAME=PATH", help="an input table that lies elsewhere", **repeatable)
         add("--column", metavar="TABLE.NAME=STORED", help="a column stored under another name", **repeatable)
+        add("--multiline", metavar="TABLE", nargs="*", default=(), help="large text tables with line breaks in fields")
         add("--tidy", metavar="PATH", help="use this stored tidy table instead of the raw shards")
         add("--model", metavar="FOLDER", help="use this saved model or bundle")
         add("--master", help="the Spark master, unless spark-submit sets it")
@@ -119,7 +122,8 @@ def _job_arguments(options: argparse.Namespace) -> dict[str, object]:
     for qualified, stored in options.column:
         table, _, name = qualified.partition(".")
         columns.setdefault(table, {})[name] = stored
-    arguments = {"data": Inputs(options.data, dict(options.table), columns, options.tidy, options.model)}
+    inputs = Inputs(options.data, dict(options.table), columns, options.tidy, options.model, given["multiline"])
+    arguments = {"data": inputs}
     for parameter in list(inspect.signature(options.job).parameters)[2:]:
         if settings := SETTINGS_BY_PARAMETER.get(parameter):
             arguments[parameter] = settings(**{field.name: given[field.name] for field in fields(settings)})

@@ -31,6 +31,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return storage.isFile(location)
 
 
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files below `folder`."""
+    storage, location = _locate(spark, folder)
+    return storage.getContentSummary(location).getLength()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside `folder`; none if it does not exist."""
     storage, location = _locate(spark, folder)

@@ -1,8 +1,9 @@
 """Tail probabilities of the F, t, normal and hypergeometric distributions.
 
-Spark SQL has no special functions, but Spark ships Apache Commons Math, which `try_reflect` calls
+Spark SQL has no special functions, but Spark ships Apache Commons Math, which `reflect` calls
 without leaving the JVM. Spark allows such calls in `select` and `withColumn`, not inside aggregates.
-Every function gives null where an argument is null.
+Every function gives null where an argument is null. A numerical failure stops the job, because a null in its place
+would silently leave its family of tests.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ _SPECIAL_FUNCTIONS = "org.apache.commons.math3.special"
 def _special(owner: str, method: str, *arguments: Column) -> Column:
     """Call a static method on doubles. Rows with a null argument skip the call, which would throw."""
     doubles = [argument.cast("double") for argument in arguments]
-    result = F.try_reflect(F.lit(f"{_SPECIAL_FUNCTIONS}.{owner}"), F.lit(method), *doubles)
+    result = F.reflect(F.lit(f"{_SPECIAL_FUNCTIONS}.{owner}"), F.lit(method), *doubles)
     return F.when(sum(doubles[1:], doubles[0]).isNotNull(), result.cast("double"))
 
 

@@ -33,6 +33,18 @@ def exact_mean(number: Column | str) -> Column:
     return F.when(F.min(number) == F.max(number), F.min(number).cast("double")).otherwise(F.avg(number))
 
 
+def pearson(x: Column, y: Column) -> Column:
+    """Aggregate: the correlation of two columns that are null in the same rows; null if either is constant."""
+    both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    return F.when(both_vary, F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
+
+
+def content_digest(*columns: str) -> Column:
+    """Aggregate: a text that changes when any row is added, removed or altered, but not with their order."""
+    row_hash = F.xxhash64(*columns, *map(F.isnull, columns))
+    return F.concat_ws(":", F.count("*"), F.sum(row_hash.cast("decimal(38, 0)")))
+
+
 def safe_float(number: Column | str) -> Column:
     """The nearest 32-bit float; null for text that is no number and for finite values that overflow."""
     wide = as_column(number).try_cast("double")

@@ -15,7 +15,7 @@ from perturbspark.errors import InvalidInputError
 from perturbspark.functions import names
 from perturbspark.functions.numbers import safe_float
 from perturbspark.operators.joins import drop_listed, keep_listed, lookup
-from perturbspark.settings import EXPECTED_PLATES
+from perturbspark.settings import DEFAULT_STUDY, EXPECTED_PLATES, StudySettings
 from perturbspark.sources.schemas import EXPRESSION
 
 PROTEIN_CODING = "protein-coding gene"
@@ -32,8 +32,11 @@ def on_plates(plates: Sequence[int]) -> Column:
 
 
 def select_plates(shards: DataFrame, plates: Sequence[int] = EXPECTED_PLATES) -> DataFrame:
-    """The eight expression columns of the rows on the given plates."""
-    return shards.where(on_plates(plates)).select(EXPRESSION.names)
+    """The eight expression columns of the rows on the given plates.
+
+    A 64-bit plate is narrowed only after the filter, which therefore still reaches the scan.
+    """
+    return shards.where(on_plates(plates)).withColumn("plate", F.col("plate").cast("int")).select(EXPRESSION.names)
 
 
 def catalogue_symbols(catalogue: DataFrame, locus_group: str = PROTEIN_CODING) -> DataFrame:
@@ -54,24 +57,34 @@ def remap_ids(rows: DataFrame, id_map: DataFrame, column: str = "gene_name") ->
     return mapped.withColumn(column, F.coalesce("mapped_symbol", column)).select(rows.columns)
 
 
-def normalize_names(rows: DataFrame) -> DataFrame:
+def normalize_names(rows: DataFrame, settings: StudySettings = DEFAULT_STUDY) -> DataFrame:
     """Put `drug`, `gene_name` and `cell_line` into their clean forms."""
     return rows.withColumns(
         {
-            "drug": names.clean_drug("drug"),
-            "gene_name": names.clean_gene("gene_name"),
-            "cell_line": names.clean_cell_line("cell_line"),
+            "drug": names.clean_drug("drug", settings.all_gaps, settings.all_greek),
+            "gene_name": names.clean_gene("gene_name", settings.all_gaps),
+            "cell_line": names.clean_cell_line("cell_line", settings.all_gaps),
         }
     )
 
 
-def normalize(rows: DataFrame, blocked_lines: DataFrame) -> DataFrame:
+def normalize(rows: DataFrame, blocked_lines: DataFrame, settings: StudySettings = DEFAULT_STUDY) -> DataFrame:
     """Clean the names, and drop rows without a value, without a cell line or from a blocked line.
 
     NaN is a value here. The block list holds clean names.
     """
     complete = rows.where(F.col("lfc").isNotNull() & F.col("cell_line").isNotNull())
-    return drop_listed(normalize_names(complete), "cell_line", blocked_lines)
+    return drop_listed(normalize_names(complete, settings), "cell_line", blocked_lines)
+
+
+def clean_carrying_along(
+    rows: DataFrame, id_map: DataFrame, symbols: DataFrame, blocked_lines: DataFrame, settings: StudySettings = DEFAULT_STUDY
+) -> DataFrame:
+    """`remap_ids`, the filter by `symbols` and `normalize`, for rows whose further columns may have any name."""
+    used = ("drug", "gene_name", "cell_line", "lfc")
+    packed = rows.select(*used, F.struct("*").alias("row"))
+    cleaned = normalize(keep_listed(remap_ids(packed, id_map), "gene_name", symbols), blocked_lines, settings)
+    return cleaned.select([name if name in used else F.col("row")[name].alias(name) for name in rows.columns])
 
 
 def to_tidy(rows: DataFrame) -> DataFrame:
@@ -95,7 +108,7 @@ def _tidy_columns(rows: DataFrame) -> DataFrame:
     )
 
 
-def surviving_genes(id_map: DataFrame, symbols: DataFrame) -> DataFrame:
+def surviving_genes(id_map: DataFrame, symbols: DataFrame, all_gaps: bool = False) -> DataFrame:
     """Each raw `gene_name` that is one of `symbols` after remapping, with the clean `gene` it becomes.
 
     Names are matched before they are upper-cased, since real symbols can be mixed-case.
@@ -104,25 +117,16 @@ def surviving_genes(id_map: DataFrame, symbols: DataFrame) -> DataFrame:
     own = drop_listed(symbols, "symbol", id_map.select("problematic_id")).select(symbol.alias("gene_name"), symbol)
     mapped = keep_listed(id_map, "mapped_symbol", symbols).select("problematic_id", "mapped_symbol")
     named = own.union(mapped).where(F.trim(symbol) != "").distinct()
-    return named.select("gene_name", names.clean_gene(symbol).alias("gene"))
+    return named.select("gene_name", names.clean_gene(symbol, all_gaps).alias("gene"))
 
 
 def prepare(
-    shards: DataFrame, genes: DataFrame, blocked_lines: DataFrame, plates: Sequence[int] = EXPECTED_PLATES
+    shards: DataFrame, genes: DataFrame, blocked_lines: DataFrame, settings: StudySettings = DEFAULT_STUDY
 ) -> DataFrame:
     """The whole way from raw shards to the tidy table, given the `surviving_genes`.
 
     The result is that of `select_plates`, `remap_ids`, the protein-coding filter, `normalize` and
     `to_tidy` in turn, but everything about genes is settled per name and costs a row just one lookup.
     """
-    measured = select_plates(shards, plates).join(lookup(genes), "gene_name")
-    return _tidy_columns(normalize(measured, blocked_lines))
-
-
-def latest_measurements(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The `lfc` and `exported_at` of the newest row per key.
-
-    A null time is the oldest. Ties go to the greatest value, so the order of arrival plays no role.
-    """
-    newest = rows.groupBy(*key).agg(F.max(F.struct("exported_at", "lfc")).alias("newest"))
-    return newest.select(*key, "newest.lfc", "newest.exported_at")
+    measured = select_plates(shards, settings.plates).join(lookup(genes), "gene_name")
+    return _tidy_columns(normalize(measured, blocked_lines, settings))

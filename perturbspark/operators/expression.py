@@ -10,6 +10,7 @@ from perturbspark.stats.activity import score_activity
 from perturbspark.stats.anova import anova_oneway
 from perturbspark.stats.fdr import adjust_bh
 from perturbspark.stats.quantiles import box_summary
+from perturbspark.stats.trend import linear_trend
 from perturbspark.stats.welch import one_against_rest
 
 # What identifies one expression profile: a sample in a cell line.
@@ -35,9 +36,12 @@ def network_edges(edges: DataFrame, network: str) -> DataFrame:
 
 
 def profile_activity(rows: DataFrame, edges: DataFrame, min_targets: int = 5) -> DataFrame:
-    """Score every transcription factor on every expression profile."""
-    profiles = mean_lfc(rows, *PROFILE_KEY, "gene_name")
-    return score_activity(profiles, network_edges(edges, "tf"), PROFILE_KEY, "gene_name", "mean_lfc", min_targets)
+    """Score every transcription factor on every expression profile.
+
+    Repeats within a profile are rare, so averaging them before the one shuffle would save next to nothing.
+    """
+    values, regulons = usable(rows, *PROFILE_KEY, "gene_name"), network_edges(edges, "tf")
+    return score_activity(values, regulons, PROFILE_KEY, "gene_name", "lfc", min_targets, average_repeats=True)
 
 
 def drug_pathway_activity(rows: DataFrame, edges: DataFrame, min_targets: int = 5) -> DataFrame:
@@ -60,6 +64,14 @@ def drug_gene_signatures(rows: DataFrame) -> DataFrame:
     return tests.select("drug", *[name for name in tests.columns if name != "drug"])
 
 
+def dose_trends(tidy: DataFrame) -> DataFrame:
+    """Regress each drug's fold changes of each gene on the log10 of the dose, controlling false discoveries per drug."""
+    by, dose = ["drug", "gene"], F.col("concentration")
+    dosed = usable(tidy, *by).where(is_finite(dose) & (dose > 0))
+    n_doses = F.count_distinct(dose).alias("n_doses")
+    return adjust_bh(linear_trend(dosed, by, F.log10(dose), F.col("lfc").cast("double"), n_doses), ["drug"])
+
+
 def drug_boxes(rows: DataFrame) -> DataFrame:
     """The exact box-plot numbers and 0.98 quantile of each drug's fold changes."""
     return box_summary(usable(rows.select("drug", "lfc"), "drug"), ["drug"], "lfc", more_levels={"q98": 0.98})

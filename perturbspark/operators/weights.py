@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from perturbspark.functions.numbers import exact_mean, finite_or_null, is_finite
+from perturbspark.functions.numbers import exact_mean, finite_or_null, is_finite, pearson
 from perturbspark.operators.joins import lookup
 from perturbspark.stats.activity import score_activity
 
@@ -61,11 +61,9 @@ def line_agreement(weights: DataFrame, consensus: DataFrame) -> DataFrame:
     shared = consensus.select("gene", "factor", F.col("weight").alias("consensus"))
     paired = is_finite("weight") & F.col("consensus").isNotNull()
     own, common = F.when(paired, F.col("weight")), F.when(paired, F.col("consensus"))
-    both_vary = (F.min(own) < F.max(own)) & (F.min(common) < F.max(common))
-    correlation = F.try_divide(F.covar_pop(own, common), F.stddev_pop(own) * F.stddev_pop(common))
     lines = weights.join(lookup(shared), ["gene", "factor"], "left").groupBy("cell_line", "factor")
     return lines.agg(
         F.count(own).alias("n_genes"),
         F.sqrt(F.avg(own * own)).alias("rms_weight"),
-        F.when(both_vary, correlation).alias("correlation"),
+        pearson(own, common).alias("correlation"),
     )

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from perturbspark.operators import expression
+from perturbspark.operators import expression, replicates
 from perturbspark.plans.study import Data, Study
+from perturbspark.runtime import output_folder
 from perturbspark.settings import DEFAULT_STUDY, StudySettings
+from perturbspark.sources.parquet import write_table
 
 
 def collapse_replicates(spark: SparkSession, data: Data, settings: StudySettings = DEFAULT_STUDY) -> DataFrame:
@@ -39,3 +41,25 @@ def drug_gene_signatures(spark: SparkSession, data: Data) -> DataFrame:
 def drug_lfc_box_stats(spark: SparkSession, data: Data) -> DataFrame:
     """Give exact box-plot numbers of each drug's raw fold changes, to compare how much drugs disturb."""
     return expression.drug_boxes(Study(spark, data).shards)
+
+
+def dose_response_trends(spark: SparkSession, data: Data, settings: StudySettings = DEFAULT_STUDY) -> DataFrame:
+    """Test for every drug and gene whether the fold change rises or falls with the dose."""
+    return expression.dose_trends(Study(spark, data, settings).tidy)
+
+
+def replicate_concordance(spark: SparkSession, data: Data, settings: StudySettings = DEFAULT_STUDY) -> DataFrame:
+    """Measure how well each treatment reproduces between plates, to find unreliable plates, drugs and cell lines."""
+    return replicates.plate_concordance(Study(spark, data, settings).tidy)
+
+
+def correct_plate_effects(
+    spark: SparkSession, data: Data, out_dir: str | None = None, settings: StudySettings = DEFAULT_STUDY
+) -> DataFrame:
+    """Estimate each plate's technical shift per gene from treatments repeated across plates, and remove it.
+
+    Writes the tables `plate_shifts` and `corrected`, and returns the second.
+    """
+    tidy, out_dir = Study(spark, data, settings).tidy, output_folder(spark, out_dir)
+    shifts = write_table(replicates.plate_shifts(tidy), f"{out_dir}/plate_shifts")
+    return write_table(replicates.remove_shifts(tidy, shifts), f"{out_dir}/corrected", "zstd")

@@ -1,6 +1,6 @@
 """What the jobs on the measurements return, in DuckDB SQL."""
 
-from perturbspark.plans.common_sql import activity, anova, boxes, welch, with_padj
+from perturbspark.plans.common_sql import activity, anova, boxes, welch, with_f_tail, with_padj
 from perturbspark.plans.preparation_sql import TIDY_ATLAS
 
 _DRUG_VALUES = "SELECT *, gene_name AS gene, lfc AS value FROM diff_expression WHERE isfinite(lfc) AND drug IS NOT NULL"
@@ -38,3 +38,29 @@ DRUG_GENE_SIGNATURES = with_padj(welch(_DRUG_AND_REST, "drug, gene_name", "drug"
 DRUG_LFC_BOXES = f"""
     SELECT drug, n_values, q1, median, q3, q98, whisker_low, whisker_high, n_outliers
     FROM ({boxes(_DRUG_VALUES, "drug", "quantile_cont(value, 0.98) AS q98,")})"""
+
+_DOSE_LINES = f"""
+    SELECT drug, gene, count(DISTINCT x) AS n_doses, count(*) AS n_values,
+        if(min(y) = max(y), 0, regr_slope(y, x)) AS slope, avg(y) - slope * avg(x) AS intercept,
+        regr_syy(y, x) - slope * regr_sxy(y, x) AS residual,
+        CASE WHEN n_values > 2 AND residual > 1e-9 * sum(y * y)
+            THEN slope / sqrt(residual / (n_values - 2) / regr_sxx(y, x)) END AS t_stat
+    FROM (
+        SELECT drug, gene, log10(concentration::DOUBLE) AS x, lfc::DOUBLE AS y FROM ({TIDY_ATLAS})
+        WHERE drug IS NOT NULL AND isfinite(lfc) AND isfinite(concentration) AND concentration > 0)
+    GROUP BY drug, gene HAVING n_doses > 1"""
+
+DOSE_TRENDS = with_padj(
+    f"SELECT * EXCLUDE (residual) FROM ({with_f_tail(_DOSE_LINES, 't_stat ^ 2', '1', 'n_values - 2')})", "drug"
+)
+
+PLATE_CONCORDANCE = f"""
+    WITH profiles AS (
+        SELECT drug, concentration, cell_line, plate::INT AS plate, gene, avg(lfc::DOUBLE) AS value
+        FROM ({TIDY_ATLAS}) WHERE drug IS NOT NULL AND isfinite(concentration) AND isfinite(lfc) GROUP BY ALL)
+    SELECT drug, concentration, cell_line, a.plate AS plate_a, b.plate AS plate_b, count(*) AS n_genes,
+        avg(b.value - a.value) AS mean_difference, sqrt(avg((b.value - a.value) ^ 2)) AS rms_difference,
+        if(n_genes > 2 AND min(a.value) < max(a.value) AND min(b.value) < max(b.value), corr(a.value, b.value), NULL)
+            AS correlation
+    FROM profiles AS a JOIN profiles AS b USING (drug, concentration, cell_line, gene)
+    WHERE a.plate < b.plate GROUP BY drug, concentration, cell_line, plate_a, plate_b"""

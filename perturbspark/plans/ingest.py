@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from perturbspark.operators.cleaning import latest_measurements
 from perturbspark.operators.cohorts import dependencies_to_long
+from perturbspark.operators.reshape import union_by_name
+from perturbspark.plans.reports import Reports
 from perturbspark.plans.study import Data, Study
-from perturbspark.runtime import output_folder
+from perturbspark.runtime import output_folder, run_together
 from perturbspark.settings import DEFAULT_STUDY, StudySettings
+from perturbspark.sources.conversion import parse_numbers
 from perturbspark.sources.keyed import KeyedTable
+from perturbspark.sources.parquet import write_table
 from perturbspark.sources.plates import PlateStore
-from perturbspark.sources.schemas import MEASUREMENT_KEY, SHARD
+from perturbspark.sources.schemas import MEASUREMENT_KEY, SCREEN_TEXT, SHARD
 
 
 def ingest_plates(
@@ -23,11 +24,11 @@ def ingest_plates(
 ) -> DataFrame:
     """Store the raw shards plate by plate and merge the plates into one table, which is returned.
 
-    Run again on the same `out_dir`, it only does the plates that are still missing. A plate that fails
-    does not stop the others, but holds back the merge, and the job then ends in an error naming it.
+    Plates are secured a few at a time, and a run on the same `out_dir` only does those that are still missing. A
+    plate that fails does not stop the others, but holds back the merge, and the job then ends in an error naming it.
     """
     store = PlateStore(spark, output_folder(spark, out_dir), settings.plates)
-    store.ingest(Study(spark, data).shards)
+    store.ingest(Study(spark, data).wide_shards, settings.plates_per_write)
     return store.merge()
 
 
@@ -36,25 +37,25 @@ def ingest_status(
 ) -> DataFrame:
     """Ingest what can be ingested and report each plate's state, instead of failing on missing plates."""
     store = PlateStore(spark, output_folder(spark, out_dir), settings.plates)
-    return ingest_and_report(store, Study(spark, data).shards)
+    return ingest_and_report(store, Study(spark, data).wide_shards, settings.plates_per_write)
 
 
-def ingest_and_report(store: PlateStore, shards: DataFrame) -> DataFrame:
+def ingest_and_report(store: PlateStore, shards: DataFrame, plates_per_write: int | None = None) -> DataFrame:
     """Ingest the pending plates, merge if that completes them, and return the store's status."""
-    failed = store.ingest(shards)
+    failed = store.ingest(shards, plates_per_write)
     return store.status(None if failed else store.merge())
 
 
 def refresh_late_plates(
     spark: SparkSession, data: Data, out_dir: str | None = None, settings: StudySettings = DEFAULT_STUDY
 ) -> DataFrame:
-    """After late rows were added to the shards, rebuild just their plates in `out_dir` and merge again.
+    """After rows of the shards were added or corrected, rebuild just their plates in `out_dir` and merge again.
 
     Returns each `plate` with its `rows_before` and `rows_after`, and whether it was `rebuilt`.
     """
     store = PlateStore(spark, output_folder(spark, out_dir), settings.plates)
     before = store.status().select("plate", F.col("n_rows").alias("rows_before"))
-    rebuilt = store.refresh(Study(spark, data).shards)
+    rebuilt = store.refresh(Study(spark, data).wide_shards)
     after = store.status(store.merge()).select("plate", F.col("n_rows").alias("rows_after"))
     return before.join(after, "plate").withColumn("rebuilt", F.col("plate").isin(rebuilt))
 
@@ -62,11 +63,12 @@ def refresh_late_plates(
 def merge_measurements(delivery: DataFrame, folder: str) -> DataFrame:
     """Merge raw rows into the table in `folder` that keeps each measurement's latest value; return it.
 
-    The table comes out the same however the rows are split into deliveries, or if one is merged twice.
+    A null time is the oldest, and ties go to the greatest value. The table therefore comes out the same
+    however the rows are split into deliveries, or if one is merged twice.
     """
     schema = StructType([SHARD[name] for name in (*MEASUREMENT_KEY, "lfc", "exported_at")])
-    table = KeyedTable(delivery.sparkSession, folder, schema, MEASUREMENT_KEY, cluster_by=["plate"])
-    table.merge(delivery, partial(latest_measurements, key=MEASUREMENT_KEY))
+    table = KeyedTable(delivery.sparkSession, folder, schema, MEASUREMENT_KEY, newest_by=["exported_at", "lfc"])
+    table.merge(delivery)
     return table.read()
 
 
@@ -75,6 +77,26 @@ def merge_delivery(spark: SparkSession, data: Data, out_dir: str | None = None)
     return merge_measurements(Study(spark, data).shards, f"{output_folder(spark, out_dir)}/measurements")
 
 
+def ingest_screen_text(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
+    """Load the long `viability_screen` from delimited text, setting aside the values that are not numbers.
+
+    Valid and missing records go to the table `screen`, and the others to `invalid_records` with their text. Returns
+    the records of both with their `status`, and reports how many have each.
+    """
+    text, out_dir = Study(spark, data).inputs.read(spark, "viability_screen", SCREEN_TEXT), output_folder(spark, out_dir)
+    records, status = parse_numbers(text.fillna(""), "lfc"), F.col("status")
+    stored = run_together(
+        spark,
+        lambda: write_table(records.where(status != "invalid").drop("raw_lfc"), f"{out_dir}/screen"),
+        lambda: write_table(records.where(status == "invalid").drop("lfc"), f"{out_dir}/invalid_records"),
+    )
+    loaded = union_by_name(*stored)
+    counts = [F.count_if(status == name).alias(f"n_{name}") for name in ("valid", "missing", "invalid")]
+    with Reports(spark, out_dir) as reports:
+        reports.figures("records", loaded.agg(*counts))
+    return loaded
+
+
 def load_gene_catalogue(spark: SparkSession, data: Data) -> DataFrame:
     """List the protein-coding symbols of the gene catalogue, each with its number of entries."""
     return Study(spark, data).coding_symbols.groupBy("symbol").agg(F.count("*").alias("n_entries"))

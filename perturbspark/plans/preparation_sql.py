@@ -12,11 +12,12 @@ from perturbspark.plans.common_sql import (
 MAPPED_SYMBOL = "coalesce((SELECT mapped_symbol FROM gene_id_map WHERE problematic_id = gene_name), gene_name)"
 
 
-def _normalized(rows: str) -> str:
+def normalized(rows: str) -> str:
+    """Rows with clean names and all their other columns, less those that normalising drops."""
     return f"""
         SELECT * FROM (
-            SELECT {clean_drug("drug")} AS drug, {clean_gene("gene_name")} AS gene_name, lfc,
-                {clean_cell_line("cell_line")} AS cell_line, concentration, plate, n_cells_trt, n_cells_ctrl
+            SELECT * REPLACE ({clean_drug("drug")} AS drug, {clean_gene("gene_name")} AS gene_name,
+                {clean_cell_line("cell_line")} AS cell_line)
             FROM ({rows}))
         WHERE lfc IS NOT NULL AND cell_line IS NOT NULL AND cell_line NOT IN ({BLOCKED_LINES})"""
 
@@ -36,8 +37,8 @@ PROTEIN_CODING_ROWS = f"""
     FROM (SELECT * REPLACE ({MAPPED_SYMBOL} AS gene_name) FROM diff_expression)
     WHERE gene_name IN ({CODING_SYMBOLS})"""
 
-NORMALIZED_ROWS = _normalized("FROM diff_expression")
+NORMALIZED_ROWS = normalized(f"SELECT {EXPRESSION_COLUMNS} FROM diff_expression")
 
 TIDY_RAW_ROWS = _tidy("FROM diff_expression")
 
-TIDY_ATLAS = _tidy(_normalized(f"FROM ({PROTEIN_CODING_ROWS}) WHERE plate BETWEEN 1 AND 14"))
+TIDY_ATLAS = _tidy(normalized(f"FROM ({PROTEIN_CODING_ROWS}) WHERE plate BETWEEN 1 AND 14"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from perturbspark.operators import cleaning, cohorts, prioritization, samples, v
 from perturbspark.operators.expression import network_edges
 from perturbspark.operators.joins import lookup
 from perturbspark.operators.literature import drug_memberships
+from perturbspark.operators.reshape import small_table
 from perturbspark.runtime import materialize, run_together
 from perturbspark.settings import DEFAULT_STUDY, StudySettings
 from perturbspark.sources import schemas
@@ -41,6 +43,11 @@ class Study:
         """The raw measurements."""
         return self._read("diff_expression", schemas.SHARD)
 
+    @cached_property
+    def wide_shards(self) -> DataFrame:
+        """The same with a 64-bit plate, which is how they are scanned, so a filter on it can skip row groups."""
+        return self._read("diff_expression", schemas.WIDE_SHARD)
+
     @cached_property
     def expression(self) -> DataFrame:
         """The raw measurements without their export time."""
@@ -66,17 +73,30 @@ class Study:
         """The clean names of the cell lines to leave out."""
         return cleaning.curated_list(self._read("curated_lists", schemas.CURATED_LISTS), "blocked_line")
 
+    @cached_property
+    def genes(self) -> DataFrame:
+        """The raw gene names that survive cleaning, each with its clean name."""
+        return cleaning.surviving_genes(self.gene_id_map, self.coding_symbols, self.settings.all_gaps)
+
     def prepare(self, shards: DataFrame) -> DataFrame:
         """Clean raw rows, from a table or a stream, by this study's lookups."""
-        genes = cleaning.surviving_genes(self.gene_id_map, self.coding_symbols)
-        return cleaning.prepare(shards, genes, self.blocked_lines, self.settings.plates)
+        return cleaning.prepare(shards, self.genes, self.blocked_lines, self.settings)
 
     @cached_property
     def tidy(self) -> DataFrame:
         """The cleaned measurements by sample, cell line and gene."""
         if self.inputs.tidy:
             return read_table(self.spark, self.inputs.tidy, schemas.TIDY)
-        return self.prepare(self.shards)
+        return self.prepare(self.wide_shards)
+
+    def tidy_of(self, genes: Sequence[str]) -> DataFrame:
+        """The tidy rows of a few genes. Their raw names are looked up first, so that the scan can filter by them."""
+        if self.inputs.tidy:
+            return self.tidy.where(F.col("gene").isin(*genes))
+        spellings = self.genes.where(F.col("gene").isin(*genes)).collect()
+        shards = self.wide_shards.where(F.col("gene_name").isin([row.gene_name for row in spellings]))
+        names = small_table(self.spark, spellings, self.genes.schema)
+        return cleaning.prepare(shards, names, self.blocked_lines, self.settings)
 
     # The factor model
 
@@ -111,10 +131,16 @@ class Study:
         """Add the drug, dose, plate and mechanisms of each row's sample."""
         return samples.fill_unknown(samples.describe_samples(rows, self.drug_meta))
 
+    @cached_property
+    def drug_mechanisms(self) -> DataFrame:
+        """The narrow mechanism of each modelled drug."""
+        return self.annotate(self.scores.select("sample_key").distinct()).select("drug", "moa_fine").distinct()
+
     @cached_property
     def consensus(self) -> DataFrame:
         """The weights averaged over cell lines."""
-        return weights.consensus_weights(weights.mean_weights(self.weights))
+        means = weights.mean_weights(self.weights, self.settings.anchor_line or None, self.settings.all_genes)
+        return weights.consensus_weights(means)
 
     @cached_property
     def edges(self) -> DataFrame:
@@ -140,8 +166,11 @@ class Study:
 
     @cached_property
     def program_measurements(self) -> DataFrame:
-        """The measured expression of the program's own regulators."""
-        return prioritization.keyed_measurements(self.tidy, self.settings.regulators)
+        """The measured expression of the program's own regulators: from a `program_lfc` table, if one is named."""
+        regulators = self.settings.regulators
+        if "program_lfc" in self.inputs.tables:
+            return prioritization.keyed_measurements(self._read("program_lfc", schemas.PROGRAM_LFC), regulators)
+        return prioritization.keyed_measurements(self.tidy_of(regulators))
 
     @cached_property
     def evidence(self) -> prioritization.Evidence:

@@ -10,7 +10,8 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from perturbspark.errors import InvalidInputError
 from perturbspark.files import require_unused
-from perturbspark.operators.reshape import quoted
+from perturbspark.operators.reshape import quoted, text_array
+from perturbspark.sources.conversion import convert, converted
 from perturbspark.sources.parquet import required_input
 
 # Quoting as in RFC 4180, with white space around a field kept.
@@ -36,6 +37,7 @@ def read_delimited(
 ) -> DataFrame:
     """Read the columns of `schema`, chosen by header name, or all columns as text. Empty fields are null.
 
+    In a column that is not text, words such as `NA` are null too, and other misfits stop the job.
     With `multiline`, quoted fields may hold line breaks, at the price of one task per file. Switch it
     off for a huge file that has none.
     """
@@ -46,17 +48,19 @@ def read_delimited(
     absent = [name for name in schema.names if name.lower() not in header]
     if absent:
         raise InvalidInputError(f"{path} lacks the columns {absent}")
-    return text.select([F.col(quoted(field.name)).cast(field.dataType).alias(field.name) for field in schema])
+    return convert(text, schema)
 
 
 def read_matrix(spark: SparkSession, path: str, id_name: str, sep: str = ",") -> DataFrame:
     """Read a wide matrix: the first column, named or not, as `id_name` and all others as doubles."""
     names = _read_as_text(spark, path, sep, maxColumns=_COLUMN_SLOTS).columns[1:]
-    schema = StructType(
-        [StructField(id_name, StringType()), *[StructField(name, DoubleType()) for name in names]]
-    )
-    reader = spark.read.options(**_DIALECT, maxColumns=len(schema) + 1, mode="FAILFAST")
-    return reader.csv(path, schema, sep=sep)
+    as_text = StructType([StructField(name, StringType()) for name in (id_name, *names)])
+    text = spark.read.options(**_DIALECT, maxColumns=len(as_text) + 1, mode="FAILFAST").csv(path, as_text, sep=sep)
+    # The cells are converted as one array, since thousands of separate conversions would take minutes to compile.
+    fields, labels = F.expr(f"array({', '.join(map(quoted, names))})"), text_array(names)
+    cells = F.transform(fields, lambda field, index: converted(field, DoubleType(), labels[index]))
+    columns = [f"cells[{index}] AS {quoted(name)}" for index, name in enumerate(names)]
+    return text.select(id_name, cells.alias("cells")).selectExpr(id_name, *columns)
 
 
 def write_report(rows: DataFrame, path: str, by: Sequence[str] = (), sep: str = ",") -> None:

@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from perturbspark.functions.numbers import content_digest
 from perturbspark.sources.delimited import read_delimited, read_matrix
-from perturbspark.sources.parquet import as_stored, read_converted, read_shards, read_table
+from perturbspark.sources.parquet import as_stored, list_files, read_converted, read_shards, read_table
 
 SEPARATORS = {"csv": ",", "tsv": "\t", "txt": "\t"}
+# Tables whose text files are cut at line breaks, so that many tasks can read one file.
+LARGE_TABLES = ("diff_expression", "viability_screen", "factor_scores", "factor_weights", "program_lfc")
 
 
 @dataclass(frozen=True)
@@ -31,6 +34,8 @@ class Inputs:
         tidy: A stored tidy table, to use instead of preparing the raw shards again.
         model: The folder of a saved model or bundle, to use instead of the tables `factor_scores`
             and `factor_weights`.
+        multiline: Those of the `LARGE_TABLES` whose text has line breaks inside quoted fields. Each of their
+            files is then read by a single task, as those of the small tables are.
     """
 
     folder: str
@@ -38,16 +43,24 @@ class Inputs:
     columns: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
     tidy: str | None = None
     model: str | None = None
+    multiline: Sequence[str] = ()
 
     def path(self, table: str) -> str:
         """Where an input table lies."""
         return self.tables.get(table, f"{self.folder}/{table}.parquet")
 
+    def version(self, spark: SparkSession, table: str) -> str:
+        """A text that changes with the names, sizes and times of a table's files, and with how they are read."""
+        listed = list_files(spark, self.path(table))
+        digest = listed.agg(content_digest(*listed.columns)).first()[0]
+        return f"{digest} {dict(self.columns.get(table, {}))} {table in self.multiline}"
+
     def read(self, spark: SparkSession, table: str, schema: StructType) -> DataFrame:
         """A table with exactly the columns of `schema`."""
         path, stored_names = self.path(table), self.columns.get(table)
         if sep := _separator(path):
-            return read_delimited(spark, path, as_stored(schema, stored_names), sep).toDF(*schema.names)
+            multiline = table not in LARGE_TABLES or table in self.multiline
+            return read_delimited(spark, path, as_stored(schema, stored_names), sep, multiline).toDF(*schema.names)
         if table in self.tables or table in self.columns:
             return read_converted(spark, path, schema, stored_names)
         return read_shards(spark, path, schema)

@@ -2,22 +2,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 
+from perturbspark import files
 from perturbspark.errors import SettingsError
-from perturbspark.operators.joins import join_null_safe
-from perturbspark.sources.versions import PartitionedTable
+from perturbspark.operators.reshape import small_table, union_by_name
+from perturbspark.sources.parquet import read_table
+from perturbspark.sources.versions import VersionedFolder
+
+MAX_SEGMENTS = 8
+
+
+class Segment(NamedTuple):
+    """One stored folder of rows, in which each key occurs at most once."""
+
+    version: int
+    n_bytes: int
 
 
 class KeyedTable:
-    """Rows hashed into buckets, so that a merge rewrites only the buckets that its delivery touches.
+    """A table to which each delivery is added as a segment of its own, so that a write costs what the delivery does.
 
-    `cluster_by` should be the key columns of which one delivery holds few values, such as the plate.
-    A bucket is a folder that any number of tasks write and read, so a large one is not a slow task.
+    Of the rows with one key, the greatest by the columns `newest_by` counts, and among equals the last delivered.
+    Readers apply that rule. Beyond `max_segments`, the newest segments are folded into one, along with each older one
+    that they have outgrown. A large segment is thus rewritten only after as much has been delivered again.
     """
 
     def __init__(
@@ -26,53 +39,64 @@ class KeyedTable:
         root: str,
         schema: StructType,
         keys: Sequence[str],
-        cluster_by: Sequence[str],
-        n_buckets: int = 16,
+        newest_by: Sequence[str] = (),
+        max_segments: int = MAX_SEGMENTS,
     ):
-        if not set(cluster_by) <= set(keys):
-            raise SettingsError(f"cluster_by {list(cluster_by)} must be among the keys {list(keys)}")
-        self._columns = schema.names
-        self._keys = list(keys)
-        self._n_buckets = n_buckets
-        self._layout = f"{n_buckets} buckets by {', '.join(cluster_by)}"
-        self._bucket = F.pmod(F.xxhash64(*cluster_by), F.lit(n_buckets)).cast("int")
-        bucketed = StructType([*schema, StructField("bucket", IntegerType())])
-        self._table = PartitionedTable(spark, root, bucketed, "bucket")
-        for entry in self._table.partitions().values():
-            if entry["layout"] != self._layout:
-                raise SettingsError(f"{root} is stored as {entry['layout']}, not {self._layout}")
-
-    def exists(self) -> bool:
-        """Whether any delivery was merged yet."""
-        return bool(self._table.partitions())
+        if max_segments < 2:
+            raise SettingsError(f"max_segments must be at least 2, got {max_segments}")
+        self._spark, self._schema, self._max_segments = spark, schema, max_segments
+        self._keys, self._newest_by = list(keys), list(newest_by)
+        self._versions = VersionedFolder(spark, root)
+        latest = self._versions.latest()
+        if latest and latest.notes.get("rule") != [self._keys, self._newest_by]:
+            raise SettingsError(f"{root} does not hold a table with the keys {self._keys} and the same order")
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._table.read().drop("bucket")
+        return self._resolve(self._segments())
 
-    def merge(self, delivery: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> None:
-        """Add a delivery; `resolve` reduces stored and delivered rows together to one row per key."""
-        delivery = delivery.select(self._columns)
-        if not self.exists():
-            self._write(resolve(delivery), range(self._n_buckets))
-        elif touched := self._buckets_of(delivery):
-            self._write(resolve(self._table.read(touched).drop("bucket").unionByName(delivery)), touched)
+    def merge(self, delivery: DataFrame) -> None:
+        """Add rows among which a key may repeat."""
+        self._append(self._newest(delivery.withColumn("segment", F.lit(0))))
 
     def upsert(self, changed: DataFrame) -> None:
-        """Store `changed`, which has one row per key, in place of the stored rows with those keys."""
-        if not self.exists():
-            self._write(self._evenly(changed), range(self._n_buckets))
-        elif touched := self._buckets_of(changed):
-            stored = self._table.read(touched).drop("bucket")
-            unchanged = join_null_safe(stored, changed.select(self._keys), self._keys, "left_anti")
-            self._write(self._evenly(unchanged.unionByName(changed)), touched)
-
-    def _evenly(self, rows: DataFrame) -> DataFrame:
-        """Arrange rows into files of an even size, however many partitions they come in."""
-        return rows.withColumn("bucket", self._bucket).hint("rebalance", "bucket")
-
-    def _buckets_of(self, rows: DataFrame) -> list[int]:
-        return rows.agg(F.collect_set(self._bucket)).first()[0]
-
-    def _write(self, rows: DataFrame, buckets: Sequence[int]) -> None:
-        self._table.replace(rows.withColumn("bucket", self._bucket), buckets, layout=self._layout)
+        """Add rows with distinct keys, which takes no shuffle."""
+        self._append(changed)
+
+    def compact(self) -> None:
+        """Fold all segments into one, which can be read without a shuffle."""
+        if len(segments := self._segments()) > 1:
+            self._store(self._resolve(segments), after=[])
+
+    def _append(self, rows: DataFrame) -> None:
+        segments = self._store(rows, after=self._segments())
+        if len(segments) > self._max_segments:
+            first = len(segments) - 2
+            while first and segments[first - 1].n_bytes <= sum(segment.n_bytes for segment in segments[first:]):
+                first -= 1
+            self._store(self._resolve(segments[first:]), after=segments[:first])
+
+    def _segments(self) -> list[Segment]:
+        latest = self._versions.latest()
+        return [Segment(*entry) for entry in latest.notes["segments"]] if latest else []
+
+    def _store(self, rows: DataFrame, after: list[Segment]) -> list[Segment]:
+        """Commit `after` and `rows` as the table. Segments that this object wrote go one commit after their last use."""
+        before = self._segments()
+        draft = self._versions.draft(rule=[self._keys, self._newest_by])
+        rows.select(self._schema.names).write.parquet(draft.path)
+        segments = draft.notes["segments"] = [*after, Segment(draft.number, files.total_bytes(self._spark, draft.path))]
+        self._versions.commit(draft)
+        self._versions.remove_own_versions(keep=[segment.version for segment in (*before, *segments)])
+        return segments
+
+    def _resolve(self, segments: Sequence[Segment]) -> DataFrame:
+        parts = [read_table(self._spark, self._versions.path(segment.version), self._schema) for segment in segments]
+        if len(parts) < 2:
+            return parts[0] if parts else small_table(self._spark, [], self._schema)
+        return self._newest(union_by_name(*[part.withColumn("segment", F.lit(i)) for i, part in enumerate(parts)]))
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        others = [name for name in self._schema.names if name not in (*self._keys, *self._newest_by)]
+        newest = rows.groupBy(*self._keys).agg(F.max(F.struct(*self._newest_by, "segment", *others)).alias("newest"))
+        return newest.select(*self._keys, "newest.*").select(self._schema.names)

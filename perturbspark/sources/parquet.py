@@ -7,11 +7,11 @@ from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
 from perturbspark.errors import MissingInputError
 from perturbspark.files import require_unused
+from perturbspark.sources.conversion import convert, widened, widest
 from perturbspark.sources.schemas import SHARD
 
 
@@ -33,6 +33,12 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None)
         return reader.parquet(path)
 
 
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The `path`, `length` and `modificationTime` of every data file of a table. No file is opened."""
+    with required_input(path):
+        return spark.read.load(path, "binaryFile", recursiveFileLookup=True).drop("content")
+
+
 def as_stored(schema: StructType, stored_names: Mapping[str, str] | None) -> StructType:
     """`schema` under the column names that a source uses in place of the library's."""
     names = stored_names or {}
@@ -45,10 +51,10 @@ def read_shards(
     """Read shards whose columns may differ in order, presence, case and width as one table.
 
     Columns are matched to `schema` by name, file by file: an absent one reads as null, an extra one is
-    not read and a narrower one is widened. `stored_names` says what the shards call a column if they use
+    not read and a number may have any width. `stored_names` says what the shards call a column if they use
     another name altogether, as in `{"lfc": "log2_fold_change"}`.
     """
-    return read_table(spark, path, as_stored(schema, stored_names)).toDF(*schema.names)
+    return convert(read_table(spark, path, as_stored(widened(schema), stored_names)).toDF(*schema.names), schema)
 
 
 def read_converted(
@@ -56,14 +62,12 @@ def read_converted(
 ) -> DataFrame:
     """Like `read_shards`, for a source with types of its own, such as plates stored as text.
 
-    One footer is opened to learn them. A value that cannot be converted to `schema` reads as null.
+    One footer is opened to learn them. A value that cannot be converted to `schema` stops the job.
     """
-    widest = {IntegerType(): LongType(), FloatType(): DoubleType()}
     found = {field.name.lower(): field.dataType for field in read_table(spark, path).schema}
     types = [found.get(field.name.lower(), field.dataType) for field in as_stored(schema, stored_names)]
-    readable = StructType([StructField(name, widest.get(kind, kind)) for name, kind in zip(schema.names, types)])
-    rows = read_shards(spark, path, readable, stored_names)
-    return rows.select([F.col(field.name).try_cast(field.dataType) for field in schema])
+    readable = StructType([StructField(name, widest(kind)) for name, kind in zip(schema.names, types)])
+    return convert(read_shards(spark, path, readable, stored_names), schema)
 
 
 def write_table(rows: DataFrame, path: str, codec: str = "snappy") -> DataFrame:

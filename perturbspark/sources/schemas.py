@@ -39,6 +39,7 @@ EXPRESSION = _schema(**_MEASUREMENT_COLUMNS)
 SHARD = _schema(**_MEASUREMENT_COLUMNS, exported_at=TimestampType())
 # For deliveries in which some shards store the plate in 64 bits.
 WIDE_EXPRESSION = _schema(**_MEASUREMENT_COLUMNS | {"plate": LongType()})
+WIDE_SHARD = StructType([*WIDE_EXPRESSION, SHARD["exported_at"]])
 
 TIDY = _schema(
     gene=_TEXT,
@@ -50,6 +51,7 @@ TIDY = _schema(
     concentration=FloatType(),
 )
 
+PROGRAM_LFC = StructType([TIDY[name] for name in ("drug", "gene", "lfc")])
 GENE_ID_MAP = _schema(problematic_id=_TEXT, mapped_symbol=_TEXT)
 GENE_CATALOGUE = _schema(symbol=_TEXT, locus_group=_TEXT)
 CURATED_LISTS = _schema(list_name=_TEXT, listed_name=_TEXT)
@@ -57,6 +59,7 @@ REGULON_EDGES = _schema(network=_TEXT, regulator=_TEXT, target_gene=_TEXT, weigh
 FACTOR_SCORES = _schema(sample_key=_TEXT, factor=_TEXT, score=DoubleType())
 FACTOR_WEIGHTS = _schema(cell_line=_TEXT, gene=_TEXT, factor=_TEXT, weight=DoubleType())
 SCREEN_CELLS = _schema(compound_id=_TEXT, model_id=_TEXT, lfc=DoubleType())
+SCREEN_TEXT = _schema(compound_id=_TEXT, model_id=_TEXT, lfc=_TEXT)
 CELL_MODELS = _schema(
     model_id=_TEXT,
     lineage=_TEXT,

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from perturbspark.functions.distributions import t_two_sided
-from perturbspark.functions.numbers import is_finite
+from perturbspark.functions.numbers import exact_mean, is_finite
 from perturbspark.operators.joins import lookup
 from perturbspark.stats.moments import NEGLIGIBLE
 
@@ -17,14 +17,21 @@ _KEY_TYPES = {"float": "string", "double": "string"}
 
 
 def score_activity(
-    signatures: DataFrame, edges: DataFrame, by: Sequence[str], gene: str, value: str, min_targets: int = 5
+    signatures: DataFrame,
+    edges: DataFrame,
+    by: Sequence[str],
+    gene: str,
+    value: str,
+    min_targets: int = 5,
+    average_repeats: bool = False,
 ) -> DataFrame:
     """Regress every signature on every regulator's edge weights.
 
     A signature is the rows that share `by`, with one value per gene. `edges` has `target_gene` and
     `weight`; its other columns identify the regulator. The regression runs over all genes of the
     signature, with weight 0 for non-targets. Since those add nothing to the cross product, only real
-    edges are joined, and they are summed where the signature lies, without a further shuffle.
+    edges are joined, and they are summed where the signature lies, without a further shuffle. With
+    `average_repeats` a gene may have several values, which are averaged there too.
 
     Returns `by`, the regulator's columns, `n_genes`, `n_targets`, `activity` (the slope's t statistic)
     and `pval`, for regulators with at least `min_targets` targets. The last two are null if either
@@ -35,6 +42,8 @@ def score_activity(
     types = dict(signatures.dtypes)
     key = F.struct([F.col(name).cast(_KEY_TYPES.get(types[name], types[name])).alias(name) for name in by])
     keyed = signatures.where(is_finite(value)).withColumn("signature", key)
+    if average_repeats:
+        keyed = keyed.repartition("signature").groupBy("signature", gene).agg(exact_mean(value).alias(value))
 
     y, signature = F.col(value), Window.partitionBy("signature")
     varies = F.min(y).over(signature) < F.max(y).over(signature)

@@ -36,7 +36,7 @@ def stream_line_coverage(
     """Keep each cell line's row and cell totals current in the table `line_coverage`."""
     study = Study(spark, data)
     coverage = audit.line_coverage(_arriving(study, pace), study.blocked_lines)
-    return _maintain(coverage, "line_coverage", ["cell_line"], "cell_line", out_dir, pace)
+    return _maintain(coverage, "line_coverage", ["cell_line"], out_dir, pace)
 
 
 def stream_duplicate_keys(
@@ -44,7 +44,7 @@ def stream_duplicate_keys(
 ) -> DataFrame:
     """Keep resent and re-measured rows listed in the table `duplicate_keys`, however far apart they come."""
     repeated = audit.repeated_measurements(_arriving(Study(spark, data), pace))
-    return _maintain(repeated, "duplicate_keys", MEASUREMENT_KEY, "plate", out_dir, pace)
+    return _maintain(repeated, "duplicate_keys", MEASUREMENT_KEY, out_dir, pace)
 
 
 def stream_drug_gene_means(
@@ -53,7 +53,7 @@ def stream_drug_gene_means(
     """Keep the mean raw fold change of each drug and gene current in the table `drug_gene_means`."""
     key = ["drug", "gene_name"]
     means = mean_lfc(_arriving(Study(spark, data), pace), *key).select(*key, "n_values", "mean_lfc")
-    return _maintain(means, "drug_gene_means", key, "drug", out_dir, pace)
+    return _maintain(means, "drug_gene_means", key, out_dir, pace)
 
 
 def stream_plate_progress(
@@ -65,7 +65,7 @@ def stream_plate_progress(
 ) -> DataFrame:
     """Track in the table `plate_progress` what each plate delivered per day, exposing late and stray plates."""
     progress = audit.plate_progress(_arriving(Study(spark, data), pace), settings.plates)
-    return _maintain(progress, "plate_progress", ["plate", "export_day"], "plate", out_dir, pace)
+    return _maintain(progress, "plate_progress", ["plate", "export_day"], out_dir, pace)
 
 
 def _arriving(study: Study, pace: Pace) -> DataFrame:
@@ -73,11 +73,9 @@ def _arriving(study: Study, pace: Pace) -> DataFrame:
     return stream_shards(study.spark, inputs.path(table), pace, inputs.columns.get(table))
 
 
-def _maintain(
-    totals: DataFrame, name: str, keys: Sequence[str], cluster_by: str, out_dir: str | None, pace: Pace
-) -> DataFrame:
+def _maintain(totals: DataFrame, name: str, keys: Sequence[str], out_dir: str | None, pace: Pace) -> DataFrame:
     spark = totals.sparkSession
     out_dir = output_folder(spark, out_dir)
-    table = KeyedTable(spark, f"{out_dir}/{name}", totals.schema, keys, [cluster_by])
+    table = KeyedTable(spark, f"{out_dir}/{name}", totals.schema, keys, max_segments=pace.max_segments)
     keep_current(totals, table, f"{out_dir}/progress/{name}", pace)
     return table.read()

@@ -16,10 +16,12 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from perturbspark import files
 from perturbspark.runtime import is_single_machine
-from perturbspark.sources.keyed import KeyedTable
+from perturbspark.sources.conversion import convert, widened
+from perturbspark.sources.keyed import MAX_SEGMENTS, KeyedTable
 from perturbspark.sources.parquet import as_stored, required_input
 from perturbspark.sources.schemas import SHARD
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 # Totals are kept for good, so they live on the executors' disks rather than on their heaps.
 DISK_BACKED_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -32,15 +34,20 @@ DISK_BACKED_STATE = {
 
 @dataclass(frozen=True)
 class Pace:
-    """How a stream consumes its files.
+    """How a stream consumes its files and keeps its totals.
 
     Attributes:
         files_per_batch: At most this many files make a batch; by default all that are waiting.
         poll_seconds: Keep running and look for new files this often; by default stop once drained.
+        state_partitions: How many state stores share the running totals. It is fixed by the first run, so choose it
+            for the size that the totals will reach; by default it is the session's number of shuffle partitions.
+        max_segments: How many batches' changes the stored table may hold apart before it folds some together.
     """
 
     files_per_batch: int | None = None
     poll_seconds: int | None = None
+    state_partitions: int | None = None
+    max_segments: int = MAX_SEGMENTS
 
 
 UNTIL_DRAINED = Pace()
@@ -53,11 +60,11 @@ def stream_shards(
     if files.is_file(spark, path):
         # Spark watches folders and patterns only, so name the file by a pattern that matches nothing else.
         path = re.sub(r"[^/]+$", r"{\g<0>}", path)
-    reader = spark.readStream.schema(as_stored(SHARD, stored_names))
+    reader = spark.readStream.schema(as_stored(widened(SHARD), stored_names))
     if pace.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
     with required_input(path):
-        return reader.parquet(path).toDF(*SHARD.names)
+        return convert(reader.parquet(path).toDF(*SHARD.names), SHARD)
 
 
 def append_to(rows: DataFrame, path: str, progress_folder: str, pace: Pace = UNTIL_DRAINED) -> None:
@@ -71,20 +78,16 @@ def keep_current(totals: DataFrame, table: KeyedTable, progress_folder: str, pac
 
     They carry totals rather than increments, so a batch that is replayed changes nothing.
     """
-
-    def upsert(changed: DataFrame, batch_no: int) -> None:
-        changed.persist()
-        try:
-            table.upsert(changed)
-        finally:
-            changed.unpersist()
-
     spark, defaults = totals.sparkSession, dict(DISK_BACKED_STATE)
     if is_single_machine(spark):
         # Every shuffle partition gets a state store, and streams do not merge small partitions.
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    with _unless_set(spark, defaults):
-        query = _start(totals.writeStream.outputMode("update").foreachBatch(upsert), progress_folder, pace)
+        defaults[SHUFFLE_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
+    settings = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+    if pace.state_partitions:
+        settings[SHUFFLE_PARTITIONS] = str(pace.state_partitions)
+    writer = totals.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed))
+    with _configured(spark, settings):
+        query = _start(writer, progress_folder, pace)
     _wait_for(query)
 
 
@@ -101,13 +104,16 @@ def _wait_for(query: StreamingQuery) -> None:
 
 
 @contextmanager
-def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the time being, those settings that the user has not chosen."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
+def _configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the time being."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -4,16 +4,20 @@ from datetime import UTC, datetime
 from functools import partial
 from math import isnan, nan
 
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from perturbspark import StudySettings
-from perturbspark.errors import IncompleteIngestError
-from perturbspark.plans import ingest
+from perturbspark import Inputs, StudySettings
+from perturbspark.errors import IncompleteIngestError, InvalidInputError
+from perturbspark.plans import ingest, ingest_sql, preparation, preparation_sql
 from perturbspark.sources.parquet import write_table
 from perturbspark.sources.plates import PlateStore
 from perturbspark.sources.schemas import SHARD
-from tests.support import assert_same_table, by_key, data_files, rows_of
+from perturbspark.streaming import jobs, jobs_sql
+from tests.support import assert_same_table, by_key, data_files, rows_of, run_sql
 
 PLATES = (1, 2, 3, 4)
 
@@ -82,6 +86,55 @@ def test_a_refresh_rebuilds_only_plates_with_late_rows(spark, table, shards, tmp
     assert data_files(tmp_path) == refreshed
 
 
+def test_a_refresh_notices_corrected_and_shorter_plates(spark, table, shards, tmp_path):
+    PlateStore(spark, str(tmp_path), PLATES).ingest(shards)
+    write_table(table([row(1), row(2, nan), row(2, None), row(3, 2.0)], SHARD), f"{tmp_path}/diff_expression.parquet")
+    report = ingest.refresh_late_plates(spark, tmp_path, tmp_path, StudySettings(plates=PLATES))
+    assert rows_of(report) == [(1, 2, 1, True), (2, 2, 2, False), (3, 1, 1, True), (4, 0, 0, False)]
+    assert rows_of(PlateStore(spark, str(tmp_path), PLATES).merge().where("plate = 3").select("lfc")) == [(2,)]
+
+
+@pytest.mark.parametrize(
+    "job, statement",
+    [
+        (ingest.ingest_plates, ingest_sql.MERGED_PLATES),
+        (preparation.prepare_atlas, preparation_sql.TIDY_ATLAS),
+        (jobs.stream_plate_progress, jobs_sql.PLATE_PROGRESS),
+    ],
+    ids=["ingest", "prepare", "stream"],
+)
+def test_jobs_read_plates_of_mixed_width_by_default(spark, sample_data, tmp_path, job, statement):
+    for name in ("gene_id_map", "gene_catalogue", "curated_lists"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{sample_data}/{name}.parquet")
+    (folder := tmp_path / "diff_expression.parquet").mkdir()
+    rows = pq.read_table(f"{sample_data}/diff_expression.parquet")
+    wide = rows.drop_columns("plate").append_column("plate", pc.cast(rows["plate"], pa.int64()))
+    pq.write_table(rows[:9000], folder / "narrow.parquet")
+    pq.write_table(wide[9000:], folder / "wide.parquet")
+    assert_same_table(job(spark, tmp_path), run_sql(statement, sample_data))
+
+
+def test_a_killed_job_keeps_the_plates_it_finished(spark, sample_data, tmp_path, monkeypatch):
+    write = PlateStore.write
+
+    def killed_at_the_end(store, shards, plates):
+        if 14 in plates:
+            raise KeyboardInterrupt
+        write(store, shards, plates)
+
+    monkeypatch.setattr(PlateStore, "write", killed_at_the_end)
+    with pytest.raises(KeyboardInterrupt):
+        ingest.ingest_plates(spark, sample_data, tmp_path)
+    assert PlateStore(spark, str(tmp_path)).pending() == [13, 14]
+
+
+def test_an_unreadable_input_fails_once_with_its_cause(spark, tmp_path):
+    pq.write_table(pa.table({"plate": [1], "lfc": ["text"]}), tmp_path / "diff_expression.parquet")
+    with pytest.raises(InvalidInputError, match="DATA_TYPE_MISMATCH.*lfc"):
+        ingest.ingest_plates(spark, tmp_path, tmp_path)
+    assert len(list(tmp_path.glob("plates/v*"))) == 1
+
+
 def test_the_latest_value_wins_however_rows_are_delivered(spark, table, tmp_path):
     first = [row(1, 1.0, 5, "newer null"), row(1, 1.0, 5, "stale"), row(2, nan, 5, "tie"), row(None, 1.0, None, None)]
     second = [row(1, None, 6, "newer null"), row(1, 2.0, 4, "stale"), row(2, 9.0, 5, "tie"), row(None, 0.0, 1, None)]

@@ -1,18 +1,21 @@
 """Properties of the plans that only matter on a cluster."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from perturbspark import Study
 from perturbspark.errors import SettingsError
-from perturbspark.factors.steps import MESSAGES, measure_fit
+from perturbspark.factors import tiles as tiling
+from perturbspark.factors.messages import POSTERIOR, SAMPLE, Pool, as_posterior
+from perturbspark.factors.steps import TILE_FIT, measure_fit
 from perturbspark.factors.tiles import TiledCells
 from perturbspark.operators.joins import lookup
 from perturbspark.plans import annotation, audits, candidates, candidates_sql, expression, expression_sql
-from perturbspark.runtime import CHECKPOINT_DIR, MAX_FAMILY_TESTS, MAX_GROUP_ROWS, materialize, shared_folder
-from tests.support import assert_same_table, physical_plan, run_sql
+from perturbspark.runtime import CHECKPOINT_DIR, MAX_FAMILY_TESTS, MAX_GROUP_ROWS, Workspace, materialize, run_together, shared_folder
+from tests.support import assert_same_table, physical_plan, rows_of, run_sql
 
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 
@@ -30,6 +33,16 @@ def test_regulator_edges_are_summed_without_a_shuffle(spark, sample_data):
     assert "Exchange" not in plan.split("BroadcastHashJoin")[0] and "Python" not in plan
 
 
+def test_profiles_are_shuffled_once(spark, sample_data):
+    assert physical_plan(expression.profile_regulator_activity(spark, sample_data)).count("Exchange hash") == 1
+
+
+def test_the_scan_for_the_program_filters_by_gene(spark, sample_data, configure):
+    configure("spark.sql.maxMetadataStringLength", 1000)
+    plan = physical_plan(Study(spark, sample_data).program_measurements)
+    assert re.search(r"PushedFilters: [^\n]*In\(gene_name", plan)
+
+
 def test_extremes_are_cut_down_before_the_shuffle(spark, sample_data):
     assert re.search(r"WindowGroupLimit.*Partial", physical_plan(annotation.factor_extremes(spark, sample_data)))
 
@@ -59,10 +72,25 @@ def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark, con
 def test_tiles_stay_in_place_while_messages_move(spark, table):
     cells = table([("s", "l", "g", 0.0)], "sample_key string, cell_line string, gene string, observed double")
     with TiledCells(cells) as tiles:
-        plan = physical_plan(tiles.deliver(materialize(table([], MESSAGES)), measure_fit))
+        plan = physical_plan(tiles.deliver(materialize(table([], POSTERIOR)), measure_fit, TILE_FIT))
     assert "Exchange" not in plan.split("InMemoryTableScan")[0]
 
 
+def test_a_sample_in_every_line_is_summed_at_home_and_then_in_stages(table, monkeypatch):
+    monkeypatch.setattr(tiling, "MAX_ROWS_PER_MEMBER", 3)
+
+    def count_rows_and_cells(bucket):
+        pool = Pool(bucket, SAMPLE)
+        return as_posterior(pool.members, [len(bucket)], pool.sums)
+
+    rows = [("control", f"line{i}", "g", 0.0) for i in range(60)]
+    with TiledCells(table(rows, "sample_key string, cell_line string, gene string, observed double"), home_cells=5) as tiles:
+        evidence = tiles.survey(lambda tile: tile.evidence(SAMPLE, tile.observed.sum(axis=1)))
+        assert evidence.count() == tiles.n_homes == 12
+        ((homes, (n_rows, n_cells)),) = rows_of(tiles.pool(evidence, count_rows_and_cells).select("homes", "numbers"))
+    assert n_rows <= 3 and n_cells == 60 and homes == list(range(12))
+
+
 @pytest.mark.parametrize(
     "job, statement",
     [
@@ -83,6 +111,27 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(spark.conf.get(CHECKPOINT_DIR) in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def scratch_tables(spark):
+    return set(Path(shared_folder(spark)).glob("scratch-*"))
+
+
+def test_a_workspace_frees_all_but_what_it_exports(spark):
+    before = scratch_tables(spark)
+    with Workspace():
+        with Workspace() as inner:
+            (numbers,) = run_together(spark, lambda: materialize(spark.range(3)))
+            doubled = inner.export(numbers.selectExpr("2 * id AS id"))
+        assert len(scratch_tables(spark) - before) == 1 and rows_of(doubled) == [(0,), (2,), (4,)]
+    assert scratch_tables(spark) == before
+
+
+def test_the_copy_of_an_oversized_group_is_freed(spark, sample_data, configure):
+    configure(MAX_GROUP_ROWS, 100)
+    before = scratch_tables(spark)
+    n_drugs = expression.drug_lfc_box_stats(spark, sample_data).count()
+    assert all(spark.read.parquet(str(path)).count() <= n_drugs for path in scratch_tables(spark) - before)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(SettingsError, match=CHECKPOINT_DIR):

@@ -1,6 +1,7 @@
 """Readers, writers and versioned outputs."""
 
-from math import nan
+import json
+from math import inf, nan
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -12,13 +13,15 @@ from perturbspark.errors import InvalidInputError, MissingInputError, OutputExis
 from perturbspark.factors.bundle import load_bundle
 from perturbspark.factors.model import FactorModel, load_model, save_model
 from perturbspark.operators.reshape import union_by_name
-from perturbspark.plans.ingest import load_dependency_matrix, load_gene_catalogue
+from perturbspark.plans.ingest import ingest_screen_text, load_dependency_matrix, load_gene_catalogue
+from perturbspark.plans.preparation import clean_mixed_shards
 from perturbspark.sources import schemas
 from perturbspark.sources.delimited import read_delimited, write_report
 from perturbspark.sources.keyed import KeyedTable
+from perturbspark.sources.mixed import read_mixed_shards
 from perturbspark.sources.parquet import read_shards, write_table
 from perturbspark.sources.versions import VersionedFolder
-from tests.support import assert_same_table, by_key, data_files, rows_of
+from tests.support import assert_same_table, by_key, data_files, physical_plan, rows_of
 
 
 def test_shards_are_aligned_by_name(spark, tmp_path):
@@ -85,6 +88,58 @@ def test_shards_may_have_their_own_names_and_types(spark, tmp_path):
     assert rows_of(shards.select("lfc", "plate", "concentration", "drug")) == [(0.5, 7, 5, None), (1, None, 0.5, None)]
 
 
+def test_missing_value_words_are_null_in_numeric_columns_only(spark, tmp_path):
+    (tmp_path / "wide.csv").write_text(",a_1,b_2,c_3\nNA,NA,0.5,#N/A\n")
+    (tmp_path / "long.csv").write_text("compound_id,model_id,lfc\nNA,null,N/A\n")
+    inputs = Inputs("", {"gene_dependency": f"{tmp_path}/wide.csv", "viability_screen": f"{tmp_path}/long.csv"})
+    assert rows_of(load_dependency_matrix(spark, inputs)) == [("NA", "b_2", "B", 0.5)]
+    assert rows_of(inputs.read(spark, "viability_screen", schemas.SCREEN_CELLS)) == [("NA", "null", None)]
+
+
+@pytest.mark.parametrize("plate", ["plate7", 2**40])
+def test_an_unconvertible_value_is_reported(spark, tmp_path, plate):
+    pq.write_table(pa.table({"plate": [plate]}), tmp_path / "shard.parquet")
+    with pytest.raises(Exception, match=f"unconvertible value in the int column plate: {plate}"):
+        Study(spark, Inputs("", {"diff_expression": str(tmp_path)})).shards.collect()
+
+
+def test_a_large_text_table_is_read_in_splits_unless_it_is_multiline(spark, configure, tmp_path):
+    (tmp_path / "long.csv").write_text("compound_id,model_id,lfc\n" + "c,m,0.5\n" * 5000)
+    configure("spark.sql.files.maxPartitionBytes", "10k")
+    for multiline, n_tasks in [((), 4), (("viability_screen",), 1)]:
+        inputs = Inputs("", {"viability_screen": f"{tmp_path}/long.csv"}, multiline=multiline)
+        per_task = inputs.read(spark, "viability_screen", schemas.SCREEN_CELLS).groupBy(F.spark_partition_id()).sum("lfc")
+        assert len(sums := dict(per_task.collect())) == n_tasks and sum(sums.values()) == 2500
+
+
+def test_screen_values_that_are_no_numbers_are_set_aside(spark, tmp_path):
+    fields = ["-1.5e2", "-Infinity", "", "NA", "NaN", "<=-8", "1d", "nan"]
+    lines = [f"{field},extra, c ,{number}" for number, field in enumerate(fields)]
+    (tmp_path / "screen.csv").write_text("\n".join(["lfc,note,compound_id,model_id", *lines]))
+    loaded = ingest_screen_text(spark, Inputs("", {"viability_screen": f"{tmp_path}/screen.csv"}), tmp_path)
+    outcomes = [(-150, "valid", None), (-inf, "valid", None), *[(None, "missing", None)] * 3]
+    outcomes += [(None, "invalid", field) for field in fields[5:]]
+    assert rows_of(loaded) == [(" c ", str(number), *outcome) for number, outcome in enumerate(outcomes)]
+    assert spark.read.parquet(f"{tmp_path}/invalid_records").count() == 3
+    assert json.loads((tmp_path / "reports/records.json").read_text()) == {"n_valid": 2, "n_missing": 3, "n_invalid": 3}
+
+
+def test_further_columns_of_any_shard_are_carried_along(spark, sample_data, tmp_path):
+    known = {"gene_name": ["WEXL1"], "cell_line": ["a/b"]}
+    first = {"lfc": [0.5], "plate": pa.array([1], pa.int32()), "listed": pa.array([0.25], pa.float32())}
+    pq.write_table(pa.table(known | first), tmp_path / "1.parquet")
+    pq.write_table(pa.table(known | {"LFC": [1.5], "plate": [2], "listed": [0.1], "a.b": ["x"]}), tmp_path / "2.parquet")
+    cleaned = clean_mixed_shards(spark, Inputs(sample_data, {"diff_expression": str(tmp_path)}))
+    assert cleaned.columns == [*schemas.EXPRESSION.names, "listed", "a.b"]
+    assert rows_of(cleaned.select("plate", "lfc", "cell_line", "listed", "`a.b`")) == [
+        (1, 0.5, "A_B", 0.25, None),
+        (2, 1.5, "A_B", 0.1, "x"),
+    ]
+    pq.write_table(pa.table({"listed": ["text"]}), tmp_path / "3.parquet")
+    with pytest.raises(InvalidInputError, match="listed as .* and as string"):
+        read_mixed_shards(spark, str(tmp_path), schemas.EXPRESSION)
+
+
 def test_a_table_is_never_overwritten(table, tmp_path):
     stored = write_table(table([(1,)], "a int"), f"{tmp_path}/t")
     with pytest.raises(OutputExistsError):
@@ -104,20 +159,24 @@ def test_only_committed_versions_count_and_only_own_ones_are_removed(spark, tmp_
     assert sorted(path.name for path in tmp_path.iterdir()) == ["v000001", "v000002", "v000004"]
 
 
-def test_an_upsert_rewrites_only_the_buckets_it_touches(spark, table, tmp_path):
-    first = table([(key, 0) for key in [None, *range(40)]], "key int, value int")
-    keyed = KeyedTable(spark, str(tmp_path), first.schema, ["key"], ["key"])
+def test_an_upsert_writes_what_was_delivered_and_leaves_the_rest_alone(spark, table, tmp_path):
+    first = table([(key, 0) for key in [None, *range(50_000)]], "key int, value int")
+    keyed = KeyedTable(spark, str(tmp_path), first.schema, ["key"], max_segments=3)
     assert rows_of(keyed.read()) == []
     keyed.upsert(first)
-    before = data_files(tmp_path)
-    for value in (1, 2, 3):
-        keyed.upsert(table([(None, value), (99, value)], first.schema))
-    assert rows_of(keyed.read()) == [(None, 3), *[(key, 0) for key in range(40)], (99, 3)]
-    assert before.items() <= data_files(tmp_path).items()
-    assert len(list(tmp_path.glob("v000004/bucket=*"))) <= 2
-    assert not (tmp_path / "v000002").exists()
-    with pytest.raises(SettingsError, match="16 buckets"):
-        KeyedTable(spark, str(tmp_path), first.schema, ["key"], ["key"], n_buckets=4)
+    base = data_files(tmp_path)
+    for value in range(1, 8):
+        before = data_files(tmp_path)
+        keyed.upsert(table([(None, value), (-value, value)], first.schema))
+        assert sum(pq.read_metadata(path).num_rows for path in data_files(tmp_path).keys() - before) <= 2 + 1 + value
+    expected = [(None, 7), *[(key, max(-key, 0)) for key in range(-7, 50_000)]]
+    assert rows_of(keyed.read()) == expected
+    assert base.items() <= data_files(tmp_path).items()
+    assert len(list(tmp_path.iterdir())) <= 5 and not (tmp_path / "v000002").exists()
+    keyed.compact()
+    assert rows_of(keyed.read()) == expected and "Exchange" not in physical_plan(keyed.read())
+    with pytest.raises(SettingsError, match="keys"):
+        KeyedTable(spark, str(tmp_path), first.schema, ["value"])
 
 
 def test_a_failed_save_leaves_the_previous_model_in_place(spark, table, tmp_path):

@@ -40,8 +40,11 @@ def test_a_crash_after_storing_a_batch_loses_and_repeats_nothing(spark, odd_data
     assert_same_table(result, run_sql(STATEMENTS[job], odd_data))
 
 
-def test_a_single_file_can_be_streamed(spark, sample_data):
-    assert_same_table(jobs.stream_plate_progress(spark, sample_data), run_sql(jobs_sql.PLATE_PROGRESS, sample_data))
+def test_a_single_file_can_be_streamed_into_a_chosen_number_of_state_stores(spark, sample_data, tmp_path):
+    progress = jobs.stream_plate_progress(spark, sample_data, tmp_path, pace=Pace(state_partitions=3))
+    assert_same_table(progress, run_sql(jobs_sql.PLATE_PROGRESS, sample_data))
+    assert len(list(tmp_path.glob("progress/*/state/0/[0-9]"))) == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
 def test_an_empty_folder_gives_an_empty_table_and_a_missing_one_an_error(spark, sample_data, tmp_path):
