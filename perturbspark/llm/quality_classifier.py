@@ -107,7 +107,8 @@ def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray, confidence: flo
 
     Half of the rows train a model to tell the two samples apart. Above a high enough score the other half holds
     only positives, so the ratio of the two samples' shares there is the prior. The cut with the lowest upper
-    confidence bound on that ratio is used.
+    confidence bound on that ratio is used. The estimate is then lowered by two standard errors, because too high
+    a prior makes bad text pass, while too low a one only takes a little off the scores of good text.
     """
     known, mixed = positive[::2].copy(), unlabelled[::2].copy()
 
@@ -121,7 +122,9 @@ def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray, confidence: flo
     unlabelled_above = 1 - np.searchsorted(others, cuts) / len(others)
     slack = sum(math.sqrt(math.log(4 / (1 - confidence)) / (2 * n)) for n in (len(cuts), len(others)))
     best = np.argmin((unlabelled_above + slack) / positives_above)
-    return float(np.clip(unlabelled_above[best] / positives_above[best], 1 / len(others), 1.0))
+    share = unlabelled_above[best]
+    cautious = share - 2 * math.sqrt(share * (1 - share) / len(others))
+    return float(np.clip(cautious / positives_above[best], 1 / len(others), 1.0))
 
 
 def minimise_risk(positive: np.ndarray, unlabelled: np.ndarray, prior: float) -> np.ndarray:
