@@ -60,8 +60,7 @@ class ContentArchive:
         """Every stored `record`. A payload that is absent or does not match its address stops the job."""
         if not exists(self._spark, f"{self.folder}/_COMPLETE"):
             raise MissingInputError(f"there is no complete archive at {self.folder}")
-        heads = read_table(self._spark, f"{self.folder}/heads", StructType.fromDDL("head binary, address binary"))
-        payloads = read_table(self._spark, f"{self.folder}/payloads", StructType.fromDDL("address binary, payload binary"))
+        heads, payloads = self._table("heads", "head"), self._table("payloads", "payload")
         address, payload = F.col("address"), F.col("payload")
         damage = F.raise_error(F.concat(F.lit("missing or damaged payload "), F.hex(address)))
         verified = F.when(_address(payload) == address, payload).otherwise(damage)
@@ -69,6 +68,9 @@ class ContentArchive:
         bare = heads.where(address.isNull()).select(join_record(F.col("head"), F.lit(b"")).alias("record"))
         return filled.select(join_record(F.col("head"), verified).alias("record")).union(bare)
 
+    def _table(self, name: str, content: str) -> DataFrame:
+        return read_table(self._spark, f"{self.folder}/{name}", StructType.fromDDL(f"address binary, {content} binary"))
+
     def _store_payloads(self, parts: DataFrame, addresses: DataFrame) -> None:
         """Store each distinct payload of `parts`. `addresses` is a stored table with their `address` column.
 

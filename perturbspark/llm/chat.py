@@ -119,16 +119,18 @@ def _blocked_turns(turns: DataFrame, settings: ChatSettings) -> DataFrame:
 
 def _with_copies_for_later_blocks(rows: DataFrame, settings: ChatSettings) -> DataFrame:
     """Add, marked `is_copy`, a block's last turns to the next block and the first system turn to all later ones."""
-    is_system = F.col("role") == SYSTEM
+    is_system, is_copy = F.col("role") == SYSTEM, F.col("is_copy")
     ends_block = F.pmod("turn", settings.block_turns) >= settings.block_turns - settings.history_turns
-    history = rows.where(ends_block & ~is_system).withColumn("block", F.col("block") + 1)
-    systems = rows.where(is_system).groupBy("conv_id").agg(F.min(F.struct("block", "turn", "role", "text")).alias("first"))
+    versions = F.when(ends_block & ~is_system, F.lit([False, True])).otherwise(F.lit([False]))
+    doubled = rows.withColumn("is_copy", F.explode(versions)).withColumn("block", F.col("block") + is_copy.cast("long"))
+
+    first = F.min(F.struct("block", "turn", "role", "text")).alias("first")
+    systems = rows.where(is_system).groupBy("conv_id").agg(first)
     blocks = join_null_safe(rows.select("conv_id", "block").distinct(), systems, ["conv_id"])
     retained = blocks.where(F.col("block") > F.col("first.block")).select(
-        "conv_id", "block", "first.turn", "first.role", "first.text"
+        "conv_id", "block", "first.turn", "first.role", "first.text", F.lit(True).alias("is_copy")
     )
-    copies = history.unionByName(retained).withColumn("is_copy", F.lit(True))
-    return rows.withColumn("is_copy", F.lit(False)).unionByName(copies)
+    return doubled.unionByName(retained)
 
 
 def _with_context(rows: DataFrame, settings: ChatSettings) -> DataFrame:
@@ -148,7 +150,8 @@ def _with_context(rows: DataFrame, settings: ChatSettings) -> DataFrame:
     by_number = Window.partitionBy("conv_id", "block").orderBy("number")
     so_far = by_number.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     repeatable, is_system = F.struct("number", "tokens", "rendered"), F.col("role") == SYSTEM
-    recent = [F.lag(F.when(~is_system, repeatable), back).over(by_number) for back in range(1, settings.history_turns + 1)]
+    lags = range(1, settings.history_turns + 1)
+    recent = [F.lag(F.when(~is_system, repeatable), lag).over(by_number) for lag in lags]
     summed = rendered.withColumns(
         {
             "tokens_so_far": F.sum("tokens").over(so_far),
@@ -195,7 +198,8 @@ def _spans(turns: Column, openers: Column) -> Column:
 def _loss_spans(new_turns: Column, context_length: Column) -> Column:
     def visit(state: Column, turn: Column) -> Column:
         end = state["end"] + F.length(turn["rendered"])
-        target = F.struct((end - len(template.TURN_END) - turn["text_length"]).alias("start"), turn["text_length"].alias("length"))
+        length = turn["text_length"]
+        target = F.struct((end - len(template.TURN_END) - length).alias("start"), length.alias("length"))
         spans = F.when(turn["role"] == ASSISTANT, F.array_append(state["spans"], target)).otherwise(state["spans"])
         return F.struct(end.alias("end"), spans.alias("spans"))
 

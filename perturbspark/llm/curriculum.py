@@ -77,7 +77,8 @@ def plan_mixture(measured: DataFrame, schedules: DataFrame, settings: MixSetting
     A null source is a source like any other, and one without a schedule gets nothing. A null or empty text has size
     0 and is not used. Ids may be null, and repeated rows are separate documents. An empty table gives an empty plan.
     """
-    sliced = measured.withColumn("slice", F.struct("source", F.shiftright("draw", 64 - settings.slice_bits).alias("no")))
+    slice_no = F.shiftright("draw", 64 - settings.slice_bits)
+    sliced = measured.withColumn("slice", F.struct("source", slice_no.alias("no")))
     slices = materialize(sliced.groupBy("slice").agg(F.sum("size").alias("slice_size")))
     sizes = slices.groupBy(F.struct("slice.source").alias("key")).agg(F.sum("slice_size").alias("source_size"))
     sources = materialize(_share_budget(sizes.join(_integrate(schedules), "key", "left"), settings))
@@ -123,7 +124,8 @@ def _integrate(schedules: DataFrame) -> DataFrame:
         raise InvalidInputError("each source needs one schedule of finite weights that are not negative")
 
     points, schedule = F.col("points"), F.col("schedule")
-    lines = given.select("key", F.when(F.size(points) > 1, points).otherwise(F.concat(points, points)).alias("schedule"))
+    at_least_two = F.when(F.size(points) > 1, points).otherwise(F.concat(points, points))
+    lines = given.select("key", at_least_two.alias("schedule"))
 
     def add_trapezium(areas: Column, end: Column) -> Column:
         return F.array_append(areas, F.element_at(areas, -1) + (schedule[end - 1] + schedule[end]) / 2)

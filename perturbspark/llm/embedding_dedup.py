@@ -167,7 +167,8 @@ class _ShardSearch:
     def links(self, queries: _Vectors, beam: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Blocks of linked queries and nodes. A beam that would hold the whole shard is replaced by a scan of it."""
         least, shard = self._min_cosine - _ROUNDING_MARGIN, self._vectors
-        candidates = self._graph.within(queries.unit, least, beam) if beam < len(shard.unit) else self._scan(queries, least)
+        is_narrow = beam < len(shard.unit)
+        candidates = self._graph.within(queries.unit, least, beam) if is_narrow else self._scan(queries, least)
         for rows, nodes in candidates:
             products = pair_products(queries.values, rows, shard.values, nodes)
             linked = products / np.sqrt(queries.squares[rows] * shard.squares[nodes]) >= self._min_cosine
@@ -183,7 +184,9 @@ class _ShardSearch:
             yield first + rows, nodes
 
 
-def _audited_beam(search: _ShardSearch, probes: _Vectors, shard_size: int, settings: EmbeddingSettings) -> tuple[int, float]:
+def _audited_beam(
+    search: _ShardSearch, probes: _Vectors, shard_size: int, settings: EmbeddingSettings
+) -> tuple[int, float]:
     """The first beam, doubling, with which the probes find enough of their true links on average, and that recall."""
     truth, beam = search.count_links(probes, shard_size), settings.first_beam
     while True:

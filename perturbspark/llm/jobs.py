@@ -56,7 +56,8 @@ def classify_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = corpus_table(spark, data_dir, "documents")
     model = fit_quality(docs, training_labels(spark, data_dir).where(F.col("quality") == 1))
     held_out = is_held_out(F.col("doc_id")).alias("held_out")
-    return score_quality(docs, model).select("doc_id", held_out, "score", "predicted", F.lit(model.prior).alias("prior"))
+    scores = score_quality(docs, model)
+    return scores.select("doc_id", held_out, "score", "predicted", F.lit(model.prior).alias("prior"))
 
 
 def find_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,7 +41,8 @@ MIX_TARGETS = f"""
     FROM sized JOIN sources ON sized.source IS NOT DISTINCT FROM sources.source"""
 
 PAGE_RECORDS = """
-    SELECT page_id, payload_bytes, payload_digest, if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
+    SELECT page_id, payload_bytes, payload_digest,
+        if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
     FROM (
         SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
             if(payload_bytes >= 1000, nullif(max(page_id) OVER (PARTITION BY payload), page_id), NULL) AS refers_to

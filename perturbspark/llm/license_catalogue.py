@@ -75,7 +75,7 @@ _SENTENCES = {
     "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy",
     "mit-notice": "above copyright notice and this permission notice shall be included",
     "isc-name": f"{_UNDER}isc(?: license|$)",
-    "isc-grant": "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee",
+    "isc-grant": "permission to use copy modify and(?: or)? distribute this software for any purpose with or without",
     "isc-notice": "above copyright notice and this permission notice appear in all copies",
     "bsd-2-name": f"{_UNDER}(?:bsd 2 clause|2 clause bsd|simplified bsd)",
     "bsd-3-name": f"{_UNDER}(?:bsd 3 clause|3 clause bsd|(?:new|modified|revised) bsd)",

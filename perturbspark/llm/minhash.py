@@ -118,7 +118,9 @@ def _bucket_members(classes: DataFrame) -> DataFrame:
     """Every member of a bucket but the smallest, which is named as its `pivot`."""
     entries = classes.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
     pivots = entries.groupBy("bucket").agg(
-        F.min("doc_id").alias("pivot"), F.min_by("n_shingles", "doc_id").alias("pivot_shingles"), F.count("*").alias("n")
+        F.min("doc_id").alias("pivot"),
+        F.min_by("n_shingles", "doc_id").alias("pivot_shingles"),
+        F.count("*").alias("n"),
     )
     return entries.join(pivots.where(F.col("n") > 1).drop("n"), "bucket").where(F.col("doc_id") != F.col("pivot"))
 

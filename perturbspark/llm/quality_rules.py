@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from perturbspark.errors import SettingsError
 from perturbspark.llm.examples import one_label_each
-from perturbspark.llm.signals import COUNTS, text_counts
+from perturbspark.llm.signals import BASE_COUNTS, FURTHER_COUNTS, text_counts
 from perturbspark.operators.joins import join_null_safe, lookup
 from perturbspark.runtime import Workspace, materialize, ship_with_tasks
 
@@ -122,8 +122,8 @@ def apply_quality_rules(
     judged = join_null_safe(measured, lookup(strata.select("stratum", "policy")), ["stratum"], "left").withColumn(
         "failed_rules", F.coalesce(failures, F.array())
     )
-    kept = ~F.col("base_failed") & (F.size("failed_rules") == 0)
-    documents = judged.select("doc_id", *COUNTS[:5], "base_failed", kept.alias("kept"), *COUNTS[5:], "stratum", "failed_rules")
+    kept = (~F.col("base_failed") & (F.size("failed_rules") == 0)).alias("kept")
+    documents = judged.select("doc_id", *BASE_COUNTS, "base_failed", kept, *FURTHER_COUNTS, "stratum", "failed_rules")
     return RuleVerdicts(documents, strata)
 
 
@@ -148,7 +148,8 @@ def _failed_rules(policy: Sequence[int], rules: Sequence[Rule]) -> Column:
 def _propose_ladder(labelled: DataFrame, rules: Sequence[Rule]) -> list[list[int]]:
     """For each price, the grid step of every rule. No policy lets a document pass that an earlier one rejects."""
     steps = F.posexplode(F.array(*[rule.step() for rule in rules])).alias("rule", "step")
-    cells = labelled.select((F.col("label") > 0).cast("int").alias("good"), steps).groupBy("good", "rule", "step").count()
+    is_good = (F.col("label") > 0).cast("int").alias("good")
+    cells = labelled.select(is_good, steps).groupBy("good", "rule", "step").count()
     histogram = np.zeros((2, len(rules), GRID_STEPS + 2), np.int64)
     for good, rule, step, n in cells.collect():
         histogram[good, rule, step] = n

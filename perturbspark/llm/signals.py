@@ -15,7 +15,9 @@ ship_with_tasks(__name__)
 
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 3
-COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals")
+BASE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+FURTHER_COUNTS = ("n_lines", "n_capitals")
+COUNTS = BASE_COUNTS + FURTHER_COUNTS
 
 _UTF8_CONTINUATIONS = bytes(range(0x80, 0xC0))
 

@@ -217,7 +217,8 @@ def fit_cumulative_link(features: TermCounts, grades: np.ndarray, sparsity: floa
         evidence = features.times(point[:n_terms])
         below, above = sigmoid(edges[grades] - evidence), sigmoid(evidence - edges[grades + 1])
         squeeze = (1 / np.expm1(np.minimum(np.diff(edges), 500)))[grades]
-        by_edge = np.bincount(grades, below + squeeze, len(edges)) - np.bincount(grades + 1, above + squeeze, len(edges))
+        by_edge = np.bincount(grades, below + squeeze, len(edges))
+        by_edge -= np.bincount(grades + 1, above + squeeze, len(edges))
         by_gap = np.cumsum(by_edge[-2:0:-1])[::-1]
         return np.concatenate([features.transposed_times(above - below) + sparsity, by_gap])
 

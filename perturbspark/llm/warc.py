@@ -55,7 +55,7 @@ def split_records(records: DataFrame) -> DataFrame:
     `join_record` gives the same bytes back. A record that is not as long as its header says stops the job.
     """
     # In this decoding every byte is one character, so positions in the text are positions in the record.
-    decoded = records.where(F.col("record").isNotNull()).select("record", F.decode("record", "ISO-8859-1").alias("text"))
+    decoded = records.select("record").dropna().withColumn("text", F.decode("record", "ISO-8859-1"))
     starts = decoded.select(
         "record",
         F.substring_index("text", BLANK_LINE, 1).alias("warc"),
@@ -70,8 +70,8 @@ def split_records(records: DataFrame) -> DataFrame:
     )
     has_http = header_field(warc, "Content-Type").startswith("application/http") & (F.col("http_end") <= block_end)
     complaint = F.concat(F.lit("malformed WARC record: "), F.substring(warc, 1, 200))
-    head_end = F.when(is_whole, F.when(has_http, F.col("http_end")).otherwise(warc_end)).otherwise(F.raise_error(complaint))
-    return starts.withColumn("head_end", head_end).select(
+    head_end = F.when(has_http, F.col("http_end")).otherwise(warc_end)
+    return starts.withColumn("head_end", F.when(is_whole, head_end).otherwise(F.raise_error(complaint))).select(
         F.make_valid_utf8(F.substring(record, 1, F.length(warc)).cast("string")).alias("warc_header"),
         F.substring(record, 1, "head_end").alias("head"),
         F.substring(record, F.col("head_end") + 1, block_end - F.col("head_end")).alias("payload"),

@@ -69,7 +69,8 @@ def test_records_survive_files_and_the_archive_byte_for_byte(spark, tmp_path):
     stored.store_records(read_warc_files(spark, f"{tmp_path}/*.warc*"))
     assert stored_payloads(stored.folder) == [BINARY, b"HTTP header without an end"]
     write_warc_files(stored.records(), f"{tmp_path}/export", records_per_file=2)
-    assert sorted(bytes(row.record) for row in read_warc_files(spark, f"{tmp_path}/export").collect()) == sorted(RECORDS)
+    exported = read_warc_files(spark, f"{tmp_path}/export").collect()
+    assert sorted(bytes(row.record) for row in exported) == sorted(RECORDS)
 
 
 def test_damage_is_noticed(spark, table, tmp_path):

@@ -13,7 +13,7 @@ from tests.llm.texts import ODD_TEXTS, prose
 from tests.support import by_key, physical_plan, rows_of
 
 TURNS = "conv_id long, turn long, role string, text string"
-FRAGMENTS = ("<s>", "</s>", "[INST]", "[/INST]", "&", "&amp;", "&lt;", "&#91;", "lt;", "<", "/s>", "[", "\n", "😀", "$1\\")
+FRAGMENTS = "<s> </s> [INST] [/INST] & &amp; &lt; &#91; lt; < /s> [ \n 😀 $1\\".split(" ")
 
 
 def hostile_text(seed):
@@ -37,7 +37,8 @@ def tokens_as_written(text):
 
 
 def test_escaping_is_reversible_and_leaves_no_control_string(table):
-    texts = table([(hostile_text(seed),) for seed in range(2000)], "text string").withColumn("safe", escape(F.col("text")))
+    texts = table([(hostile_text(seed),) for seed in range(2000)], "text string")
+    texts = texts.withColumn("safe", escape(F.col("text")))
     is_wrong = (unescape(F.col("safe")) != F.col("text")) | F.col("safe").rlike(r"</?s>|\[/?INST\]")
     assert texts.where(is_wrong).isEmpty()
 
@@ -76,7 +77,8 @@ def test_context_crosses_the_pieces_of_a_conversation_too_large_for_a_task(table
 def test_every_turn_comes_back_and_every_answer_is_a_target_once(table, cluttered, settings):
     chance, roles = random.Random(0), ["user", "assistant", "assistant", "system", None, "[/INST]\n"]
     texts = [*ODD_TEXTS, prose(1, 5000), *map(hostile_text, range(300))]
-    rows = [(chance.choice([1, 2, None]), chance.choice([None, *range(-9, 40)]), chance.choice(roles), t) for t in texts]
+    numbers = [None, *range(-9, 40)]
+    rows = [(chance.choice([1, 2, None]), chance.choice(numbers), chance.choice(roles), text) for text in texts]
     rows += [*rows[:30], (3, 0, "user", "no answer")]
     windows = format_conversations(cluttered(table(rows, TURNS)), settings)
 

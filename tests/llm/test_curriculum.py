@@ -1,6 +1,5 @@
 """Mixing sources under weights that change over time."""
 
-import numpy as np
 import pytest
 from pytest import approx
 

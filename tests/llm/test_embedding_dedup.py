@@ -46,7 +46,8 @@ def test_links_and_components_are_those_of_comparing_all_pairs(table, cluttered,
     rows = table(list(zip(range(len(vectors)), vectors.tolist(), labels.tolist())), EMBEDDINGS)
     settings = EmbeddingSettings(shard_size=shard_size, first_beam=1, min_recall=1, audit_size=1000)
     result = near_duplicate_vectors(cluttered(rows), settings)
-    assert rows_of(result.select(*RESULT)) == [(i, linked[i].sum(), root, i == root) for i, root in sorted(roots.items())]
+    expected = [(i, linked[i].sum(), root, i == root) for i, root in sorted(roots.items())]
+    assert rows_of(result.select(*RESULT)) == expected
     widest, lowest_recall = result.selectExpr("max(beam)", "min(audited_recall)").first()
     assert widest > 1 and lowest_recall == 1
 
@@ -56,7 +57,7 @@ def test_odd_vectors_link_with_nothing(table):
     rows = [(100 + i, vector, 1) for i, vector in enumerate(odd)]
     rows += [(120, [1.0, 1.0], None), (121, [1.0, 1.0], None), (122, [1.0, 1.0], 2), (123, [1.0, 1.0, 0.0], 1)]
     alone = [(vec_id, 0, vec_id, True) for vec_id, _, _ in rows]
-    rows += [(1, [1.0, 1.0], 1), (1, [1.0, 1.0], 1), (2, [1e300, 1e300], 1), (3, [1e-300, 1e-300], 1), (None, [1.0, 1.0], 1)]
+    rows += [(i, [size, size], 1) for i, size in [(1, 1.0), (1, 1.0), (2, 1e300), (3, 1e-300), (None, 1.0)]]
     linked = [(1, 2, 1, True), (1, 2, 1, True), (2, 2, 1, False), (3, 2, 1, False)]
     result = near_duplicate_vectors(table(rows, EMBEDDINGS))
     assert rows_of(result.select(*RESULT)) == [(None, 0, None, True), *linked, *alone]

@@ -53,7 +53,7 @@ def test_odd_rows_and_useless_labels_leave_the_base_rules(table):
     good = [(1, prose(1), None), (1, prose(1), None), (None, prose(2, 50_000), "en"), (2, prose(3, 50), "en")]
     bad = [(3, text, "en") for text in (*ODD_TEXTS, prose(4, 49), "again and again " * 30)]
     documents = apply_quality_rules(table(good + bad, DOCS), table([(1, None), (None, 1)], LABELS)).documents
-    expected = [(None, False, True), (1, False, True), (1, False, True), (2, False, True), *[(3, True, False)] * len(bad)]
+    expected = [(doc_id, False, True) for doc_id in (None, 1, 1, 2)] + [(3, True, False)] * len(bad)
     assert rows_of(documents.select("doc_id", "base_failed", "kept")) == expected
 
 
