@@ -28,11 +28,13 @@ def project(cells: DataFrame, weights: DataFrame) -> DataFrame:
     if not factors or cells.isEmpty():
         return small_table(cells.sparkSession, [], PROJECTED)
     vectors = long_to_vectors(weights.where(is_finite("weight")), GENE_KEY, "factor", "weight", factors, "weights")
-    usable, unusable = F.array_prepend(F.transform("weights", lambda w: F.zeroifnull(w)), 1.0), [0.0] * (1 + len(factors))
+    usable = F.array_prepend(F.transform("weights", lambda weight: F.zeroifnull(weight)), 1.0)
+    numbers = F.coalesce(usable, F.lit([0.0] * (1 + len(factors))))
     with Workspace() as workspace, TiledCells(cells) as tiles:
         genes = tiles.gene_homes.join(vectors, GENE_KEY, "left").withColumnRenamed("gene", "member")
-        model = genes.withColumns({"kind": F.lit(GENE), "numbers": F.coalesce(usable, F.lit(unusable))}).drop("weights")
-        samples = workspace.export(tiles.pool(tiles.consult(model, normal_equations), partial(solve_ridge, len(factors))))
+        model = genes.withColumns({"kind": F.lit(GENE), "numbers": numbers}).drop("weights")
+        equations = tiles.consult(model, normal_equations)
+        samples = workspace.export(tiles.pool(equations, partial(solve_ridge, len(factors))))
 
     n_cells, squares, explained = (F.col("numbers")[i] for i in range(3))
     scores = F.map_from_arrays(text_array(factors), F.slice("numbers", 4, len(factors)))

@@ -78,7 +78,11 @@ def normalize(rows: DataFrame, blocked_lines: DataFrame, settings: StudySettings
 
 
 def clean_carrying_along(
-    rows: DataFrame, id_map: DataFrame, symbols: DataFrame, blocked_lines: DataFrame, settings: StudySettings = DEFAULT_STUDY
+    rows: DataFrame,
+    id_map: DataFrame,
+    symbols: DataFrame,
+    blocked_lines: DataFrame,
+    settings: StudySettings = DEFAULT_STUDY,
 ) -> DataFrame:
     """`remap_ids`, the filter by `symbols` and `normalize`, for rows whose further columns may have any name."""
     used = ("drug", "gene_name", "cell_line", "lfc")

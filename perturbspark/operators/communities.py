@@ -67,7 +67,7 @@ def _between_clusters(edges: DataFrame, placed: DataFrame) -> DataFrame:
 
 def _move_nodes(edges: DataFrame, placed: DataFrame, n_ends: int, round_no: int) -> DataFrame:
     clusters = placed.select("node", "cluster")
-    offered = edges.join(clusters.toDF("neighbour", "option"), "neighbour").select("node", "option", F.lit(1).alias("n"))
+    offered = edges.join(clusters.toDF("neighbour", "option"), "neighbour").selectExpr("node", "option", "1 AS n")
     options = offered.union(clusters.withColumn("n", F.lit(0))).groupBy("node", "option").agg(F.sum("n").alias("n"))
     volumes = placed.groupBy(F.col("cluster").alias("option")).agg(F.sum("degree").alias("volume"))
     stays, degree = F.col("option") == F.col("cluster"), F.col("degree")
@@ -84,7 +84,8 @@ def _mutual_merges(graph: DataFrame, n_ends: int) -> DataFrame:
     pairs = graph.join(volumes, "cluster").join(volumes.toDF("other", "other_volume"), "other")
     gain = F.col("count") - F.col("volume") * F.col("other_volume") / n_ends
     merge = F.struct(gain, F.greatest("cluster", "other").alias("old"), F.least("cluster", "other").alias("new"))
-    wishes = pairs.where((F.col("cluster") != F.col("other")) & (gain > 0)).groupBy("cluster").agg(F.max(merge).alias("wish"))
+    gainful = pairs.where((F.col("cluster") != F.col("other")) & (gain > 0))
+    wishes = gainful.groupBy("cluster").agg(F.max(merge).alias("wish"))
     return wishes.groupBy("wish.old", "wish.new").count().where(F.col("count") == 2).drop("count")
 
 

@@ -65,7 +65,7 @@ def drug_gene_signatures(rows: DataFrame) -> DataFrame:
 
 
 def dose_trends(tidy: DataFrame) -> DataFrame:
-    """Regress each drug's fold changes of each gene on the log10 of the dose, controlling false discoveries per drug."""
+    """Regress each drug and gene on the log10 of the dose, controlling false discoveries per drug."""
     by, dose = ["drug", "gene"], F.col("concentration")
     dosed = usable(tidy, *by).where(is_finite(dose) & (dose > 0))
     n_doses = F.count_distinct(dose).alias("n_doses")

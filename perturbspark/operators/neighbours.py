@@ -18,7 +18,9 @@ BLOCK_DRUGS = 2048
 # Similarities that agree to this many decimals are a tie, whatever order their terms were added in.
 TIE_DECIMALS = 12
 
-_CANDIDATES = pa.schema({"drug": pa.string(), "neighbour": pa.string(), "similarity": pa.float64(), "rank_by": pa.float64()})
+_CANDIDATES = pa.schema(
+    {"drug": pa.string(), "neighbour": pa.string(), "similarity": pa.float64(), "rank_by": pa.float64()}
+)
 
 
 def nearest_drugs(mean_scores: DataFrame, k: int = 10, block_drugs: int = BLOCK_DRUGS) -> DataFrame:

@@ -72,7 +72,8 @@ def _plate_pairs(tidy: DataFrame) -> DataFrame:
     travels as text because Spark would shuffle again before grouping by a float.
     """
     key, dose = ("gene", *TREATMENT_KEY), F.col("concentration")
-    rows = usable(tidy, *key, "plate").withColumn("concentration", F.when(dose == 0, "0").otherwise(dose.cast("string")))
+    dose_text = F.when(dose == 0, "0").otherwise(dose.cast("string"))
+    rows = usable(tidy, *key, "plate").withColumn("concentration", dose_text)
     plates = rows.repartition(*key).groupBy(*key, "plate").agg(F.count("*").alias("n"), exact_mean("lfc").alias("mean"))
     treatments = plates.groupBy(*key).agg(
         F.collect_list(F.struct("plate", "n", "mean")).alias("plates"),

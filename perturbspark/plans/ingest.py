@@ -83,7 +83,8 @@ def ingest_screen_text(spark: SparkSession, data: Data, out_dir: str | None = No
     Valid and missing records go to the table `screen`, and the others to `invalid_records` with their text. Returns
     the records of both with their `status`, and reports how many have each.
     """
-    text, out_dir = Study(spark, data).inputs.read(spark, "viability_screen", SCREEN_TEXT), output_folder(spark, out_dir)
+    out_dir = output_folder(spark, out_dir)
+    text = Study(spark, data).inputs.read(spark, "viability_screen", SCREEN_TEXT)
     records, status = parse_numbers(text.fillna(""), "lfc"), F.col("status")
     stored = run_together(
         spark,

@@ -81,7 +81,7 @@ class KeyedTable:
         return [Segment(*entry) for entry in latest.notes["segments"]] if latest else []
 
     def _store(self, rows: DataFrame, after: list[Segment]) -> list[Segment]:
-        """Commit `after` and `rows` as the table. Segments that this object wrote go one commit after their last use."""
+        """Commit `after` and `rows` as the table. This object's own segments go one commit after their last use."""
         before = self._segments()
         draft = self._versions.draft(rule=[self._keys, self._newest_by])
         rows.select(self._schema.names).write.parquet(draft.path)

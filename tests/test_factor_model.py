@@ -129,7 +129,8 @@ def test_projected_scores_are_each_samples_ridge_regression(table, cells, scaled
         weights = np.array([known[key] for key in own.index])
         scores = np.linalg.solve(weights.T @ weights + np.eye(2), weights.T @ own.scaled)
         explained = 1 - ((own.scaled - weights @ scores) ** 2).sum() / (own.scaled**2).sum()
-        np.testing.assert_allclose(result.loc[sample], [[score, len(own), explained] for score in (*scores, 0)], atol=1e-12)
+        expected = [[score, len(own), explained] for score in (*scores, 0)]
+        np.testing.assert_allclose(result.loc[sample], expected, atol=1e-12)
 
 
 def test_the_bound_rises_until_convergence(fit):

@@ -39,7 +39,8 @@ def test_corrections_solve_the_whole_penalised_regression(spark, odd_data, tmp_p
     corrected = expression.correct_plate_effects(spark, odd_data, tmp_path)
     finite_rows = f"FROM ({preparation_sql.TIDY_ATLAS}) WHERE isfinite(lfc)"
     assert_same_table(corrected.drop("corrected"), run_sql(finite_rows, odd_data))
-    assert spark.read.parquet(f"{tmp_path}/plate_shifts").count() == corrected.select("gene", "plate").distinct().count()
+    shifts = spark.read.parquet(f"{tmp_path}/plate_shifts")
+    assert_same_table(shifts.drop("shift"), corrected.select("gene", "plate").distinct())
 
     rows = corrected.selectExpr("*", "concat(drug, '|', concentration + 0, '|', cell_line) AS treatment").toPandas()
     for _, own in list(rows.dropna(subset="treatment").groupby("gene"))[::10]:

@@ -14,7 +14,15 @@ from perturbspark.factors.steps import TILE_FIT, measure_fit
 from perturbspark.factors.tiles import TiledCells
 from perturbspark.operators.joins import lookup
 from perturbspark.plans import annotation, audits, candidates, candidates_sql, expression, expression_sql
-from perturbspark.runtime import CHECKPOINT_DIR, MAX_FAMILY_TESTS, MAX_GROUP_ROWS, Workspace, materialize, run_together, shared_folder
+from perturbspark.runtime import (
+    CHECKPOINT_DIR,
+    MAX_FAMILY_TESTS,
+    MAX_GROUP_ROWS,
+    Workspace,
+    materialize,
+    run_together,
+    shared_folder,
+)
 from tests.support import assert_same_table, physical_plan, rows_of, run_sql
 
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
@@ -84,7 +92,8 @@ def test_a_sample_in_every_line_is_summed_at_home_and_then_in_stages(table, monk
         return as_posterior(pool.members, [len(bucket)], pool.sums)
 
     rows = [("control", f"line{i}", "g", 0.0) for i in range(60)]
-    with TiledCells(table(rows, "sample_key string, cell_line string, gene string, observed double"), home_cells=5) as tiles:
+    cells = table(rows, "sample_key string, cell_line string, gene string, observed double")
+    with TiledCells(cells, home_cells=5) as tiles:
         evidence = tiles.survey(lambda tile: tile.evidence(SAMPLE, tile.observed.sum(axis=1)))
         assert evidence.count() == tiles.n_homes == 12
         ((homes, (n_rows, n_cells)),) = rows_of(tiles.pool(evidence, count_rows_and_cells).select("homes", "numbers"))

@@ -60,7 +60,8 @@ def test_drug_clusters_are_connected_and_as_modular_as_reported(spark):
 
 def test_components_when_the_links_need_many_tasks(table, configure):
     path = random.Random(0).sample(range(25), 25)
-    links = [*zip(path, path[1:]), *((230, spoke) for spoke in range(200, 230)), (500, 501), (501, 500), (7, 7), (None, 1)]
+    star = [(230, spoke) for spoke in range(200, 230)]
+    links = [*zip(path, path[1:]), *star, (500, 501), (501, 500), (7, 7), (None, 1)]
     configure(MAX_GROUP_ROWS, 20)
     with Workspace() as workspace:
         roots = rows_of(connected_components(table(links, "x long, y long"), workspace))

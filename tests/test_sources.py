@@ -108,8 +108,9 @@ def test_a_large_text_table_is_read_in_splits_unless_it_is_multiline(spark, conf
     configure("spark.sql.files.maxPartitionBytes", "10k")
     for multiline, n_tasks in [((), 4), (("viability_screen",), 1)]:
         inputs = Inputs("", {"viability_screen": f"{tmp_path}/long.csv"}, multiline=multiline)
-        per_task = inputs.read(spark, "viability_screen", schemas.SCREEN_CELLS).groupBy(F.spark_partition_id()).sum("lfc")
-        assert len(sums := dict(per_task.collect())) == n_tasks and sum(sums.values()) == 2500
+        cells = inputs.read(spark, "viability_screen", schemas.SCREEN_CELLS)
+        sums = dict(cells.groupBy(F.spark_partition_id()).sum("lfc").collect())
+        assert len(sums) == n_tasks and sum(sums.values()) == 2500
 
 
 def test_screen_values_that_are_no_numbers_are_set_aside(spark, tmp_path):
@@ -128,7 +129,8 @@ def test_further_columns_of_any_shard_are_carried_along(spark, sample_data, tmp_
     known = {"gene_name": ["WEXL1"], "cell_line": ["a/b"]}
     first = {"lfc": [0.5], "plate": pa.array([1], pa.int32()), "listed": pa.array([0.25], pa.float32())}
     pq.write_table(pa.table(known | first), tmp_path / "1.parquet")
-    pq.write_table(pa.table(known | {"LFC": [1.5], "plate": [2], "listed": [0.1], "a.b": ["x"]}), tmp_path / "2.parquet")
+    second = {"LFC": [1.5], "plate": [2], "listed": [0.1], "a.b": ["x"]}
+    pq.write_table(pa.table(known | second), tmp_path / "2.parquet")
     cleaned = clean_mixed_shards(spark, Inputs(sample_data, {"diff_expression": str(tmp_path)}))
     assert cleaned.columns == [*schemas.EXPRESSION.names, "listed", "a.b"]
     assert rows_of(cleaned.select("plate", "lfc", "cell_line", "listed", "`a.b`")) == [
