@@ -17,7 +17,7 @@ from perturbspark.llm.packing import pack_documents, piece_manifest
 from perturbspark.llm.quality_classifier import drop_low_quality, fit_quality
 from perturbspark.llm.tokens import tokenizer_path
 from perturbspark.llm.toxicity import drop_toxic, fit_toxicity
-from perturbspark.runtime import output_folder
+from perturbspark.runtime import Workspace, output_folder
 from perturbspark.sources.parquet import write_table
 
 
@@ -70,5 +70,6 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     folder = output_folder(spark, out_dir)
     docs = corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        with Workspace():
+            docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs

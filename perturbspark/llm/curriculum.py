@@ -24,24 +24,25 @@ from perturbspark.runtime import materialize
 
 # Mean weights 3, 1 and 2: one that grows, one that fades and one that peaks halfway.
 DEFAULT_SCHEDULES = ((2.0, 4.0), (1.5, 0.5), (1.5, 2.5, 1.5))
+MIN_SLICE_BITS = 9
 
 
 @dataclass(frozen=True)
 class MixSettings:
     """The mix holds `budget_ratio` times the corpus's words, and uses no source more than `max_epochs` times.
 
-    Each source is cut into `2 ** slice_bits` slices. More slices spread a large source over more tasks and do not
-    change the result.
+    Sources are cut into slices of at most about `slice_rows` documents, which spreads a large one over tasks and does
+    not change the result.
     """
 
     budget_ratio: float = 1.5
     max_epochs: int = 2
-    slice_bits: int = 12
+    slice_rows: int = 20_000
     seed: int = 2024
 
     def __post_init__(self) -> None:
-        if not (0 < self.budget_ratio < math.inf and self.max_epochs >= 1 and 1 <= self.slice_bits <= 24):
-            raise SettingsError("budget_ratio must be above 0, max_epochs at least 1 and slice_bits 1 to 24")
+        if not (0 < self.budget_ratio < math.inf and self.max_epochs >= 1 and self.slice_rows >= 1):
+            raise SettingsError("budget_ratio must be above 0, and max_epochs and slice_rows at least 1")
 
 
 def measure(docs: DataFrame, carry: Sequence[str] = ("*",), settings: MixSettings = MixSettings()) -> DataFrame:
@@ -77,7 +78,8 @@ def plan_mixture(measured: DataFrame, schedules: DataFrame, settings: MixSetting
     A null source is a source like any other, and one without a schedule gets nothing. A null or empty text has size
     0 and is not used. Ids may be null, and repeated rows are separate documents. An empty table gives an empty plan.
     """
-    slice_no = F.shiftright("draw", 64 - settings.slice_bits)
+    slice_bits = max((measured.count() // settings.slice_rows).bit_length(), MIN_SLICE_BITS)
+    slice_no = F.shiftright("draw", 64 - slice_bits)
     sliced = measured.withColumn("slice", F.struct("source", slice_no.alias("no")))
     slices = materialize(sliced.groupBy("slice").agg(F.sum("size").alias("slice_size")))
     sizes = slices.groupBy(F.struct("slice.source").alias("key")).agg(F.sum("slice_size").alias("source_size"))

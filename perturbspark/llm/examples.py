@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 N_FOLDS = 5
 
+_DRAWS = 2**52
+
 
 def is_held_out(doc_id: Column) -> Column:
     """Whether a document is in the fifth that is kept out of training. A null id is not."""
@@ -22,8 +24,15 @@ def one_label_each(labels: DataFrame, column: str) -> DataFrame:
 def sample_texts(docs: DataFrame, eligible: DataFrame, max_rows: int, seed: int) -> DataFrame:
     """The `text`, and the columns of `eligible`, of a repeatable random choice of at most `max_rows` eligible ids.
 
-    The choice is made on ids alone. It is then broadcast, which its bound allows, so no text is shuffled.
+    `eligible` has one row per id. Those with the smallest hashes are chosen, looking at no more of the hash range than
+    it takes to find enough of them in `docs`. The choice is broadcast, which its bound allows, so no text is shuffled.
     """
-    present = eligible.join(docs.select("doc_id"), "doc_id", "left_semi")
-    chosen = present.orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(max_rows)
-    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(_DRAWS))
+    share = 2 * max_rows / max(eligible.count(), 1)
+    while True:
+        present = eligible.where(draw < share * _DRAWS).join(docs.select("doc_id"), "doc_id", "left_semi")
+        chosen = present.orderBy(draw, "doc_id").limit(max_rows).toArrow()
+        if len(chosen) == max_rows or share >= 1:
+            break
+        share *= 8
+    return docs.select("doc_id", "text").join(F.broadcast(docs.sparkSession.createDataFrame(chosen)), "doc_id")

@@ -164,14 +164,12 @@ def _positions_of_known(found: np.ndarray, terms: np.ndarray) -> np.ndarray:
     return likely[np.isin(found[likely], terms)]
 
 
-def _term_lists(text: Column, only: np.ndarray | None = None) -> Column:
-    def as_lists(texts: pa.Array) -> pa.Array:
-        owners, found = _terms(texts)
-        wanted = slice(None) if only is None else _positions_of_known(found, only)
-        offsets = np.searchsorted(owners[wanted], np.arange(len(texts) + 1))
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), found[wanted])
+def _term_lists(text: Column) -> Column:
+    return per_text(lambda texts: _lists_by_owner(*_terms(texts), len(texts)), "array<long>", text)
 
-    return per_text(as_lists, "array<long>", text)
+
+def _lists_by_owner(owners: np.ndarray, values: np.ndarray | pa.Array, n_texts: int) -> pa.Array:
+    return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(n_texts + 1)).astype(np.int32), values)
 
 
 def _telling_terms(examples: DataFrame, n_examples: int, n_toxic: int, max_terms: int) -> np.ndarray:
@@ -190,11 +188,18 @@ def _telling_terms(examples: DataFrame, n_examples: int, n_toxic: int, max_terms
 
 
 def _collect_features(examples: DataFrame, terms: np.ndarray, max_rows: int) -> tuple[TermCounts, np.ndarray]:
-    listed = examples.select("label", _term_lists(F.col("text"), terms).alias("terms"), F.xxhash64("text").alias("key"))
-    table = listed.orderBy("key").limit(max_rows).toArrow()
-    lists = table["terms"].combine_chunks()
-    owners = lists.value_parent_indices().to_numpy()
-    return TermCounts.of(owners, lists.flatten().to_numpy(), len(table), terms), table["label"].to_numpy()
+    """The counts and grades of the examples, which is at most one number per example and term."""
+
+    def count_terms(texts: pa.Array) -> pa.Array:
+        counts = TermCounts.of(*_terms(texts), len(texts), terms)
+        cells = pa.StructArray.from_arrays([counts.columns, counts.values], ["term", "value"])
+        return _lists_by_owner(counts.rows, cells, len(texts))
+
+    counted = per_text(count_terms, "array<struct<term long, value double>>", F.col("text")).alias("cells")
+    table = examples.select("label", counted, F.xxhash64("text").alias("key")).orderBy("key").limit(max_rows).toArrow()
+    lists = table["cells"].combine_chunks()
+    parts = [part.to_numpy() for part in (lists.value_parent_indices(), *lists.flatten().flatten())]
+    return TermCounts((len(table), len(terms)), *parts), table["label"].to_numpy()
 
 
 def _grade_by_amount(features: TermCounts, weights: np.ndarray, labels: np.ndarray, n_grades: int) -> np.ndarray:

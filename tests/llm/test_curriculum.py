@@ -49,7 +49,7 @@ def test_each_source_has_supplied_the_area_under_its_schedule(plan, progress):
 
 
 def test_documents_come_in_planned_order_however_they_are_partitioned(docs, schedules, plan):
-    mixed = mix_sources(docs.repartition(7), schedules, MixSettings(slice_bits=2))
+    mixed = mix_sources(docs.repartition(7), schedules, MixSettings(slice_rows=1))
     assert mixed.dtypes == docs.dtypes
     expected = plan.explode("positions").dropna().sort_values(["positions", "draw"]).doc_id.tolist()
     assert [row.doc_id for row in mixed.collect()] == expected

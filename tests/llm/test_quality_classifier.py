@@ -67,6 +67,8 @@ def test_the_risk_on_negatives_stays_near_zero_where_the_model_could_memorise():
 def test_a_sample_is_bounded_and_independent_of_partitioning(docs):
     first, second = (rows_of(sample_texts(rows, rows.select("doc_id"), 50, 1)) for rows in (docs, docs.repartition(5)))
     assert first == second and len(first) == 50
+    mostly_absent = docs.sparkSession.range(100_000).toDF("doc_id")
+    assert rows_of(sample_texts(docs, mostly_absent, 50, 1)) == first
 
 
 def test_the_job_learns_nothing_from_held_out_labels_or_other_columns(spark, sample_data, tmp_path):
