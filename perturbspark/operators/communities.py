@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from perturbspark.operators.components import connected_components, with_component
+from perturbspark.operators.joins import lookup
 from perturbspark.runtime import ScratchTable, Workspace, keep
 
 MOVE_ROUNDS = 8
@@ -49,7 +50,7 @@ def modular_clusters(nodes: DataFrame, links: DataFrame) -> tuple[DataFrame, flo
             outdated.discard()
 
         names = placed.groupBy("cluster").agg(F.min("name").alias("first"))
-        result = placed.join(names, "cluster").select("name", "first").toDF("node", "cluster")
+        result = placed.join(lookup(names), "cluster").select("name", "first").toDF("node", "cluster")
         return workspace.export(result), _modularity(graph.rows, n_ends)
 
 
@@ -72,7 +73,7 @@ def _move_nodes(edges: DataFrame, placed: DataFrame, n_ends: int, round_no: int)
     volumes = placed.groupBy(F.col("cluster").alias("option")).agg(F.sum("degree").alias("volume"))
     stays, degree = F.col("option") == F.col("cluster"), F.col("degree")
     gain = F.col("n") - degree * ((F.col("volume") - F.when(stays, degree).otherwise(0)) / n_ends)
-    judged = options.join(volumes, "option").join(placed, "node").groupBy(*placed.columns)
+    judged = options.join(lookup(volumes), "option").join(placed, "node").groupBy(*placed.columns)
     best = judged.agg(F.max(F.struct(gain, stays, "option"))["option"].alias("best"))
     rests = F.pmod(F.xxhash64("name", F.lit(round_no)), RESTING) == 0
     return best.withColumn("cluster", F.when(rests, F.col("cluster")).otherwise(F.col("best"))).drop("best")

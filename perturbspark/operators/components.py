@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from perturbspark.runtime import ScratchTable, Workspace, max_group_rows, ship_with_tasks
+from perturbspark.runtime import ScratchTable, Workspace, materialize, max_group_rows, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -73,7 +73,8 @@ def _point_at_local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("lowest"))
+    """Stored, so that Spark can split the join with a node that has very many links."""
+    return materialize(edges.groupBy("node").agg(F.min("root").alias("lowest")))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

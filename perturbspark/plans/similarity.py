@@ -40,5 +40,5 @@ def cluster_drugs(spark: SparkSession, data: Data, settings: StudySettings = DEF
     summaries = members.groupBy("cluster").agg(
         F.count("*").alias("cluster_size"), F.mode(informative, deterministic=True).alias("cluster_moa")
     )
-    described = members.join(summaries, "cluster").withColumn("modularity", F.lit(modularity).cast("double"))
+    described = members.join(lookup(summaries), "cluster").withColumn("modularity", F.lit(modularity).cast("double"))
     return described.select("drug", "moa_fine", "cluster", "cluster_size", "cluster_moa", "modularity")
