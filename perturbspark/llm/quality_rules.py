@@ -154,7 +154,11 @@ def _propose_ladder(labelled: DataFrame, rules: Sequence[Rule]) -> list[list[int
     for good, rule, step, n in cells.collect():
         histogram[good, rule, step] = n
     caught, lost = histogram.sum(axis=2, keepdims=True) - histogram.cumsum(axis=2)
-    ladder = [[_best_step(gains) for gains in caught - price * lost] for price in PRICES_OF_A_GOOD_DOCUMENT]
+    # Unseen good documents lie a little beyond those seen, so their count at most halves per step. Dearer policies
+    # then keep a wider margin.
+    halvings = 2.0 ** np.arange(GRID_STEPS + 2)
+    at_risk = np.maximum.accumulate(lost * halvings, axis=1) / halvings
+    ladder = [list(map(_best_step, caught - np.floor(price * at_risk))) for price in PRICES_OF_A_GOOD_DOCUMENT]
     return np.minimum.accumulate(ladder).tolist()
 
 
