@@ -26,7 +26,10 @@ def _special(owner: str, method: str, *arguments: Column) -> Column:
 def f_upper_tail(f_stat: Column, df_between: Column, df_within: Column) -> Column:
     """P(F >= f_stat) for the given degrees of freedom."""
     x = F.try_divide(df_within, df_within + df_between * f_stat)
-    return _special("Beta", "regularizedBeta", x, df_within / 2, df_between / 2)
+    tail = _special("Beta", "regularizedBeta", x, df_within / 2, df_between / 2)
+    is_defined = (f_stat >= 0) & (df_between > 0) & (df_within > 0) & ~F.isnan(f_stat + df_between + df_within)
+    complaint = F.concat_ws(" ", F.lit("no p-value could be computed for F and df of"), f_stat, df_between, df_within)
+    return F.nanvl(tail, F.when(is_defined, F.raise_error(complaint)).cast("double"))
 
 
 def t_two_sided(t_stat: Column, df: Column) -> Column:

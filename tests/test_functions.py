@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from perturbspark.functions import labels, names
+from perturbspark.functions.distributions import t_two_sided
 from perturbspark.functions.numbers import decimal_text, finite_or_null, nan_to_null, safe_float
 
 
@@ -103,3 +104,12 @@ def test_labels_use_strict_thresholds(evaluate):
     assert evaluate(labels.direction, [0.1, 0.0], "double") == ["positive", "negative"]
     assert evaluate(labels.round_stat, [0.03125, 0.09375], "double") == [0.0312, 0.0938]
     assert evaluate(lambda v: labels.selectivity_index(F.lit(-1.0), v), [-0.4], "double") == pytest.approx([-1.2])
+
+
+def test_a_p_value_is_null_only_if_its_test_is_undefined(evaluate):
+    def p_of_t_one(df):
+        return t_two_sided(F.lit(1.0), df)
+
+    assert evaluate(p_of_t_one, [1.0, 0.0, nan, None], "double") == [pytest.approx(0.5), None, None, None]
+    with pytest.raises(Exception, match="no p-value could be computed"):
+        evaluate(p_of_t_one, [inf], "double")
