@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 
 from perturbspark.errors import SettingsError
 from perturbspark.llm.tokens import TOKEN_ID, TextEncoder
+from perturbspark.llm.words import bound_text_batches
 from perturbspark.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -33,7 +34,7 @@ SEQUENCE_SCHEMA = (
     "pieces array<struct<doc_id long, start long, length long, doc_tokens long, offset long>>"
 )
 
-_SEQUENCES_PER_BATCH = 512
+_SEQUENCES_PER_BATCH = 128
 
 
 @dataclass(frozen=True)
@@ -91,8 +92,10 @@ def pack_documents(
         while rows := list(islice(sequences, _SEQUENCES_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
+    bound_text_batches(docs.sparkSession)
     phase = F.lit(0) if phase is None else phase
-    return docs.select(phase.cast("long").alias("phase"), F.col("doc_id").cast("long"), "text").mapInArrow(pack_task, schema)
+    texts = docs.select(phase.cast("long").alias("phase"), F.col("doc_id").cast("long"), "text")
+    return texts.mapInArrow(pack_task, schema)
 
 
 def piece_manifest(sequences: DataFrame, with_ids: bool = False) -> DataFrame:
@@ -181,15 +184,20 @@ class _Pool:
         return piece
 
 
-def _cut(batches: Iterable[pa.RecordBatch], encoder: TextEncoder, settings: PackSettings) -> Iterator[tuple[int, Piece]]:
+def _cut(
+    batches: Iterable[pa.RecordBatch], encoder: TextEncoder, settings: PackSettings
+) -> Iterator[tuple[int, Piece]]:
     """Each document's phase and pieces. A piece owns its ids, so a waiting remainder keeps no long document alive."""
-    end = np.array([settings.end_id], TOKEN_ID)
-    for batch in batches:
-        rows = zip(batch["phase"].to_pylist(), batch["doc_id"].to_pylist(), encoder.encode(batch["text"]))
-        for phase, doc_id, text_ids in rows:
-            ids = np.concatenate([text_ids, end])
-            for start in range(0, len(ids), settings.window):
-                yield phase, Piece(doc_id, start, len(ids), ids[start : start + settings.window].copy())
+    end, waiting = np.array([settings.end_id], TOKEN_ID), deque()
+
+    def texts_of(batch: pa.RecordBatch) -> pa.Array:
+        waiting.extend(zip(batch["phase"].to_pylist(), batch["doc_id"].to_pylist()))
+        return batch["text"]
+
+    for text_ids in encoder.encode(map(texts_of, batches)):
+        (phase, doc_id), ids = waiting.popleft(), np.concatenate([text_ids, end])
+        for start in range(0, len(ids), settings.window):
+            yield phase, Piece(doc_id, start, len(ids), ids[start : start + settings.window].copy())
 
 
 def _lay_out(pieces: list[Piece], settings: PackSettings) -> dict:

@@ -14,10 +14,18 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from perturbspark.llm.words import ASCII_LOWER_CASE, Words, per_text, run_hashes, scramble, text_slices
+from perturbspark.llm.words import (
+    ASCII_LOWER_CASE,
+    Words,
+    bound_text_batches,
+    per_text,
+    run_hashes,
+    scramble,
+    text_slices,
+)
 from perturbspark.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -51,8 +59,8 @@ class CirculantMinHash:
     def __init__(self, n_coordinates: int, universe_bits: int, seed: int):
         random = np.random.default_rng(seed)
         self._unused_bits = np.uint64(64 - universe_bits)
-        self.scatter = random.permutation(1 << universe_bits).astype(np.uint32)
-        self.ranks = random.permutation(1 << universe_bits).astype(np.uint32)
+        self.scatter = random.permutation(np.arange(1 << universe_bits, dtype=np.uint32))
+        self.ranks = random.permutation(np.arange(1 << universe_bits, dtype=np.uint32))
         self._shifted = sliding_window_view(np.resize(self.ranks, len(self.ranks) + n_coordinates), n_coordinates)
 
     def signature(self, shingles: np.ndarray) -> np.ndarray:
@@ -81,6 +89,7 @@ def sketch(text: Column, width: int, n_bands: int, band_rows: int, universe_bits
         for texts in batches:
             yield pa.concat_arrays([_sketch(shingle_sets(part, width), hasher, n_bands) for part in text_slices(texts)])
 
+    bound_text_batches(SparkSession.active())
     return F.arrow_udf(sketch_batches, "n_shingles long, fingerprint binary, buckets array<long>")(text)
 
 

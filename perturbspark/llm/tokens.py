@@ -1,12 +1,13 @@
-"""Token ids of texts from a `tokenizers` file, with each distinct word of a batch encoded only once."""
+"""Token ids of texts from a `tokenizers` file, with each distinct word of many texts encoded only once."""
 
 from __future__ import annotations
 
 import json
 import os
 import string
-from collections.abc import Iterator
-from itertools import pairwise
+from collections.abc import Iterable, Iterator
+from itertools import chain, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,9 @@ ship_with_tasks(__name__)
 TOKEN_ID = np.dtype("<u4")
 
 _CHUNKS_PER_CALL = 256
+_CHUNKS_PER_GROUP = 7_000_000
+# What a text that waits for its group costs in memory even if it is empty.
+_CHUNKS_PER_WAITING_TEXT = 25
 _VISIBLE_ASCII = bytes(range(0x21, 0x7F))
 # First bytes of U+00C0 to U+07FF, a range of two-byte characters without white space.
 _VISIBLE_LEADS = bytes(range(0xC3, 0xE0))
@@ -34,6 +38,14 @@ def tokenizer_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+class _CodedSlice(NamedTuple):
+    """A slice of texts whose chunks are replaced by their `numbers` among its `n_distinct` ones."""
+
+    n_distinct: int
+    numbers: np.ndarray
+    first_chunks: np.ndarray
+
+
 class TextEncoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, never truncated or padded.
 
@@ -48,18 +60,22 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self._token_bytes = _token_bytes(self._tokenizer) if _splits_like_chunks(json.loads(definition)) else None
 
-    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        """The ids of each text in turn. A null text has none."""
+    def encode(self, batches: Iterable[pa.Array]) -> Iterator[np.ndarray]:
+        """The ids of each text of each batch in turn. A null text has none."""
         if self._token_bytes is None:
-            for text in texts:
+            for text in chain.from_iterable(batches):
                 yield np.array(self._tokenizer.encode(text.as_py() or "", add_special_tokens=False).ids, TOKEN_ID)
             return
-        parts = [_chunks(part) for part in text_slices(texts)]
-        coded = pa.chunked_array([chunks for chunks, _ in parts]).dictionary_encode().combine_chunks()
-        ids, bounds = self._encode_chunks(coded.dictionary)
-        codes, n_ids = coded.indices.to_numpy(), np.diff(bounds)
-        for chunks, first_chunks in parts:
-            own, codes = codes[: len(chunks)], codes[len(chunks) :]
+        slices = map(_chunks, chain.from_iterable(map(text_slices, batches)))
+        while group := _next_group(slices):
+            pa.default_memory_pool().release_unused()
+            yield from self._encode_group(*group)
+
+    def _encode_group(self, distinct: pa.Array, codes: np.ndarray, slices: list[_CodedSlice]) -> Iterator[np.ndarray]:
+        ids, bounds = self._encode_chunks(distinct)
+        n_ids = np.diff(bounds)
+        for n_distinct, numbers, first_chunks in slices:
+            own, codes = codes[numbers], codes[n_distinct:]
             in_a_row = ids[run_positions(bounds[own], n_ids[own])]
             text_bounds = np.concatenate([[0], np.cumsum(n_ids[own])])[first_chunks]
             yield from (in_a_row[start:end] for start, end in pairwise(text_bounds))
@@ -76,6 +92,23 @@ class TextEncoder:
         return ids, np.concatenate([[0], np.searchsorted(np.cumsum(self._token_bytes[ids]), chunk_ends, side="right")])
 
 
+def _next_group(slices: Iterator[tuple[pa.Array, np.ndarray]]) -> tuple[pa.Array, np.ndarray, list[_CodedSlice]] | None:
+    """The distinct chunks of the next slices, the number among them of each slice's own, and the coded slices."""
+    dictionaries, coded_slices, n_chunks = [], [], 0
+    for chunks, first_chunks in slices:
+        coded = chunks.dictionary_encode()
+        dictionaries.append(coded.dictionary)
+        numbers = coded.indices.to_numpy().astype(np.min_scalar_type(len(coded.dictionary)))
+        coded_slices.append(_CodedSlice(len(coded.dictionary), numbers, first_chunks))
+        n_chunks += len(chunks) + _CHUNKS_PER_WAITING_TEXT * len(first_chunks)
+        if n_chunks >= _CHUNKS_PER_GROUP:
+            break
+    if not coded_slices:
+        return None
+    merged = pa.chunked_array(dictionaries).dictionary_encode().combine_chunks()
+    return merged.dictionary, merged.indices.to_numpy(), coded_slices
+
+
 def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The chunks of all texts in a row, and where those of each text begin and the last end.
 

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from perturbspark.runtime import ship_with_tasks
@@ -22,13 +22,23 @@ ship_with_tasks(__name__)
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 ASCII_LOWER_CASE = bytes(range(256)).lower()
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
+BATCH_LIMIT, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
 
 _FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 _LONG_SPAN = 32
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
+def bound_text_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python in batches of `BATCH_BYTES`, unless the session has a limit of its own.
+
+    A batch is held several times over, all outside the executor's heap, so the default costs hundreds of megabytes.
+    """
+    if spark.conf.get(BATCH_LIMIT, None) is None:
+        spark.conf.set(BATCH_LIMIT, str(BATCH_BYTES))
+
+
 def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
     """Cut a batch between texts into slices of about `SLICE_BYTES`, which bounds a task's work arrays."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
@@ -43,6 +53,7 @@ def per_text(measure: Callable[[pa.Array], pa.Array], result_type: str, text: Co
     def measure_batch(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([measure(part) for part in text_slices(texts)])
 
+    bound_text_batches(SparkSession.active())
     return F.arrow_udf(measure_batch, result_type)(text)
 
 

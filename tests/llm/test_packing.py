@@ -43,7 +43,8 @@ def encoders(request):
 def test_ids_are_those_of_the_tokenizer(encoders, texts):
     encoder, tokenizer = encoders
     expected = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
-    assert [ids.tolist() for ids in encoder.encode(pa.array(texts, pa.string()))] == expected
+    batches = [pa.array(part, pa.string()) for part in (texts[:2], texts[2:])]
+    assert [ids.tolist() for ids in encoder.encode(batches)] == expected
 
 
 @given(st.dictionaries(st.integers(1, 40), st.integers(1, 6), max_size=4), st.integers(0, 100))
@@ -61,7 +62,8 @@ def test_windows_are_full_where_taking_the_longest_first_leaves_gaps():
 
 
 def test_sequences_hold_every_id_of_every_row_once(table, cluttered, path, tokenizer):
-    rows = [*enumerate(ODD_TEXTS), (None, "no id"), (9, "twice"), (9, "twice"), *((i, prose(i, i)) for i in range(10, 90))]
+    rows = [*enumerate(ODD_TEXTS), (None, "no id"), (9, "twice"), (9, "twice")]
+    rows += [(i, prose(i, i)) for i in range(10, 90)]
     docs = cluttered(table(rows, DOCS)).repartition(2)
     sequences = pack_documents(docs, path, PackSettings(window=64, pool_tokens=500), F.col("doc_id") / 50).collect()
     assert len({sequence.sequence_id for sequence in sequences}) == len(sequences)
