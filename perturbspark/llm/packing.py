@@ -12,11 +12,11 @@ from collections import Counter, deque
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import count, groupby, islice
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -74,8 +74,9 @@ def pack_documents(
     as the steps of a curriculum, never share a sequence. `sequence_id` is unique, and rises within a task.
     `tokenizer_file` has to be readable only where the job is started.
 
-    A null or empty text is just the end id. Texts of any length are packed whole. Ids may be null, repeated rows are
-    packed as often as they occur, and of equally long pieces the earlier goes first. An empty table gives no sequence.
+    A null or empty text is just the end id, and invalid UTF-8 becomes the replacement character. Texts of any length
+    are packed whole. Ids may be null, repeated rows are packed as often as they occur, and of equally long pieces the
+    earlier goes first. An empty table gives no sequence.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = file.read()
@@ -83,18 +84,22 @@ def pack_documents(
     arrow_schema = to_arrow_schema(schema)
 
     def pack_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sequence_ids = count(TaskContext.get().partitionId() << 32)
+        numbers, pieces = count(), _cut(batches, TextEncoder(definition), settings)
         sequences = (
-            {"phase": phase_no, "sequence_id": next(sequence_ids), **_lay_out(pieces, settings)}
-            for phase_no, run in groupby(_cut(batches, TextEncoder(definition), settings), key=lambda item: item[0])
-            for pieces in fill_windows((piece for _, piece in run), settings)
+            {"phase": phase_no, "sequence_id": (partition << 32) + next(numbers), **_lay_out(window, settings)}
+            for (partition, phase_no), run in groupby(pieces, key=itemgetter(0))
+            for window in fill_windows(map(itemgetter(1), run), settings)
         )
         while rows := list(islice(sequences, _SEQUENCES_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
     bound_text_batches(docs.sparkSession)
-    phase = F.lit(0) if phase is None else phase
-    texts = docs.select(phase.cast("long").alias("phase"), F.col("doc_id").cast("long"), "text")
+    texts = docs.select(
+        F.spark_partition_id().alias("partition"),
+        (F.lit(0) if phase is None else phase).cast("long").alias("phase"),
+        F.col("doc_id").cast("long"),
+        F.make_valid_utf8("text").alias("text"),
+    )
     return texts.mapInArrow(pack_task, schema)
 
 
@@ -186,18 +191,18 @@ class _Pool:
 
 def _cut(
     batches: Iterable[pa.RecordBatch], encoder: TextEncoder, settings: PackSettings
-) -> Iterator[tuple[int, Piece]]:
-    """Each document's phase and pieces. A piece owns its ids, so a waiting remainder keeps no long document alive."""
+) -> Iterator[tuple[tuple[int, int], Piece]]:
+    """Each piece after its partition and phase. It owns its ids, so a remainder keeps no long document alive."""
     end, waiting = np.array([settings.end_id], TOKEN_ID), deque()
 
     def texts_of(batch: pa.RecordBatch) -> pa.Array:
-        waiting.extend(zip(batch["phase"].to_pylist(), batch["doc_id"].to_pylist()))
+        waiting.extend(zip(*[batch[name].to_pylist() for name in ("partition", "phase", "doc_id")]))
         return batch["text"]
 
     for text_ids in encoder.encode(map(texts_of, batches)):
-        (phase, doc_id), ids = waiting.popleft(), np.concatenate([text_ids, end])
+        (partition, phase, doc_id), ids = waiting.popleft(), np.concatenate([text_ids, end])
         for start in range(0, len(ids), settings.window):
-            yield phase, Piece(doc_id, start, len(ids), ids[start : start + settings.window].copy())
+            yield (partition, phase), Piece(doc_id, start, len(ids), ids[start : start + settings.window].copy())
 
 
 def _lay_out(pieces: list[Piece], settings: PackSettings) -> dict:

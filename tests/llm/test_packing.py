@@ -65,7 +65,8 @@ def test_sequences_hold_every_id_of_every_row_once(table, cluttered, path, token
     rows = [*enumerate(ODD_TEXTS), (None, "no id"), (9, "twice"), (9, "twice")]
     rows += [(i, prose(i, i)) for i in range(10, 90)]
     docs = cluttered(table(rows, DOCS)).repartition(2)
-    sequences = pack_documents(docs, path, PackSettings(window=64, pool_tokens=500), F.col("doc_id") / 50).collect()
+    small_windows = PackSettings(window=64, pool_tokens=500)
+    sequences = pack_documents(docs, path, small_windows, F.col("doc_id") / 50).coalesce(1).collect()
     assert len({sequence.sequence_id for sequence in sequences}) == len(sequences)
 
     packed = Counter()
