@@ -6,7 +6,8 @@
 3. The other buckets, typically texts that only share a passage, go to `shared_shingles`, which finds every link
    that remains among their members without pairing them all.
 
-Texts are read twice, and only those of documents that share a bucket are ever moved.
+Texts are read twice, and only those of documents that share a bucket are compared. Summaries are stored before
+they are joined back, because Spark splits a hot join key only if no aggregation shares the join's shuffle.
 """
 
 from __future__ import annotations
@@ -122,7 +123,8 @@ def _bucket_members(classes: DataFrame) -> DataFrame:
         F.min_by("n_shingles", "doc_id").alias("pivot_shingles"),
         F.count("*").alias("n"),
     )
-    return entries.join(pivots.where(F.col("n") > 1).drop("n"), "bucket").where(F.col("doc_id") != F.col("pivot"))
+    shared = materialize(pivots.where(F.col("n") > 1).drop("n"))
+    return entries.join(shared, "bucket").where(F.col("doc_id") != F.col("pivot"))
 
 
 def _documents_of(members: DataFrame) -> DataFrame:
@@ -133,7 +135,7 @@ def _split_buckets(members: DataFrame, roots: DataFrame) -> DataFrame:
     """The buckets with a member outside their pivot's component."""
     of_pivot = with_component(members, "pivot", roots).withColumnRenamed("component_id", "pivot_component")
     apart = with_component(of_pivot, "doc_id", roots).where(F.col("component_id") != F.col("pivot_component"))
-    return apart.select("bucket").distinct()
+    return materialize(apart.select("bucket").distinct())
 
 
 def _verified_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

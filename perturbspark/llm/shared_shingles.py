@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from perturbspark.operators.components import connected_components, with_component
-from perturbspark.runtime import Workspace
+from perturbspark.runtime import Workspace, materialize
 
 PIVOT_GROWTH = 16
 
@@ -63,7 +63,7 @@ def _early_shingles(sets: DataFrame, percent: int) -> DataFrame:
     crosses = F.min("component_id") != F.max("component_id")
     spread = occurrences.groupBy("shingle").agg(F.count("*").alias("frequency"), crosses.alias("crosses"))
     commonest_first = Window.partitionBy("set_id").orderBy(F.desc("frequency"), "shingle")
-    ranked = occurrences.join(spread.where("crosses"), "shingle").withColumn(
+    ranked = occurrences.join(materialize(spread.where("crosses")), "shingle").withColumn(
         "rest", F.row_number().over(commonest_first).cast("long")
     )
     early = ranked.where(100 * F.col("rest") >= percent * F.col("size"))
@@ -81,7 +81,7 @@ def _choose_pivots(entries: DataFrame, percent: int, n_pivots: int) -> DataFrame
         F.min("best").alias("best"),
     )
     least_union = F.col("rest") + F.col("skipped") + F.col("best.skipped")
-    hopeful = entries.join(shingles.where(F.col("n_outsiders") > 0), "shingle").where(
+    hopeful = entries.join(materialize(shingles.where(F.col("n_outsiders") > 0)), "shingle").where(
         100 * F.col("rest") >= percent * least_union
     )
     is_drawn = (F.col("component_id") != F.col("largest")) & (F.pmod(F.xxhash64("doc_id"), "n_outsiders") < n_pivots)
