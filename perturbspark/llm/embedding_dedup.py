@@ -81,7 +81,7 @@ def near_duplicate_vectors(embeddings: DataFrame, settings: EmbeddingSettings =
         summary = [F.max("beam").alias("beam"), F.min("audited_recall").alias("audited_recall")]
         per_class = findings.groupBy(F.col("vec_id").alias("class_id")).agg(F.sum("n_links").alias("n_links"), *summary)
         own_links = F.sum(F.col("n_links") + F.col("n_copies") - 1).alias("n_links")
-        per_id = copies.join(per_class, "class_id").groupBy("vec_id").agg(own_links, *summary)
+        per_id = copies.join(workspace.store(per_class), "class_id").groupBy("vec_id").agg(own_links, *summary)
         placed = with_component(rows.select("vec_id"), "vec_id", connected_components(links, workspace))
         return workspace.export(
             placed.join(per_id, "vec_id", "left").select(
