@@ -4,7 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, FloatType, IntegralType, LongType, StructField, StructType
+from pyspark.sql.types import (
+    DataType,
+    DoubleType,
+    FloatType,
+    IntegralType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 from perturbspark.operators.reshape import quoted
 
@@ -28,25 +37,31 @@ def widened(schema: StructType) -> StructType:
     return StructType([StructField(field.name, widest(field.dataType)) for field in schema])
 
 
-def converted(value: Column, kind: DataType, column: Column) -> Column:
-    """A value as `kind`. Text that says missing is null; any other misfit stops the job and names its `column`."""
-    text = value.cast("string")
-    complaint = F.concat(F.lit(f"{CONVERSION_FAILURE} in the {kind.simpleString()} column "), column, F.lit(": "), text)
-    is_given = ~F.lower(F.trim(text)).isin(*_ANY_MISSING_WORD)
-    return F.coalesce(value.try_cast(kind), F.when(is_given, F.raise_error(complaint)))
+def parsed(text: Column, kind: DataType, column: Column) -> Column:
+    """Text as `kind`. A word for missing is null; any other misfit stops the job and names its `column`."""
+    return _cast_or_fail(text, kind, column, is_given=~F.lower(F.trim(text)).isin(*_ANY_MISSING_WORD))
 
 
 def convert(rows: DataFrame, schema: StructType) -> DataFrame:
-    """The columns of `schema`, each `converted` to its type unless it has it already."""
+    """The columns of `schema` in its types. Text is `parsed`, and a number that does not fit stops the job too."""
     stored_types = {field.name.lower(): field.dataType for field in rows.schema}
 
     def column(name: str, kind: DataType) -> Column:
-        stored = F.col(quoted(name))
-        return stored if stored_types[name.lower()] == kind else converted(stored, kind, F.lit(name))
+        stored, stored_type = F.col(quoted(name)), stored_types[name.lower()]
+        if stored_type == kind or (stored_type, kind) == (DoubleType(), FloatType()):
+            return stored.cast(kind)
+        if stored_type == StringType():
+            return parsed(stored, kind, F.lit(name))
+        return _cast_or_fail(stored, kind, F.lit(name), is_given=stored.isNotNull())
 
     return rows.select([column(field.name, field.dataType).alias(field.name) for field in schema])
 
 
+def _cast_or_fail(value: Column, kind: DataType, column: Column, is_given: Column) -> Column:
+    subject = F.format_string(f"{CONVERSION_FAILURE} in the {kind.simpleString()} column %s: ", column)
+    return F.coalesce(value.try_cast(kind), F.when(is_given, F.raise_error(F.concat(subject, value.cast("string")))))
+
+
 def parse_numbers(rows: DataFrame, column: str) -> DataFrame:
     """Turn a text column into doubles without ever failing.
 

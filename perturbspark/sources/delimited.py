@@ -11,7 +11,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from perturbspark.errors import InvalidInputError
 from perturbspark.files import require_unused
 from perturbspark.operators.reshape import quoted, text_array
-from perturbspark.sources.conversion import convert, converted
+from perturbspark.sources.conversion import convert, parsed
 from perturbspark.sources.parquet import required_input
 
 # Quoting as in RFC 4180, with white space around a field kept.
@@ -58,7 +58,7 @@ def read_matrix(spark: SparkSession, path: str, id_name: str, sep: str = ",") ->
     text = spark.read.options(**_DIALECT, maxColumns=len(as_text) + 1, mode="FAILFAST").csv(path, as_text, sep=sep)
     # The cells are converted as one array, since thousands of separate conversions would take minutes to compile.
     fields, labels = F.expr(f"array({', '.join(map(quoted, names))})"), text_array(names)
-    cells = F.transform(fields, lambda field, index: converted(field, DoubleType(), labels[index]))
+    cells = F.transform(fields, lambda field, index: parsed(field, DoubleType(), labels[index]))
     columns = [f"cells[{index}] AS {quoted(name)}" for index, name in enumerate(names)]
     return text.select(id_name, cells.alias("cells")).selectExpr(id_name, *columns)
 
