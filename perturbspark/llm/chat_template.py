@@ -1,7 +1,7 @@
 """The chat template, as built-in column expressions.
 
 A turn is written `<s>[INST]role[/INST]text</s>`. Inside a role or a text, the first character of each of those four
-control strings becomes a character reference, so no message can end its turn or forge another.
+control strings becomes an entity as in HTML, so no message can end its turn or forge another.
 """
 
 from __future__ import annotations
@@ -14,21 +14,21 @@ from pyspark.sql import functions as F
 TURN_START, ROLE_END, TURN_END = "<s>[INST]", "[/INST]", "</s>"
 CONTROL_TOKENS_PER_TURN = 4
 
-# A character, what must follow for it to need escaping, and its reference.
+# A character, what must follow for it to need escaping, and its entity.
 _ESCAPES = (("&", "amp;|lt;|#91;", "&amp;"), ("<", "/?s>", "&lt;"), ("[", r"/?INST\]", "&#91;"))
 
 
 def escape(text: Column) -> Column:
     """The text without any control string."""
-    for character, followed_by, reference in _ESCAPES:
-        text = F.regexp_replace(text, f"{re.escape(character)}(?={followed_by})", reference)
+    for character, followed_by, entity in _ESCAPES:
+        text = F.regexp_replace(text, f"{re.escape(character)}(?={followed_by})", entity)
     return text
 
 
 def unescape(text: Column) -> Column:
     """The inverse of `escape`."""
-    for character, _, reference in reversed(_ESCAPES):
-        text = F.replace(text, F.lit(reference), F.lit(character))
+    for character, _, entity in reversed(_ESCAPES):
+        text = F.replace(text, F.lit(entity), F.lit(character))
     return text
 
 
