@@ -94,7 +94,7 @@ def test_a_sample_in_every_line_is_summed_at_home_and_then_in_stages(table, monk
     rows = [("control", f"line{i}", "g", 0.0) for i in range(60)]
     cells = table(rows, "sample_key string, cell_line string, gene string, observed double")
     with TiledCells(cells, home_cells=5) as tiles:
-        evidence = tiles.survey(lambda tile: tile.evidence(SAMPLE, tile.observed.sum(axis=1)))
+        evidence = tiles.scan(lambda tile: tile.evidence(SAMPLE, tile.observed.sum(axis=1)))
         assert evidence.count() == tiles.n_homes == 12
         ((homes, (n_rows, n_cells)),) = rows_of(tiles.pool(evidence, count_rows_and_cells).select("homes", "numbers"))
     assert n_rows <= 3 and n_cells == 60 and homes == list(range(12))
