@@ -3,3 +3,9 @@
 Each operator reads only the columns it names, so further columns never clash with its own. `jobs` applies
 them to stored tables. Nothing else in the library depends on this subpackage.
 """
+
+from perturbspark import errors
+from perturbspark.runtime import ship_with_tasks
+
+# Settings travel with the tasks, and refer to the errors that they raise.
+ship_with_tasks(errors.__name__)
