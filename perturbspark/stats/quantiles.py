@@ -77,15 +77,23 @@ def search_quantiles(values: DataFrame, levels: Levels, *also: Column) -> DataFr
     extents = values.groupBy("group").agg(
         F.count("*").alias("n_values"), *also, F.min("value").alias("low"), F.max("value").alias("high")
     )
-    extents = materialize(extents)
-    ranks = F.array([end(_position(level)) for level in levels.values() for end in (F.floor, F.ceil)])
-    ranges = extents.select("group", "low", "high", F.lit(0).alias("n_below"), F.array_distinct(ranks).alias("ranks"))
+    return quantiles_near(values, levels, materialize(extents))
+
+
+def quantiles_near(values: DataFrame, levels: Levels, guesses: DataFrame) -> DataFrame:
+    """Replace the range `low` to `high` of `guesses`, which has each `group` and its `n_values`, by the quantiles.
+
+    The result is exact wherever the range lies. If it is narrow and holds the quantiles, one scan finds them.
+    """
+    ranks = F.array_distinct(F.array([end(_position(level)) for level in levels.values() for end in (F.floor, F.ceil)]))
+    ranges = guesses.select("group", "low", "high", F.lit(None).cast("long").alias("n_below"), ranks.alias("ranks"))
+    ranges = materialize(_narrow(values, ranges))
     undecided = F.col("low") < F.col("high")
     while not ranges.where(undecided).isEmpty():
         ranges = materialize(ranges.where(~undecided).unionByName(_narrow(values, ranges.where(undecided))))
     found = ranges.withColumn("rank", F.explode("ranks")).groupBy("group")
     found = found.agg(F.map_from_entries(F.collect_list(F.struct("rank", "low"))).alias("sorted"))
-    return extents.join(found, "group").withColumns(_interpolate(levels)).drop("low", "high", "sorted")
+    return guesses.join(found, "group").withColumns(_interpolate(levels)).drop("low", "high", "sorted")
 
 
 def _finite_values(rows: DataFrame, value: str) -> DataFrame:
@@ -119,20 +127,34 @@ def _sort_groups(values: DataFrame, by: Sequence[str], levels: Levels, also: Seq
 
 
 def _narrow(values: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Replace each range `[low, high]`, which has `n_below` values under it, by the bins that hold its `ranks`."""
+    """Replace each range `[low, high]`, which has `n_below` values under it, by the bins that hold its `ranks`.
+
+    A range without `n_below` is only a guess, and gets one more bin on each side for all other values. A rank at
+    either end of its bin is known at once.
+    """
     ranges = lookup(ranges)
     value, low, high = F.col("value"), F.col("low"), F.col("high")
-    # Halving avoids overflow; a bin of its own for the top value makes every pass shrink the range.
-    fraction = F.try_divide(value / 2 - low / 2, high / 2 - low / 2)
-    bin_no = F.when(value == high, HISTOGRAM_BINS + 1).otherwise(F.floor(fraction * HISTOGRAM_BINS))
+    # Halving avoids overflow; starting a new bin at the top value makes every pass shrink the range.
+    inner_bin = F.floor(F.try_divide(value / 2 - low / 2, high / 2 - low / 2) * HISTOGRAM_BINS)
+    bin_no = F.when(value < low, -1).when(value >= high, HISTOGRAM_BINS + 1).otherwise(F.zeroifnull(inner_bin))
     earlier = Window.partitionBy("group", "low").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
     bins = (
         values.join(ranges, "group")
-        .where(value.between(low, high))
+        .where(value.between(low, high) | F.col("n_below").isNull())
         .groupBy("group", "low", bin_no.alias("bin"))
         .agg(F.count("*").alias("size"), F.min(value).alias("bin_low"), F.max(value).alias("bin_high"))
         .join(ranges, ["group", "low"])
-        .withColumn("n_below", F.col("n_below") + F.zeroifnull(F.sum("size").over(earlier)))
+        .withColumn("n_below", F.zeroifnull("n_below") + F.zeroifnull(F.sum("size").over(earlier)))
+    )
+
+    def part(first: Column | int, last: Column | int, lowest: str, highest: str) -> Column:
+        held = F.filter("ranks", lambda rank: (rank - F.col("n_below")).between(first, last))
+        return F.struct(F.col(lowest).alias("low"), F.col(highest).alias("high"), "n_below", held.alias("ranks"))
+
+    end = F.col("size") - 1
+    parts = F.array(
+        part(0, 0, "bin_low", "bin_low"),
+        part(1, end - 1, "bin_low", "bin_high"),
+        part(F.greatest(end, F.lit(1)), end, "bin_high", "bin_high"),
     )
-    held = F.filter("ranks", lambda rank: (rank - F.col("n_below")).between(0, F.col("size") - 1))
-    return bins.select("group", "bin_low", "bin_high", "n_below", held).toDF(*ranges.columns).where("size(ranks) > 0")
+    return bins.select("group", F.inline(parts)).where(F.size("ranks") > 0)

@@ -15,7 +15,7 @@ from perturbspark.stats.fdr import adjust_bh
 from perturbspark.stats.fisher import fisher_greater
 from perturbspark.stats.groups import summarize_by_size
 from perturbspark.stats.huber import robust_effect
-from perturbspark.stats.quantiles import box_summary, quantiles
+from perturbspark.stats.quantiles import box_summary, quantiles, quantiles_near
 from perturbspark.stats.welch import one_against_rest
 from tests import brute_force
 from tests.support import by_key
@@ -147,6 +147,16 @@ def test_quantiles_interpolate(table):
     assert by_key(quantiles(values, ["key"], "lfc", levels)) == {"a": approx((4, 1, 9.64, 10))}
 
 
+def test_quantiles_are_exact_however_good_the_guess(table):
+    numbers = [*np.random.default_rng(4).standard_cauchy(395).tolist(), *[0.0] * 5]
+    ranges = [(-0.5, 0.5), (-9e9, -8e9), (50.0, 60.0), (0.0, 0.0), (1.0, -1.0), (-inf, inf), (0.0, nan)]
+    values = table([(group, v) for group in range(len(ranges)) for v in numbers], "group long, value double")
+    rows = [(group, len(numbers), *ends) for group, ends in enumerate(ranges)]
+    guesses = table(rows, "group long, n_values long, low double, high double")
+    found = by_key(quantiles_near(values, {"min": 0, "median": 0.5, "q98": 0.98}, guesses))
+    assert found == dict.fromkeys(range(len(ranges)), approx((400, *np.quantile(numbers, [0, 0.5, 0.98])), rel=1e-12))
+
+
 def fit_effects(table, groups):
     rows = [(key, v, flag) for key, sides in groups.items() for flag, side in zip((False, True), sides) for v in side]
     return by_key(robust_effect(table(rows, "key string, lfc double, hit boolean"), ["key"], "lfc", "hit"))
