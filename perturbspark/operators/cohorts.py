@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from perturbspark.errors import InvalidInputError
@@ -68,10 +68,12 @@ def disease_cohorts(cohorts: DataFrame, min_lines: int = 15) -> DataFrame:
 
 def testable_lines(cohorts: DataFrame, cell_models: DataFrame, min_lines: int = 15) -> DataFrame:
     """All models of the powered diseases. Those without dependency data count as independent."""
-    powered = disease_cohorts(cohorts, min_lines).where("powered").select("primary_disease")
+    dependent, disease = F.col("dependent"), Window.partitionBy("primary_disease")
     return (
-        cell_models.join(powered, "primary_disease", "left_semi")
+        cell_models.dropna(subset=["primary_disease"])
         .join(cohorts.select("model_id", "dependent"), "model_id", "left")
+        .withColumn("n_smaller", F.least(F.count_if(dependent).over(disease), F.count_if(~dependent).over(disease)))
+        .where(F.col("n_smaller") >= min_lines)
         .select("model_id", "primary_disease", F.coalesce("dependent", F.lit(False)).alias("dependent"))
     )
 
