@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from perturbspark.functions.numbers import exact_mean, is_finite
+from perturbspark.runtime import ScratchTable, Workspace
 from perturbspark.stats.activity import score_activity
 from perturbspark.stats.anova import anova_oneway
 from perturbspark.stats.fdr import adjust_bh
@@ -60,7 +61,9 @@ def gene_batch_effects(rows: DataFrame) -> DataFrame:
 
 def drug_gene_signatures(rows: DataFrame) -> DataFrame:
     """Test each drug's values for each gene against those of all other drugs, as one family of tests."""
-    tests = adjust_bh(one_against_rest(rows, ["gene_name"], "drug", "lfc", label="drug"))
+    with Workspace():
+        unadjusted = ScratchTable(one_against_rest(rows, ["gene_name"], "drug", "lfc", label="drug"))
+    tests = adjust_bh(unadjusted)
     return tests.select("drug", *[name for name in tests.columns if name != "drug"])
 
 

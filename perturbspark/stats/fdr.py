@@ -15,14 +15,15 @@ from perturbspark.runtime import ScratchTable, keep, materialize, max_family_tes
 ROWS_PER_SLICE = 1_000_000
 
 
-def adjust_bh(tests: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def adjust_bh(tests: DataFrame | ScratchTable, by: Sequence[str] = ()) -> DataFrame:
     """Add `padj`: the `pval` column adjusted within each family `by`, or over all rows.
 
     Walking a family from its largest p-value down, `padj` is the smallest `p * m / rank` met so far.
     A null or NaN p-value becomes null and does not count towards `m`. Families that fit into a task
-    take one window; beyond that the walk is split over tasks, with the same result.
+    take one window; beyond that the walk is split over tasks, with the same result. Tests that are
+    already in a `ScratchTable` are not stored again; the table is taken over.
     """
-    unordered = keep(ScratchTable(tests))
+    unordered = keep(tests if isinstance(tests, ScratchTable) else ScratchTable(tests))
     tests = unordered.rows.withColumn("pval", nan_to_null("pval"))
     spark = tests.sparkSession
     n_rows, largest = tests.groupBy(*by).count().agg(F.sum("count"), F.max("count")).first()

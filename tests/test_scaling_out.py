@@ -13,7 +13,7 @@ from perturbspark.factors.messages import POSTERIOR, SAMPLE, Pool, as_posterior
 from perturbspark.factors.steps import TILE_FIT, measure_fit
 from perturbspark.factors.tiles import TiledCells
 from perturbspark.operators.joins import lookup
-from perturbspark.plans import annotation, audits, candidates, candidates_sql, expression, expression_sql
+from perturbspark.plans import annotation, audits, candidates, candidates_sql, expression, expression_sql, validation
 from perturbspark.runtime import (
     CHECKPOINT_DIR,
     MAX_FAMILY_TESTS,
@@ -141,6 +141,16 @@ def test_the_copy_of_an_oversized_group_is_freed(spark, sample_data, configure):
     assert all(spark.read.parquet(str(path)).count() <= n_drugs for path in scratch_tables(spark) - before)
 
 
+@pytest.mark.parametrize(
+    "job", [validation.candidate_effects, validation.robust_effects, expression.drug_gene_signatures]
+)
+def test_a_job_keeps_only_the_table_that_its_result_reads(spark, sample_data, job):
+    before = scratch_tables(spark)
+    result = job(spark, sample_data)
+    (kept,) = scratch_tables(spark) - before
+    assert result.count() == spark.read.parquet(str(kept)).count() > 0
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(SettingsError, match=CHECKPOINT_DIR):
