@@ -27,8 +27,8 @@ from perturbspark.runtime import Workspace, ship_with_tasks
 ship_with_tasks(__name__)
 
 STEM_BYTES = 5
-# The log-likelihood ratio that a term needs to be considered; chance gives it to one term in 100,000.
-MIN_TERM_NATS = 9.0
+# Log-likelihood ratios of a term's tie to toxic texts. Chance gives them to about one term in 100,000 and in 4,000.
+STRONG_TERM_NATS, WEAK_TERM_NATS = 9.0, 6.0
 
 _PLAIN_LETTERS = bytes(ord(" ") if chr(byte) in string.punctuation else byte for byte in ASCII_LOWER_CASE)
 
@@ -89,8 +89,9 @@ def fit_toxicity(
         n_examples, n_toxic = examples.agg(F.count("*"), F.count_if(F.col("label") > 0)).first()
         if not n_toxic:
             return ToxicityModel(np.empty(0, np.int64), np.empty(0), np.array([math.inf]))
-        terms = _telling_terms(examples, n_examples, n_toxic, settings.max_terms)
+        terms, is_strong = _telling_terms(examples, n_examples, n_toxic, settings.max_terms)
         features, grades = _collect_features(examples, terms, settings.max_examples)
+    features = _without_needless_terms(features, grades, is_strong)
     weights, thresholds = fit_cumulative_link(features, grades, settings.sparsity)
     if grades.max() == 1 and settings.n_toxic_grades > 1:
         grades = _grade_by_amount(features, weights, grades, settings.n_toxic_grades)
@@ -172,8 +173,8 @@ def _lists_by_owner(owners: np.ndarray, values: np.ndarray | pa.Array, n_texts:
     return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(n_texts + 1)).astype(np.int32), values)
 
 
-def _telling_terms(examples: DataFrame, n_examples: int, n_toxic: int, max_terms: int) -> np.ndarray:
-    """The sorted terms whose texts are toxic far more often than others, by a likelihood-ratio test."""
+def _telling_terms(examples: DataFrame, n_examples: int, n_toxic: int, max_terms: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted terms that a likelihood-ratio test ties to toxic texts, and whether each tie is strong."""
     present = examples.select("label", F.explode(F.array_distinct(_term_lists(F.col("text")))).alias("term"))
     counts = present.groupBy("term").agg(F.count("*").alias("n"), F.count_if(F.col("label") > 0).alias("toxic"))
     n, toxic, base_rate = F.col("n"), F.col("toxic"), n_toxic / (n_examples + 1)
@@ -182,9 +183,20 @@ def _telling_terms(examples: DataFrame, n_examples: int, n_toxic: int, max_terms
         return F.when(observed > 0, observed * F.log(observed / (n * rate))).otherwise(0.0)
 
     scored = counts.withColumn("nats", surprise(toxic, base_rate) + surprise(n - toxic, 1 - base_rate))
-    telling = scored.where((toxic > n * base_rate) & (F.col("nats") >= MIN_TERM_NATS))
-    best = telling.orderBy(F.desc("nats"), "term").limit(max_terms)
-    return np.sort(best.toArrow()["term"].to_numpy())
+    telling = scored.where((toxic > n * base_rate) & (F.col("nats") >= WEAK_TERM_NATS))
+    best = telling.orderBy(F.desc("nats"), "term").limit(max_terms).toArrow().sort_by("term")
+    return best["term"].to_numpy(), best["nats"].to_numpy() >= STRONG_TERM_NATS
+
+
+def _without_needless_terms(features: TermCounts, grades: np.ndarray, is_strong: np.ndarray) -> TermCounts:
+    """Keep a weak term only if several toxic examples have it and no strong one.
+
+    That admits the abuse of a language with few labels, but not the words that stand beside known abuse by chance.
+    """
+    unexplained = (grades > 0) & (features.times(is_strong) == 0)
+    n_explained = np.bincount(features.columns, unexplained[features.rows], len(is_strong))
+    kept = (is_strong | (n_explained > 1))[features.columns]
+    return TermCounts(features.shape, features.rows[kept], features.columns[kept], features.values[kept])
 
 
 def _collect_features(examples: DataFrame, terms: np.ndarray, max_rows: int) -> tuple[TermCounts, np.ndarray]:

@@ -56,6 +56,21 @@ def test_yes_or_no_labels_are_refined_into_grades(docs, table):
     assert means == approx([0, 1, 2, 3], abs=0.3)
 
 
+def test_an_insult_is_learned_from_three_examples(docs, table):
+    rare, clean = range(1000, 1010), range(-1000, 0)
+    more = [(doc_id, prose(doc_id + 5000) + " blorvex" * 4 * (doc_id in rare)) for doc_id in [*rare, *clean]]
+    corpus = docs.select("doc_id", "text").union(table(more, DOCS))
+    truth = {doc_id: int(GRADES.get(doc_id, doc_id in rare) > 0) for doc_id in [*GRADES, *rare, *clean]}
+    labels = [(doc_id, toxic) for doc_id, toxic in truth.items() if doc_id < 400 or doc_id in rare[:3]]
+    scores = score_toxicity(corpus, fit_toxicity(corpus, table(labels, LABELS)))
+    assert dict(rows_of(scores.select("doc_id", "predicted"))) == truth
+
+
+def test_one_toxic_example_is_no_evidence_against_any_word(docs, table):
+    model = fit_toxicity(docs, table([(0, 0), (1, 0), (2, 0), (7, 1)], LABELS))
+    assert rows_of(score_toxicity(docs, model).select("predicted").distinct()) == [(0,)]
+
+
 def test_odd_texts_stay_and_abuse_is_found_anywhere_in_any_spelling(table, cluttered, model):
     harmless = [(None, text) for text in (*ODD_TEXTS, prose(1, 50_000))]
     abusive = [(1, prose(2, 50_000) + " grobnik quirch"), (2, '"GROBNIK!" (Quirch)'), (2, '"GROBNIK!" (Quirch)')]
