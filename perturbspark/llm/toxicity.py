@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from perturbspark.errors import SettingsError
 from perturbspark.llm.descent import descend, sigmoid, sigmoid_column
 from perturbspark.llm.examples import one_label_each, sample_texts
+from perturbspark.llm.minhash import near_duplicates
 from perturbspark.llm.words import ASCII_LOWER_CASE, Words, per_text, span_hashes
 from perturbspark.runtime import Workspace, ship_with_tasks
 
@@ -30,6 +31,8 @@ STEM_BYTES = 5
 # Log-likelihood ratios of a term's tie to toxic texts. Chance gives them to about one term in 100,000 and in 4,000.
 STRONG_TERM_NATS, WEAK_TERM_NATS = 9.0, 6.0
 
+# The shares of a group of near copies add up to 1 only within rounding.
+_ROUNDING_MARGIN = 1e-6
 _PLAIN_LETTERS = bytes(ord(" ") if chr(byte) in string.punctuation else byte for byte in ASCII_LOWER_CASE)
 
 
@@ -37,19 +40,18 @@ _PLAIN_LETTERS = bytes(ord(" ") if chr(byte) in string.punctuation else byte for
 class ToxicitySettings:
     """How the model is fitted.
 
-    It learns from at most `max_examples` labelled documents, and weighs the `max_terms` terms most strongly tied to
-    toxic ones. `sparsity` is the L1 penalty, in nats per unit of weight. Labels that only say 0 or 1 are refined into
+    It learns from at most `max_examples` labelled documents, and weighs every term that is tied to toxic ones.
+    `sparsity` is the L1 penalty, in nats per unit of weight. Labels that only say 0 or 1 are refined into
     `n_toxic_grades` grades above 0; labels with grades of their own are used as they are.
     """
 
     max_examples: int = 20_000
-    max_terms: int = 1024
     n_toxic_grades: int = 3
     sparsity: float = 0.3
     seed: int = 2024
 
     def __post_init__(self) -> None:
-        if min(self.max_examples, self.max_terms, self.n_toxic_grades) < 1 or self.sparsity < 0:
+        if min(self.max_examples, self.n_toxic_grades) < 1 or self.sparsity < 0:
             raise SettingsError("the bounds of the toxicity model must be at least 1, and sparsity not negative")
 
 
@@ -79,23 +81,25 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from `docs` (`doc_id`, `text`) and `labels` (`doc_id` and the column `grade`; 0 is harmless).
 
-    Null and negative labels are ignored, of repeated labels the highest counts, and equal texts count once. Without
-    any toxic example the model calls everything harmless.
+    Null and negative labels are ignored, of repeated labels the highest counts, and equal texts count once. Near
+    copies with the same label share the weight of one example. Without any toxic example the model calls everything
+    harmless.
     """
     graded = one_label_each(labels, grade).where(F.col("label") >= 0)
     sample = sample_texts(docs, graded, settings.max_examples, settings.seed)
     with Workspace() as workspace:
-        examples = workspace.store(sample.groupBy("text").agg(F.max("label").alias("label")))
-        n_examples, n_toxic = examples.agg(F.count("*"), F.count_if(F.col("label") > 0)).first()
+        examples = _weighted_examples(sample, workspace)
+        groups = examples.select("component_id", "label").distinct()
+        n_groups, n_toxic = groups.agg(F.count("*"), F.count_if(F.col("label") > 0)).first()
         if not n_toxic:
             return ToxicityModel(np.empty(0, np.int64), np.empty(0), np.array([math.inf]))
-        terms, is_strong = _telling_terms(examples, n_examples, n_toxic, settings.max_terms)
-        features, grades = _collect_features(examples, terms, settings.max_examples)
-    features = _without_needless_terms(features, grades, is_strong)
-    weights, thresholds = fit_cumulative_link(features, grades, settings.sparsity)
+        terms, is_strong = _telling_terms(examples, n_groups, n_toxic)
+        features, grades, shares = _collect_features(examples, terms, settings.max_examples)
+    features = _without_needless_terms(features, grades, shares, is_strong)
+    weights, thresholds = fit_cumulative_link(features, grades, settings.sparsity, shares)
     if grades.max() == 1 and settings.n_toxic_grades > 1:
-        grades = _grade_by_amount(features, weights, grades, settings.n_toxic_grades)
-        weights, thresholds = fit_cumulative_link(features, grades, settings.sparsity)
+        grades = _grade_by_amount(features, weights, grades, shares, settings.n_toxic_grades)
+        weights, thresholds = fit_cumulative_link(features, grades, settings.sparsity, shares)
     return ToxicityModel(terms[weights > 0], weights[weights > 0], thresholds)
 
 
@@ -173,34 +177,52 @@ def _lists_by_owner(owners: np.ndarray, values: np.ndarray | pa.Array, n_texts:
     return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(n_texts + 1)).astype(np.int32), values)
 
 
-def _telling_terms(examples: DataFrame, n_examples: int, n_toxic: int, max_terms: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted terms that a likelihood-ratio test ties to toxic texts, and whether each tie is strong."""
-    present = examples.select("label", F.explode(F.array_distinct(_term_lists(F.col("text")))).alias("term"))
-    counts = present.groupBy("term").agg(F.count("*").alias("n"), F.count_if(F.col("label") > 0).alias("toxic"))
-    n, toxic, base_rate = F.col("n"), F.col("toxic"), n_toxic / (n_examples + 1)
+def _weighted_examples(sample: DataFrame, workspace: Workspace) -> DataFrame:
+    """Each distinct `text` with its `label`, its group of near copies `component_id`, and its `share` of one example.
+
+    Copies with different labels stay separate examples, as the few words between them are the best evidence there is.
+    """
+    distinct = sample.groupBy("text").agg(F.max("label").alias("label"))
+    texts = workspace.store(distinct.withColumn("doc_id", F.xxhash64("text")))
+    members = near_duplicates(texts).join(texts.select("doc_id", "label"), "doc_id")
+    groups = members.groupBy("component_id", "label").agg((1 / F.count("*")).alias("share"))
+    # The bound of the sample allows both broadcasts.
+    shares = members.join(F.broadcast(groups), ["component_id", "label"]).select("doc_id", "component_id", "share")
+    return texts.join(F.broadcast(workspace.store(shares)), "doc_id")
+
+
+def _telling_terms(examples: DataFrame, n_groups: int, n_toxic: int) -> tuple[np.ndarray, np.ndarray]:
+    """All terms, sorted, that a likelihood-ratio test ties to toxic texts, and whether each tie is strong."""
+    present = examples.select("label", "share", F.explode(F.array_distinct(_term_lists(F.col("text")))).alias("term"))
+    toxic_share = F.when(F.col("label") > 0, F.col("share")).otherwise(0.0)
+    counts = present.groupBy("term").agg(F.sum("share").alias("n"), F.sum(toxic_share).alias("toxic"))
+    n, toxic, base_rate = F.col("n"), F.col("toxic"), n_toxic / (n_groups + 1)
 
     def surprise(observed: Column, rate: float) -> Column:
         return F.when(observed > 0, observed * F.log(observed / (n * rate))).otherwise(0.0)
 
     scored = counts.withColumn("nats", surprise(toxic, base_rate) + surprise(n - toxic, 1 - base_rate))
-    telling = scored.where((toxic > n * base_rate) & (F.col("nats") >= WEAK_TERM_NATS))
-    best = telling.orderBy(F.desc("nats"), "term").limit(max_terms).toArrow().sort_by("term")
-    return best["term"].to_numpy(), best["nats"].to_numpy() >= STRONG_TERM_NATS
+    telling = scored.where((toxic > n * base_rate) & (F.col("nats") >= WEAK_TERM_NATS)).toArrow().sort_by("term")
+    return telling["term"].to_numpy(), telling["nats"].to_numpy() >= STRONG_TERM_NATS
 
 
-def _without_needless_terms(features: TermCounts, grades: np.ndarray, is_strong: np.ndarray) -> TermCounts:
+def _without_needless_terms(
+    features: TermCounts, grades: np.ndarray, shares: np.ndarray, is_strong: np.ndarray
+) -> TermCounts:
     """Keep a weak term only if several toxic examples have it and no strong one.
 
     That admits the abuse of a language with few labels, but not the words that stand beside known abuse by chance.
     """
     unexplained = (grades > 0) & (features.times(is_strong) == 0)
-    n_explained = np.bincount(features.columns, unexplained[features.rows], len(is_strong))
-    kept = (is_strong | (n_explained > 1))[features.columns]
+    n_explained = np.bincount(features.columns, (shares * unexplained)[features.rows], len(is_strong))
+    kept = (is_strong | (n_explained > 1 + _ROUNDING_MARGIN))[features.columns]
     return TermCounts(features.shape, features.rows[kept], features.columns[kept], features.values[kept])
 
 
-def _collect_features(examples: DataFrame, terms: np.ndarray, max_rows: int) -> tuple[TermCounts, np.ndarray]:
-    """The counts and grades of the examples, which is at most one number per example and term."""
+def _collect_features(
+    examples: DataFrame, terms: np.ndarray, max_rows: int
+) -> tuple[TermCounts, np.ndarray, np.ndarray]:
+    """The counts, grades and shares of the examples, which is one number for each of `terms` that an example has."""
 
     def count_terms(texts: pa.Array) -> pa.Array:
         counts = TermCounts.of(*_terms(texts), len(texts), terms)
@@ -208,22 +230,33 @@ def _collect_features(examples: DataFrame, terms: np.ndarray, max_rows: int) ->
         return _lists_by_owner(counts.rows, cells, len(texts))
 
     counted = per_text(count_terms, "array<struct<term long, value double>>", F.col("text")).alias("cells")
-    table = examples.select("label", counted, F.xxhash64("text").alias("key")).orderBy("key").limit(max_rows).toArrow()
+    table = examples.select("label", "share", counted, "doc_id").orderBy("doc_id").limit(max_rows).toArrow()
     lists = table["cells"].combine_chunks()
     parts = [part.to_numpy() for part in (lists.value_parent_indices(), *lists.flatten().flatten())]
-    return TermCounts((len(table), len(terms)), *parts), table["label"].to_numpy()
+    return TermCounts((len(table), len(terms)), *parts), table["label"].to_numpy(), table["share"].to_numpy()
 
 
-def _grade_by_amount(features: TermCounts, weights: np.ndarray, labels: np.ndarray, n_grades: int) -> np.ndarray:
+def _grade_by_amount(
+    features: TermCounts, weights: np.ndarray, labels: np.ndarray, shares: np.ndarray, n_grades: int
+) -> np.ndarray:
     """Split the toxic examples into equally large grades by how often they use the terms that mark them as toxic."""
     uses = np.rint(np.expm1(features.values)) * (weights[features.columns] > 0)
     amounts = np.bincount(features.rows, uses, features.shape[0])
-    cuts = np.unique(np.quantile(amounts[labels > 0], np.arange(1, n_grades) / n_grades, method="lower"))
+    toxic = np.flatnonzero(labels > 0)
+    rising = toxic[np.argsort(amounts[toxic])]
+    n_so_far = np.cumsum(shares[rising])
+    ranks = np.arange(1, n_grades) / n_grades * (n_so_far[-1] - 1)
+    cuts = np.unique(amounts[rising[np.searchsorted(n_so_far, ranks + _ROUNDING_MARGIN)]])
     return np.where(labels > 0, 1 + np.searchsorted(cuts, amounts), 0)
 
 
-def fit_cumulative_link(features: TermCounts, grades: np.ndarray, sparsity: float) -> tuple[np.ndarray, np.ndarray]:
-    """The non-negative weights and rising thresholds that maximise the L1-penalised likelihood of the grades."""
+def fit_cumulative_link(
+    features: TermCounts, grades: np.ndarray, sparsity: float, shares: np.ndarray | float = 1.0
+) -> tuple[np.ndarray, np.ndarray]:
+    """The non-negative weights and rising thresholds that maximise the L1-penalised likelihood of the grades.
+
+    `shares` says how much of an example each row counts for.
+    """
     n_terms, n_thresholds = features.shape[1], int(grades.max())
 
     def thresholds_of(point: np.ndarray) -> np.ndarray:
@@ -234,10 +267,10 @@ def fit_cumulative_link(features: TermCounts, grades: np.ndarray, sparsity: floa
         evidence = features.times(point[:n_terms])
         below, above = sigmoid(edges[grades] - evidence), sigmoid(evidence - edges[grades + 1])
         squeeze = (1 / np.expm1(np.minimum(np.diff(edges), 500)))[grades]
-        by_edge = np.bincount(grades, below + squeeze, len(edges))
-        by_edge -= np.bincount(grades + 1, above + squeeze, len(edges))
+        by_edge = np.bincount(grades, shares * (below + squeeze), len(edges))
+        by_edge -= np.bincount(grades + 1, shares * (above + squeeze), len(edges))
         by_gap = np.cumsum(by_edge[-2:0:-1])[::-1]
-        return np.concatenate([features.transposed_times(above - below) + sparsity, by_gap])
+        return np.concatenate([features.transposed_times(shares * (above - below)) + sparsity, by_gap])
 
     # A point holds the weights, the first threshold and the gaps to the next ones, so order is a simple bound.
     floor = np.concatenate([np.zeros(n_terms), [-np.inf], np.full(n_thresholds - 1, 0.01)])

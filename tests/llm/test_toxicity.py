@@ -66,6 +66,28 @@ def test_an_insult_is_learned_from_three_examples(docs, table):
     assert dict(rows_of(scores.select("doc_id", "predicted"))) == truth
 
 
+def test_every_insult_of_a_large_vocabulary_is_learned(table):
+    # Made up for the test: 1,100 insults, each the only word of six toxic texts that differ in punctuation.
+    insults = [f"z{number}" for number in range(1100)]
+    toxic = [insult + "!" * n_marks for insult in insults for n_marks in range(1, 7)]
+    texts = [*toxic, *(f"{number} fine" for number in range(13_000))]
+    labels = table([(doc_id, int(doc_id < len(toxic))) for doc_id in range(len(texts))], LABELS)
+    model = fit_toxicity(table(list(enumerate(texts)), DOCS), labels)
+    assert drop_toxic(table(list(enumerate(insults)), DOCS), model).count() == 0
+
+
+def test_near_copies_of_one_long_toxic_text_do_not_crowd_out_other_abuse(docs, table):
+    # Made up for the test: ordinary words that only the copied text has.
+    ordinary = " ".join(f"w{number}" for number in range(1500))
+    copies = [(doc_id, f"{ordinary} grobnik quirch {doc_id}") for doc_id in range(1000, 1300)]
+    labels = [(doc_id, min(grade, 1)) for doc_id, grade in GRADES.items() if doc_id < 400]
+    labels += [(doc_id, 1) for doc_id, _ in copies]
+    model = fit_toxicity(docs.select("doc_id", "text").union(table(copies, DOCS)), table(labels, LABELS))
+    unseen = docs.where("doc_id >= 400").select("doc_id", "text").union(table([(-1, ordinary)], DOCS))
+    rows = score_toxicity(unseen, model).collect()
+    assert sum(row.predicted != (GRADES.get(row.doc_id, 0) > 0) for row in rows) == 0
+
+
 def test_one_toxic_example_is_no_evidence_against_any_word(docs, table):
     model = fit_toxicity(docs, table([(0, 0), (1, 0), (2, 0), (7, 1)], LABELS))
     assert rows_of(score_toxicity(docs, model).select("predicted").distinct()) == [(0,)]
