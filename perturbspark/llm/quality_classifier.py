@@ -4,6 +4,9 @@ Unlabelled text is a mixture of good and bad. Given the share of good text, the
 the risk on the mixture minus that share of the risk on trusted text. The model minimises the total while keeping
 that difference from going negative (Kiryo et al. 2017). The prior is the best-bin estimate of Garg et al. (2021).
 
+Only the trusted documents are sampled. The shapes of all documents are stored once, and each step of the fit sums
+over them on Spark. The steps are Newton's, so that a few dozen such passes are enough.
+
 The score is additive in piecewise-linear functions of the text's shape, and depends on nothing but the text.
 """
 
@@ -11,7 +14,10 @@ from __future__ import annotations
 
 import math
 import string
+import warnings
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +25,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perturbspark.errors import SettingsError
-from perturbspark.llm.descent import descend, sigmoid
+from perturbspark.llm.descent import sigmoid
 from perturbspark.llm.examples import sample_texts
 from perturbspark.llm.signals import count_shapes
 from perturbspark.llm.words import Words, per_text
-from perturbspark.runtime import run_together, ship_with_tasks
+from perturbspark.runtime import Workspace, run_together, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -32,10 +38,14 @@ CHARACTER_CLASSES = (string.digits, string.punctuation, ".", ",", "!?")
 WORD_LENGTH_BINS = (2, 4, 7, 11, 16, 25)
 KNOTS = np.array([0.0, 0.1, 0.2, 0.35, 0.5, 0.65, 0.8, 0.9, 1.0])
 
+# A fit has settled when its next step would change the mean loss by less than this.
+_SETTLED_NATS = 1e-6
+_MAX_PASSES = 200
+
 
 @dataclass(frozen=True)
 class QualitySettings:
-    """How the model is fitted: on at most `max_examples` trusted and as many unlabelled documents.
+    """How the model is fitted: on at most `max_examples` trusted documents, against all unlabelled ones.
 
     `prior` is the share of good documents in the corpus; it is estimated if not given.
     """
@@ -68,24 +78,25 @@ class QualityModel:
 
 
 def fit_quality(docs: DataFrame, trusted: DataFrame, settings: QualitySettings = QualitySettings()) -> QualityModel:
-    """Learn what sets the `trusted` documents (`doc_id`) apart from a sample of all `docs` (`doc_id`, `text`).
+    """Learn what sets the `trusted` documents (`doc_id`) apart from all `docs` (`doc_id`, `text`).
 
     Null ids take no part, and an id listed twice counts once. With fewer than two trusted documents there is no
     evidence against any text, and the model keeps all that have a word.
     """
+    half = F.pmod(F.xxhash64("doc_id", F.lit(settings.seed + 1)), F.lit(2)).alias("half")
+    shapes = docs.where(F.col("doc_id").isNotNull()).select(_shape_column(F.col("text")).alias("shape"), half)
 
-    def shapes_of(eligible: DataFrame, seed: int) -> np.ndarray:
-        sample = sample_texts(docs, eligible.select("doc_id").distinct(), settings.max_examples, seed)
+    def trusted_shapes() -> np.ndarray:
+        sample = sample_texts(docs, trusted.select("doc_id").distinct(), settings.max_examples, settings.seed)
         return _collect_shapes(sample, settings.max_examples)
 
-    positive, unlabelled = run_together(
-        docs.sparkSession, lambda: shapes_of(trusted, settings.seed), lambda: shapes_of(docs, settings.seed + 1)
-    )
-    if min(len(positive), len(unlabelled)) < 2:
-        return QualityModel(None, 1.0)
-    positive, unlabelled = _ramps(positive), _ramps(unlabelled)
-    prior = settings.prior or estimate_prior(positive, unlabelled)
-    return QualityModel(minimise_risk(positive, unlabelled, prior), prior)
+    with Workspace() as workspace:
+        positive, unlabelled = run_together(docs.sparkSession, trusted_shapes, lambda: workspace.store(shapes))
+        if len(positive) < 2:
+            return QualityModel(None, 1.0)
+        positive = _ramps(positive)
+        prior = settings.prior or estimate_prior(positive, unlabelled)
+        return QualityModel(minimise_risk(positive, unlabelled, prior), prior)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, keep_from: float = KEEP_FROM) -> DataFrame:
@@ -102,59 +113,145 @@ def drop_low_quality(docs: DataFrame, model: QualityModel, keep_from: float = KE
     return docs.where(model.score(F.col("text")) >= keep_from)
 
 
-def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray, confidence: float = 0.9) -> float:
-    """The share of positives among the unlabelled feature rows.
+def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray | DataFrame, confidence: float = 0.9) -> float:
+    """The share of positives among the unlabelled rows: feature rows, or a table of each one's `shape` and `half`.
 
-    Half of the rows train a model to tell the two samples apart. Above a high enough score the other half holds
-    only positives, so the ratio of the two samples' shares there is the prior. The cut with the lowest upper
-    confidence bound on that ratio is used. The estimate is then lowered by two standard errors, because too high
-    a prior makes bad text pass, while too low a one only takes a little off the scores of good text.
+    Each half of the rows trains a model to tell the two sets apart, which then scores the other half. Above a high
+    enough score there are only positives, so the ratio of the two sets' shares there is the prior. The cut with the
+    lowest upper confidence bound on that ratio is used. The estimate is then lowered by two standard errors, because
+    too high a prior makes bad text pass, while too low a one only takes a little off the scores of good text. The
+    error is that of comparing two samples, so the positives' part of it remains however large the corpus is.
     """
-    known, mixed = positive[::2].copy(), unlabelled[::2].copy()
+    width = positive.shape[1]
+
+    def both_losses(point: np.ndarray) -> tuple[_Loss, None]:
+        models = point.reshape(2, width)
+
+        def by_half(rows: np.ndarray, halves: np.ndarray) -> np.ndarray:
+            return 2 * np.concatenate([_loss_sums(rows[halves == half], models[half]) for half in (0, 1)])
+
+        means = (_mean_over(unlabelled, by_half)[0] + _mean_over(-positive, by_half)[0]).reshape(2, -1)
+        first, second = (_Loss.of(mean, width) for mean in means)
+        apart = np.zeros((width, width))
+        curvature = np.block([[first.curvature, apart], [apart, second.curvature]])
+        return _Loss(first.value + second.value, np.append(first.slope, second.slope), curvature), None
+
+    models = _minimise(both_losses, np.tile(_shrinkage(width, len(positive) / 2), 2)).reshape(2, width)
 
-    def gradient(weights: np.ndarray) -> np.ndarray:
-        pull = _mean_row(mixed, sigmoid(mixed @ weights)) - _mean_row(known, sigmoid(-(known @ weights)))
-        return pull + _shrinkage(weights, len(known))
+    def held_out_scores(rows: np.ndarray, halves: np.ndarray) -> np.ndarray:
+        # Rounded, so that equal rows tie in whichever batch they are scored.
+        return np.where(halves == 0, rows @ models[1], rows @ models[0]).round(8)
 
-    weights = descend(gradient, np.zeros(known.shape[1]), n_steps=200, rate=0.1)
-    cuts, others = np.sort(positive[1::2] @ weights), np.sort(unlabelled[1::2] @ weights)
+    cuts = np.sort(held_out_scores(positive, np.arange(len(positive)) % 2))
+
+    def histogram(rows: np.ndarray, halves: np.ndarray) -> np.ndarray:
+        return np.bincount(np.searchsorted(cuts, held_out_scores(rows, halves), side="right"), minlength=len(cuts) + 1)
+
+    between_cuts, n_unlabelled = _mean_over(unlabelled, histogram)
     positives_above = 1 - np.searchsorted(cuts, cuts) / len(cuts)
-    unlabelled_above = 1 - np.searchsorted(others, cuts) / len(others)
-    slack = sum(math.sqrt(math.log(4 / (1 - confidence)) / (2 * n)) for n in (len(cuts), len(others)))
+    unlabelled_above = np.maximum(1 - np.cumsum(between_cuts)[:-1], 0)
+    slack = sum(math.sqrt(math.log(4 / (1 - confidence)) / (2 * n)) for n in (len(cuts), n_unlabelled))
     best = np.argmin((unlabelled_above + slack) / positives_above)
     share = unlabelled_above[best]
-    cautious = share - 2 * math.sqrt(share * (1 - share) / len(others))
-    return float(np.clip(cautious / positives_above[best], 1 / len(others), 1.0))
+    cautious = share - 2 * math.sqrt(share * (1 - share) * (1 / n_unlabelled + 1 / len(cuts)))
+    return float(np.clip(cautious / positives_above[best], 1 / n_unlabelled, 1.0))
 
 
-def minimise_risk(positive: np.ndarray, unlabelled: np.ndarray, prior: float) -> np.ndarray:
+def minimise_risk(positive: np.ndarray, unlabelled: np.ndarray | DataFrame, prior: float) -> np.ndarray:
     """Linear weights that minimise the non-negative positive-unlabelled risk under the logistic loss.
 
-    Whenever the estimated risk on negatives falls below zero, which only overfitting can cause, the step raises it
-    again instead of lowering it.
+    The estimated risk on negatives is kept from falling below zero, which only overfitting can cause: the total
+    must stay at least the risk on positives. `unlabelled` is as in `estimate_prior`.
     """
+    width, pull = positive.shape[1], prior * positive.mean(axis=0)
+
+    def risks(weights: np.ndarray) -> tuple[_Loss, _Loss]:
+        mixed = _Loss.of(_mean_over(unlabelled, lambda rows, _: _loss_sums(rows, weights))[0], width)
+        total = _Loss(mixed.value - pull @ weights, mixed.slope - pull, mixed.curvature)
+        return total, _Loss.of(prior * _loss_sums(-positive, weights) / len(positive), width)
+
+    return _minimise(risks, _shrinkage(width, len(positive)))
+
+
+class _Loss(NamedTuple):
+    """A loss at some weights, with its first and second derivatives."""
 
-    def gradient(weights: np.ndarray) -> np.ndarray:
-        on_positive, on_unlabelled = positive @ weights, unlabelled @ weights
-        negative_risk = np.logaddexp(0, on_unlabelled).mean() - prior * np.logaddexp(0, on_positive).mean()
-        positives_as_negative = prior * _mean_row(positive, sigmoid(on_positive))
-        of_negatives = _mean_row(unlabelled, sigmoid(on_unlabelled)) - positives_as_negative
-        if negative_risk < 0:
-            return -of_negatives
-        of_positives = positives_as_negative - prior * positive_centre
-        return of_positives + of_negatives + _shrinkage(weights, len(positive))
+    value: float
+    slope: np.ndarray
+    curvature: np.ndarray
 
-    positive_centre = positive.mean(axis=0)
-    return descend(gradient, np.zeros(positive.shape[1]), n_steps=500, rate=0.05)
+    @classmethod
+    def of(cls, flat: np.ndarray, width: int) -> _Loss:
+        """Unpack the layout of `_loss_sums`."""
+        return cls(flat[0], flat[1 : width + 1], flat[width + 1 :].reshape(width, width))
 
 
-def _mean_row(rows: np.ndarray, factors: np.ndarray) -> np.ndarray:
-    return factors @ rows / len(rows)
+def _loss_sums(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The logistic loss of calling all rows negative, and its first and second derivatives, as one flat array."""
+    scores = rows @ weights
+    chances = sigmoid(scores)
+    scaled = rows * np.sqrt(chances * (1 - chances))[:, None]
+    return np.concatenate([[np.logaddexp(0, scores).sum()], chances @ rows, (scaled.T @ scaled).ravel()])
 
 
-def _shrinkage(weights: np.ndarray, n_rows: int) -> np.ndarray:
-    """The gradient of a standard normal prior on every weight but the last, which is the intercept."""
-    return np.append(weights[:-1], 0.0) / n_rows
+def _mean_over(
+    rows: np.ndarray | DataFrame, sums_of: Callable[[np.ndarray, np.ndarray], np.ndarray]
+) -> tuple[np.ndarray, int]:
+    """The mean over all rows of what `sums_of` adds up for some feature rows and their halves, and the row count."""
+    if isinstance(rows, np.ndarray):
+        return sums_of(rows, np.arange(len(rows)) % 2) / len(rows), len(rows)
+
+    def sum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = None
+        for batch in filter(len, batches):
+            features = _ramps(batch["shape"].flatten().to_numpy().reshape(len(batch), -1))
+            part = np.append(sums_of(features, batch["half"].to_numpy()), float(len(batch)))
+            sums = part if sums is None else sums + part
+        if sums is not None:
+            yield pa.record_batch({"place": np.arange(len(sums)), "part": sums})
+
+    parts = rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+    by_place = parts.mapInArrow(sum_batches, "place long, part double").groupBy("place")
+    totals = by_place.agg(F.sum("part").alias("total")).toArrow().sort_by("place")["total"].to_numpy()
+    return totals[:-1] / totals[-1], int(totals[-1])
+
+
+def _minimise(losses: Callable[[np.ndarray], tuple[_Loss, _Loss | None]], shrinkage: np.ndarray) -> np.ndarray:
+    """Minimise a convex loss plus a ridge penalty by damped Newton steps.
+
+    `losses` gives the loss and, optionally, a floor that it must not fall below. A step that would cross the floor
+    is bent to end on it, and `push` is the Lagrange multiplier of that.
+    """
+
+    def merit(point: np.ndarray, loss: _Loss, floor: _Loss | None) -> float:
+        return loss.value + shrinkage @ point**2 / 2 - (push * (loss.value - floor.value) if floor else 0)
+
+    point, push, step = np.zeros(len(shrinkage)), 0.0, None
+    loss, floor = losses(point)
+    for _ in range(_MAX_PASSES):
+        if step is None:
+            curvature = max(1 - push, 0) * loss.curvature + (push * floor.curvature if floor else 0)
+            curvature = curvature + np.diag(shrinkage + 1e-9)
+            step = -np.linalg.solve(curvature, loss.slope + shrinkage * point)
+            if floor:
+                rise = loss.slope - floor.slope
+                away = np.linalg.solve(curvature, rise)
+                push = max(floor.value - loss.value - rise @ step, 0) / (rise @ away + 1e-12)
+                step = step + push * away
+        if step @ curvature @ step < _SETTLED_NATS:
+            return point + step
+        tried = losses(point + step)
+        if merit(point + step, *tried) < merit(point, loss, floor):
+            point, (loss, floor), step = point + step, tried, None
+        else:
+            step = step / 2
+    warnings.warn(f"the quality model has not settled after {_MAX_PASSES} passes", RuntimeWarning, stacklevel=2)
+    return point
+
+
+def _shrinkage(width: int, n_rows: float) -> np.ndarray:
+    """The curvature of a standard normal prior on every weight but the last, which is the intercept."""
+    return np.append(np.ones(width - 1), 0.0) / n_rows
 
 
 def _shape(words: Words) -> np.ndarray:
@@ -183,10 +280,13 @@ def _ramps(shapes: np.ndarray) -> np.ndarray:
     return np.column_stack([ramps.reshape(len(shapes), -1), np.ones(len(shapes))])
 
 
-def _collect_shapes(sample: DataFrame, max_rows: int) -> np.ndarray:
+def _shape_column(text: Column) -> Column:
     def as_lists(texts: pa.Array) -> pa.Array:
         return pa.array(list(_shape(Words.of(texts))), pa.list_(pa.float64()))
 
-    shape = per_text(as_lists, "array<double>", F.col("text"))
-    keyed = sample.select(shape.alias("shape"), F.xxhash64("doc_id", "text").alias("key"))
+    return per_text(as_lists, "array<double>", text)
+
+
+def _collect_shapes(sample: DataFrame, max_rows: int) -> np.ndarray:
+    keyed = sample.select(_shape_column(F.col("text")).alias("shape"), F.xxhash64("doc_id", "text").alias("key"))
     return np.array(keyed.orderBy("key").limit(max_rows).toArrow()["shape"].to_numpy().tolist())

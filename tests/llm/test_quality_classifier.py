@@ -10,6 +10,7 @@ from pytest import approx
 from perturbspark.llm import jobs
 from perturbspark.llm.examples import is_held_out, sample_texts
 from perturbspark.llm.quality_classifier import (
+    QualitySettings,
     drop_low_quality,
     estimate_prior,
     fit_quality,
@@ -36,6 +37,22 @@ def test_unseen_documents_are_told_apart_without_a_negative_label(docs, model):
     assert np.mean([row.predicted == (row.doc_id % 4 > 0) for row in rows]) > 0.99
 
 
+def test_junk_too_rare_to_be_sampled_is_learned(table):
+    settings = QualitySettings(max_examples=300)
+    good = table([(i, prose(i, 40 + i % 200)) for i in range(1600)], DOCS)
+    drawn = {row.doc_id for row in sample_texts(good, good.select("doc_id"), 300, settings.seed + 1).collect()}
+    rare = [i for i in range(800, 1600) if i not in drawn][:80]
+    # Corrupted text made up for the test: digits stand in for vowels.
+    corrupted = F.when(F.col("doc_id").isin(rare), F.translate("text", "aeiou", "43107")).otherwise(F.col("text"))
+    docs = good.withColumn("text", corrupted)
+    trusted = sample_texts(docs, docs.where("doc_id < 800").select("doc_id"), 300, settings.seed)
+    model, unbounded = fit_quality(docs, trusted, settings), fit_quality(docs, trusted)
+    kept, expected = ({row.doc_id for row in drop_low_quality(docs, fit).collect()} for fit in (model, unbounded))
+    assert len(kept & set(rare)) == len(expected & set(rare)) < len(rare)
+    assert kept == expected and len(kept - set(rare)) == 1520
+    assert model.prior == approx(unbounded.prior) and model.weights == approx(unbounded.weights, abs=1e-6)
+
+
 def test_odd_rows_get_a_score_and_keep_their_columns(table, cluttered, model):
     rows = [(None, prose(1)), (1, prose(2, 50_000)), (1, prose(2, 50_000)), (2, None), (3, ""), (4, junk(4))]
     docs = cluttered(table(rows, DOCS))
