@@ -2,8 +2,9 @@
 
 Equal vectors are merged first. The distinct vectors of each label are dealt into shards of bounded size, so a label
 with most of the rows becomes many tasks. Each shard is indexed once, and every vector queries every shard of its
-label. Before a task searches, it measures its recall on a sample against brute force and widens its beam until the
-audit passes. It returns only link counts and a spanning forest, never the pairs, and the forests are then united.
+label. A task takes two shards and searches each for the vectors of the other, so a pair counts if either end finds
+it. Before it searches, it measures its recall of true links against brute force and widens its beam until the audit
+passes. It returns only link counts and a spanning forest, never the pairs, and the forests are then united.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perturbspark.errors import SettingsError
-from perturbspark.llm.hnsw import SEARCHES_IN_STEP, SmallWorldGraph, pair_products
+from perturbspark.llm.hnsw import NO_NODE, SEARCHES_IN_STEP, SmallWorldGraph, pair_products
 from perturbspark.operators.components import connected_components, merge_roots, with_component
 from perturbspark.operators.joins import lookup
 from perturbspark.runtime import Workspace, ship_with_tasks
@@ -27,7 +28,8 @@ ship_with_tasks(__name__)
 
 # The graph works in single precision, so it is asked for slightly more than the exact check lets through.
 _ROUNDING_MARGIN = 1e-3
-_FINDINGS = "vec_id long, root long, n_links long, beam int, audited_recall double"
+_RECALLS = ("audited_recall", "self_recall")
+_FINDINGS = "vec_id long, root long, n_links long, beam int, audited_recall double, self_recall double"
 
 
 @dataclass(frozen=True)
@@ -35,7 +37,8 @@ class EmbeddingSettings:
     """What counts as a near duplicate, and how the graphs are built and searched.
 
     A shard holds about `shard_size` vectors; a label with `s` shards costs `s` searches per vector, so it should be
-    as large as a task's memory allows. The audit takes `audit_size` queries and as many vectors of the shard.
+    as large as a task's memory allows. The audit takes `audit_size` queries that have true links to other vectors,
+    and as many vectors of the shard, which must find themselves.
     """
 
     min_cosine: float = 0.93
@@ -58,7 +61,9 @@ def near_duplicate_vectors(embeddings: DataFrame, settings: EmbeddingSettings =
 
     Vectors of the same label and length are linked if their cosine, in double precision, reaches the threshold.
     `n_links` counts the other vectors linked directly. `component_id` is the smallest id reachable by links, and only
-    that vector is `kept`. `beam` and `audited_recall` are the widest beam and the lowest recall of its searches.
+    that vector is `kept`. Of its searches, `beam` is the widest beam, `audited_recall` the lowest recall of links
+    between different vectors (null if there were none to find), and `self_recall` the lowest share of vectors that
+    found themselves.
 
     A row links with nothing if its label or id is null, or its vector is null, empty, zero or holds a null or
     non-finite value. A row without an id has no component and is kept. Equal rows count as one vector, and an id with
@@ -78,7 +83,7 @@ def near_duplicate_vectors(embeddings: DataFrame, settings: EmbeddingSettings =
 
         copies = members.join(classes, "fingerprint")
         links = findings.select("vec_id", "root").union(copies.select("vec_id", "class_id"))
-        summary = [F.max("beam").alias("beam"), F.min("audited_recall").alias("audited_recall")]
+        summary = [F.max("beam").alias("beam"), *(F.min(name).alias(name) for name in _RECALLS)]
         per_class = findings.groupBy(F.col("vec_id").alias("class_id")).agg(F.sum("n_links").alias("n_links"), *summary)
         own_links = F.sum(F.col("n_links") + F.col("n_copies") - 1).alias("n_links")
         per_id = copies.join(workspace.store(per_class), "class_id").groupBy("vec_id").agg(own_links, *summary)
@@ -90,7 +95,7 @@ def near_duplicate_vectors(embeddings: DataFrame, settings: EmbeddingSettings =
                 "component_id",
                 F.col("vec_id").eqNullSafe(F.col("component_id")).alias("kept"),
                 "beam",
-                "audited_recall",
+                *_RECALLS,
             )
         )
 
@@ -135,12 +140,11 @@ def _build_index(sharded: DataFrame, settings: EmbeddingSettings) -> DataFrame:
 
 def _search_all_shards(index: DataFrame, settings: EmbeddingSettings) -> DataFrame:
     every_shard = F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1))
-    keys, vector = ("space", "shard", "query_shard"), ("node", "vec_id", "n_copies", "embedding")
-    graphs = index.withColumn("query_shard", every_shard).select(*keys, *vector, "neighbours")
-    queries = index.withColumnRenamed("shard", "query_shard").withColumn("shard", every_shard)
-    queries = queries.select(*keys, *vector).toDF(*keys, *vector)
-    meetings = _spread(graphs, *keys).groupBy(*keys).cogroup(_spread(queries, *keys).groupBy(*keys))
-    return meetings.applyInArrow(lambda shard, asking: _search_shard(shard, asking, settings), _FINDINGS)
+    pair = {"low": F.least("shard", "other"), "high": F.greatest("shard", "other")}
+    keys, vector = ("space", *pair), ("shard", "node", "vec_id", "n_copies", "embedding", "neighbours")
+    guests = index.withColumn("other", every_shard).withColumns(pair).select(*keys, *vector)
+    meetings = _spread(guests, *keys).groupBy(*keys)
+    return meetings.applyInArrow(lambda shards: _search_shards(shards, settings), _FINDINGS)
 
 
 class _Vectors:
@@ -174,9 +178,10 @@ class _ShardSearch:
             linked = products / np.sqrt(queries.squares[rows] * shard.squares[nodes]) >= self._min_cosine
             yield rows[linked], nodes[linked]
 
-    def count_links(self, queries: _Vectors, beam: int) -> np.ndarray:
-        """The number of nodes linked with each query."""
-        return sum(np.bincount(rows, minlength=len(queries.unit)) for rows, _ in self.links(queries, beam))
+    def count_links(self, queries: _Vectors, own_nodes: np.ndarray, beam: int) -> np.ndarray:
+        """The number of nodes linked with each query, apart from its entry in `own_nodes`."""
+        others = (rows[nodes != own_nodes[rows]] for rows, nodes in self.links(queries, beam))
+        return sum(np.bincount(rows, minlength=len(own_nodes)) for rows in others)
 
     def _scan(self, queries: _Vectors, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for first in range(0, len(queries.unit), SEARCHES_IN_STEP):
@@ -184,42 +189,83 @@ class _ShardSearch:
             yield first + rows, nodes
 
 
+def _linked_probes(
+    search: _ShardSearch, queries: pa.Table, own_nodes: np.ndarray, shard_size: int, n_wanted: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The first `n_wanted` queries that brute force links to other vectors, or all there are, and their link counts."""
+    truth = np.zeros(len(queries), np.int64)
+    for first in range(0, len(queries), SEARCHES_IN_STEP):
+        block = slice(first, first + SEARCHES_IN_STEP)
+        truth[block] = search.count_links(_Vectors(queries[block]), own_nodes[block], shard_size)
+        if np.count_nonzero(truth) >= n_wanted:
+            break
+    probes = np.flatnonzero(truth)[:n_wanted]
+    return probes, truth[probes]
+
+
 def _audited_beam(
-    search: _ShardSearch, probes: _Vectors, shard_size: int, settings: EmbeddingSettings
-) -> tuple[int, float]:
-    """The first beam, doubling, with which the probes find enough of their true links on average, and that recall."""
-    truth, beam = search.count_links(probes, shard_size), settings.first_beam
+    search: _ShardSearch, shard: pa.Table, queries: pa.Table, settings: EmbeddingSettings
+) -> tuple[int, float, float]:
+    """The first beam, doubling, that passes the audit, with its recall of true links and that of self-matches.
+
+    The first is NaN if no query has a link to find. The second tests the graph even then.
+    """
+    own_nodes = np.arange(len(queries)) if queries is shard else np.full(len(queries), NO_NODE)
+    probes, truth = _linked_probes(search, queries, own_nodes, len(shard), settings.audit_size)
+    # Node numbers are random, and the last nodes have had the fewest chances to be linked to.
+    last = np.arange(len(shard))[-settings.audit_size :]
+    beam, recall = settings.first_beam, np.nan
     while True:
-        recall = float(np.mean(search.count_links(probes, beam)[truth > 0] / truth[truth > 0]))
-        if recall >= settings.min_recall:
-            return beam, recall
+        found = search.links(_Vectors(shard.take(last)), beam)
+        self_recall = sum(np.count_nonzero(nodes == last[rows]) for rows, nodes in found) / len(last)
+        if len(probes):
+            recall = float(np.mean(search.count_links(_Vectors(queries.take(probes)), own_nodes[probes], beam) / truth))
+        if np.fmin(recall, self_recall) >= settings.min_recall or beam >= len(shard):
+            return beam, recall, self_recall
         beam *= 2
 
 
-def _search_shard(shard: pa.Table, queries: pa.Table, settings: EmbeddingSettings) -> pa.Table:
-    """What the vectors of one shard find in another or in their own, as one row of `_FINDINGS` per vector.
+class _SeenPairs:
+    """One bit for each pair of nodes of two shards, so that its size does not depend on how many are linked."""
 
-    The audit includes vectors of the shard, each of which must at least find itself, so it tests the graph even where
-    true links are rare. A pair is seen from both its ends and counts from the one with the larger id.
+    def __init__(self, n_first: int, n_second: int):
+        self._row_bytes = n_second // 8 + 1
+        self._bits = np.zeros(n_first * self._row_bytes, np.uint8)
+
+    def add(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """Note some distinct pairs, and tell which of them are new."""
+        places, bits = first.astype(np.int64) * self._row_bytes + (second >> 3), (1 << (second & 7)).astype(np.uint8)
+        is_new = (self._bits[places] & bits) == 0
+        np.add.at(self._bits, places[is_new], bits[is_new])
+        return is_new
+
+
+def _search_shards(vectors: pa.Table, settings: EmbeddingSettings) -> pa.Table:
+    """The links between two shards, or within one, as one row of `_FINDINGS` per id.
+
+    A pair is searched from both its ends and counts once, whichever of them find it.
     """
-    shard, queries = shard.sort_by("node"), queries.sort_by("node")
-    search = _ShardSearch(shard, settings.min_cosine)
-    # Node numbers are random, and the last nodes have had the fewest chances to be linked to.
-    samples = [queries.slice(0, settings.audit_size), shard.slice(max(len(shard) - settings.audit_size, 0))]
-    probes = _Vectors(pa.concat_tables([sample.select(["embedding"]) for sample in samples]))
-    beam, recall = _audited_beam(search, probes, len(shard), settings)
-
-    both = pa.concat_tables([rows.select(["vec_id", "n_copies"]) for rows in (queries, shard)])
-    ids, number = np.unique(both["vec_id"].to_numpy(), return_inverse=True)
-    n_copies, n_links, roots = both["n_copies"].to_numpy(), np.zeros(len(ids), np.int64), np.arange(len(ids))
-    for rows, nodes in search.links(_Vectors(queries), beam):
-        nodes = nodes + len(queries)
-        counts_here = number[rows] > number[nodes]
-        rows, nodes = rows[counts_here], nodes[counts_here]
-        np.add.at(n_links, number[rows], n_copies[nodes])
-        np.add.at(n_links, number[nodes], n_copies[rows])
-        roots = merge_roots(roots, number[rows], number[nodes])
-    reported = n_links > 0
-    reported[number[: len(queries)]] = True
-    audit = {"beam": np.full(len(ids), beam, np.int32), "audited_recall": np.full(len(ids), recall)}
-    return pa.table({"vec_id": ids, "root": ids[roots], "n_links": n_links, **audit}).filter(reported)
+    vectors = vectors.sort_by([("shard", "ascending"), ("node", "ascending")])
+    _, starts, sizes = np.unique(vectors["shard"].to_numpy(), return_index=True, return_counts=True)
+    shards = [(start, vectors.slice(start, size)) for start, size in zip(starts, sizes)]
+    ids, number = np.unique(vectors["vec_id"].to_numpy(), return_inverse=True)
+    n_copies, n_links, roots = vectors["n_copies"].to_numpy(), np.zeros(len(ids), np.int64), np.arange(len(ids))
+    beams, recalls = np.zeros(len(ids), np.int32), np.full((len(ids), len(_RECALLS)), np.nan)
+    seen = _SeenPairs(sizes[0], sizes[-1])
+    for (first_node, shard), (first_query, queries) in zip(shards, reversed(shards)):
+        search = _ShardSearch(shard, settings.min_cosine)
+        beam, *audit = _audited_beam(search, shard, queries, settings)
+        asking = number[first_query : first_query + len(queries)]
+        beams[asking], recalls[asking] = np.maximum(beams[asking], beam), np.fmin(recalls[asking], audit)
+        for rows, nodes in search.links(_Vectors(queries), beam):
+            rows, nodes = rows + first_query, nodes + first_node
+            for low, high in ((rows, nodes), (nodes, rows)):
+                in_order = (low < high) & (number[low] != number[high])
+                low, high = low[in_order], high[in_order]
+                is_new = seen.add(low, high - starts[-1])
+                low, high = low[is_new], high[is_new]
+                np.add.at(n_links, number[low], n_copies[high])
+                np.add.at(n_links, number[high], n_copies[low])
+                roots = merge_roots(roots, number[low], number[high])
+    audits = {name: pa.array(values, mask=np.isnan(values)) for name, values in zip(_RECALLS, recalls.T)}
+    return pa.table({"vec_id": ids, "root": ids[roots], "n_links": n_links, "beam": beams, **audits})

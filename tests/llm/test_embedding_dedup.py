@@ -52,6 +52,40 @@ def test_links_and_components_are_those_of_comparing_all_pairs(table, cluttered,
     assert widest > 1 and lowest_recall == 1
 
 
+def rare_pairs(n_random, n_pairs):
+    """Unrelated unit vectors, followed by a partner at a cosine of 0.935 for each of the first `n_pairs`."""
+    chance = np.random.default_rng(1)
+    base, aside = chance.normal(size=(n_random, 32)), chance.normal(size=(n_pairs, 32))
+    base /= np.linalg.norm(base, axis=1, keepdims=True)
+    aside -= base[:n_pairs] * np.sum(aside * base[:n_pairs], axis=1, keepdims=True)
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    return np.vstack([base, 0.935 * base[:n_pairs] + np.sqrt(1 - 0.935**2) * aside]).tolist()
+
+
+@pytest.mark.parametrize("shard_size", [10_000, 500])
+def test_a_pair_is_linked_whichever_end_finds_it(table, shard_size):
+    inexact = EmbeddingSettings(shard_size=shard_size, degree=4, build_beam=8, first_beam=2, min_recall=0.01)
+
+    def linked(sign):
+        rows = table([(sign * i, vector, 1) for i, vector in enumerate(rare_pairs(800, 200))], EMBEDDINGS)
+        result = near_duplicate_vectors(rows, inexact).collect()
+        assert sum(row.n_links for row in result) == 2 * sum(not row.kept for row in result) > 0
+        return {abs(row.vec_id) for row in result if row.n_links}
+
+    assert len(linked(1) ^ linked(-1)) == 0
+
+
+def test_the_audit_measures_rare_links_apart_from_self_matches(table):
+    rows = table([(i, vector, 1) for i, vector in enumerate(rare_pairs(3000, 30))], EMBEDDINGS)
+    inexact = EmbeddingSettings(degree=4, build_beam=8, first_beam=4, min_recall=0.01, audit_size=61)
+    result = near_duplicate_vectors(rows, inexact)
+    n_links, recall = result.selectExpr("sum(n_links)", "min(audited_recall)").first()
+    # All 60 ends of the pairs are probes, and each linked pair was found by one of its ends or by both.
+    n_ends_found = 60 * recall
+    assert n_ends_found == pytest.approx(round(n_ends_found)) and n_links / 2 <= round(n_ends_found) <= n_links
+    assert recall < 1 and 0 < result.selectExpr("min(self_recall)").first()[0] <= 1
+
+
 def test_odd_vectors_link_with_nothing(table):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, nan], [inf, 1.0]] * 2
     rows = [(100 + i, vector, 1) for i, vector in enumerate(odd)]
