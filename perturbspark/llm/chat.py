@@ -4,8 +4,9 @@ Prefix sums of the turns' tokens cut a conversation between turns, each window t
 opens with context: the conversation's system turn and its last few turns. Context is never under the loss mask, so
 every assistant text is a target exactly once.
 
-A conversation is handled in blocks of turn numbers, and the context of a block is copied to it beforehand. Texts are
-therefore shuffled once, and even a huge conversation is spread over many tasks.
+A conversation is handled in blocks of consecutive turns, however they are numbered, and the context of a block is
+copied to it beforehand, so even a huge conversation is spread over many tasks. Texts are shuffled once; only those of
+conversations longer than a block are sorted and stored first, to rank them.
 """
 
 from __future__ import annotations
@@ -18,19 +19,18 @@ from pyspark.sql import functions as F
 
 from perturbspark.errors import SettingsError
 from perturbspark.llm import chat_template as template
-from perturbspark.operators.joins import join_null_safe
+from perturbspark.operators.joins import join_null_safe, lookup
+from perturbspark.runtime import materialize
 
 SYSTEM, ASSISTANT = "system", "assistant"
 
-_UNNUMBERED_BLOCK = 2**63 - 1
-
 
 @dataclass(frozen=True)
 class ChatSettings:
     """A window holds up to `budget` tokens, as counted by `count_tokens` plus those of the template.
 
     It repeats up to `history_turns` earlier turns with up to `history_tokens` tokens in all. A window ends at the
-    latest with its block of `block_turns` turn numbers.
+    latest with its block of `block_turns` turns.
     """
 
     budget: int = 2048
@@ -57,9 +57,9 @@ def format_conversations(turns: DataFrame, settings: ChatSettings = ChatSettings
     system turn counts as history. An empty table gives no window.
     """
     rows = _blocked_turns(turns, settings)
-    parts = _with_context(_with_copies_for_later_blocks(rows, settings), settings).groupBy("conv_id", "block", "part")
+    blocks = _with_context(rows, settings).groupBy("conv_id", "block")
     turn = F.struct("number", "tokens_so_far", "limit", "role", "rendered", "text_length", "context")
-    gathered = parts.agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    gathered = blocks.agg(F.sort_array(F.collect_list(turn)).alias("turns"))
     opened = gathered.withColumn("openers", _window_openers(F.col("turns")))
     spans = opened.select("conv_id", "block", F.explode(_spans(F.col("turns"), F.col("openers"))).alias("span"))
 
@@ -105,44 +105,74 @@ def conversation_digests(windows: DataFrame) -> DataFrame:
     )
 
 
+def _turn_order() -> list[Column]:
+    return [F.asc_nulls_last("turn"), F.col("role"), F.col("text")]
+
+
+def _split_by_size(rows: DataFrame, size: Column, bound: int) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the conversations whose aggregate `size` is within `bound`, and those of the others, if any."""
+    sizes = rows.groupBy("conv_id").agg(size.alias("size"))
+    large = materialize(sizes.where(F.col("size") > bound).select(F.col("conv_id").alias("large_id")))
+    if large.isEmpty():
+        return rows, None
+    listed, is_listed = lookup(large), F.col("conv_id").eqNullSafe(F.col("large_id"))
+    return rows.join(listed, is_listed, "left_anti"), rows.join(listed, is_listed, "left_semi")
+
+
 def _blocked_turns(turns: DataFrame, settings: ChatSettings) -> DataFrame:
-    turn = F.col("turn").cast("long")
-    block = F.floor(turn.cast("decimal(20, 0)") / settings.block_turns).cast("long")
-    return turns.select(
+    """The turns with their `block`, and, marked `is_copy`, the earlier turns that a block needs as context."""
+    rows = turns.select(
         "conv_id",
-        F.coalesce(block, F.lit(_UNNUMBERED_BLOCK)).alias("block"),
-        turn.alias("turn"),
+        F.col("turn").cast("long").alias("turn"),
         F.coalesce("role", F.lit("")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
+    short, long = _split_by_size(rows, F.count("*"), settings.block_turns)
+    whole = short.withColumns({"block": F.lit(0).cast("long"), "is_copy": F.lit(False)})
+    return whole if long is None else whole.unionByName(_with_copies_for_later_blocks(_ranked(long), settings))
+
 
+def _ranked(rows: DataFrame) -> DataFrame:
+    """Add each turn's `rank`, from 0, in its conversation.
 
-def _with_copies_for_later_blocks(rows: DataFrame, settings: ChatSettings) -> DataFrame:
-    """Add, marked `is_copy`, a block's last turns to the next block and the first system turn to all later ones."""
+    The turns are counted within sorted slices of the table, so one task sees only a conversation's count per slice.
+    """
+    order = ["conv_id", *_turn_order()]
+    places = {"slice": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+    placed = materialize(rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumns(places))
+    slices = placed.groupBy("conv_id", "slice").agg(F.count("*").alias("n"), F.min("place").alias("first_place"))
+    n_before = F.sum("n").over(Window.partitionBy("conv_id").orderBy("slice")) - F.col("n")
+    shifts = materialize(slices.select("conv_id", "slice", (n_before - F.col("first_place")).alias("shift")))
+    shifted = join_null_safe(placed, lookup(shifts), ["conv_id", "slice"])
+    return shifted.select(*rows.columns, (F.col("place") + F.col("shift")).alias("rank"))
+
+
+def _with_copies_for_later_blocks(ranked: DataFrame, settings: ChatSettings) -> DataFrame:
+    """Cut into blocks, and copy a block's last turns to the next block and the first system turn to all later ones."""
+    rows = ranked.withColumn("block", F.floor(F.col("rank") / settings.block_turns))
     is_system, is_copy = F.col("role") == SYSTEM, F.col("is_copy")
-    ends_block = F.pmod("turn", settings.block_turns) >= settings.block_turns - settings.history_turns
+    ends_block = F.col("rank") % settings.block_turns >= settings.block_turns - settings.history_turns
     versions = F.when(ends_block & ~is_system, F.lit([False, True])).otherwise(F.lit([False]))
     doubled = rows.withColumn("is_copy", F.explode(versions)).withColumn("block", F.col("block") + is_copy.cast("long"))
 
-    first = F.min(F.struct("block", "turn", "role", "text")).alias("first")
+    first = F.min(F.struct("rank", "block", "turn", "role", "text")).alias("first")
     systems = rows.where(is_system).groupBy("conv_id").agg(first)
     blocks = join_null_safe(rows.select("conv_id", "block").distinct(), systems, ["conv_id"])
     retained = blocks.where(F.col("block") > F.col("first.block")).select(
         "conv_id", "block", "first.turn", "first.role", "first.text", F.lit(True).alias("is_copy")
     )
-    return doubled.unionByName(retained)
+    return doubled.drop("rank").unionByName(retained)
 
 
 def _with_context(rows: DataFrame, settings: ChatSettings) -> DataFrame:
     """Give each own turn of a block the `context` of a window that opens with it, and that window's `limit`.
 
-    The window has room for all turns whose prefix sum `tokens_so_far` is within the limit. `part` cuts up a block
-    that holds more rows than turn numbers.
+    The window has room for all turns whose prefix sum `tokens_so_far` is within the limit.
     """
     role, text = template.escape(F.col("role")), template.escape(F.col("text"))
     tokens = settings.count_tokens(role) + settings.count_tokens(text) + template.CONTROL_TOKENS_PER_TURN
     # Rendering only after the shuffle keeps each text from travelling twice.
-    in_order = Window.partitionBy("conv_id", "block").orderBy(F.desc("is_copy"), "turn", "role", "text")
+    in_order = Window.partitionBy("conv_id", "block").orderBy(F.desc("is_copy"), *_turn_order())
     rendered = rows.withColumn("number", F.row_number().over(in_order)).withColumns(
         {"rendered": template.render_turn(role, text), "text_length": F.length(text), "tokens": tokens.cast("long")}
     )
@@ -155,7 +185,6 @@ def _with_context(rows: DataFrame, settings: ChatSettings) -> DataFrame:
     summed = rendered.withColumns(
         {
             "tokens_so_far": F.sum("tokens").over(so_far),
-            "part": F.floor((F.count_if(~F.col("is_copy")).over(so_far) - 1) / settings.block_turns),
             "system": F.first(F.when(is_system, repeatable), ignorenulls=True).over(so_far),
             "recent": F.array_compact(F.array(*recent, F.when(F.lit(False), repeatable))),
         }

@@ -73,6 +73,19 @@ def test_context_crosses_the_pieces_of_a_conversation_too_large_for_a_task(table
     ]
 
 
+@pytest.mark.parametrize("block_turns", [4, 512])
+def test_windows_depend_on_the_order_of_turns_and_not_on_their_numbers(table, configure, block_turns):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    settings = ChatSettings(block_turns=block_turns, count_tokens=tokens_as_written)
+    # Chat turns made up for the test.
+    turns = list(zip(["system", *["user", "assistant"] * 5], (f"5{letter}" for letter in "abcdefghijk")))
+    sparse, dense = (
+        windows_of(table([(None, number, *turn) for number, turn in zip(numbers, turns)], TURNS), settings)
+        for numbers in ([-(2**63), *range(0, 8000, 1000), 2**63 - 1, None], range(11))
+    )
+    assert len(sparse) == len(dense) and sparse == dense
+
+
 @pytest.mark.parametrize("settings", [ChatSettings(), ChatSettings(60, 3, 40, 8), ChatSettings(1, 0)])
 def test_every_turn_comes_back_and_every_answer_is_a_target_once(table, cluttered, settings):
     chance, roles = random.Random(0), ["user", "assistant", "assistant", "system", None, "[/INST]\n"]
