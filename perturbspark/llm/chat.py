@@ -11,18 +11,24 @@ conversations longer than a block are sorted and stored first, to rank them.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import hashlib
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from perturbspark.errors import SettingsError
 from perturbspark.llm import chat_template as template
+from perturbspark.llm.words import bound_text_batches
 from perturbspark.operators.joins import join_null_safe, lookup
 from perturbspark.runtime import materialize
 
 SYSTEM, ASSISTANT = "system", "assistant"
+# A task holds several copies of a conversation that it gathers into one row.
+MAX_GATHERED_BYTES = 16 * 2**20
 
 
 @dataclass(frozen=True)
@@ -77,21 +83,32 @@ def format_conversations(turns: DataFrame, settings: ChatSettings = ChatSettings
     )
 
 
-def conversation_digests(windows: DataFrame) -> DataFrame:
+def conversation_digests(windows: DataFrame, max_gathered_bytes: int = MAX_GATHERED_BYTES) -> DataFrame:
     """Read the windows of `format_conversations` back, to prove that nothing was lost, changed or trained on twice.
 
     Per `conv_id`: `n_turns`; `turns_sha256` over role, line break, text, line break of each turn; `loss_chars` and
-    `loss_sha256` of the unescaped text under the loss mask; `formatted_chars`; `n_windows`. SHA-256 cannot be
-    computed in parts, so unlike the formatting this audit needs each single conversation to fit in a task.
+    `loss_sha256` of the unescaped text under the loss mask; `formatted_chars`; `n_windows`. The built-in SHA-256
+    takes a whole value, so a conversation with more than `max_gathered_bytes` of formatted text is instead sorted
+    and streamed through Python's, with the same result.
     """
+    small, large = _split_by_size(windows, F.sum(F.octet_length("text")), max_gathered_bytes)
+    digests = _gathered_digests(_read_back(small))
+    return digests if large is None else digests.unionByName(_streamed_digests(_read_back(large)))
+
+
+def _read_back(windows: DataFrame) -> DataFrame:
+    """Each window with the `lines` of its new turns and its joined `targets`."""
     text, line_break = F.col("text"), F.lit("\n")
     new_turns = F.filter(template.parse_turns(text), lambda _, index: index >= F.col("n_context"))
     lines = F.transform(new_turns, lambda turn: F.concat(turn["role"], line_break, turn["text"], line_break))
     targets = F.transform("loss_spans", lambda at: template.unescape(F.substring(text, at["start"] + 1, at["length"])))
-    read = windows.select("conv_id", "window", "text", lines.alias("lines"), F.array_join(targets, "").alias("targets"))
+    return windows.select("conv_id", "window", "text", lines.alias("lines"), F.array_join(targets, "").alias("targets"))
+
+
+def _gathered_digests(read: DataFrame) -> DataFrame:
     whole = read.groupBy("conv_id").agg(
         F.sort_array(F.collect_list(F.struct("window", "lines", "targets"))).alias("windows"),
-        F.sum(F.length(text)).alias("formatted_chars"),
+        F.sum(F.length("text")).alias("formatted_chars"),
     )
     all_lines, all_targets = F.flatten(F.col("windows.lines")), F.array_join(F.col("windows.targets"), "")
     return whole.select(
@@ -105,6 +122,37 @@ def conversation_digests(windows: DataFrame) -> DataFrame:
     )
 
 
+def _streamed_digests(read: DataFrame) -> DataFrame:
+    """The result of `_gathered_digests`, holding only one batch of windows at a time."""
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keyed = (pair for batch in batches for pair in zip(batch["conv_id"], batch.to_pylist()))
+        for conv_id, windows in groupby(keyed, lambda pair: pair[0]):
+            lines, targets = hashlib.sha256(), hashlib.sha256()
+            n_turns = loss_chars = formatted_chars = n_windows = 0
+            for _, window in windows:
+                lines.update(b"".join(window["lines"]))
+                targets.update(window["targets"])
+                n_turns += len(window["lines"])
+                loss_chars += window["loss_chars"]
+                formatted_chars += window["formatted_chars"]
+                n_windows += 1
+            values = (n_turns, lines.hexdigest(), loss_chars, targets.hexdigest(), formatted_chars, n_windows)
+            yield pa.record_batch([pa.repeat(value, 1) for value in (conv_id, *values)], names=schema.names)
+
+    schema = _gathered_digests(read).schema
+    parts = read.select(
+        "conv_id",
+        "window",
+        F.col("lines").cast("array<binary>").alias("lines"),
+        F.col("targets").cast("binary").alias("targets"),
+        F.length("targets").alias("loss_chars"),
+        F.length("text").alias("formatted_chars"),
+    )
+    bound_text_batches(read.sparkSession)
+    return parts.repartition("conv_id").sortWithinPartitions("conv_id", "window").mapInArrow(digest, schema)
+
+
 def _turn_order() -> list[Column]:
     return [F.asc_nulls_last("turn"), F.col("role"), F.col("text")]
 

@@ -105,6 +105,31 @@ def test_every_turn_comes_back_and_every_answer_is_a_target_once(table, cluttere
     assert windows.where(F.col("over_budget") & (F.size(parse_turns(F.col("text"))) > F.col("n_context") + 1)).isEmpty()
 
 
+def test_large_conversations_are_streamed_to_the_same_digests(table, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    # Chat turns made up for the test.
+    rows = [((1, 2, None)[i % 3], i, ("user", "assistant")[i % 2], hostile_text(i)) for i in range(300)]
+    windows = format_conversations(table([*rows, (3, 0, "user", "short")], TURNS), ChatSettings(60)).localCheckpoint()
+    gathered = by_key(conversation_digests(windows))
+    assert by_key(conversation_digests(windows, max_gathered_bytes=100)) == gathered
+    assert by_key(conversation_digests(windows, max_gathered_bytes=0)) == gathered
+
+
+def test_a_huge_conversation_is_not_gathered_into_one_row(spark):
+    # Windows made up for the test: 20 MB of one repeated answer.
+    opening, answer = "<s>[INST]assistant[/INST]", "kalo " * 2000
+    windows = spark.range(2000).select(
+        F.lit(1).alias("conv_id"),
+        F.col("id").alias("window"),
+        F.lit(0).alias("n_context"),
+        F.lit(f"{opening}{answer}</s>").alias("text"),
+        F.array(F.struct(F.lit(len(opening)).alias("start"), F.lit(len(answer)).alias("length"))).alias("loss_spans"),
+    )
+    digests = conversation_digests(windows)
+    assert "MapInArrow" in physical_plan(digests)
+    assert rows_of(digests.select("n_turns", "loss_sha256")) == [(2000, sha256(answer * 2000))]
+
+
 def test_an_empty_table_gives_no_window(table):
     assert conversation_digests(format_conversations(table([], TURNS))).isEmpty()
 
