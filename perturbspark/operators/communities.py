@@ -2,17 +2,25 @@
 
 Nodes first move to the neighbouring cluster that gains the most, all at once, as in a parallel Louvain pass (Blondel
 et al. 2008). Clusters that this left in pieces are split. Then pairs of clusters that prefer each other are merged
-until no merge gains anything, at which point the modularity cannot be negative.
+until no merge gains anything, at which point the modularity cannot be negative. A cluster takes in only one other per
+round, so the rounds are many; once the graph of clusters is within `max_group_rows`, one task does all that remain.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from perturbspark.operators.components import connected_components, with_component
 from perturbspark.operators.joins import lookup
-from perturbspark.runtime import ScratchTable, Workspace, keep
+from perturbspark.runtime import ScratchTable, Workspace, keep, max_group_rows, ship_with_tasks
+
+ship_with_tasks(__name__)
 
 MOVE_ROUNDS = 8
 # In each round one node in this many stays put, which keeps two neighbours from swapping places for ever.
@@ -43,7 +51,7 @@ def modular_clusters(nodes: DataFrame, links: DataFrame) -> tuple[DataFrame, flo
         placed = workspace.store(with_component(named, "node", pieces).withColumnRenamed("component_id", "cluster"))
 
         graph = keep(ScratchTable(_between_clusters(edges, placed).groupBy("cluster", "other").count()))
-        while not (merges := workspace.store(_mutual_merges(graph.rows, n_ends))).isEmpty():
+        while not (merges := workspace.store(_next_merges(graph.rows, n_ends))).isEmpty():
             placed = workspace.store(_renamed(placed, "cluster", merges))
             merged = _renamed(_renamed(graph.rows, "cluster", merges), "other", merges).groupBy("cluster", "other")
             outdated, graph = graph, keep(ScratchTable(merged.agg(F.sum("count").alias("count"))))
@@ -79,6 +87,36 @@ def _move_nodes(edges: DataFrame, placed: DataFrame, n_ends: int, round_no: int)
     return best.withColumn("cluster", F.when(rests, F.col("cluster")).otherwise(F.col("best"))).drop("best")
 
 
+def _next_merges(graph: DataFrame, n_ends: int) -> DataFrame:
+    """One round of `_mutual_merges`, or the outcome of all rounds if the graph of clusters fits into a task."""
+    if graph.count() > max_group_rows(graph.sparkSession):
+        return _mutual_merges(graph, n_ends)
+    links = graph.select("cluster", "other", "count").coalesce(1)
+    return links.mapInArrow(partial(_merge_to_the_end, n_ends), "old long, new long")
+
+
+def _merge_to_the_end(n_ends: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    *ends, counts = (column.to_numpy() for column in pa.Table.from_batches(batches).columns)
+    ids, numbered = np.unique(np.concatenate(ends), return_inverse=True)
+    (cluster, other), own = numbered.reshape(2, -1), np.arange(len(ids))
+    merged_into = own
+    while True:
+        volumes = np.bincount(cluster, counts, len(ids))
+        gains = np.where(cluster != other, counts - volumes[cluster] * volumes[other] / n_ends, 0)
+        most, wish = np.zeros(len(ids)), np.full(len(ids), -1)
+        np.maximum.at(most, cluster, gains)
+        best = (gains > 0) & (gains == most[cluster])
+        if not best.any():
+            break
+        np.maximum.at(wish, cluster[best], other[best])
+        renamed = np.where((wish >= 0) & (wish[wish] == own), np.minimum(wish, own), own)
+        pairs, pair_of_link = np.unique(renamed[cluster] * len(ids) + renamed[other], return_inverse=True)
+        (cluster, other), counts = np.divmod(pairs, len(ids)), np.bincount(pair_of_link, counts)
+        merged_into = renamed[merged_into]
+    moved = merged_into != own
+    yield pa.record_batch({"old": ids[moved], "new": ids[merged_into[moved]]})
+
+
 def _mutual_merges(graph: DataFrame, n_ends: int) -> DataFrame:
     """The `old` and `new` cluster of each pair for both of which it is the merge that gains the most."""
     volumes = graph.groupBy("cluster").agg(F.sum("count").cast("double").alias("volume"))

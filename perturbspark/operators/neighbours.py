@@ -15,6 +15,8 @@ from perturbspark.runtime import materialize, ship_with_tasks
 ship_with_tasks(__name__)
 
 BLOCK_DRUGS = 2048
+# A task multiplies its two blocks in pieces of this many drugs each.
+PIECE_ASKING, PIECE_ASKED = 128, 4096
 # Similarities that agree to this many decimals are a tie, whatever order their terms were added in.
 TIE_DECIMALS = 12
 
@@ -51,15 +53,38 @@ def _best_in_block(asking: pa.Table, asked: pa.Table, k: int) -> pa.Table:
         return _CANDIDATES.empty_table()
     asked = asked.sort_by("drug")
     vectors = _unit_vectors(pa.concat_arrays([*asking["profile"].chunks, *asked["profile"].chunks]))
-    similarities = np.clip(vectors[: len(asking)] @ vectors[len(asking) :].T, -1, 1)
-    rank_by = similarities.round(TIE_DECIMALS)
-    best = np.argsort(-rank_by, axis=1, kind="stable")[:, : k + 1]
-    pairs = np.arange(len(asking)).repeat(best.shape[1]), best.ravel()
-    drugs, neighbours = asking["drug"].take(pairs[0]), asked["drug"].take(pairs[1])
-    listed = pa.table([drugs, neighbours, similarities[pairs], rank_by[pairs]], schema=_CANDIDATES)
+    own, others = np.split(vectors, [len(asking)])
+    pieces = [_most_similar(own[i : i + PIECE_ASKING], others, k + 1) for i in range(0, len(own), PIECE_ASKING)]
+    best, similarities = map(np.concatenate, zip(*pieces))
+    drugs = asking["drug"].take(np.arange(len(asking)).repeat(len(best) // len(asking)))
+    neighbours = asked["drug"].take(best)
+    listed = pa.table([drugs, neighbours, similarities, similarities.round(TIE_DECIMALS)], schema=_CANDIDATES)
     return listed.filter(pc.not_equal(drugs, neighbours))
 
 
+def _most_similar(own: np.ndarray, others: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The positions and cosines of the `k` best `others` for each of `own` in turn. Ties go to the earlier one.
+
+    Every cosine is computed, but only those that beat a row's `k` best so far are sorted.
+    """
+    k, tie = min(k, len(others)), 10.0**-TIE_DECIMALS
+    width = max(PIECE_ASKED, k)
+    rows, columns, values = np.empty(0, int), np.empty(0, int), np.empty(0)
+    for start in range(0, len(others), width):
+        cosines = own @ others[start : start + width].T
+        if start:
+            to_beat = values[k - 1 :: k].round(TIE_DECIMALS) + 0.49 * tie
+        else:
+            to_beat = np.partition(cosines, -k, axis=1)[:, -k] - 2 * tie
+        row, column = np.divmod(np.flatnonzero(cosines > to_beat[:, None]), cosines.shape[1])
+        rows, columns = np.append(rows, row), np.append(columns, start + column)
+        values = np.append(values, np.clip(cosines[row, column], -1, 1))
+        order = np.lexsort((-values.round(TIE_DECIMALS), rows))
+        kept = order[(np.searchsorted(rows[order], np.arange(len(own)))[:, None] + np.arange(k)).ravel()]
+        rows, columns, values = rows[kept], columns[kept], values[kept]
+    return columns, values
+
+
 def _unit_vectors(profiles: pa.Array) -> np.ndarray:
     factors, scores = profiles.flatten().flatten()
     columns = pc.index_in(factors, pc.unique(factors).sort()).to_numpy()
