@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import os
+import time
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def data_folder(scale: str) -> str:
@@ -80,3 +81,18 @@ def data_files(folder: Path) -> dict[Path, int]:
 def physical_plan(table: DataFrame) -> str:
     """The plan that Spark chose for a DataFrame."""
     return table._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffle_files(spark: SparkSession) -> set[str]:
+    """The names of the shuffle outputs that are on disk."""
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirs()
+    names = (name for folder in folders for _, _, found in os.walk(folder.getPath()) for name in found)
+    return {name for name in names if name.startswith("shuffle_") and name.endswith(".data")}
+
+
+def shuffle_files_left(spark: SparkSession, before: set[str]) -> set[str]:
+    """The shuffle outputs beyond `before`, once Spark has had a moment to remove those that it was asked to."""
+    deadline = time.monotonic() + 3
+    while (left := shuffle_files(spark) - before) and time.monotonic() < deadline:
+        time.sleep(0.1)
+    return left
