@@ -1,6 +1,6 @@
 """Join patterns used throughout.
 
-No join in this library broadcasts a table without checking its size. A table that is too large is
+No join in this library broadcasts a table without checking or bounding its size. A table that is too large is
 shuffled instead, and Spark then splits hot keys adaptively.
 """
 
@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from perturbspark.runtime import materialize
 
+# A filter has at most this many words of 64 bits, 4 MB with their positions, however many keys it stands for.
+FILTER_WORDS = 2**18
+
 
 def lookup(table: DataFrame) -> DataFrame:
     """Have a join broadcast `table` if it is within `spark.sql.autoBroadcastJoinThreshold`, else shuffle.
@@ -55,6 +58,19 @@ def mark_listed(rows: DataFrame, column: str, listed: DataFrame, flag: str) -> D
     return marked.withColumn(flag, F.col("listed").isNotNull()).drop("listed")
 
 
+def mark_possible(rows: DataFrame, listed: DataFrame, flag: str) -> DataFrame:
+    """Add the boolean `flag`, without shuffling `rows`: whether a row may occur in `listed`, by that table's columns.
+
+    It is true for every row that does, nulls matching each other, and for the others whose hash shares a bit with one.
+    """
+    code = F.xxhash64(*listed.columns)
+    word, bit = F.pmod(F.shiftright(code, 6), F.lit(FILTER_WORDS)), F.pmod(code, F.lit(64)).cast("int")
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    words = listed.groupBy(word.alias("filter_word")).agg(F.bit_or(mask).alias("filter_bits"))
+    marked = rows.withColumn("filter_word", word).join(words.hint("broadcast"), "filter_word", "left")
+    return marked.withColumn(flag, F.zeroifnull("filter_bits").bitwiseAND(mask) != 0).drop(*words.columns)
+
+
 def first_per_key(rows: DataFrame, key: str, order: str) -> DataFrame:
     """The row with the smallest `order` for each key, whole, even where its other columns are null."""
     others = [name for name in rows.columns if name not in (key, order)]

@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 
 from perturbspark import files
 from perturbspark.errors import SettingsError
+from perturbspark.operators.grouping import group_by_fine_key, leading_columns
+from perturbspark.operators.joins import mark_possible
 from perturbspark.operators.reshape import small_table, union_by_name
 from perturbspark.sources.parquet import read_table
 from perturbspark.sources.versions import VersionedFolder
@@ -94,9 +96,15 @@ class KeyedTable:
         parts = [read_table(self._spark, self._versions.path(segment.version), self._schema) for segment in segments]
         if len(parts) < 2:
             return parts[0] if parts else small_table(self._spark, [], self._schema)
-        return self._newest(union_by_name(*[part.withColumn("segment", F.lit(i)) for i, part in enumerate(parts)]))
+        oldest, *later = (part.withColumn("segment", F.lit(i)) for i, part in enumerate(parts))
+        changes = union_by_name(*later)
+        # Most of the oldest segment meets no later row, and is passed on without a shuffle.
+        marked = mark_possible(oldest, changes.select(leading_columns(changes, self._keys)), "contested")
+        contested = marked.where("contested").select(oldest.columns)
+        return self._newest(contested.union(changes)).union(marked.where("NOT contested").select(self._schema.names))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         others = [name for name in self._schema.names if name not in (*self._keys, *self._newest_by)]
-        newest = rows.groupBy(*self._keys).agg(F.max(F.struct(*self._newest_by, "segment", *others)).alias("newest"))
+        ranking = F.struct(*self._newest_by, "segment", *others)
+        newest = group_by_fine_key(rows, self._keys).agg(F.max(ranking).alias("newest"))
         return newest.select(*self._keys, "newest.*").select(self._schema.names)
