@@ -12,6 +12,7 @@ from perturbspark.factors.scaling import GENE_KEY
 from perturbspark.factors.steps import normal_equations, solve_ridge
 from perturbspark.factors.tiles import TiledCells
 from perturbspark.functions.numbers import is_finite
+from perturbspark.operators.joins import keep_listed, lookup
 from perturbspark.operators.reshape import long_to_vectors, small_table, text_array
 from perturbspark.runtime import Workspace
 
@@ -22,12 +23,15 @@ def project(cells: DataFrame, weights: DataFrame) -> DataFrame:
     """The ridge regression of each sample's centred and scaled `observed` cells on fixed weights, as in `PROJECTED`.
 
     A cell counts if its line and gene have a finite weight for some factor; their other weights count as 0. Tiles add
-    up each sample's normal equations, as in training, so no weight is ever copied to a cell.
+    up each sample's normal equations, as in training, so no weight is ever copied to a cell. Each line is scaled
+    on its own, so a line without any finite weight has no bearing on the scores and gets no tiles.
     """
     factors = sorted(weights.select("factor").distinct().toArrow()["factor"].to_pylist())
+    weights = weights.where(is_finite("weight"))
+    cells = keep_listed(cells, "cell_line", lookup(weights.select("cell_line").distinct()))
     if not factors or cells.isEmpty():
         return small_table(cells.sparkSession, [], PROJECTED)
-    vectors = long_to_vectors(weights.where(is_finite("weight")), GENE_KEY, "factor", "weight", factors, "weights")
+    vectors = long_to_vectors(weights, GENE_KEY, "factor", "weight", factors, "weights")
     usable = F.array_prepend(F.transform("weights", lambda weight: F.zeroifnull(weight)), 1.0)
     numbers = F.coalesce(usable, F.lit([0.0] * (1 + len(factors))))
     with Workspace() as workspace, TiledCells(cells) as tiles:
