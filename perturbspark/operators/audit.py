@@ -11,6 +11,7 @@ from perturbspark.functions import names
 from perturbspark.functions.labels import line_status
 from perturbspark.functions.numbers import finite_or_null, is_finite, nan_to_null
 from perturbspark.operators.cleaning import catalogue_symbols, on_plates, remap_ids
+from perturbspark.operators.grouping import group_by_fine_key
 from perturbspark.operators.joins import mark_listed
 from perturbspark.settings import EXPECTED_PLATES
 from perturbspark.sources.schemas import MEASUREMENT_KEY
@@ -49,14 +50,14 @@ def dataset_report(rows: DataFrame) -> DataFrame:
 
 def count_duplicates(rows: DataFrame, key: Sequence[str] = MEASUREMENT_KEY) -> DataFrame:
     """One row: `n_rows`, and `n_duplicates` that repeat an earlier key. A null name equals an empty one."""
-    copies = rows.select(*key).fillna("").groupBy(*key).count()
+    copies = group_by_fine_key(rows.select(*key).fillna(""), key).count()
     n_rows = F.zeroifnull(F.sum("count"))
     return copies.agg(n_rows.alias("n_rows"), (n_rows - F.count("*")).alias("n_duplicates"))
 
 
 def duplicate_keys(rows: DataFrame, key: Sequence[str] = TIDY_KEY, *also: Column) -> DataFrame:
     """The keys that occur more than once, with their `n_rows` and any further aggregates."""
-    return rows.groupBy(*key).agg(F.count("*").alias("n_rows"), *also).where(F.col("n_rows") > 1)
+    return group_by_fine_key(rows, key).agg(F.count("*").alias("n_rows"), *also).where(F.col("n_rows") > 1)
 
 
 def repeated_measurements(rows: DataFrame) -> DataFrame:
@@ -72,12 +73,12 @@ def repeated_measurements(rows: DataFrame) -> DataFrame:
 def profile_tidy(tidy: DataFrame) -> DataFrame:
     """One row: `n_rows` and the exact number of distinct values in each of the six key columns.
 
-    The table is first reduced to its samples and to its genes per line, in one scan, so that the six
+    The table is first reduced to its samples, its lines and its genes, in one scan, so that the six
     distinct counts do not each multiply the measurements.
     """
-    of_sample, of_gene = ["sample_key", "plate", "drug", "concentration"], ["cell_line", "gene"]
-    margins = tidy.groupingSets([of_sample, of_gene], *of_sample, *of_gene).agg(
-        (F.count("*") * F.grouping("gene")).alias("n_rows")
+    of_sample = ["sample_key", "plate", "drug", "concentration"]
+    margins = tidy.groupingSets([of_sample, ["cell_line"], ["gene"]], *of_sample, "cell_line", "gene").agg(
+        (F.count("*") * (1 - F.grouping("gene"))).alias("n_rows")
     )
     counted = {
         "n_samples": "sample_key",
