@@ -14,7 +14,7 @@ from perturbspark.settings import DEFAULT_STUDY, StudySettings
 from perturbspark.sources.keyed import KeyedTable
 from perturbspark.sources.parquet import read_table
 from perturbspark.sources.schemas import MEASUREMENT_KEY, TIDY
-from perturbspark.streaming.shards import UNTIL_DRAINED, Pace, append_to, keep_current, stream_shards
+from perturbspark.streaming.shards import UNTIL_DRAINED, Pace, append_to, keep_current, keep_recounted, stream_shards
 
 
 def stream_prepare_atlas(
@@ -43,8 +43,11 @@ def stream_duplicate_keys(
     spark: SparkSession, data: Data, out_dir: str | None = None, pace: Pace = UNTIL_DRAINED
 ) -> DataFrame:
     """Keep resent and re-measured rows listed in the table `duplicate_keys`, however far apart they come."""
-    repeated = audit.repeated_measurements(_arriving(Study(spark, data), pace))
-    return _maintain(repeated, "duplicate_keys", MEASUREMENT_KEY, out_dir, pace)
+    rows, out_dir = _arriving(Study(spark, data), pace).select(*MEASUREMENT_KEY, "lfc"), output_folder(spark, out_dir)
+    repeated, name = audit.repeated_measurements, "duplicate_keys"
+    table = KeyedTable(spark, f"{out_dir}/{name}", repeated(rows).schema, MEASUREMENT_KEY, (), pace.max_segments)
+    keep_recounted(rows, MEASUREMENT_KEY, repeated, table, f"{out_dir}/progress/{name}", pace)
+    return table.read()
 
 
 def stream_drug_gene_means(

@@ -1,4 +1,4 @@
-"""Arriving shard files as a stream, and the two ways of storing what is computed from it.
+"""Arriving shard files as a stream, and the ways of storing what is computed from it.
 
 Progress is saved under the output folder, so a stream that is started again continues with the files
 it has not finished. Nothing is dropped for being late: there is no watermark.
@@ -7,7 +7,7 @@ it has not finished. Nothing is dropped for being late: there is no watermark.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -20,6 +20,7 @@ from perturbspark.sources.conversion import convert, widened
 from perturbspark.sources.keyed import MAX_SEGMENTS, KeyedTable
 from perturbspark.sources.parquet import as_stored, required_input
 from perturbspark.sources.schemas import SHARD
+from perturbspark.streaming.history import History
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 # Totals are kept for good, so they live on the executors' disks rather than on their heaps.
@@ -91,6 +92,20 @@ def keep_current(totals: DataFrame, table: KeyedTable, progress_folder: str, pac
     _wait_for(query)
 
 
+def keep_recounted(
+    rows: DataFrame,
+    key: Sequence[str],
+    count: Callable[[DataFrame], DataFrame],
+    table: KeyedTable,
+    progress_folder: str,
+    pace: Pace = UNTIL_DRAINED,
+) -> None:
+    """Like `keep_current` for keys that hardly repeat: each batch's keys are counted afresh from their `History`."""
+    history = History(rows.sparkSession, f"{progress_folder}/history", key)
+    writer = rows.writeStream.foreachBatch(lambda batch, batch_id: table.upsert(count(history.add(batch, batch_id))))
+    _wait_for(_start(writer, progress_folder, pace))
+
+
 def _start(writer: DataStreamWriter, progress_folder: str, pace: Pace) -> StreamingQuery:
     trigger = {"processingTime": f"{pace.poll_seconds} seconds"} if pace.poll_seconds else {"availableNow": True}
     return writer.option("checkpointLocation", progress_folder).trigger(**trigger).start()
