@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from perturbspark.functions.numbers import exact_mean, is_finite, pearson
 from perturbspark.operators.expression import usable
-from perturbspark.operators.joins import lookup
-from perturbspark.runtime import ship_with_tasks
+from perturbspark.operators.grouping import deal
+from perturbspark.operators.joins import lookup, mark_possible
+from perturbspark.runtime import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -68,13 +69,19 @@ def remove_shifts(tidy: DataFrame, shifts: DataFrame) -> DataFrame:
 def _plate_pairs(tidy: DataFrame) -> DataFrame:
     """For each gene and treatment on several plates: all ordered pairs `a`, `b` of its (`plate`, `n`, `mean`).
 
-    `n_values` and `level` are the count and the mean over all its plates. The measurements are shuffled once; the dose
-    travels as text because Spark would shuffle again before grouping by a float.
+    `n_values` and `level` are the count and the mean over all its plates. Treatments on a single plate have no pairs,
+    so they are left behind before the one shuffle, which keeps each treatment together. The dose becomes text because
+    Spark would shuffle again before grouping by a float.
     """
     key, dose = ("gene", *TREATMENT_KEY), F.col("concentration")
     dose_text = F.when(dose == 0, "0").otherwise(dose.cast("string"))
-    rows = usable(tidy, *key, "plate").withColumn("concentration", dose_text)
-    plates = rows.repartition(*key).groupBy(*key, "plate").agg(F.count("*").alias("n"), exact_mean("lfc").alias("mean"))
+    rows = usable(tidy, *key, "plate")
+    extents = rows.groupBy(*TREATMENT_KEY).agg(F.count("*").alias("n"), (F.min("plate") < F.max("plate")).alias("wide"))
+    wanted = materialize(extents.where("wide").withColumn("concentration", dose_text))
+    n_rows = wanted.agg(F.zeroifnull(F.sum("n"))).first()[0]
+    rows = mark_possible(rows.withColumn("concentration", dose_text), wanted.select(*TREATMENT_KEY), "wanted")
+    rows = deal(rows.where("wanted"), TREATMENT_KEY, n_rows)
+    plates = rows.groupBy(*key, "plate").agg(F.count("*").alias("n"), exact_mean("lfc").alias("mean"))
     treatments = plates.groupBy(*key).agg(
         F.collect_list(F.struct("plate", "n", "mean")).alias("plates"),
         F.sum("n").alias("n_values"),
