@@ -14,7 +14,9 @@ from perturbspark.runtime import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-BLOCK_DRUGS = 2048
+# Each drug is copied once per block, so there are only as many blocks as it takes to fill the cores and fit the tasks.
+MIN_BLOCK_DRUGS = 2048
+BLOCK_DRUGS = 131_072
 # A task multiplies its two blocks in pieces of this many drugs each.
 PIECE_ASKING, PIECE_ASKED = 128, 4096
 # Similarities that agree to this many decimals are a tie, whatever order their terms were added in.
@@ -33,13 +35,15 @@ def nearest_drugs(mean_scores: DataFrame, k: int = 10, block_drugs: int = BLOCK_
     """
     scored = mean_scores.where(F.col("mean_score") != 0).groupBy("drug")
     profiles = materialize(scored.agg(F.collect_list(F.struct("factor", "mean_score")).alias("profile")))
-    n_blocks = max(math.ceil(profiles.count() / block_drugs), 1)
-    n_tasks = min(n_blocks**2, max(n_blocks, 4 * profiles.sparkSession.sparkContext.defaultParallelism))
+    n_drugs, n_cores = profiles.count(), profiles.sparkSession.sparkContext.defaultParallelism
+    to_fill_cores = min(n_drugs / MIN_BLOCK_DRUGS, math.sqrt(2 * n_cores))
+    n_blocks = math.ceil(max(n_drugs / block_drugs, to_fill_cores, 1))
 
     def sent_to_all_blocks(own: str, other: str) -> GroupedData:
         placed = profiles.withColumn(own, F.pmod(F.xxhash64("drug"), F.lit(n_blocks)).cast("int"))
         copies = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
-        return copies.toDF(*copies.columns).repartition(n_tasks, "asking", "asked").groupBy("asking", "asked")
+        numbered = copies.select("drug", "profile", F.col("asking") * n_blocks + F.col("asked"))
+        return numbered.toDF("drug", "profile", "meeting").repartitionById(n_blocks**2, "meeting").groupBy("meeting")
 
     meetings = sent_to_all_blocks("asking", "asked").cogroup(sent_to_all_blocks("asked", "asking"))
     schema = "drug string, neighbour string, similarity double, rank_by double"
