@@ -33,12 +33,13 @@ def plate_concordance(tidy: DataFrame) -> DataFrame:
     numbered = tidy.where(is_finite("concentration")).withColumn("plate", F.col("plate").cast("int"))
     pairs = _plate_pairs(numbered).where(F.col("a.plate") < F.col("b.plate"))
     a, b = F.col("a.mean"), F.col("b.mean")
-    return pairs.groupBy(*TREATMENT_KEY, F.col("a.plate").alias("plate_a"), F.col("b.plate").alias("plate_b")).agg(
+    compared = pairs.groupBy(*TREATMENT_KEY, F.col("a.plate").alias("plate_a"), F.col("b.plate").alias("plate_b")).agg(
         F.count("*").alias("n_genes"),
         F.avg(b - a).alias("mean_difference"),
         F.sqrt(F.avg((b - a) * (b - a))).alias("rms_difference"),
         F.when(F.count("*") >= 3, pearson(a, b)).alias("correlation"),
     )
+    return compared.withColumn("concentration", F.col("concentration").cast("float"))
 
 
 def plate_shifts(tidy: DataFrame) -> DataFrame:
@@ -87,7 +88,7 @@ def _plate_pairs(tidy: DataFrame) -> DataFrame:
         F.sum("n").alias("n_values"),
         _weighted_mean("mean", "n").alias("level"),
     )
-    repeated = treatments.where(F.size("plates") > 1).withColumn("concentration", dose.cast("float"))
+    repeated = treatments.where(F.size("plates") > 1)
     return repeated.withColumn("a", F.explode("plates")).withColumn("b", F.explode("plates"))
 
 
