@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from perturbspark.functions.distributions import t_two_sided
 from perturbspark.functions.numbers import exact_mean, is_finite
+from perturbspark.operators.grouping import deal
 from perturbspark.operators.joins import lookup
 from perturbspark.stats.moments import NEGLIGIBLE
 
@@ -43,7 +44,7 @@ def score_activity(
     key = F.struct([F.col(name).cast(_KEY_TYPES.get(types[name], types[name])).alias(name) for name in by])
     keyed = signatures.where(is_finite(value)).withColumn("signature", key)
     if average_repeats:
-        keyed = keyed.repartition("signature").groupBy("signature", gene).agg(exact_mean(value).alias(value))
+        keyed = deal(keyed, ["signature"]).groupBy("signature", gene).agg(exact_mean(value).alias(value))
 
     y, signature = F.col(value), Window.partitionBy("signature")
     varies = F.min(y).over(signature) < F.max(y).over(signature)
